@@ -5,21 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wellmart.functions.binding import let
+
 EARTH_RADIUS_METRES = 6_371_000.0
 
-_COORDINATES = r"\((-?[0-9]++\.[0-9]++), (-?[0-9]++\.[0-9]++)\)"
+_COORDINATES = r"\((-?[0-9]++\.[0-9]++, -?[0-9]++\.[0-9]++)\)"
 
 
 def parse_position(text: Column) -> Column:
     """The first ``(latitude, longitude)`` in a text as a struct; null if absent or out of range."""
-    latitude, longitude = (
-        F.nullif(F.regexp_extract(text, _COORDINATES, group), F.lit("")).cast("double")
-        for group in (1, 2)
-    )
-    return F.when(
-        F.greatest(F.abs(latitude) * 2, F.abs(longitude)) <= 180,
-        F.struct(latitude.alias("latitude"), longitude.alias("longitude")),
-    )
+
+    def as_numbers(pair: Column) -> Column:
+        latitude, longitude = (F.substring_index(pair, ", ", end).cast("double") for end in (1, -1))
+        position = F.struct(latitude.alias("latitude"), longitude.alias("longitude"))
+        return F.when(pair != "", position)
+
+    def if_on_earth(position: Column) -> Column:
+        valid = (F.abs(position["latitude"]) <= 90) & (F.abs(position["longitude"]) <= 180)
+        return F.when(valid, position)
+
+    return let(let(F.regexp_extract(text, _COORDINATES, 1), as_numbers), if_on_earth)
 
 
 def grid_line(degrees: Column, step: float) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wellmart.functions.binding import let
 from wellmart.functions.text import strip
 
 _NUMBER = r"(?i)\A[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?|inf|infinity)\z"
@@ -17,8 +18,10 @@ def parse_number(text: Column) -> Column:
 
     A bare cast would also accept ``1d``, ``0x1p3`` and ``NaN``, hence the pattern.
     """
-    digits = F.replace(strip(text), F.lit(","))
-    return F.regexp_substr(digits, F.lit(_NUMBER)).cast("double")
+    return let(
+        F.replace(strip(text), F.lit(",")),
+        lambda digits: F.when(digits.rlike(_NUMBER), digits.cast("double")),
+    )
 
 
 def not_whole(number: Column) -> Column:

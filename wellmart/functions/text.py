@@ -22,7 +22,10 @@ def quoted(name: str) -> str:
 
 def strip(text: Column) -> Column:
     """Remove Unicode white space from both ends; ``trim`` removes only U+0020."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Most fields start and end in visible ASCII, which is far cheaper to see than to trim.
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_bare = text.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def ascii_upper(text: Column) -> Column:

@@ -40,7 +40,11 @@ def null_markers(
     rows: DataFrame, columns: Sequence[str], markers: Iterable[str] = GENERAL_MARKERS
 ) -> DataFrame:
     """Make null every field that equals a marker exactly, before any trimming."""
-    return rows.withColumns(_without_markers(columns, markers))
+    literals = [F.lit(marker) for marker in markers]
+    fields = {name: F.col(quoted(name)) for name in columns}
+    return rows.withColumns(
+        {name: F.when(~field.isin(literals), field) for name, field in fields.items()}
+    )
 
 
 def cleaned_columns(contract: ColumnContract, names: Sequence[str]) -> dict[str, Column]:
@@ -48,14 +52,19 @@ def cleaned_columns(contract: ColumnContract, names: Sequence[str]) -> dict[str,
 
     Markers go first, so a padded `` UNK `` survives as ``UNK`` and blank text becomes empty.
     """
-    cleaned = _without_markers(names, contract.all_markers)
-    for name, value in cleaned.items():
+    markers = [F.lit(marker) for marker in contract.all_markers]
+
+    def cleaned(name: str) -> Column:
+        value = field = F.col(name)
         if name in contract.stripped:
             value = strip(value)
         if name in contract.upper_cased:
             value = F.upper(value)
-        cleaned[name] = parse_number(value) if name in contract.numeric else value
-    return cleaned
+        if name in contract.numeric:
+            value = parse_number(field)
+        return F.when(~field.isin(markers), value)
+
+    return {name: cleaned(name) for name in names}
 
 
 def clean(rows: DataFrame, contract: ColumnContract) -> DataFrame:
@@ -95,13 +104,16 @@ def cleaning_losses(rows: DataFrame, contract: ColumnContract) -> DataFrame:
     The ``cause`` is ``marker``, ``not_a_number`` or ``near_marker``; the last survives cleaning
     although it differs from a marker only in padding or ASCII case.
     """
-    text = F.col("raw_text")
-    markers = contract.all_markers
+    text, bare = F.col("raw_text"), strip(F.col("raw_text"))
+    markers = [F.lit(marker) for marker in contract.all_markers]
+    # The second test is the exact one. The first is much faster and rules out nearly every text.
+    is_near_marker = F.upper(bare).isin(*map(F.upper, markers))
+    is_near_marker &= ascii_upper(bare).isin(*map(ascii_upper, markers))
     is_numeric = F.col("column_name").isin(*contract.numeric)
     cause = (
-        F.when(text.isin(*markers), "marker")
+        F.when(text.isin(markers), "marker")
         .when(is_numeric, F.when(parse_number(text).isNull(), "not_a_number"))
-        .when(ascii_upper(strip(text)).isin(*map(str.upper, markers)), "near_marker")
+        .when(is_near_marker, "near_marker")
     )
     return (
         stack_columns(rows, contract.columns, "raw_text")
@@ -110,9 +122,3 @@ def cleaning_losses(rows: DataFrame, contract: ColumnContract) -> DataFrame:
         .agg(F.count("*").alias("n"))
         .select("column_name", "raw_text", cause.alias("cause"), "n")
     )
-
-
-def _without_markers(names: Sequence[str], markers: Iterable[str]) -> dict[str, Column]:
-    literals = [F.lit(marker) for marker in markers]
-    fields = {name: F.col(quoted(name)) for name in names}
-    return {name: F.when(~field.isin(literals), field) for name, field in fields.items()}

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellmart.contract import GENERAL_MARKERS
 from wellmart.functions import csv_text
+from wellmart.functions.binding import let
 from wellmart.sources.csv_files import record_blocks, with_header
 
 HEAD_RECORDS = 5_000
@@ -55,44 +56,39 @@ def profile_blocks(
 
     ``file_shapes`` and ``null_counts`` add these rows up per file.
     """
-    markers = F.lit(list(GENERAL_MARKERS))
+    width = F.size("header")
+    room_in_head = F.expr(f"int(least(greatest({head_records} - records_before, 0), size(records)))")
 
-    def count(records: Column, condition) -> Column:
-        return F.size(F.filter(records, condition)).cast("long")
+    def count(records: Column, condition: Callable[[Column], Column]) -> Column:
+        return F.size(F.filter(records, condition))
 
-    def within_first(limit: int) -> Column:
-        room = F.expr(f"int(least(greatest({limit} - records_before, 0), size(records)))")
-        return F.slice("records", F.lit(1), room)
+    def summarise(records: Column) -> Column:
+        def column_counts(name: Column, place: Column) -> Column:
+            def is_missing(fields: Column) -> Column:
+                return F.coalesce(F.get(fields, place), F.lit("")).isin(*GENERAL_MARKERS)
 
-    def column_counts(name: Column, place: Column) -> Column:
-        def is_missing(fields: Column) -> Column:
-            return F.array_contains(markers, F.coalesce(F.get(fields, place), F.lit("")))
+            return F.struct(
+                (place + 1).alias("column_position"),
+                name.alias("header_name"),
+                count(F.slice(records, F.lit(1), room_in_head), is_missing).alias("head_nulls"),
+                count(records, is_missing).alias("null_count"),
+            )
 
+        preview = F.when(F.col("records_before") == 0, F.slice(records, 1, PREVIEW_RECORDS))
         return F.struct(
-            (place + 1).alias("column_position"),
-            name.alias("header_name"),
-            count(F.col("head"), is_missing).alias("head_nulls"),
-            count(F.col("records"), is_missing).alias("null_count"),
+            F.size(records).alias("record_count"),
+            room_in_head.alias("head_records"),
+            count(records, lambda fields: F.size(fields) < width).alias("short_records"),
+            count(records, lambda fields: F.size(fields) > width).alias("long_records"),
+            F.transform("header", column_counts).alias("columns"),
+            preview.alias("preview"),
         )
 
     split = F.transform("records", lambda record: csv_text.split_fields(record, F.col("delimiter")))
-    width = F.size("header")
-    return (
-        record_blocks(files, delimiter)
-        .withColumn("records", split)
-        .withColumn("head", within_first(head_records))
-        .select(
-            "file_id",
-            "file_name",
-            "delimiter",
-            "header",
-            F.size("records").alias("record_count"),
-            F.size("head").alias("head_records"),
-            count(F.col("records"), lambda fields: F.size(fields) < width).alias("short_records"),
-            count(F.col("records"), lambda fields: F.size(fields) > width).alias("long_records"),
-            F.transform("header", column_counts).alias("columns"),
-            F.when(F.col("records_before") == 0, within_first(PREVIEW_RECORDS)).alias("preview"),
-        )
+    # As a generator, the summary is computed once even if a later filter refers to it.
+    summary = F.inline(F.array(let(split, summarise)))
+    return record_blocks(files, delimiter).select(
+        "file_id", "file_name", "delimiter", "header", summary
     )
 
 

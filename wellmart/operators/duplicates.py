@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellmart.functions.numbers import total
@@ -37,18 +37,29 @@ def first_duplicates(
 ) -> Duplicates:
     """Count all duplicate rows and fetch the first ``limit`` of them in a unique order.
 
-    Those rows belong to the ``limit`` repeated keys that appear first. So only these keys are
-    broadcast, and whole rows are never shuffled.
+    Those rows belong to the ``limit`` repeated keys that appear first, and none comes after the
+    last of these keys appears. So only these keys are broadcast, whole rows are never shuffled,
+    and the scan that fetches them can skip most of the input.
     """
-    position = F.struct(*order) if len(order) > 1 else F.col(order[0])
     repeated = materialize(
         rows.groupBy(*key)
-        .agg(F.count("*").alias("key_rows"), F.min(position).alias("first_seen"))
+        .agg(F.count("*").alias("key_rows"), F.min(F.struct(*order)).alias("first_seen"))
         .where("key_rows > 1")
     )
-    key_count, row_count = repeated.agg(F.count("*"), total("key_rows")).first()
-    earliest = repeated.orderBy("first_seen").limit(limit).drop("first_seen")
-    sample = materialize(
-        join_null_safe(rows, F.broadcast(earliest), key).orderBy(*order).limit(limit)
-    )
+    earliest = repeated.orderBy("first_seen").limit(limit)
+    key_count, row_count, last_needed = repeated.agg(
+        F.count("*"), total("key_rows"), earliest.agg(F.max("first_seen")).scalar()
+    ).first()
+    if key_count >= limit:
+        rows = rows.where(_not_after(order, last_needed))
+    matches = join_null_safe(rows, F.broadcast(earliest.drop("first_seen")), key)
+    sample = materialize(matches.orderBy(*order).limit(limit))
     return Duplicates(key_count, row_count, sample.orderBy(*order).limit(limit))
+
+
+def _not_after(order: Sequence[str], position: Sequence) -> Column:
+    """Compare column by column, because a comparison of structs is not pushed into a scan."""
+    column, value = F.col(order[0]), position[0]
+    if len(order) == 1:
+        return column <= value
+    return (column < value) | ((column == value) & _not_after(order[1:], position[1:]))

@@ -81,19 +81,18 @@ def merge_best_row_query(source: str, rule: MergeRule) -> str:
 
 def merge_first_non_null(rows: DataFrame, rule: MergeRule) -> DataFrame:
     """Take each attribute from the best row that has it. Null keys are left out."""
-    picks = (
-        f"(min({rule.needing([name]).rank}) FILTER (WHERE {name} IS NOT NULL)).{name} AS {name}"
-        for name in rule.attributes
-    )
     keyed = rows.where(rule.has_key)
-    return keyed.groupBy(*rule.keys).agg(*map(F.expr, [*rule.measure_columns, *picks]))
+    picks = {
+        name: f"(min({rule.needing([name]).rank}) FILTER (WHERE {name} IS NOT NULL)).{name}"
+        for name in rule.attributes
+    }
+    return _merge_with_picks(keyed, rule, duplicate_rows(keyed, rule.keys), picks)
 
 
 def merge_most_frequent(rows: DataFrame, rule: MergeRule, weight: str) -> DataFrame:
     """Give each attribute its most frequent non-null value. Null keys are left out.
 
-    A tie goes to the value seen with the greatest ``weight``, then to the smallest value.
-    Votes are counted only for keys that repeat, which are few.
+    A tie goes to the value seen with the greatest integer ``weight``, then to the smallest value.
     """
     keyed = rows.where(rule.has_key)
     ballots = stack_columns(
@@ -102,17 +101,28 @@ def merge_most_frequent(rows: DataFrame, rule: MergeRule, weight: str) -> DataFr
     tallies = ballots.groupBy(*rule.keys, "column_name", "value").agg(
         F.expr(f"struct(-count(*), max({weight}) IS NULL, ~max({weight}), value) AS standing")
     )
-    winners = (
-        f"(min(standing) FILTER (WHERE column_name = '{name}')).value AS {name}"
+    picks = {
+        name: f"(min(standing) FILTER (WHERE column_name = '{name}')).value"
         for name in rule.attributes
-    )
-    elected = tallies.groupBy(*rule.keys).agg(F.expr(f"struct({', '.join(winners)}) AS elected"))
-    merged = keyed.groupBy(*rule.keys).agg(
+    }
+    return _merge_with_picks(keyed, rule, tallies, picks)
+
+
+def _merge_with_picks(
+    rows: DataFrame, rule: MergeRule, candidates: DataFrame, picks: Mapping[str, str]
+) -> DataFrame:
+    """Merge with one aggregate per attribute over ``candidates``, which cover the repeated keys.
+
+    Choosing attributes one by one is costly, and most keys have a single row and no choice.
+    """
+    fields = ", ".join(f"{pick} AS {name}" for name, pick in picks.items())
+    picked = candidates.groupBy(*rule.keys).agg(F.expr(f"struct({fields}) AS picked"))
+    merged = rows.groupBy(*rule.keys).agg(
         *map(F.expr, rule.measure_columns), F.any_value(F.struct(*rule.attributes)).alias("only")
     )
     return (
-        merged.join(elected, list(rule.keys), "left")
-        .withColumn("best", F.coalesce("elected", "only"))
+        merged.join(picked, list(rule.keys), "left")
+        .withColumn("best", F.coalesce("picked", "only"))
         .selectExpr(*rule.outputs)
     )
 

@@ -43,7 +43,7 @@ class CorrectedFact:
     """The measures per well and year, stored by year, with the ``report_id`` that set them."""
 
     def __init__(self, warehouse: Warehouse):
-        self.table = RevisableTable(warehouse, relations.CORRECTED_FACT, partition_by=YEAR)
+        self.table = RevisableTable(warehouse, relations.CORRECTED_FACT, KEY, partition_by=YEAR)
 
     def create(self, well_years: DataFrame) -> None:
         keyed = well_years.where(HAS_KEY)
@@ -68,7 +68,7 @@ class CorrectedFact:
                 "winner.report_kind = 'withdrawal' AS withdrawn",
             )
         )
-        self.table.upsert(materialize(winners), KEY, delete=F.col("withdrawn"))
+        self.table.upsert(materialize(winners), delete=F.col("withdrawn"))
 
     def read(self) -> DataFrame:
         return self.table.read().select(*KEY, *MEASURES, "report_id")
@@ -84,7 +84,7 @@ class StoredWellYears:
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.table = RevisableTable(warehouse, relations.STORED_WELL_YEARS, partition_by=YEAR)
+        self.table = RevisableTable(warehouse, relations.STORED_WELL_YEARS, KEY, partition_by=YEAR)
 
     def create(self, staged: DataFrame) -> None:
         self.table.create(self._merged(staged, batch_no=0))
@@ -103,7 +103,8 @@ class StoredWellYears:
         self.warehouse.write_partition(
             relations.MERGED_REPORTS, fresh.select("report_id"), "batch_no", batch_no
         )
-        self.table.revise(fresh, lambda stored: self._fold(stored, self._merged(fresh, batch_no)))
+        added = materialize(self._merged(fresh, batch_no))
+        self.table.revise(added, lambda stored: self._fold(stored, added))
 
     def read(self) -> DataFrame:
         return in_model_order(self.table.read().selectExpr(*FILING_RULE.outputs))
@@ -115,8 +116,8 @@ class StoredWellYears:
     @staticmethod
     def _fold(stored: DataFrame, added: DataFrame) -> DataFrame:
         added = added.select(*KEY, F.struct("*").alias("added"))
-        return join_null_safe(stored, added, KEY, "full").selectExpr(
-            *(f"coalesce({name}, added.{name}) AS {name}" for name in KEY),
+        return join_null_safe(stored, added, KEY, "right").selectExpr(
+            *(f"added.{name}" for name in KEY),
             f"greatest({MONTHS}, added.{MONTHS}) AS {MONTHS}",
             *(
                 f"coalesce({name}, 0) + coalesce(added.{name}, 0) AS {name}"
@@ -134,7 +135,7 @@ class CurrentWells:
     """
 
     def __init__(self, warehouse: Warehouse, status_codes: DataFrame):
-        self.table = RevisableTable(warehouse, relations.CURRENT_DIM_WELL)
+        self.table = RevisableTable(warehouse, relations.CURRENT_DIM_WELL, (WELL,))
         self.status_codes = status_codes
 
     def create(self, wells: DataFrame) -> None:
@@ -145,11 +146,11 @@ class CurrentWells:
         tracked = (COMPANY, STATUS)
         staged = stage(reports, REPORT_COLUMNS).where(f"{STATES_VALUES} AND {WELL} IS NOT NULL")
         latest = merging.latest_non_null(staged, [WELL], ["filed_at", "report_id"], tracked)
-        latest = latest.select(WELL, F.struct(*tracked).alias("reported"))
+        latest = materialize(latest.select(WELL, F.struct(*tracked).alias("reported")))
         same = " AND ".join(f"coalesce(reported.{name}, {name}) <=> {name}" for name in tracked)
 
         def overwrite(stored: DataFrame) -> DataFrame:
-            revised = stored.join(latest, WELL, "full").selectExpr(
+            revised = stored.join(latest, WELL, "right").selectExpr(
                 WELL,
                 *(f"coalesce(reported.{name}, {name}) AS {name}" for name in tracked),
                 f"""CASE WHEN change IS NULL OR change = 'inserted' THEN 'inserted'
@@ -157,7 +158,7 @@ class CurrentWells:
             )
             return self._laid_out(revised)
 
-        self.table.revise(staged, overwrite)
+        self.table.revise(latest, overwrite)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -3,27 +3,33 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wellmart.operators.joins import join_null_safe
 from wellmart.sources.storage import StoragePath
 from wellmart.sources.warehouse import Warehouse
 
+# Up to this many changed keys are broadcast, so that the stored rows need no shuffle.
+MAX_BROADCAST_KEYS = 500_000
+
 
 @dataclass(frozen=True)
 class RevisableTable:
-    """A warehouse table of which a revision rewrites only the partitions that it touches.
+    """A table with one row per key, of which a revision rewrites only the partitions it touches.
 
     Overwriting files is not atomic, and here the old files are also the input. So the new content
     is first written beside the table and noted as pending. If a run stops while the table is being
     overwritten, the next one finishes the job from that copy. One writer at a time is assumed.
+    Null is a key value like any other, and ``partition_by`` must be one of the keys.
     """
 
     warehouse: Warehouse
     relation: str
+    keys: tuple[str, ...]
     partition_by: str | None = None
 
     def create(self, rows: DataFrame) -> DataFrame:
@@ -36,34 +42,33 @@ class RevisableTable:
         self._finish_pending()
         return self.warehouse.read(self.relation)
 
-    def revise(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions that occur in ``changes`` by ``combine`` of their stored rows."""
-        stored, touched = self.read(), []
-        if self.partition_by:
-            touched = self._partitions(changes)
-            if not touched:
-                return
-            partition = F.col(self.partition_by)
-            stored = stored.where(partition.isin(touched) | (partition.isNull() & (None in touched)))
-        elif changes.isEmpty():
+    def upsert(self, changes: DataFrame, delete: Column | None = None) -> None:
+        """Insert or replace one row per key, or remove the key's row where ``delete`` holds."""
+        self.revise(changes, lambda _: changes if delete is None else changes.where(~delete))
+
+    def revise(self, changes: DataFrame, replace: Callable[[DataFrame], DataFrame]) -> None:
+        """Hand ``replace`` the stored rows whose keys occur in ``changes``; store what it returns.
+
+        ``changes`` is read several times, so it should be stored.
+        """
+        stored, touched = self.read(), self._partition_sizes(changes)
+        if not touched:
             return
-        revised = combine(stored)
-        if self.partition_by:
-            revised = revised.hint("rebalance", self.partition_by)
+        stored = stored.where(self._in_partitions(list(touched)))
+        is_small = sum(touched.values()) <= MAX_BROADCAST_KEYS
+        keys = changes.select(*self.keys)
+        if is_small:
+            keys = F.broadcast(keys)
+        kept = join_null_safe(stored, keys, self.keys, "left_anti")
+        new = replace(join_null_safe(stored, keys, self.keys, "left_semi")).select(stored.columns)
+        if is_small:
+            revised = kept.union(self._in_few_files(new))
+        else:
+            revised = self._in_few_files(kept.union(new))
         revised.write.parquet(self._pending_rows, mode="overwrite")
-        self._note.write_text(json.dumps(touched) + "\n")
+        self._note.write_text(json.dumps(list(touched)) + "\n")
         self._finish_pending()
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], delete: Column | None = None) -> None:
-        """Insert or replace one row per non-null key, or remove the key where ``delete`` holds."""
-        kept = changes if delete is None else changes.where(~delete)
-        self.revise(
-            changes,
-            lambda stored: kept.select(stored.columns).unionByName(
-                stored.join(changes, list(keys), "left_anti")
-            ),
-        )
-
     @property
     def _pending_rows(self) -> str:
         return f"{self.warehouse.location(self.relation)}.revision/rows"
@@ -73,9 +78,19 @@ class RevisableTable:
         path = f"{self.warehouse.location(self.relation)}.revision/pending.json"
         return StoragePath(self.warehouse.spark, path)
 
-    def _partitions(self, rows: DataFrame) -> list[int | None]:
-        """One value for each folder that the rows belong in."""
-        return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
+    @property
+    def _partition(self) -> Column:
+        return F.col(self.partition_by) if self.partition_by else F.lit("whole table")
+
+    def _in_partitions(self, values: list) -> Column:
+        return self._partition.isin(values) | (self._partition.isNull() & (None in values))
+
+    def _in_few_files(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+
+    def _partition_sizes(self, rows: DataFrame) -> dict:
+        """One count for each folder that the rows belong in."""
+        return dict(rows.groupBy(self._partition).count().collect())
 
     def _finish_pending(self) -> None:
         note = self._note
@@ -86,7 +101,7 @@ class RevisableTable:
         rows = self.warehouse.spark.read.parquet(self._pending_rows)
         if self.partition_by:
             self.warehouse.write_partitions(self.relation, rows, self.partition_by)
-            for emptied in set(json.loads(pending)) - set(self._partitions(rows)):
+            for emptied in set(json.loads(pending)) - set(self._partition_sizes(rows)):
                 self.warehouse.write_partition(
                     self.relation, rows.limit(0), self.partition_by, emptied
                 )
