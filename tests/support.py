@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
+from operator import itemgetter
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from wellmart.filings import GAS, MONTHS, OIL, SOURCE_HEADERS, WATER, WELL, YEAR
@@ -30,7 +35,9 @@ _ARROW_TYPES = {
 
 def arrow_table(schema: str, rows: Iterable[Mapping[str, Any] | Sequence[Any]]) -> pa.Table:
     types = {name: _ARROW_TYPES[kind] for name, kind in map(str.split, schema.split(","))}
-    named = [row if isinstance(row, Mapping) else dict(zip(types, row, strict=True)) for row in rows]
+    named = [
+        row if isinstance(row, Mapping) else dict(zip(types, row, strict=True)) for row in rows
+    ]
     return pa.Table.from_pylist(named, pa.schema(types))
 
 
@@ -103,8 +110,41 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert all(map(_close, left, right)), f"{order}\n{left}\n{right}"
 
 
+def by_key(rows: DataFrame | pa.Table, *key: str) -> dict[Any, dict[str, Any]]:
+    """The rows by their key, which must be unique; a key of one column is not wrapped."""
+    records = (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pylist()
+    keyed = {itemgetter(*key)(record): record for record in records}
+    assert len(keyed) == len(records)
+    return keyed
+
+
+def data_files(uri: str) -> set[Path]:
+    """The Parquet files under a folder. Spark names every file that it writes anew."""
+    return set(local_path(uri).rglob("part-*.parquet"))
+
+
 def plan_text(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+class Stopped(Exception):
+    """Stands in for the application being killed."""
+
+
+@contextmanager
+def stopping(owner: type, method: str, after_calls: int = 0) -> Iterator[None]:
+    """Make a method fail once it has been called ``after_calls`` times, and expect that failure."""
+    original, calls = getattr(owner, method), itertools.count()
+
+    def failing(*arguments: Any, **options: Any) -> Any:
+        if next(calls) >= after_calls:
+            raise Stopped("stopped on purpose")
+        return original(*arguments, **options)
+
+    with patch.object(owner, method, failing), pytest.raises(Exception, match="stopped on purpose"):
+        yield
 
 
 def _layout(table: pa.Table) -> list[tuple[str, str]]:

@@ -52,6 +52,9 @@ SOURCE_MARKERS = ("Not Applicable", "UNK", "Unknown")
 # The codes that staging accepts without a warning.
 ACCEPTED_CODES = {STATUS: ("AC", "IN", "NR", "PA", "VP"), TYPE: ("GD", "OD", "NL")}
 
+# The statuses after which a well no longer has to file: plugged, and permit voided.
+CLOSED_STATUSES = ("PA", "VP")
+
 # The first year for which filings were collected.
 FIRST_YEAR = 2001
 

@@ -42,6 +42,11 @@ def well_idle_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.idle_spells(inputs.well_years(spark, data_dir, needing=()))
 
 
+def oil_change_bridge(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Explain each year's change in oil by new, returning, rising, falling and stopped wells."""
+    return lifecycle.oil_bridge(inputs.well_years(spark, data_dir, needing=()), as_of)
+
+
 def vintage_decline_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare how oil falls with age among wells that first produced in the same year."""
     return lifecycle.vintage_curves(inputs.well_years(spark, data_dir, needing=()))

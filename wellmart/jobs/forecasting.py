@@ -45,6 +45,11 @@ def fit_decline_curves(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     return forecasts.decline_curves(inputs.staged(spark, data_dir), as_of)
 
 
+def well_remaining_oil(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Follow each producing well's decline curve to estimate the years and the oil it has left."""
+    return forecasts.remaining_oil(fit_decline_curves(spark, data_dir, as_of), as_of)
+
+
 def predict_next_year_oil(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: date = AS_OF
 ) -> DataFrame:

@@ -81,10 +81,8 @@ def well_attribute_history(
 
 def star_production_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the fact by decade, county and well type, with every subtotal, for dashboards."""
-    fact = star.fact_production(inputs.well_years(spark, data_dir, [COUNTY]))
-    wells = star.well_profiles(inputs.well_years(spark, data_dir, [TYPE]), [TYPE])
     type_codes = inputs.read_table(spark, data_dir, TYPE_LIST.name)
-    return star.production_cube(fact, TYPE_LIST.describe(wells, type_codes))
+    return star.production_cube(inputs.well_years(spark, data_dir, [TYPE, COUNTY]), type_codes)
 
 
 def kpi_top_wells_by_oil(

@@ -19,7 +19,7 @@ from wellmart.jobs import inputs
 from wellmart.jobs.inputs import EXPORT, FILES, RAW
 from wellmart.operators import cleaning, csv_profile, ranking, sampling, sketches
 from wellmart.plans import estimates, relations, star
-from wellmart.plans.profiles import publish_profiles
+from wellmart.plans.profiles import SAMPLE_RECORDS, publish_profiles
 from wellmart.sources.csv_export import write_csv_file, write_csv_folder
 from wellmart.sources.csv_files import scan_files
 from wellmart.sources.scratch import materialize
@@ -54,6 +54,11 @@ def profile_csv_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_profile.null_counts(csv_profile.profile_blocks(files))
 
 
+def profile_export_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the large export's missing fields per column, in its first 5,000 rows and in all."""
+    return csv_profile.field_null_counts(inputs.read_table(spark, data_dir, EXPORT), ["row_no"])
+
+
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the missing, extra and moved header names of each file."""
     return csv_profile.header_drift(inputs.read_table(spark, data_dir, FILES), list(SOURCE_HEADERS))
@@ -71,7 +76,7 @@ def preview_export_ends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_export_head(
-    spark: SparkSession, data_dir: str, rows: int = 2_000, output: str | None = None
+    spark: SparkSession, data_dir: str, rows: int = SAMPLE_RECORDS, output: str | None = None
 ) -> DataFrame:
     """Write the export's first rows to one CSV file with the source headers, for trial loads."""
     export = inputs.read_table(spark, data_dir, EXPORT)

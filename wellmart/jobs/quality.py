@@ -11,7 +11,8 @@ from wellmart.filings import COMPANY, KEY, STATUS, TYPE
 from wellmart.jobs import inputs
 from wellmart.jobs.inputs import AS_OF, RAW, REPORTS
 from wellmart.operators.duplicates import duplicate_rows
-from wellmart.plans import quality, relations, star
+from wellmart.operators.reshape import union_all
+from wellmart.plans import followups, quality, relations, star
 from wellmart.plans.lookups import CODE_LISTS
 from wellmart.plans.refresh import publish_dimensions
 from wellmart.session import run_together
@@ -74,6 +75,22 @@ def orphan_code_wells(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.orphan_codes(wells, inputs.lookups(spark, data_dir))
 
 
+def complete_code_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draft the next code lists: every listed code, and a placeholder for each other filed one."""
+    staged, lookups = inputs.staged(spark, data_dir), inputs.lookups(spark, data_dir)
+    return union_all(codes.completed(staged, lookup) for codes, lookup in lookups.items())
+
+
+def well_number_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the malformed well numbers, which split a well's history, with the number meant."""
+    return followups.malformed_numbers(inputs.staged(spark, data_dir))
+
+
+def missing_filings(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Count, per company and year, the open wells for which no filing came."""
+    return followups.missing_filings(inputs.well_years(spark, data_dir, [STATUS, COMPANY]), as_of)
+
+
 def null_share_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the companies and years in which over 60% of filings lack a volume."""
     return quality.null_share_breaches(inputs.staged(spark, data_dir))

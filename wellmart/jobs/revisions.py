@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellmart.filings import COMPANY, STATUS
 from wellmart.jobs import inputs
 from wellmart.jobs.inputs import REPORTS
 from wellmart.plans import revisions, star
@@ -43,7 +42,7 @@ def upsert_dim_well(
     """Store each well's company and status, then overwrite them from reports and add new wells."""
     status_codes = inputs.read_table(spark, data_dir, STATUS_LIST.name)
     wells = revisions.CurrentWells(warehouse or Warehouse.trial(spark), status_codes)
-    tracked = [COMPANY, STATUS]
+    tracked = wells.TRACKED
     wells.create(star.well_profiles(inputs.well_years(spark, data_dir, tracked), tracked))
     wells.apply(inputs.read_table(spark, data_dir, REPORTS))
     return wells.read()

@@ -47,9 +47,10 @@ def changepoint_trend(
         F.max(timeline.period).alias("last_period"),
         F.expr(f"sort_array(collect_list(struct({timeline.period} AS t, {value} AS y))) AS points"),
     )
-    return series.withColumn(
-        "fit", F.arrow_udf(forecast, _RESULT)("points.t", "points.y")
-    ).select(*timeline.keys, "observations", "last_period", "fit.changepoints", "fit.slope", F.inline_outer("fit.path"))
+    fitted = series.withColumn("fit", F.arrow_udf(forecast, _RESULT)("points.t", "points.y"))
+    return fitted.select(
+        *series.drop("points").columns, "fit.changepoints", "fit.slope", F.inline_outer("fit.path")
+    )
 
 
 def _arrow_result() -> pa.DataType:

@@ -47,8 +47,8 @@ def null_markers(
     )
 
 
-def cleaned_columns(contract: ColumnContract, names: Sequence[str]) -> dict[str, Column]:
-    """How the contract cleans each of the named text columns.
+def cleaned_columns(contract: ColumnContract) -> dict[str, Column]:
+    """How the contract cleans each of its text columns.
 
     Markers go first, so a padded `` UNK `` survives as ``UNK`` and blank text becomes empty.
     """
@@ -64,12 +64,12 @@ def cleaned_columns(contract: ColumnContract, names: Sequence[str]) -> dict[str,
             value = parse_number(field)
         return F.when(~field.isin(markers), value)
 
-    return {name: cleaned(name) for name in names}
+    return {name: cleaned(name) for name in contract.columns}
 
 
 def clean(rows: DataFrame, contract: ColumnContract) -> DataFrame:
     """Clean the contract's columns in place. Numeric ones become doubles."""
-    return rows.withColumns(cleaned_columns(contract, contract.columns))
+    return rows.withColumns(cleaned_columns(contract))
 
 
 def numeric_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

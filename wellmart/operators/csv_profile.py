@@ -1,4 +1,4 @@
-"""Profiling a table of CSV files, ``(file_id, file_name, content)``, before it is loaded."""
+"""Profiling CSV before it is loaded. ``files`` is a table ``(file_id, file_name, content)``."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from wellmart.contract import GENERAL_MARKERS
 from wellmart.functions import csv_text
 from wellmart.functions.binding import let
+from wellmart.operators.partitioning import spread
+from wellmart.operators.reshape import per_column
 from wellmart.sources.csv_files import record_blocks, with_header
 
 HEAD_RECORDS = 5_000
@@ -28,7 +30,8 @@ def detect_delimiters(files: DataFrame, characters: int | None = SNIFFED_CHARACT
         text = F.substring(text, 1, characters)
     counts = F.array(*(csv_text.occurrences(F.col("line"), c) for c in csv_text.DELIMITERS))
     agreement = (
-        files.select("file_id", F.explode(F.split(csv_text.mask_quoted(text), "\n")).alias("line"))
+        spread(files, "file_id")
+        .select("file_id", F.explode(F.split(csv_text.mask_quoted(text), "\n")).alias("line"))
         .select("*", F.posexplode(counts).alias("candidate", "per_line"))
         .groupBy("file_id", "candidate", "per_line")
         .agg(F.count_if(~F.col("line").isin("", "\r")).alias("lines"))
@@ -57,7 +60,9 @@ def profile_blocks(
     ``file_shapes`` and ``null_counts`` add these rows up per file.
     """
     width = F.size("header")
-    room_in_head = F.expr(f"int(least(greatest({head_records} - records_before, 0), size(records)))")
+    room_in_head = F.expr(
+        f"int(least(greatest({head_records} - records_before, 0), size(records)))"
+    )
 
     def count(records: Column, condition: Callable[[Column], Column]) -> Column:
         return F.size(F.filter(records, condition))
@@ -120,6 +125,29 @@ def null_counts(blocks: DataFrame) -> DataFrame:
     )
 
 
+def field_null_counts(
+    records: DataFrame, order: Sequence[str], head_records: int = HEAD_RECORDS
+) -> DataFrame:
+    """``null_counts`` for one export of any size that is already split into text columns."""
+    fields = [name for name in records.columns if name not in order]
+
+    def counted(rows: DataFrame, total: str, missing: str) -> DataFrame:
+        return per_column(
+            rows,
+            fields,
+            lambda field: {
+                total: F.count("*"),
+                missing: F.count_if(field.isNull() | field.isin(*GENERAL_MARKERS)),
+            },
+        )
+
+    head = counted(records.orderBy(*order).limit(head_records), "head_records", "head_nulls")
+    position = F.array_position(F.lit(fields), F.col("column_name")).cast("int")
+    return head.join(counted(records, "records", "null_count"), "column_name").select(
+        position.alias("column_position"), "*"
+    )
+
+
 def header_drift(files: DataFrame, expected: Sequence[str]) -> DataFrame:
     """The header names that are ``missing``, ``extra`` or ``moved`` in each file."""
 

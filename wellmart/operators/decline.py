@@ -7,7 +7,7 @@ import sys
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellmart.operators.series import Timeline
@@ -47,13 +47,16 @@ def fit_hyperbolic(rows: DataFrame, timeline: Timeline, rate: str, min_points: i
     return (
         series.withColumn("fit", fit("curve.t", "curve.y"))
         .select(*timeline.keys, "peak_period", "last_period", "points", "fit.*")
-        .withColumn(
-            "next_rate",
-            F.expr("initial_rate * pow(1 + b * decline * (last_period + 1 - peak_period), -1 / b)"),
-        )
+        .withColumn("next_rate", rate_at(F.expr("last_period + 1 - peak_period")))
     )
 
 
+def rate_at(age: Column) -> Column:
+    """The value of a row's fitted curve ``age`` periods after its peak."""
+    b = F.col("b")
+    return F.col("initial_rate") * F.pow(1 + b * F.col("decline") * age, -1 / b)
+
+
 def _fit_batch(ages: pa.Array, log_rates: pa.Array) -> pa.Array:
     """Lay a batch out as a matrix of series by age, and fit all its rows together."""
     series = np.repeat(np.arange(len(ages)), ages.value_lengths().to_numpy())
@@ -80,7 +83,8 @@ def _mean(values: np.ndarray, seen: np.ndarray) -> np.ndarray:
 def _best_on_grid(y: np.ndarray, seen: np.ndarray, t: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Score a coarse grid of curves for all series by matrix products, to avoid local minima."""
     declines = np.geomspace(0.002, DECLINE_RANGE[1], 40)
-    decline, b = (axis.reshape(-1, 1) for axis in np.meshgrid(declines, np.linspace(*EXPONENT_RANGE, 8)))
+    exponents = np.linspace(*EXPONENT_RANGE, 8)
+    decline, b = (axis.reshape(-1, 1) for axis in np.meshgrid(declines, exponents))
     fall = _log_fall(decline, b, t).T
     centred = (y - _mean(y, seen)) * seen
     error = 2 * centred @ fall + seen @ fall**2 - (seen @ fall) ** 2 / seen.sum(1, keepdims=True)

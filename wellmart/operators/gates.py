@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from wellmart.contract import ColumnContract
 from wellmart.functions.numbers import not_whole, total
-from wellmart.operators.cleaning import cleaned_columns
 from wellmart.operators.reshape import as_rows
 
 ACCEPTING_VERDICTS = ("pass", "warn")
@@ -76,12 +75,13 @@ def rule_report(verdicts: DataFrame, contract: ColumnContract) -> DataFrame:
     )
 
 
-def row_outcome(contract: ColumnContract, null_reasons: Mapping[str, str]) -> Column:
-    """The first rule that an uncleaned row breaks once it is cleaned, or else ``loaded``.
+def row_outcome(
+    value: Mapping[str, Column], contract: ColumnContract, null_reasons: Mapping[str, str]
+) -> Column:
+    """The first rule that a row breaks, given each column's cleaned ``value``, or else ``loaded``.
 
     A null is reported as ``null_<column>`` unless ``null_reasons`` has a name for it.
     """
-    value = cleaned_columns(contract, [*contract.non_null, *contract.non_negative])
     return F.coalesce(
         *(
             F.when(value[name].isNull(), null_reasons.get(name, f"null_{name}"))

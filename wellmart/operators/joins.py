@@ -54,6 +54,7 @@ def lookup_with_default(
     A null code, an unlisted one and a null description all give ``default``. There is no hint:
     Spark broadcasts the lookup after checking its size, and shuffles it if it is too large.
     """
+    rows = rows.drop(output)
     described = rows.join(lookup.toDF(code, output), code, "left")
     return described.select(*rows.columns, F.coalesce(output, F.lit(default)).alias(output))
 

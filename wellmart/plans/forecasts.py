@@ -11,7 +11,7 @@ from wellmart.filings import FIELD, OIL, WELL, YEAR
 from wellmart.functions.numbers import clip
 from wellmart.operators import baselines
 from wellmart.operators.changepoints import changepoint_trend
-from wellmart.operators.decline import fit_hyperbolic
+from wellmart.operators.decline import fit_hyperbolic, rate_at
 from wellmart.operators.series import Timeline
 from wellmart.operators.summaries import totals_by
 from wellmart.plans.lifecycle import WELL_TIMELINE, within_valid_years
@@ -20,6 +20,9 @@ HORIZONS = 3
 MOVING_AVERAGE_YEARS = 3
 INTERVAL_COVERAGE = 0.8
 MIN_DECLINE_POINTS = 5
+# A well is taken to be shut in below this many barrels a year, or after this many more years.
+ECONOMIC_LIMIT_BBL = 10.0
+MAX_REMAINING_YEARS = 30
 
 _SERIES = Timeline(("level", WELL), YEAR)
 _NAMES = {"forecast_period": "forecast_year", "forecast": "forecast_oil_bbl"}
@@ -80,3 +83,29 @@ def decline_curves(staged: DataFrame, as_of: date) -> DataFrame:
     return fit_hyperbolic(oil, WELL_TIMELINE, OIL, MIN_DECLINE_POINTS).withColumnsRenamed(
         {"peak_period": "peak_year", "last_period": "last_year", "next_rate": "next_oil_bbl"}
     )
+
+
+def remaining_oil(
+    curves: DataFrame,
+    as_of: date,
+    economic_limit: float = ECONOMIC_LIMIT_BBL,
+    max_years: int = MAX_REMAINING_YEARS,
+) -> DataFrame:
+    """What each well that produced in the as-of year has left, if it follows its decline curve."""
+    future = F.transform(
+        F.sequence(F.lit(1), F.lit(max_years)),
+        lambda ahead: rate_at(F.col("last_year") - F.col("peak_year") + ahead),
+    )
+    return (
+        curves.where(F.col("last_year") == as_of.year)
+        .withColumn("paying", F.filter(future, lambda oil: oil >= economic_limit))
+        .select(
+            WELL,
+            "next_oil_bbl",
+            F.size("paying").alias("remaining_years"),
+            F.aggregate("paying", F.lit(0.0), lambda so_far, oil: so_far + oil).alias(
+                "remaining_oil_bbl"
+            ),
+            "log_rmse",
+        )
+    )

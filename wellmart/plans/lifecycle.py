@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellmart.filings import FIRST_YEAR, HAS_KEY, IS_IDLE, KEY, OIL, STATUS, WELL, YEAR
+from wellmart.functions.numbers import total
 from wellmart.operators import series
 from wellmart.operators.quantiles import exact_quantiles
-from wellmart.operators.reshape import stack_columns
+from wellmart.operators.reshape import as_rows, stack_columns
 from wellmart.sources.scratch import materialize
 
 WELL_TIMELINE = series.Timeline((WELL,), YEAR)
@@ -50,6 +51,40 @@ def idle_spells(well_years: DataFrame) -> DataFrame:
     )
 
 
+def oil_bridge(well_years: DataFrame, as_of: date) -> DataFrame:
+    """Split each valid year's change in total oil by ``cause``; the parts add up to the change.
+
+    A well is ``new`` in its first year, ``returned`` after a skipped one, and ``stopped`` in the
+    first year for which it did not file. Otherwise its oil ``rose``, ``fell`` or was ``steady``.
+    """
+    year, oil, timeline = F.col(YEAR), F.col(OIL), WELL_TIMELINE
+    steps = within_valid_years(well_years, as_of).withColumns(
+        {
+            "is_first": timeline.previous(YEAR).isNull(),
+            "before": F.when(timeline.continues(), timeline.previous(OIL)),
+            "stops": ~timeline.following(YEAR).eqNullSafe(year + 1) & (year < as_of.year),
+        }
+    )
+    before = F.col("before")
+    cause = (
+        F.when(F.col("is_first"), "new")
+        .when(before.isNull(), "returned")
+        .when(oil > before, "rose")
+        .when(oil < before, "fell")
+        .otherwise("steady")
+    )
+    effects = [
+        {YEAR: year, "cause": cause, "oil_change_bbl": oil - F.coalesce(before, F.lit(0.0))},
+        {YEAR: year + 1, "cause": F.when(F.col("stops"), "stopped"), "oil_change_bbl": -oil},
+    ]
+    return (
+        steps.select(as_rows(effects))
+        .where("cause IS NOT NULL")
+        .groupBy(YEAR, "cause")
+        .agg(F.count("*").alias("wells"), total("oil_change_bbl"))
+    )
+
+
 def vintage_curves(well_years: DataFrame) -> DataFrame:
     """Mean and median oil by a well's first producing year and its age since then.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wellmart.contract import ColumnContract, SourceFormat
 from wellmart.filings import WELL, YEAR
 from wellmart.operators import gates
-from wellmart.operators.cleaning import cast_columns, clean
+from wellmart.operators.cleaning import cast_columns, clean, cleaned_columns
 from wellmart.operators.duplicates import Duplicates, first_duplicates
 from wellmart.session import run_together
 from wellmart.sources.csv_export import write_csv_file
@@ -27,6 +27,7 @@ REFUSAL_SAMPLE_ROWS = 5
 LOGGED_REFUSALS = 10
 
 _NULL_REASONS = {WELL: "null_well", YEAR: "null_year"}
+_REASONS = ("file_name", "verdict", "records", "long_records", "null_column", "negative_column")
 
 
 class LoadRefused(ValueError):
@@ -48,6 +49,7 @@ class LoadResult:
         numeric_types: The type in which each numeric column is stored.
         verdicts: One row per file, as from ``judge_files``.
         duplicates: The repeated keys; None if the contract has no key.
+        refusal: After a dry run, the error that a real load would raise, if any.
     """
 
     relation: str
@@ -56,6 +58,7 @@ class LoadResult:
     numeric_types: dict[str, str]
     verdicts: DataFrame
     duplicates: Duplicates | None
+    refusal: LoadRefused | None
 
 
 def load(
@@ -101,20 +104,21 @@ def load(
     # If nothing was accepted, the sender should still learn of all faults at once.
     duplicates = warn_of_duplicates(warehouse, accepted if rows else cleaned, contract)
 
-    result = LoadResult(
-        f"raw.{contract.table}", rows, refused_files, numeric_types, verdicts, duplicates
-    )
-    if dry_run:
-        log.info("Dry run: %d rows would be loaded into %s", rows, result.relation)
-        return result
+    relation, refusal = f"raw.{contract.table}", None
     if not (rows or allow_empty):
-        raise LoadRefused(f"No file for {result.relation} was accepted", verdicts)
-    if contract.enforce_unique and duplicates and duplicates.keys:
-        raise _repeated_key_refusal(duplicates, contract)
-    stored = accepted.select(*RECORD_ORDER, *contract.columns, "unmapped")
-    warehouse.write(result.relation, cast_columns(stored, numeric_types))
-    log.info("Loaded %d rows into %s with types %s", rows, result.relation, numeric_types)
-    return result
+        refusal = LoadRefused(f"No file for {relation} was accepted", verdicts.select(*_REASONS))
+    elif contract.enforce_unique and duplicates and duplicates.keys:
+        refusal = _repeated_key_refusal(duplicates, contract)
+
+    if dry_run:
+        log.info("Dry run: %s", refusal or f"{rows} rows would be loaded into {relation}")
+    elif refusal:
+        raise refusal
+    else:
+        stored = accepted.select(*RECORD_ORDER, *contract.columns, "unmapped")
+        warehouse.write(relation, cast_columns(stored, numeric_types))
+        log.info("Loaded %d rows into %s with types %s", rows, relation, numeric_types)
+    return LoadResult(relation, rows, refused_files, numeric_types, verdicts, duplicates, refusal)
 
 
 def duplicate_sample_path(warehouse: Warehouse, contract: ColumnContract) -> str:
@@ -138,30 +142,43 @@ def warn_of_duplicates(
     return found
 
 
-def split_by_outcome(records: DataFrame, contract: ColumnContract) -> tuple[DataFrame, DataFrame]:
-    """The valid records, cleaned, and the others in their original text with a ``reason``."""
-    judged = records.withColumn("reason", gates.row_outcome(contract, _NULL_REASONS))
-    valid = judged.where("reason = 'loaded'").drop("reason")
-    return clean(valid, contract), judged.where("reason != 'loaded'")
+class RecordRouter:
+    """Sorts all-text records into valid and quarantined ones; build it once for many batches."""
+
+    def __init__(self, contract: ColumnContract):
+        self._cleaned = cleaned_columns(contract)
+        self._outcome = gates.row_outcome(self._cleaned, contract, _NULL_REASONS)
 
+    def split(self, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The valid records, cleaned, and the others in their original text with a ``reason``."""
+        outcome = self._outcome
+        if "too_long" in records.columns:
+            outcome = F.when(F.col("too_long"), "malformed").otherwise(outcome)
+        judged = records.withColumn("reason", outcome).drop("too_long")
+        valid = judged.where("reason = 'loaded'").drop("reason")
+        return valid.withColumns(self._cleaned), judged.where("reason != 'loaded'")
 
-def with_outcomes(loaded: DataFrame, quarantined: DataFrame, contract: ColumnContract) -> DataFrame:
-    """Both parts of ``split_by_outcome`` together again, all cleaned, with their ``outcome``."""
-    set_aside = clean(quarantined, contract).withColumnRenamed("reason", "outcome")
-    return loaded.withColumn("outcome", F.lit("loaded")).unionByName(set_aside)
+    def reunite(self, loaded: DataFrame, quarantined: DataFrame) -> DataFrame:
+        """Both parts of ``split`` together again, all cleaned, with their ``outcome``."""
+        set_aside = quarantined.withColumns(self._cleaned).withColumnRenamed("reason", "outcome")
+        return loaded.withColumn("outcome", F.lit("loaded")).unionByName(set_aside)
 
 
 def load_with_quarantine(
     warehouse: Warehouse, records: DataFrame, contract: ColumnContract
 ) -> DataFrame:
-    """Replace the raw table with the valid records, and ``<table>_quarantine`` with the others."""
-    valid, invalid = split_by_outcome(records, contract)
+    """Replace the raw table with the valid records, and ``<table>_quarantine`` with the others.
+
+    Returns every record, cleaned, with its ``outcome``.
+    """
+    router = RecordRouter(contract)
+    valid, invalid = router.split(records)
     loaded, quarantined = run_together(
         warehouse.spark,
         partial(warehouse.write, f"raw.{contract.table}", valid),
         partial(warehouse.write, f"raw.{contract.table}_quarantine", invalid),
     )
-    return with_outcomes(loaded, quarantined, contract)
+    return router.reunite(loaded, quarantined)
 
 
 def _tally(verdicts: DataFrame, contract: ColumnContract) -> tuple[int, int, dict[str, str]]:

@@ -5,12 +5,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wellmart.filings import STATUS, TYPE
 from wellmart.operators.joins import lookup_with_default
 from wellmart.plans import relations
 from wellmart.sources.warehouse import Warehouse
 
+# The description that a filed code gets until someone writes a real one.
+PLACEHOLDER = "Unmapped code %s (from source)"
+
 
 @dataclass(frozen=True)
 class CodeList:
@@ -35,7 +39,27 @@ class CodeList:
 
     def describe(self, rows: DataFrame, lookup: DataFrame) -> DataFrame:
         """Add ``well_<kind>_desc``, which is ``unknown`` where the lookup has no description."""
-        return lookup_with_default(rows, self.column, lookup, f"well_{self.kind}_desc", self.unknown)
+        output = f"well_{self.kind}_desc"
+        return lookup_with_default(rows, self.column, lookup, output, self.unknown)
+
+    def completed(self, staged: DataFrame, lookup: DataFrame) -> DataFrame:
+        """The lookup with a placeholder for each filed code that it lacks, and each code's use."""
+        filed = (
+            staged.where(F.col(self.column) != "")
+            .groupBy(F.col(self.column).alias("code"))
+            .agg(F.count("*").alias("filings"))
+        )
+        listed = lookup.toDF("code", "description").withColumn("listed", F.lit(True))
+        is_new = F.isnull("listed")
+        return listed.join(filed, "code", "full").select(
+            F.lit(self.kind).alias("lookup"),
+            "code",
+            F.when(is_new, F.format_string(PLACEHOLDER, "code"))
+            .otherwise(F.col("description"))
+            .alias("description"),
+            is_new.alias("is_new"),
+            F.coalesce("filings", F.lit(0)).alias("filings"),
+        )
 
     def load(self, warehouse: Warehouse, folder: str) -> DataFrame:
         """Create or replace the lookup table from ``<folder>/<name>.csv``.

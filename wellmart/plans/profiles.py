@@ -1,17 +1,23 @@
-"""Stored profiles of handed-in files, from which a column contract can be written."""
+"""A first look at handed-in CSV, from which a column contract can be written."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wellmart.operators import csv_profile
+from wellmart.operators.sampling import head_sample
 from wellmart.plans import relations
 from wellmart.session import run_together
+from wellmart.sources.csv_export import write_csv_file
+from wellmart.sources.csv_scan import FILE_ORDER, first_line_delimiter, scan_csv
 from wellmart.sources.scratch import materialize
 from wellmart.sources.warehouse import Warehouse
 
+SAMPLE_RECORDS = 2_000
+
 
 def publish_profiles(
     warehouse: Warehouse, files: DataFrame, delimiter: str | None = None
@@ -24,3 +30,36 @@ def publish_profiles(
         partial(warehouse.write, relations.FILE_NULL_COUNTS, csv_profile.null_counts(blocks)),
     )
     return shapes
+
+
+@dataclass(frozen=True)
+class ExportProfile:
+    """One export's ``delimiter``, its first records, and its record and null counts per column."""
+
+    delimiter: str
+    preview: DataFrame
+    null_counts: DataFrame
+
+
+def publish_export_profile(
+    warehouse: Warehouse, path: str, delimiter: str | None = None
+) -> ExportProfile:
+    """Profile CSV files of any size that share a header as one export, and store the counts."""
+    delimiter = delimiter or first_line_delimiter(warehouse.spark, path)
+    records = scan_csv(warehouse.spark, path, delimiter).drop("field_count")
+    preview = records.orderBy(*FILE_ORDER).limit(csv_profile.PREVIEW_RECORDS).drop(*FILE_ORDER)
+    counts = csv_profile.field_null_counts(records, FILE_ORDER)
+    stored = warehouse.write(relations.EXPORT_NULL_COUNTS, counts)
+    return ExportProfile(delimiter, preview, stored.orderBy("column_position"))
+
+
+def write_head_sample(
+    spark: SparkSession,
+    path: str,
+    output: str,
+    count: int = SAMPLE_RECORDS,
+    delimiter: str | None = None,
+) -> None:
+    """Copy the header and the first ``count`` records of an export to one comma-separated file."""
+    records = scan_csv(spark, path, delimiter).drop("field_count")
+    write_csv_file(head_sample(records, FILE_ORDER, count).drop(*FILE_ORDER), output)

@@ -61,8 +61,7 @@ def refresh(
         partial(load, warehouse, contract, path, allow_empty=allow_empty),
         *(partial(codes.load, warehouse, code_folder) for codes in CODE_LISTS),
     )
-    publish_staging(warehouse, loaded.relation)
-    publish_well_years(warehouse)
+    publish_views(warehouse, loaded.relation)
     publish_dimensions(warehouse, as_of)
     built = {**CORE_RELATIONS, "raw": loaded.relation}
     suites = [quality.staging_suite(as_of), *quality.mart_suites(warehouse)]
@@ -74,7 +73,14 @@ def refresh(
     return _summary(warehouse, built, report)
 
 
+def publish_views(warehouse: Warehouse, raw: str = relations.RAW) -> None:
+    """Publish the staging and well-year views over a raw table."""
+    publish_staging(warehouse, raw)
+    publish_well_years(warehouse)
+
+
 def publish_dimensions(warehouse: Warehouse, as_of: date | None = None) -> None:
+    """Rebuild the well and the year dimension from the published views and lookups."""
     run_together(
         warehouse.spark,
         partial(star.publish_dim_well, warehouse),

@@ -22,6 +22,7 @@ WELLS_BY_STATUS = "marts.kpi_wells_by_status"
 NON_PRODUCTIVE_WELLS = "marts.kpi_non_productive_wells"
 
 CORRECTED_FACT = "marts.fact_corrected"
+APPLIED_REPORTS = "marts.fact_applied_reports"
 CURRENT_DIM_WELL = "marts.dim_well_current"
 STORED_WELL_YEARS = "marts.well_years_stored"
 MERGED_REPORTS = "marts.well_years_merged_reports"
@@ -36,6 +37,7 @@ OIL_ALERTS = "audit.oil_jump_alerts"
 
 FILE_PROFILES = "audit.file_profiles"
 FILE_NULL_COUNTS = "audit.file_null_counts"
+EXPORT_NULL_COUNTS = "audit.export_null_counts"
 CHECK_REPORT = "audit.check_report"
 STAGING_REPORT = "audit.staging_check_report"
 MART_REPORT = "audit.mart_check_report"

@@ -34,28 +34,36 @@ from wellmart.plans.staging import stage
 from wellmart.plans.well_years import FILING_RULE, RECORDS, in_model_order
 from wellmart.sources.scratch import materialize
 from wellmart.sources.upsert import RevisableTable
+from wellmart.sources.versions import BATCH, VersionedTable
 from wellmart.sources.warehouse import Warehouse
 
 _RESTATES = f"report_kind IN ('correction', 'withdrawal') AND {HAS_KEY}"
+_FILING_ORDER = "struct(filed_at, report_id)"
 
 
 class CorrectedFact:
-    """The measures per well and year, stored by year, with the ``report_id`` that set them."""
+    """The measures per well and year, stored by year, with the ``report_id`` that set them.
+
+    A ledger notes every report that took effect. So an older report that arrives in a later batch
+    cannot undo a newer one, not even where that one withdrew the row.
+    """
 
     def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
         self.table = RevisableTable(warehouse, relations.CORRECTED_FACT, KEY, partition_by=YEAR)
 
     def create(self, well_years: DataFrame) -> None:
+        """Start over from merged filings, with no report applied."""
+        self.warehouse.empty(relations.APPLIED_REPORTS)
         keyed = well_years.where(HAS_KEY)
         self.table.create(keyed.selectExpr(*KEY, *MEASURES, "bigint(NULL) AS report_id"))
 
     def apply(self, reports: DataFrame) -> None:
-        """Let the last filed correction or withdrawal of each well-year take effect.
+        """Let each well-year's last filed correction or withdrawal take effect.
 
-        Pass all reports so far about the well-years concerned, since a withdrawn row leaves no
-        trace that an older correction could be compared with. Other years are not rewritten.
+        Only the years that change are rewritten.
         """
-        fields = ", ".join(["filed_at", "report_id", "report_kind", *MEASURES])
+        fields = ", ".join([f"{_FILING_ORDER} AS filed", "report_kind", *MEASURES])
         winners = (
             reports.where(_RESTATES)
             .groupBy(*KEY)
@@ -64,67 +72,71 @@ class CorrectedFact:
                 *KEY,
                 f"least(coalesce(winner.{MONTHS}, 0), 12) AS {MONTHS}",
                 *(f"coalesce(winner.{name}, 0D) AS {name}" for name in VOLUMES),
-                "winner.report_id",
+                "winner.filed",
+                "winner.filed.report_id",
                 "winner.report_kind = 'withdrawal' AS withdrawn",
             )
         )
-        self.table.upsert(materialize(winners), delete=F.col("withdrawn"))
+        winners = materialize(self._not_superseded(winners))
+        self.table.upsert(winners, delete=F.col("withdrawn"))
+        self.warehouse.append(relations.APPLIED_REPORTS, winners.select(*KEY, "filed"))
 
     def read(self) -> DataFrame:
         return self.table.read().select(*KEY, *MEASURES, "report_id")
 
+    def _not_superseded(self, winners: DataFrame) -> DataFrame:
+        if not self.warehouse.exists(relations.APPLIED_REPORTS):
+            return winners
+        applied = self.warehouse.read(relations.APPLIED_REPORTS)
+        same_key = [applied[name] == winners[name] for name in KEY]
+        return winners.join(applied, [*same_key, applied.filed >= winners.filed], "left_anti")
+
 
 class StoredWellYears:
     """The merged well-years as a table into which late filings are folded batch by batch.
 
     Each row keeps the rank of its best filing, so a late filing is judged as in a rebuild without
-    the earlier ones being read. A ledger lists the report ids of each batch. The batch number is
-    also stamped on the rows that it changes, so ids count as merged only once the table has them.
+    the earlier ones being read. A ledger lists the report ids of each batch, which count as merged
+    only once the table has that batch complete.
     """
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.table = RevisableTable(warehouse, relations.STORED_WELL_YEARS, KEY, partition_by=YEAR)
+        self.table = VersionedTable(warehouse, relations.STORED_WELL_YEARS, KEY)
 
     def create(self, staged: DataFrame) -> None:
-        self.table.create(self._merged(staged, batch_no=0))
+        """Start over from staged filings, with no report added."""
+        self.table.create(merging.merge_ranked(staged, FILING_RULE))
 
     def add(self, reports: DataFrame) -> None:
-        """Fold in the late filings that are not in the table yet."""
-        merged_batches = self.table.read().agg(F.max("batch_no")).first()[0] or 0
+        """Fold in the late filings that are new. Only the well-years they concern are written."""
+        batch_id = self.table.last_batch() + 1
         late = stage(reports.where("report_kind = 'late'"), keep=["report_id"])
         fresh = late.dropDuplicates(["report_id"])
-        if merged_batches:
+        if batch_id > 1:
             ledger = self.warehouse.read(relations.MERGED_REPORTS)
-            merged = ledger.where(F.col("batch_no") <= merged_batches)
-            fresh = fresh.join(merged, "report_id", "left_anti")
+            fresh = fresh.join(ledger.where(F.col(BATCH) < batch_id), "report_id", "left_anti")
         fresh = materialize(fresh)
-        batch_no = merged_batches + 1
         self.warehouse.write_partition(
-            relations.MERGED_REPORTS, fresh.select("report_id"), "batch_no", batch_no
+            relations.MERGED_REPORTS, fresh.select("report_id"), BATCH, batch_id
         )
-        added = materialize(self._merged(fresh, batch_no))
-        self.table.revise(added, lambda stored: self._fold(stored, added))
+        added = materialize(merging.merge_ranked(fresh, FILING_RULE))
+        stored = join_null_safe(self.table.read(), added.select(*KEY), KEY, "left_semi")
+        self.table.write(self._fold(stored, added), batch_id)
 
     def read(self) -> DataFrame:
         return in_model_order(self.table.read().selectExpr(*FILING_RULE.outputs))
 
-    @staticmethod
-    def _merged(staged: DataFrame, batch_no: int) -> DataFrame:
-        return merging.merge_ranked(staged, FILING_RULE).selectExpr("*", f"{batch_no}L AS batch_no")
-
     @staticmethod
     def _fold(stored: DataFrame, added: DataFrame) -> DataFrame:
-        added = added.select(*KEY, F.struct("*").alias("added"))
-        return join_null_safe(stored, added, KEY, "right").selectExpr(
-            *(f"added.{name}" for name in KEY),
-            f"greatest({MONTHS}, added.{MONTHS}) AS {MONTHS}",
-            *(
-                f"coalesce({name}, 0) + coalesce(added.{name}, 0) AS {name}"
-                for name in (*VOLUMES, RECORDS)
-            ),
-            "least(best, added.best) AS best",
-            "greatest(batch_no, added.batch_no) AS batch_no",
+        return (
+            stored.unionByName(added)
+            .groupBy(*KEY)
+            .agg(
+                F.max(MONTHS).alias(MONTHS),
+                *map(total, [*VOLUMES, RECORDS]),
+                F.min("best").alias("best"),
+            )
         )
 
 
@@ -132,45 +144,55 @@ class CurrentWells:
     """A well dimension without history, whose company and status follow the latest reports.
 
     ``change`` tells whether reports have ``inserted`` or ``updated`` a well since it was created.
+    Beside each value the table notes when it was filed, so batches may come in any order.
     """
 
+    TRACKED = (COMPANY, STATUS)
+
     def __init__(self, warehouse: Warehouse, status_codes: DataFrame):
         self.table = RevisableTable(warehouse, relations.CURRENT_DIM_WELL, (WELL,))
         self.status_codes = status_codes
+        self._stamps = [f"{name}_filed" for name in self.TRACKED]
 
     def create(self, wells: DataFrame) -> None:
-        self.table.create(self._laid_out(wells.withColumn("change", F.lit("unchanged"))))
+        """Start over from wells with a company and a status, with no report applied."""
+        never = F.lit(None).cast("struct<filed_at: timestamp, report_id: bigint>")
+        start = {"change": F.lit("unchanged"), **dict.fromkeys(self._stamps, never)}
+        self.table.create(self._laid_out(wells.withColumns(start)))
 
     def apply(self, reports: DataFrame) -> None:
         """Overwrite company and status, each with its last filed value, and insert new wells."""
-        tracked = (COMPANY, STATUS)
         staged = stage(reports, REPORT_COLUMNS).where(f"{STATES_VALUES} AND {WELL} IS NOT NULL")
-        latest = merging.latest_non_null(staged, [WELL], ["filed_at", "report_id"], tracked)
-        latest = materialize(latest.select(WELL, F.struct(*tracked).alias("reported")))
-        same = " AND ".join(f"coalesce(reported.{name}, {name}) <=> {name}" for name in tracked)
-
-        def overwrite(stored: DataFrame) -> DataFrame:
-            revised = stored.join(latest, WELL, "right").selectExpr(
-                WELL,
-                *(f"coalesce(reported.{name}, {name}) AS {name}" for name in tracked),
-                f"""CASE WHEN change IS NULL OR change = 'inserted' THEN 'inserted'
-                         WHEN {same} THEN change ELSE 'updated' END AS change""",
-            )
-            return self._laid_out(revised)
-
-        self.table.revise(latest, overwrite)
+        last_filed = (
+            f"""max(struct({_FILING_ORDER} AS filed, {name} AS value))
+                FILTER (WHERE {name} IS NOT NULL) AS new_{name}"""
+            for name in self.TRACKED
+        )
+        latest = materialize(staged.groupBy(WELL).agg(*map(F.expr, last_filed)))
+        self.table.revise(latest, lambda stored: self._overwritten(stored, latest))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop(*self._stamps)
+
+    def _overwritten(self, stored: DataFrame, latest: DataFrame) -> DataFrame:
+        columns, differs = {}, F.lit(False)
+        for name, stamp in zip(self.TRACKED, self._stamps, strict=True):
+            held = F.struct(F.col(stamp).alias("filed"), F.col(name).alias("value"))
+            newest = F.greatest(held, F.col(f"new_{name}"))
+            columns |= {name: newest["value"], stamp: newest["filed"]}
+            differs |= ~newest["value"].eqNullSafe(F.col(name))
+        change = F.coalesce("change", F.lit("inserted"))
+        columns["change"] = F.when((change == "unchanged") & differs, "updated").otherwise(change)
+        return self._laid_out(stored.join(latest, WELL, "right").withColumns(columns))
 
     def _laid_out(self, wells: DataFrame) -> DataFrame:
         return STATUS_LIST.describe(wells, self.status_codes).select(
             surrogate_key(F.col(WELL)).alias("well_sk"),
             WELL,
-            COMPANY,
-            STATUS,
+            *self.TRACKED,
             "well_status_desc",
             "change",
+            *self._stamps,
         )
 
 

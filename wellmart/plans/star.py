@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellmart.filings import (
@@ -129,24 +129,43 @@ def publish_fact(warehouse: Warehouse) -> DataFrame:
     return warehouse.write(relations.FACT, fact_production(well_years), partition_by=YEAR)
 
 
-def production_cube(fact: DataFrame, wells: DataFrame) -> DataFrame:
-    """Totals by decade, county and ``well_type_desc`` from ``wells``, with every subtotal.
+def production_cube(well_years: DataFrame, type_codes: DataFrame) -> DataFrame:
+    """The fact's totals by decade, county and the well dimension's type, with every subtotal.
 
-    ``rolled_up`` adds 4, 2 and 1 for the labels that are summed over. A well's years are folded
-    first, so the eightfold expansion and the exact distinct count work on few rows per well.
+    ``rolled_up`` adds 4, 2 and 1 for the labels that are summed over. One shuffle by well finds
+    its type and marks one of its rows for each subtotal, which turns the distinct counts of wells
+    into sums. Only the finest totals are then expanded into the cube.
     """
     labels = ["decade_label", COUNTY, "well_type_desc"]
-    return (
-        fact.groupBy(WELL, decade_label(F.col(YEAR)).alias("decade_label"), COUNTY)
+    best_year = F.min(F.expr(replace(_WELL_RULE, attributes=(TYPE,)).rank))
+    per_well = (
+        well_years.where(_WELL_RULE.has_key)
+        .withColumn(TYPE, best_year.over(Window.partitionBy(WELL))[TYPE])
+        .where(HAS_KEY)
+        .groupBy(WELL, TYPE, decade_label(F.col(YEAR)).alias("decade_label"), COUNTY)
         .agg(F.count("*").alias("well_years"), *map(total, VOLUMES))
-        .join(wells.select(WELL, "well_type_desc"), WELL)
+    )
+    # In the order of ``rolled_up div 2``; the type needs no mark, as a well has only one.
+    marks = {
+        "wells_in_both": F.lit(1),
+        "wells_in_decade": _once_per(WELL, "decade_label"),
+        "wells_in_county": _once_per(WELL, COUNTY),
+        "wells_in_all": _once_per(WELL),
+    }
+    finest = (
+        per_well.withColumns(marks)
+        .groupBy(TYPE, "decade_label", COUNTY)
+        .agg(*map(total, ["well_years", *marks, *VOLUMES]))
+    )
+    return (
+        TYPE_LIST.describe(finest, type_codes)
         .cube(*labels)
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),
-            total("well_years"),
-            F.count_distinct(WELL).alias("wells"),
-            *map(total, VOLUMES),
+            F.array(*map(F.sum, marks)).alias("wells"),
+            *map(total, ["well_years", *VOLUMES]),
         )
+        .withColumn("wells", F.expr("wells[int(rolled_up div 2)]"))
         .select("rolled_up", *labels, "well_years", "wells", *VOLUMES)
     )
 
@@ -172,3 +191,8 @@ def attribute_history(well_years: DataFrame) -> DataFrame:
         "periods AS filed_years",
         *tracked,
     )
+
+
+def _once_per(*keys: str) -> Column:
+    """1 for exactly one row of each key, and 0 for the others."""
+    return (F.row_number().over(Window.partitionBy(*keys).orderBy(*keys)) == 1).cast("int")

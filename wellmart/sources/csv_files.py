@@ -1,18 +1,19 @@
 """Reading many handed-in CSV files that each have a delimiter and header of their own.
 
-The input is a table of files, ``(file_id, file_name, content)``. Large files are cut into blocks
-of records, and the blocks are spread over the cluster before any field is split, so that one
-oversized file does not hold up the job.
+The input is a table of files, ``(file_id, file_name, content)``. Small files are parsed where they
+are read. Large ones are cut into blocks of records, and the blocks are spread over the cluster
+before any field is split, so that one oversized file does not hold up the job.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellmart.functions import csv_text
+from wellmart.operators.partitioning import spread
 
 BLOCK_RECORDS = 1_000
 _SINGLE_BLOCK_BYTES = 128 * 1024
@@ -30,44 +31,38 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
 def with_header(files: DataFrame, delimiter: str | None = None) -> DataFrame:
     """Add each file's ``delimiter``, unless one is forced, and its ``header`` names, if any."""
     candidates = _candidates(delimiter)
-    line = F.col("header_line")
-    return (
-        files.withColumn("content", csv_text.without_byte_order_mark(F.col("content")))
-        .withColumn(
-            "header_line", F.regexp_substr("content", F.lit(csv_text.record_pattern(candidates)))
-        )
-        .withColumn("delimiter", csv_text.header_delimiter(line, candidates))
-        .withColumn("header", csv_text.split_fields(line, F.col("delimiter")))
-        .drop("header_line")
-    )
+    return _split_header(_with_header_line(files, candidates), candidates).drop("header_line")
 
 
 def record_blocks(files: DataFrame, delimiter: str | None = None) -> DataFrame:
     """Replace ``content`` by blocks of unsplit ``records``, with at least one block per file.
 
-    ``records_before`` counts the file's records in earlier blocks.
+    ``records_before`` counts the file's records in earlier blocks. Every block also has the
+    columns that ``with_header`` adds.
     """
-    record = csv_text.record_pattern(_candidates(delimiter))
-    block = rf"(?:{record}(?:\r?\n)*+){{1,{BLOCK_RECORDS}}}+"
-    blocks = F.when(
-        F.octet_length("content") > _SINGLE_BLOCK_BYTES,
-        F.regexp_extract_all("content", F.lit(block), 0),
-    ).otherwise(F.array("content"))
-    # The header is the first line of block 0.
-    text = F.when(F.col("block_no") > 0, F.col("text")).otherwise(
-        F.regexp_replace("text", rf"(?s)\A(?:\r?\n)*+{record}(.*+)", "$1")
+    candidates = _candidates(delimiter)
+    record = csv_text.record_pattern(candidates)
+    is_large = F.coalesce(F.octet_length("content"), F.lit(0)) > _SINGLE_BLOCK_BYTES
+    small = _with_header_line(spread(files.where(~is_large), "file_id"), candidates)
+    large = _with_header_line(files.where(is_large), candidates)
+    pieces = F.regexp_extract_all(
+        "content", F.lit(rf"(?:{record}(?:\r?\n)*+){{1,{BLOCK_RECORDS}}}+"), 0
+    )
+    blocks = small.withColumn("block_no", F.lit(0)).unionByName(
+        large.select(
+            *large.drop("content").columns, F.posexplode_outer(pieces).alias("block_no", "content")
+        ).repartition("file_id", "block_no")
     )
+    after_header = F.expr("substr(content, instr(content, header_line) + length(header_line))")
+    text = F.when(F.col("block_no") > 0, F.col("content")).otherwise(after_header)
     return (
-        with_header(files, delimiter)
-        .select("*", F.posexplode_outer(blocks).alias("block_no", "text"))
-        .drop("content")
-        .repartition("file_id", "block_no")
+        _split_header(blocks, candidates)
         .select(
             "*",
             F.expr(f"greatest(block_no * {BLOCK_RECORDS}L - 1, 0L) AS records_before"),
             F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(record), 0).alias("records"),
         )
-        .drop("block_no", "text")
+        .drop("block_no", "content", "header_line")
     )
 
 
@@ -115,6 +110,18 @@ def scan_files(
     )
 
 
+def _with_header_line(files: DataFrame, candidates: Sequence[str]) -> DataFrame:
+    bare = files.withColumn("content", csv_text.without_byte_order_mark(F.col("content")))
+    first_record = F.regexp_substr("content", F.lit(csv_text.record_pattern(candidates)))
+    return bare.withColumn("header_line", first_record)
+
+
+def _split_header(rows: DataFrame, candidates: Sequence[str]) -> DataFrame:
+    line = F.col("header_line")
+    delimited = rows.withColumn("delimiter", csv_text.header_delimiter(line, candidates))
+    return delimited.withColumn("header", csv_text.split_fields(line, F.col("delimiter")))
+
+
 def _candidates(delimiter: str | None) -> tuple[str, ...]:
     if delimiter is None:
         return csv_text.DELIMITERS

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from wellmart.functions import csv_text
 from wellmart.functions.text import quoted
 
-POSITION_COLUMNS = ("file_name", "record_no", "field_count")
+FILE_ORDER = ("file_name", "record_no")
+POSITION_COLUMNS = (*FILE_ORDER, "field_count")
 
 _RAGGED = "_ragged_record"
 _ROW_IN_PARTITION = 2**33 - 1

@@ -67,6 +67,19 @@ class Warehouse:
         )
         return self.spark.table(self.name(relation)).selectExpr(*rows.columns)
 
+    def append(self, relation: str, rows: DataFrame) -> None:
+        """Add rows to a table without partitions, which is created if need be."""
+        if self.exists(relation):
+            rows.write.insertInto(self.name(relation))
+        else:
+            self.write(relation, rows)
+
+    def empty(self, relation: str, partition_by: str | None = None) -> None:
+        """Replace a table by one without rows, if it exists."""
+        if self.exists(relation):
+            nothing = self.spark.createDataFrame([], self.read(relation).schema)
+            self.write(relation, nothing, partition_by)
+
     def write_partitions(self, relation: str, rows: DataFrame, partition_by: str) -> None:
         """Replace the partitions for which there are rows and leave the others as they are."""
         location = self.location(relation)
@@ -90,6 +103,17 @@ class Warehouse:
             f"ALTER TABLE {self.name(relation)} ADD IF NOT EXISTS "
             f"PARTITION ({partition_by} = {'NULL' if value is None else value})"
         )
+        self.spark.catalog.refreshTable(self.name(relation))
+
+    def last_complete_partition(self, relation: str, partition_by: str) -> int:
+        """The greatest value for which ``write_partition`` ran to its end."""
+        folder, prefix = self.location(relation), f"{partition_by}="
+        names = StoragePath(self.spark, folder).names()
+        values = (int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+        for value in sorted(values, reverse=True):
+            if StoragePath(self.spark, f"{folder}/{prefix}{value}/_SUCCESS").exists():
+                return value
+        raise LookupError(f"{self.name(relation)} has no complete partition")
 
     def attach(self, relation: str, path: str, columns: str | None = None) -> None:
         """Publish existing Parquet files as a table, without copying them."""

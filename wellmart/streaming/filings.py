@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from wellmart.contract import ColumnContract
 from wellmart.filings import HAS_KEY, KEY
 from wellmart.plans import relations
-from wellmart.plans.loading import split_by_outcome, with_outcomes
+from wellmart.plans.loading import RecordRouter
 from wellmart.plans.well_years import FILING_RULE
 from wellmart.session import run_together
+from wellmart.sources.versions import VersionedTable
 from wellmart.sources.warehouse import Warehouse
 from wellmart.streaming.runner import Stream
-from wellmart.streaming.sinks import AppendSink, UpsertSink
+from wellmart.streaming.sinks import AppendSink
 
 
 class QuarantineSink:
@@ -24,12 +25,12 @@ class QuarantineSink:
     def __init__(self, warehouse: Warehouse, contract: ColumnContract):
         self.warehouse = warehouse
         self.relation = relations.STREAMED_RAW
-        self.contract = contract
+        self.router = RecordRouter(contract)
         self.raw = AppendSink(warehouse, relations.STREAMED_RAW)
         self.quarantine = AppendSink(warehouse, relations.STREAMED_QUARANTINE)
 
     def write(self, records: DataFrame, batch_id: int) -> None:
-        valid, invalid = split_by_outcome(records, self.contract)
+        valid, invalid = self.router.split(records)
         run_together(
             records.sparkSession,
             partial(self.raw.write, valid, batch_id),
@@ -37,7 +38,7 @@ class QuarantineSink:
         )
 
     def read(self) -> DataFrame:
-        return with_outcomes(self.raw.read(), self.quarantine.read(), self.contract)
+        return self.router.reunite(self.raw.read(), self.quarantine.read())
 
 
 def ingestion(warehouse: Warehouse, records: DataFrame, contract: ColumnContract) -> Stream:
@@ -51,4 +52,4 @@ def live_well_years(warehouse: Warehouse, filings: DataFrame) -> Stream:
     There is no watermark, because a filing for any year may still come.
     """
     totals = filings.where(HAS_KEY).groupBy(*KEY).agg(*map(F.expr, FILING_RULE.measure_columns))
-    return Stream(totals, UpsertSink(warehouse, relations.LIVE_WELL_YEARS, KEY), "update")
+    return Stream(totals, VersionedTable(warehouse, relations.LIVE_WELL_YEARS, KEY), "update")

@@ -31,16 +31,18 @@ from wellmart.plans import relations
 from wellmart.plans.lookups import STATUS_LIST
 from wellmart.plans.staging import stage
 from wellmart.sources.scratch import materialize
+from wellmart.sources.versions import VersionedTable
 from wellmart.sources.warehouse import Warehouse
+from wellmart.streaming.repeats import first_deliveries
 from wellmart.streaming.runner import Stream
-from wellmart.streaming.sinks import AppendSink, UpsertSink
+from wellmart.streaming.sinks import AppendSink
 
 JUMP_FACTOR = 2
 
 
 def distinct_reports(warehouse: Warehouse, reports: DataFrame) -> Stream:
-    """Append each report when it is first seen. The state holds the ids and nothing else."""
-    return Stream(reports.dropDuplicates(["report_id"]), AppendSink(warehouse, relations.REPORTS))
+    """Append each report when it is first seen."""
+    return Stream(first_deliveries(reports, "report_id"), AppendSink(warehouse, relations.REPORTS))
 
 
 def live_well_status(
@@ -57,7 +59,8 @@ def live_well_status(
     described = STATUS_LIST.describe(newest, status_codes).select(
         *KEY, "report_id", "filed_at", STATUS, "well_status_desc", COMPANY
     )
-    return Stream(described, UpsertSink(warehouse, relations.LIVE_WELL_STATUS, [WELL]), "update")
+    table = VersionedTable(warehouse, relations.LIVE_WELL_STATUS, [WELL])
+    return Stream(described, table, "update")
 
 
 def daily_quality(warehouse: Warehouse, reports: DataFrame, as_of: date) -> Stream:
@@ -81,12 +84,12 @@ def daily_quality(warehouse: Warehouse, reports: DataFrame, as_of: date) -> Stre
             utc_date(F.col("filed_at")).alias("filed_on"),
             *(F.expr(condition).alias(name) for name, condition in findings.items()),
         )
-        .dropDuplicates(["report_id"])
+        .transform(first_deliveries, "report_id")
         .groupBy("filed_on")
         .agg(*(F.count_if(name).alias(name) for name in findings))
         .withColumn("status", F.expr(status))
     )
-    return Stream(days, UpsertSink(warehouse, relations.DAILY_QUALITY, ["filed_on"]), "update")
+    return Stream(days, VersionedTable(warehouse, relations.DAILY_QUALITY, ["filed_on"]), "update")
 
 
 def oil_jumps(reports: DataFrame, history: DataFrame) -> DataFrame:
@@ -116,5 +119,5 @@ def oil_jump_alerts(warehouse: Warehouse, reports: DataFrame, well_years: DataFr
     """Append one alert per report that jumps against the well-years as they are at the start."""
     history = materialize(well_years.where(HAS_KEY).select(*KEY, OIL))
     stated = reports.where(f"{STATES_VALUES} AND {HAS_KEY} AND {OIL} IS NOT NULL")
-    first_seen = stated.select("report_id", *KEY, OIL).dropDuplicates(["report_id"])
+    first_seen = first_deliveries(stated.select("report_id", *KEY, OIL), "report_id")
     return Stream(first_seen, _AlertSink(warehouse, relations.OIL_ALERTS, history))

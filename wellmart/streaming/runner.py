@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from wellmart.sources.storage import StoragePath
 from wellmart.streaming.sinks import Sink
 
 REPLAY_BATCHES = 3
+# A large table takes more batches, so that a stop never costs more than this many files.
+MAX_REPLAY_FILES = 10_000
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 # No key is ever closed, so state grows with the data and has to live on disk, not on the heap.
@@ -19,11 +22,13 @@ _DISK_STATE = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 def read_feed(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
     """Stream the Parquet files that land in a folder."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def replay_table(
@@ -37,10 +42,11 @@ def replay_table(
     table = spark.read.schema(schema).parquet(path)
     if len(table.inputFiles()) < batches:
         if not StoragePath(spark, f"{landing}/_SUCCESS").exists():
-            rows_per_file = math.ceil(table.count() / batches)
-            table.write.option("maxRecordsPerFile", rows_per_file).parquet(landing, mode="overwrite")
+            writer = table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches))
+            writer.parquet(landing, mode="overwrite")
         path, table = landing, spark.read.schema(schema).parquet(landing)
-    return read_feed(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))
+    files_per_batch = min(math.ceil(len(table.inputFiles()) / batches), MAX_REPLAY_FILES)
+    return read_feed(spark, path, schema, files_per_batch)
 
 
 @dataclass(frozen=True)
@@ -57,22 +63,24 @@ class Stream:
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Resume where the last run stopped; without an ``interval``, end once caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        progress = f"{self.sink.warehouse.root}/streams/{self.sink.relation}"
         writer = (
             self.rows.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.sink.warehouse.root}/streams/{self.sink.relation}")
+            .option("checkpointLocation", progress)
             .foreachBatch(self.sink.write)
             .trigger(**trigger)
         )
         # A query copies the session's settings as it starts, so they need only last until then.
         settings = self.rows.sparkSession.conf
-        unset = [key for key in _DISK_STATE if settings.get(key, None) is None]
-        try:
-            for key in unset:
-                settings.set(key, _DISK_STATE[key])
-            return writer.start()
-        finally:
-            for key in unset:
-                settings.unset(key)
+        with _STARTING:
+            unset = [key for key in _DISK_STATE if settings.get(key, None) is None]
+            try:
+                for key in unset:
+                    settings.set(key, _DISK_STATE[key])
+                return writer.start()
+            finally:
+                for key in unset:
+                    settings.unset(key)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, then stop and return what the sink holds."""

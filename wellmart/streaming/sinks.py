@@ -1,22 +1,19 @@
 """Storing a stream's batches exactly once in warehouse tables.
 
 Every batch is written to a partition of its own. A batch that is repeated after a stop replaces
-that partition, so nothing is lost or doubled.
+that partition, so nothing is lost or doubled. For upserts, a ``VersionedTable`` is the sink.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from wellmart.sources.versions import BATCH
 from wellmart.sources.warehouse import Warehouse
 
-BATCH = "batch_id"
-
 
 class Sink(Protocol):
     """Where a stream ends. Writing a batch again must change nothing."""
@@ -41,54 +38,3 @@ class AppendSink:
 
     def read(self) -> DataFrame:
         return self.warehouse.read(self.relation).drop(BATCH)
-
-
-@dataclass(frozen=True)
-class UpsertSink:
-    """Keeps one current row per key, at a cost per batch that follows the batch, not the table.
-
-    Changed rows are stored in ``<relation>_versions``, and ``relation`` is a view of each key's
-    newest version, which moves on only when a batch is complete. Every ``compact_every`` batches
-    all current rows are stored anew. That bounds what the view reads; older partitions may expire.
-    """
-
-    warehouse: Warehouse
-    relation: str
-    keys: Sequence[str]
-    compact_every: int = 20
-
-    def write(self, changed: DataFrame, batch_id: int) -> None:
-        if batch_id and batch_id % self.compact_every == 0:
-            earlier = self.warehouse.read(self._versions).where(self._current_span(batch_id - 1))
-            versions = changed.withColumn(BATCH, F.lit(batch_id)).unionByName(earlier)
-            newest = versions.groupBy(*self.keys).agg(F.expr(_newest(changed.columns)))
-            changed = newest.select("newest.*")
-        self.warehouse.write_partition(self._versions, changed, BATCH, batch_id)
-        self._publish(changed.columns, batch_id)
-
-    def read(self) -> DataFrame:
-        if not self.warehouse.exists(self.relation):
-            # Without a lasting metastore, the view ended with the application that made it.
-            versions = self.warehouse.read(self._versions)
-            last_batch = versions.agg(F.max(BATCH)).first()[0] or 0
-            self._publish(versions.drop(BATCH).columns, last_batch)
-        return self.warehouse.read(self.relation)
-
-    @property
-    def _versions(self) -> str:
-        return f"{self.relation}_versions"
-
-    def _current_span(self, batch_id: int) -> str:
-        return f"{BATCH} BETWEEN {batch_id - batch_id % self.compact_every} AND {batch_id}"
-
-    def _publish(self, columns: Sequence[str], batch_id: int) -> None:
-        query = f"""
-            SELECT newest.* FROM (
-                SELECT {_newest(columns)} FROM {{versions}}
-                WHERE {self._current_span(batch_id)} GROUP BY {", ".join(self.keys)}
-            )"""
-        self.warehouse.publish_view(self.relation, query, versions=self._versions)
-
-
-def _newest(columns: Sequence[str]) -> str:
-    return f"max_by(struct({', '.join(columns)}), {BATCH}) AS newest"
