@@ -73,10 +73,12 @@ class ColumnContract:
 
     @property
     def columns(self) -> tuple[str, ...]:
+        """The column names in the order of the raw table."""
         return tuple(self.headers.values())
 
     @property
     def all_markers(self) -> tuple[str, ...]:
+        """Every text that cleaning makes null."""
         return tuple(dict.fromkeys(GENERAL_MARKERS + self.markers))
 
     @classmethod

@@ -30,6 +30,7 @@ def record_pattern(delimiters: Sequence[str]) -> str:
 
 
 def without_byte_order_mark(text: Column) -> Column:
+    """Drop a leading byte order mark, which is not text."""
     return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
 
 
@@ -39,6 +40,7 @@ def mask_quoted(text: Column) -> Column:
 
 
 def occurrences(text: Column, character: str) -> Column:
+    """How often a character occurs in the text."""
     return F.length(text) - F.length(F.replace(text, F.lit(character)))
 
 

@@ -55,7 +55,8 @@ def yearly_oil_series(
 ) -> DataFrame:
     """Export total oil per year as a dated ``ds,y`` CSV file for forecasting tools."""
     warehouse = warehouse or Warehouse.trial(spark)
-    return exploration.export_summary(warehouse, "yearly_oil_series", inputs.staged(spark, data_dir))
+    staged = inputs.staged(spark, data_dir)
+    return exploration.export_summary(warehouse, "yearly_oil_series", staged)
 
 
 def snapshot_fallback_read(

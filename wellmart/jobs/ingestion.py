@@ -53,8 +53,9 @@ def ingest_with_quarantine(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Load the export's valid rows, quarantine the others, and return all with their outcome."""
+    warehouse = warehouse or Warehouse.trial(spark)
     export = inputs.read_table(spark, data_dir, EXPORT)
-    return loading.load_with_quarantine(warehouse or Warehouse.trial(spark), export, FILING_CONTRACT)
+    return loading.load_with_quarantine(warehouse, export, FILING_CONTRACT)
 
 
 def strict_unique_gate(
@@ -78,9 +79,10 @@ def duplicate_sample_export(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Warn of the export's repeated well-years, and write and return the first 200 such rows."""
+    warehouse = warehouse or Warehouse.trial(spark)
     delivery = read_delivery(spark, EXPORT_CONTRACT, inputs.table_path(data_dir, EXPORT))
     cleaned = cleaning.clean(delivery.records, EXPORT_CONTRACT)
-    found = loading.warn_of_duplicates(warehouse or Warehouse.trial(spark), cleaned, EXPORT_CONTRACT)
+    found = loading.warn_of_duplicates(warehouse, cleaned, EXPORT_CONTRACT)
     return found.sample.selectExpr(
         "record_no AS row_no", *FILING_CONTRACT.columns, f"{found.rows}L AS duplicate_rows"
     )
@@ -90,7 +92,7 @@ def csv_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each handed-in file whether the loader would accept it, and count its faults."""
     delivery = read_delivery(spark, FILES_CONTRACT, inputs.table_path(data_dir, FILES))
     cleaned = cleaning.clean(delivery.records, FILES_CONTRACT)
-    return gates.judge_files(delivery.files, cleaned, FILES_CONTRACT).selectExpr(
+    return gates.file_verdicts(delivery.files, cleaned, FILES_CONTRACT).selectExpr(
         "file_id",
         "records",
         "long_records",

@@ -1,4 +1,11 @@
-"""The input tables that jobs read, each stored as ``<data_dir>/<table>.parquet``."""
+"""The input tables that jobs read, each stored as ``<data_dir>/<table>.parquet``.
+
+- ``annual_production``: the raw filings, typed but not all cleaned; a well-year may repeat.
+- ``production_export``: one large export, split into text fields and numbered by ``row_no``.
+- ``production_files``: handed-in CSV files, one per row, each in a dialect of its own.
+- ``late_reports``: filings, corrections and withdrawals that came after the raw table was loaded.
+- ``well_status_codes`` and ``well_type_codes``: the hand-kept lists that explain the codes.
+"""
 
 from __future__ import annotations
 
@@ -25,7 +32,9 @@ FILES = "production_files"
 REPORTS = "late_reports"
 
 _TYPES = {MONTHS: "bigint", YEAR: "bigint", **dict.fromkeys(VOLUMES, "double")}
-_TYPED_FILING = ", ".join(f"{name} {_TYPES.get(name, 'string')}" for name in FILING_CONTRACT.columns)
+_TYPED_FILING = ", ".join(
+    f"{name} {_TYPES.get(name, 'string')}" for name in FILING_CONTRACT.columns
+)
 _TEXT_FILING = ", ".join(f"{name} string" for name in FILING_CONTRACT.columns)
 _REPORT = "report_id bigint, report_kind string, filed_at timestamp, received_at timestamp"
 
@@ -42,22 +51,29 @@ EXPORT_CONTRACT = replace(FILING_CONTRACT, source_format=SourceFormat.FIELD_TABL
 
 
 def table_path(data_dir: str, table: str) -> str:
+    """Where an input table lies, as one file or as a folder of files."""
     return f"{data_dir}/{table}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """An input table. Its schema is declared, so no file is opened to infer it."""
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
 def lookups(spark: SparkSession, data_dir: str) -> dict[CodeList, DataFrame]:
+    """Each code list with its rows."""
     return {codes: read_table(spark, data_dir, codes.name) for codes in CODE_LISTS}
 
 
 def staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the staging view, without publishing it."""
     return stage(read_table(spark, data_dir, RAW))
 
 
-def well_years(spark: SparkSession, data_dir: str, needing: Sequence[str] = ATTRIBUTES) -> DataFrame:
+def well_years(
+    spark: SparkSession, data_dir: str, needing: Sequence[str] = ATTRIBUTES
+) -> DataFrame:
+    """The merged well-years with at least the attributes ``needing`` names, unpublished."""
     return merge_filings(staged(spark, data_dir), needing)
 
 

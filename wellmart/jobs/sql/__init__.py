@@ -11,6 +11,7 @@ from importlib import resources
 
 
 def statement_names() -> list[str]:
+    """The statements of jobs, and the shared ones that they use."""
     files = resources.files(__name__).iterdir()
     return sorted(file.name.removesuffix(".sql") for file in files if file.name.endswith(".sql"))
 

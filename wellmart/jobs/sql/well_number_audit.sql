@@ -4,7 +4,7 @@ WITH wells AS (
                    '-', '') AS digits
     FROM annual_production WHERE NOT regexp_full_match(api_well_number, '[0-9]{14}')
     GROUP BY api_well_number
-), judged AS (
+), labelled AS (
     SELECT * EXCLUDE (digits),
            CASE WHEN regexp_matches(digits, '[^0-9]') OR length(digits) NOT IN (10, 12, 14) THEN 'unreadable'
                 WHEN contains(api_well_number, '-') THEN 'hyphenated'
@@ -14,4 +14,4 @@ WITH wells AS (
 )
 SELECT *, (SELECT count(*) FROM annual_production a
            WHERE a.api_well_number = suggested_number) AS suggested_filings
-FROM judged
+FROM labelled

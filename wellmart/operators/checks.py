@@ -21,7 +21,7 @@ Severity = Literal["warn", "error"]
 
 @dataclass(frozen=True)
 class Check:
-    """What every check has. ``failures`` is an aggregate over ``subject`` of the checked rows."""
+    """What every check has: a name, the column that it is about, and how bad a failure is."""
 
     name: str
     column: str
@@ -33,10 +33,12 @@ class Check:
         raise NotImplementedError
 
     def failures(self) -> Column:
+        """An aggregate that counts the failures: of all rows, or of a query check's violations."""
         raise NotImplementedError
 
     @property
     def labels(self) -> dict[str, str]:
+        """The columns that identify the check in a report."""
         return {"check_name": self.name, "column_name": self.column, "severity": self.severity}
 
 
@@ -82,23 +84,28 @@ class QueryCheck(Check):
 
 
 def not_null(column: str, severity: Severity = "error") -> Check:
+    """Fails once for each row in which the column is null."""
     return RowCheck("not_null", column, F.isnull(column), severity=severity)
 
 
 def non_negative(column: str, severity: Severity = "error") -> Check:
+    """Fails once for each row with a value below 0."""
     return RowCheck("non_negative", column, F.col(column) < 0, severity=severity)
 
 
 def between_inclusive(column: str, low: float, high: float, severity: Severity = "error") -> Check:
+    """Fails once for each row with a value outside the bounds; the bounds themselves pass."""
     outside = ~F.col(column).between(low, high)
     return RowCheck("between_inclusive", column, outside, severity=severity)
 
 
 def non_future_year(column: str, as_of: date, severity: Severity = "error") -> Check:
+    """Fails once for each row with a year after that of ``as_of``."""
     return RowCheck("non_future_year", column, F.col(column) > as_of.year, severity=severity)
 
 
 def max_null_proportion(column: str, limit: float, severity: Severity = "error") -> Check:
+    """Fails once if the column is null in more than the share ``limit`` of the rows."""
     return NullShareCheck("max_null_proportion", column, limit, severity=severity)
 
 

@@ -33,6 +33,7 @@ def map_headers(rows: DataFrame, headers: Mapping[str, str], keep: Sequence[str]
 
 
 def lowercase_columns(rows: DataFrame) -> DataFrame:
+    """Lower-case every column name."""
     return rows.toDF(*(name.lower() for name in rows.columns))
 
 
@@ -95,6 +96,7 @@ def numeric_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Cast the named columns in place."""
     return rows.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()})
 
 

@@ -58,9 +58,8 @@ def _contractions(edges: DataFrame, chunk_edges: int) -> Iterator[DataFrame]:
             .selectExpr("stack(2, a, b, b, a) AS (node, other)")
             .repartitionByRange("node", "other")
             .sortWithinPartitions("node", "other")
-            .selectExpr(
-                "*", f"xxhash64(node, {seed}) AS node_hash", f"xxhash64(other, {seed}) AS other_hash"
-            )
+            .withColumn("node_hash", F.xxhash64("node", F.lit(seed)))
+            .withColumn("other_hash", F.xxhash64("other", F.lit(seed)))
             .mapInArrow(
                 partial(_contract_partition, chunk_edges=chunk_edges),
                 f"node {node_type}, centre {node_type}, at_home boolean",

@@ -1,4 +1,4 @@
-"""Judging records and whole files by a column contract before anything is loaded."""
+"""Validating records and whole files against a column contract before anything is loaded."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ ACCEPTING_VERDICTS = ("pass", "warn")
 REFUSING_VERDICTS = ("malformed", "null_key", "negative")
 
 
-def judge_files(files: DataFrame, cleaned: DataFrame, contract: ColumnContract) -> DataFrame:
+def file_verdicts(files: DataFrame, cleaned: DataFrame, contract: ColumnContract) -> DataFrame:
     """Add to each file its counts of offending records and a ``verdict``, all in one scan.
 
     The verdict is the first that applies of ``empty``, ``malformed`` (a record with surplus
@@ -54,7 +54,7 @@ def judge_files(files: DataFrame, cleaned: DataFrame, contract: ColumnContract)
 
 
 def rule_report(verdicts: DataFrame, contract: ColumnContract) -> DataFrame:
-    """Sum up ``judge_files`` as one row per rule of the contract, passing rules included."""
+    """Sum up ``file_verdicts`` as one row per rule of the contract, passing rules included."""
     rules = [("non_null", name, f"null_{name}", "error") for name in contract.non_null]
     rules += [("non_negative", name, f"negative_{name}", "error") for name in contract.non_negative]
     severity = "error" if contract.enforce_unique else "warn"

@@ -47,18 +47,22 @@ class MergeRule:
 
     @property
     def has_key(self) -> str:
+        """The condition that no key column is null."""
         return " AND ".join(f"{key} IS NOT NULL" for key in self.keys)
 
     @property
     def measure_columns(self) -> list[str]:
+        """The measures' aggregates under their names."""
         return [f"{aggregate} AS {name}" for name, aggregate in self.measures.items()]
 
     @property
     def aggregates(self) -> list[str]:
+        """The measures, and the rank of the best row as ``best``."""
         return [*self.measure_columns, f"min({self.rank}) FILTER (WHERE {self.has_key}) AS best"]
 
     @property
     def outputs(self) -> list[str]:
+        """What to select from the ``aggregates``: keys, measures and the best row's attributes."""
         return [*self.keys, *self.measures, *(f"best.{name} AS {name}" for name in self.attributes)]
 
 

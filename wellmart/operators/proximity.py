@@ -2,10 +2,10 @@
 
 Points are placed in space and compared by chord, which orders distances as the great circle does
 and has no special cases at the poles or the date line. Space is cut into cubes so small that all
-points in one are neighbours (Gan and Tao, "DBSCAN revisited", 2015). What is left is to decide which
-nearby cubes are linked. A cube is summarised by its six extreme points: two cubes are linked if two
-of these are neighbours, and apart if their bounding boxes are. The few undecided pairs are split
-into smaller cubes until they are decided. So a crowded place never yields pairs of its points.
+points in one are neighbours (Gan and Tao, "DBSCAN revisited", 2015). What is left is to decide
+which nearby cubes are linked. A cube is summarised by its six extreme points: two cubes are linked
+if two of these are neighbours, and apart if their bounding boxes are. The few undecided pairs are
+split into smaller cubes until they are decided, so a crowded place never yields pairs of points.
 """
 
 from __future__ import annotations
@@ -43,10 +43,10 @@ def with_proximity_groups(
 
 
 def _cell_links(positions: DataFrame, side: float, reach: float) -> DataFrame:
-    judged = _judge(_nearby_pairs(_summarise(positions, side), side, reach), reach)
-    links = judged.where("linked").select("cell_a", "cell_b")
+    compared = _compare(_nearby_pairs(_summarise(positions, side), side, reach), reach)
+    links = compared.where("linked").select("cell_a", "cell_b")
     while True:
-        undecided = judged.where("NOT linked").join(links, ["cell_a", "cell_b"], "left_anti")
+        undecided = compared.where("NOT linked").join(links, ["cell_a", "cell_b"], "left_anti")
         if undecided.isEmpty():
             return links
         involved = undecided.select(F.explode(F.array("cube_a", "cube_b")).alias("parent"))
@@ -58,8 +58,8 @@ def _cell_links(positions: DataFrame, side: float, reach: float) -> DataFrame:
             .join(parts.selectExpr("summary.parent AS cube_a", "summary AS a"), "cube_a")
             .join(parts.selectExpr("summary.parent AS cube_b", "summary AS b"), "cube_b")
         )
-        judged = _judge(pairs, reach)
-        links = links.union(judged.where("linked").select("cell_a", "cell_b").distinct())
+        compared = _compare(pairs, reach)
+        links = links.union(compared.where("linked").select("cell_a", "cell_b").distinct())
 
 
 def _cube(side: float) -> Column:
@@ -106,7 +106,7 @@ def _nearby_pairs(summaries: DataFrame, side: float, reach: float) -> DataFrame:
     )
 
 
-def _judge(pairs: DataFrame, reach: float) -> DataFrame:
+def _compare(pairs: DataFrame, reach: float) -> DataFrame:
     """Keep the pairs of summaries ``a`` and ``b`` that are ``linked`` or still undecided."""
     limit = f"{reach**2}D"
     gap = _squared_length("greatest(0, a.low.{axis} - b.high.{axis}, b.low.{axis} - a.high.{axis})")

@@ -13,6 +13,7 @@ from wellmart.functions.text import quoted
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more frames that have the same column names."""
     return reduce(DataFrame.unionByName, frames)
 
 

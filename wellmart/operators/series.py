@@ -24,14 +24,17 @@ class Timeline:
 
     @property
     def whole(self) -> WindowSpec:
+        """A window over all rows of a series."""
         return Window.partitionBy(*self.keys)
 
     @property
     def ordered(self) -> WindowSpec:
+        """A series in the order of its periods."""
         return self.whole.orderBy(self.period)
 
     @property
     def so_far(self) -> WindowSpec:
+        """A window from the start of a series through the current row."""
         return self.ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def previous(self, value: Column | str) -> Column:

@@ -34,14 +34,17 @@ TOP_WELLS = 20
 
 
 def describe_numbers(well_years: DataFrame) -> DataFrame:
+    """Count, mean, spread, extremes and quartiles of the year, the measures and the filings."""
     return summaries.describe_numeric(well_years, [YEAR, *MEASURES, RECORDS])
 
 
 def describe_texts(well_years: DataFrame) -> DataFrame:
+    """Count, distinct count and most frequent value of the well number and each attribute."""
     return summaries.describe_text(well_years, [WELL, *ATTRIBUTES])
 
 
 def measure_histograms(well_years: DataFrame) -> DataFrame:
+    """Fifty equal bins for each of months, oil, gas and water."""
     return summaries.histogram(well_years, MEASURES)
 
 
@@ -70,6 +73,7 @@ def oil_changes(well_years: DataFrame) -> DataFrame:
 
 
 def oil_change_histogram(well_years: DataFrame) -> DataFrame:
+    """Fifty equal bins over the yearly oil changes, which are clipped so that jumps do not rule."""
     return summaries.histogram(oil_changes(well_years), ["decline_clipped"]).drop("column_name")
 
 

@@ -37,21 +37,25 @@ def oil_series(staged: DataFrame, as_of: date, level: str = "well", key: str = W
 
 
 def naive(staged: DataFrame, as_of: date, horizons: int = HORIZONS) -> DataFrame:
+    """Each series' last oil, repeated for the years after its own last one."""
     forecasts = baselines.naive(oil_series(staged, as_of), _SERIES, OIL, horizons)
     return forecasts.withColumnsRenamed(_NAMES)
 
 
 def moving_average(staged: DataFrame, as_of: date, years: int = MOVING_AVERAGE_YEARS) -> DataFrame:
+    """At each filed year, the mean of the last filed years as the forecast for the next."""
     forecasts = baselines.moving_average(oil_series(staged, as_of), _SERIES, OIL, years)
     return forecasts.withColumnsRenamed(_NAMES)
 
 
 def linear_trend(staged: DataFrame, as_of: date, horizons: int = HORIZONS) -> DataFrame:
+    """Each series' least-squares line, extended; it may fall below 0."""
     forecasts = baselines.linear_trend(oil_series(staged, as_of), _SERIES, OIL, horizons)
     return forecasts.withColumnsRenamed(_NAMES)
 
 
 def backtest(staged: DataFrame, as_of: date, years: int = MOVING_AVERAGE_YEARS) -> DataFrame:
+    """The three baselines' errors one filed year ahead, per level and target year."""
     return baselines.backtest(oil_series(staged, as_of), _SERIES, OIL, ["level"], years)
 
 

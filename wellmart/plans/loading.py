@@ -47,7 +47,7 @@ class LoadResult:
         rows: The number of records in the accepted files.
         refused_files: The number of files that broke a rule.
         numeric_types: The type in which each numeric column is stored.
-        verdicts: One row per file, as from ``judge_files``.
+        verdicts: One row per file, as from ``file_verdicts``.
         duplicates: The repeated keys; None if the contract has no key.
         refusal: After a dry run, the error that a real load would raise, if any.
     """
@@ -76,7 +76,7 @@ def load(
 
     Args:
         warehouse: Where to load.
-        contract: How to read, clean and judge the delivery.
+        contract: How to read, clean and validate the delivery.
         path: Where the delivery lies, if not at the contract's source.
         dry_run: Validate and write the duplicate sample, but change no table and raise nothing.
         allow_empty: Replace the table even if no file was accepted.
@@ -89,7 +89,7 @@ def load(
     if contract.source_format != SourceFormat.FIELD_TABLE:
         # Parse once; validation then reads only the few columns that it needs.
         cleaned = materialize(cleaned)
-    verdicts = gates.judge_files(delivery.files, cleaned, contract)
+    verdicts = gates.file_verdicts(delivery.files, cleaned, contract)
     if dry_run:
         verdicts = materialize(verdicts)
     else:
@@ -122,6 +122,7 @@ def load(
 
 
 def duplicate_sample_path(warehouse: Warehouse, contract: ColumnContract) -> str:
+    """Where ``warn_of_duplicates`` writes its sample."""
     return warehouse.export_path(f"{contract.table}_duplicates.csv")
 
 
@@ -154,9 +155,9 @@ class RecordRouter:
         outcome = self._outcome
         if "too_long" in records.columns:
             outcome = F.when(F.col("too_long"), "malformed").otherwise(outcome)
-        judged = records.withColumn("reason", outcome).drop("too_long")
-        valid = judged.where("reason = 'loaded'").drop("reason")
-        return valid.withColumns(self._cleaned), judged.where("reason != 'loaded'")
+        routed = records.withColumn("reason", outcome).drop("too_long")
+        valid = routed.where("reason = 'loaded'").drop("reason")
+        return valid.withColumns(self._cleaned), routed.where("reason != 'loaded'")
 
     def reunite(self, loaded: DataFrame, quarantined: DataFrame) -> DataFrame:
         """Both parts of ``split`` together again, all cleaned, with their ``outcome``."""

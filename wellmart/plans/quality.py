@@ -47,10 +47,12 @@ class Suite:
     checks: Sequence[checks.Check]
 
     def adding(self, *extra: checks.Check) -> Suite:
+        """This suite with further checks."""
         return Suite(self.label, self.relation, [*self.checks, *extra])
 
 
 def staging_suite(as_of: date | None = None) -> Suite:
+    """Twelve checks: a missing key or future year is an error, and odd values only warn."""
     declared = [
         *map(checks.not_null, KEY),
         checks.non_future_year(YEAR, as_of or date.today()),
@@ -63,6 +65,7 @@ def staging_suite(as_of: date | None = None) -> Suite:
 
 
 def mart_suites(warehouse: Warehouse) -> list[Suite]:
+    """22 checks on the well-years and dimensions; only a code without a lookup row just warns."""
     well_years = [
         *map(checks.not_null, KEY),
         checks.between_inclusive(MONTHS, 0, 12),
@@ -87,6 +90,7 @@ def mart_suites(warehouse: Warehouse) -> list[Suite]:
 
 
 def fact_suite() -> Suite:
+    """Nine checks that the fact has a unique, filled key and measures within their range."""
     declared = [
         checks.unique_combination(["well_sk", "year_sk"]),
         *map(checks.not_null, ["well_sk", "year_sk", YEAR]),

@@ -48,7 +48,7 @@ def refresh(
 
     Args:
         warehouse: Where to publish.
-        contract: How to read, clean and judge the filings.
+        contract: How to read, clean and validate the filings.
         path: Where the filings lie, if not at the contract's source.
         code_folder: Holds ``well_status_codes.csv`` and ``well_type_codes.csv``.
         as_of: The date that decides which year is current; by default today.

@@ -82,6 +82,7 @@ class CorrectedFact:
         self.warehouse.append(relations.APPLIED_REPORTS, winners.select(*KEY, "filed"))
 
     def read(self) -> DataFrame:
+        """The stored fact; ``report_id`` is null where the filings still stand."""
         return self.table.read().select(*KEY, *MEASURES, "report_id")
 
     def _not_superseded(self, winners: DataFrame) -> DataFrame:
@@ -95,7 +96,7 @@ class CorrectedFact:
 class StoredWellYears:
     """The merged well-years as a table into which late filings are folded batch by batch.
 
-    Each row keeps the rank of its best filing, so a late filing is judged as in a rebuild without
+    Each row keeps the rank of its best filing, so a late filing is ranked as in a rebuild without
     the earlier ones being read. A ledger lists the report ids of each batch, which count as merged
     only once the table has that batch complete.
     """
@@ -125,6 +126,7 @@ class StoredWellYears:
         self.table.write(self._fold(stored, added), batch_id)
 
     def read(self) -> DataFrame:
+        """The stored rows in the columns of the well-year view."""
         return in_model_order(self.table.read().selectExpr(*FILING_RULE.outputs))
 
     @staticmethod
@@ -172,6 +174,7 @@ class CurrentWells:
         self.table.revise(latest, lambda stored: self._overwritten(stored, latest))
 
     def read(self) -> DataFrame:
+        """The stored dimension."""
         return self.table.read().drop(*self._stamps)
 
     def _overwritten(self, stored: DataFrame, latest: DataFrame) -> DataFrame:

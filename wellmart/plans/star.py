@@ -115,11 +115,13 @@ def fact_production(well_years: DataFrame) -> DataFrame:
 
 
 def publish_dim_well(warehouse: Warehouse) -> DataFrame:
+    """Replace the well dimension, without history, from the published well-years and lookups."""
     sources = (relations.WELL_YEARS, relations.STATUS_CODES, relations.TYPE_CODES)
     return warehouse.write(relations.DIM_WELL, dim_well(*map(warehouse.read, sources)))
 
 
 def publish_dim_year(warehouse: Warehouse, as_of: date | None = None) -> DataFrame:
+    """Replace the year dimension. It reads staging, which has the same years without a merge."""
     return warehouse.write(relations.DIM_YEAR, dim_year(warehouse.read(relations.STAGING), as_of))
 
 

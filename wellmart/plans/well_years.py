@@ -83,6 +83,7 @@ def merge_by_vote(staged: DataFrame) -> DataFrame:
 
 
 def in_model_order(merged: DataFrame) -> DataFrame:
+    """Those of the well-year columns that are present, in their published order."""
     return merged.selectExpr(*(name for name in COLUMNS if name in merged.columns))
 
 

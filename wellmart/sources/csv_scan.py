@@ -42,22 +42,32 @@ def scan_csv(
         "header": True,
         "sep": delimiter,
         "escape": '"',
-        "multiLine": has_quoted_line_breaks(spark, path) if multi_line is None else multi_line,
         "columnNameOfCorruptRecord": _RAGGED,
         # With pruning, a record counts as ragged only if a selected column is affected.
         "columnPruning": False,
     }
+    if multi_line is None:
+        multi_line = has_quoted_line_breaks(spark, path)
+    if multi_line:
+        # Left to guess the line end, Spark would also rewrite it within quoted fields.
+        options |= {"multiLine": True, "lineSep": _first_line_end(spark, path)}
     header = spark.read.options(**options).csv(path)
     # Spark renames blank and repeated names, so a lone file would fail the comparison with itself.
     options["enforceSchema"] = len(header.inputFiles()) == 1
     names = [quoted(name) for name in header.columns]
     schema = ", ".join(f"{name} string" for name in [*names, _RAGGED])
     ragged_fields = csv_text.split_fields(F.col(_RAGGED), F.lit(delimiter))
+    field_count = F.coalesce(F.array_size(ragged_fields), F.lit(len(names)))
     row_in_partition = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
     records = spark.read.schema(schema).options(**options).csv(path)
     return records.select(
         F.col("_metadata.file_path").alias("file_name"),
         (F.col("_metadata.file_block_start") + row_in_partition + 1).alias("record_no"),
-        F.coalesce(F.array_size(ragged_fields), F.lit(len(names))).cast("long").alias("field_count"),
+        field_count.cast("bigint").alias("field_count"),
         *names,
     )
+
+
+def _first_line_end(spark: SparkSession, path: str) -> str:
+    first = spark.read.text(path, lineSep="\n").first()
+    return "\r\n" if first and first.value.endswith("\r") else "\n"

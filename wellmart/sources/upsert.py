@@ -39,6 +39,7 @@ class RevisableTable:
         return self.warehouse.write(self.relation, rows, self.partition_by)
 
     def read(self) -> DataFrame:
+        """The stored rows, after finishing a revision that an earlier run left pending."""
         self._finish_pending()
         return self.warehouse.read(self.relation)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 
@@ -12,6 +13,9 @@ from pyspark.sql.types import StructType
 from wellmart.sources.scratch import shared_folder
 from wellmart.sources.storage import StoragePath
 
+# Keeps the columns of a partitioned table, which has no Parquet file while it has no rows.
+_SCHEMA_FILE = "_schema.json"
+
 
 class Warehouse:
     """Publishes relations named ``layer.name``, such as ``marts.dim_well``.
@@ -40,6 +44,7 @@ class Warehouse:
         return name
 
     def location(self, relation: str) -> str:
+        """The folder in which the warehouse writes this table."""
         return "/".join([self.root, *self.name(relation).removeprefix(self.prefix).split(".")])
 
     def export_path(self, name: str) -> str:
@@ -47,9 +52,11 @@ class Warehouse:
         return f"{self.root}/exports/{name}"
 
     def exists(self, relation: str) -> bool:
+        """Whether the relation is published. A table found only on storage is registered anew."""
         return self.spark.catalog.tableExists(self.name(relation)) or self._recover(relation)
 
     def read(self, relation: str) -> DataFrame:
+        """The rows of a table or view; a ``LookupError`` if it is not published."""
         if not self.exists(relation):
             raise LookupError(f"{self.name(relation)} has not been published")
         return self.spark.table(self.name(relation))
@@ -65,7 +72,10 @@ class Warehouse:
         writer.options(path=self.location(relation), partitionOverwriteMode="static").saveAsTable(
             self.name(relation), format="parquet", mode="overwrite"
         )
-        return self.spark.table(self.name(relation)).selectExpr(*rows.columns)
+        stored = self.spark.table(self.name(relation))
+        if partition_by:
+            self._schema_file(relation).write_text(stored.schema.json())
+        return stored.selectExpr(*rows.columns)
 
     def append(self, relation: str, rows: DataFrame) -> None:
         """Add rows to a table without partitions, which is created if need be."""
@@ -132,6 +142,9 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(relation)} AS {query.format(**names)}")
         return self.spark.table(self.name(relation))
 
+    def _schema_file(self, relation: str) -> StoragePath:
+        return StoragePath(self.spark, f"{self.location(relation)}/{_SCHEMA_FILE}")
+
     def _create_layer(self, relation: str) -> None:
         schema = self.name(relation).partition(".")[0]
         folder = self.location(relation).rpartition("/")[0]
@@ -156,7 +169,10 @@ class Warehouse:
             stored = self.spark.read.parquet(location)
             typed = stored.withColumn(column, F.col(column).cast("bigint"))
             self._declare_partitioned(relation, typed.schema, column)
-        elif "_SUCCESS" in entries:
+        elif _SCHEMA_FILE in entries:
+            schema = StructType.fromJson(json.loads(self._schema_file(relation).read_text()))
+            self._declare_partitioned(relation, schema, schema.names[-1])
+        elif "_SUCCESS" in entries and len(entries) > 1:
             self.attach(relation, location)
         else:
             return False
