@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, tuples
 from wellmart.operators import checks
-from wellmart.plans.quality import Suite, run_suites
+from wellmart.plans.quality import Suite, declared_suites, run_suites
 
 
 @pytest.fixture
@@ -73,3 +73,41 @@ def test_checks_of_ones_own_join_a_suite_and_its_stored_report(warehouse, rows):
         ("things", "id", "not_null", "error", 2, "error"),
         ("things", "n", "is_even", "warn", 2, "warn"),
     ]
+
+
+def test_a_check_that_raises_is_an_error_and_does_not_stop_the_others(warehouse, rows):
+    warehouse.write("raw.things", rows)
+    declared = [
+        checks.not_null("no_such_column", "warn"),
+        checks.RowCheck("raises_when_run", "n", F.raise_error("no").isNull()),
+        checks.between_inclusive("id", 1, 2),
+    ]
+    report = run_suites(warehouse, [Suite("things", "raw.things", declared)], "audit.things")
+    assert tuples(report, "check_name", "failures", "status") == [
+        ("between_inclusive", 0, "pass"),
+        ("not_null", None, "error"),
+        ("raises_when_run", None, "error"),
+    ]
+
+
+def test_checks_can_be_declared_as_plain_data(warehouse, rows):
+    warehouse.write("raw.things", rows)
+    entries = [
+        {"check": "between_inclusive", "column": "n", "low": 0, "high": 12, "severity": "warn"},
+        {"check": "non_future_year", "column": "n"},
+        {"check": "relationships", "column": "id", "parent": "raw.things", "field": "n"},
+        {"check": "condition", "name": "below_id", "column": "n", "offends": "n < id"},
+    ]
+    suites = declared_suites(warehouse, {"raw.things": entries}, as_of=date(12, 1, 1))
+    assert tuples(run_suites(warehouse, suites, "audit.t"), "check_name", "failures", "status") == [
+        ("below_id", 1, "error"),
+        ("between_inclusive", 2, "warn"),
+        ("non_future_year", 1, "error"),
+        ("relationships", 3, "error"),
+    ]
+
+
+@pytest.mark.parametrize("entry", [{"check": "typo"}, {"check": "unique", "severity": "typo"}])
+def test_a_misspelt_declaration_is_rejected(warehouse, entry):
+    with pytest.raises(ValueError, match="typo"):
+        declared_suites(warehouse, {"raw.things": [{"column": "id", **entry}]})

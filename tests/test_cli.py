@@ -63,12 +63,15 @@ def test_load_tells_by_its_status_whether_the_delivery_is_taken(command, export,
     assert warehouse.read("raw.annual_production").count() == 2
 
 
-def test_refresh_fails_on_an_error_and_explore_follows_it(command, export, warehouse, tmp_path):
+def test_refresh_and_check_fail_on_errors_then_explore(command, export, warehouse, tmp_path):
     for kind in ("status", "type"):
         (tmp_path / f"well_{kind}_codes.csv").write_text(f"{kind}_code,{kind}_desc\nAA,Any\n")
     refresh = ["refresh", export(), "--codes", str(tmp_path)]
     assert command(*refresh, "--as-of", "2023-12-31") == 1
     assert command(*refresh, "--dashboards") == 0
+    (tmp_path / "checks.yml").write_text("marts.dim_well: [{check: not_null, column: county}]")
+    assert command("check") == 0
+    assert command("check", "--checks", str(tmp_path / "checks.yml")) == 1
     assert command("explore") == 0
     assert read_csv_file(warehouse.export_path("yearly_oil_series.csv"))[2] == ["2024-01-01", "4.0"]
 

@@ -44,6 +44,15 @@ def test_replacing_an_attached_table_spares_the_attached_files(spark, warehouse,
     assert spark.read.parquet(path).count() == 1
 
 
+def test_a_folder_that_no_warehouse_made_is_not_written_to(warehouse, rows):
+    theirs = local_path(warehouse.location("raw.t")) / "only_copy.csv"
+    theirs.parent.mkdir(parents=True)
+    theirs.write_text("keep me")
+    with pytest.raises(FileExistsError, match="no warehouse layer"):
+        warehouse.write("raw.t", rows())
+    assert theirs.read_text() == "keep me"
+
+
 @pytest.mark.parametrize("relation", ["t", "raw.../t", "raw.t; DROP", "raw."])
 def test_a_name_cannot_lead_out_of_the_warehouse(warehouse, rows, relation):
     with pytest.raises(ValueError, match="layer.name"):

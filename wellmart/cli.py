@@ -1,4 +1,4 @@
-"""The command line: profile, sample, load, refresh and explore a delivery, or run a single job.
+"""The command line: profile, sample, load, refresh, check and explore a delivery, or run a job.
 
 The exit status is 1 if a load was refused or a check of severity ``error`` failed.
 """
@@ -18,8 +18,9 @@ from wellmart.contract import ColumnContract, SourceFormat
 from wellmart.filings import FILING_CONTRACT
 from wellmart.jobs.catalogue import all_jobs, summary
 from wellmart.operators import gates
-from wellmart.plans import exploration, loading, profiles, refresh, relations
+from wellmart.plans import exploration, loading, profiles, quality, refresh, relations
 from wellmart.session import start_session
+from wellmart.settings import read_yaml
 from wellmart.sources.csv_files import read_whole_files
 from wellmart.sources.deliveries import read_delivery
 from wellmart.sources.scratch import materialize
@@ -77,25 +78,27 @@ def _load(options: argparse.Namespace) -> int:
 
 def _refresh(options: argparse.Namespace) -> int:
     """Load a delivery, then rebuild, check and document the marts."""
-    warehouse = _warehouse(options)
-    outcomes = [
-        refresh.refresh(warehouse, _contract(options), options.input, options.codes, options.as_of)
-    ]
+    warehouse, contract = _warehouse(options), _contract(options)
+    built = refresh.refresh(warehouse, contract, options.input, options.codes, options.as_of)
+    status = _show_outcome(materialize(built))
     if options.dashboards:
-        outcomes.append(refresh.publish_dashboards(warehouse, options.as_of))
-    failed = False
-    for outcome in map(materialize, outcomes):
-        _show(outcome)
-        failed |= not outcome.where("status = 'error'").isEmpty()
-    return int(failed)
+        status |= _show_outcome(refresh.publish_dashboards(warehouse, options.as_of))
+    return status
+
+
+def _check(options: argparse.Namespace) -> int:
+    """Run the checks on a refreshed warehouse again, together with any of your own."""
+    warehouse = _refreshed_warehouse(options)
+    suites = [quality.staging_suite(options.as_of), *quality.mart_suites(warehouse)]
+    if options.checks:
+        suites += quality.declared_suites(warehouse, read_yaml(options.checks), options.as_of)
+    report = quality.run_suites(warehouse, suites, relations.CHECK_REPORT)
+    return _show_outcome(report.where("status != 'pass'"))
 
 
 def _explore(options: argparse.Namespace) -> None:
     """Export the well-years and their summaries as CSV, from the marts or their last snapshot."""
-    warehouse = _warehouse(options)
-    if warehouse.exists(relations.RAW) and not warehouse.exists(relations.WELL_YEARS):
-        refresh.publish_views(warehouse)
-    _show(exploration.export_exploration(warehouse))
+    _show(exploration.export_exploration(_refreshed_warehouse(options)))
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -126,6 +129,14 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse(_session(options), options.warehouse, options.prefix)
 
 
+def _refreshed_warehouse(options: argparse.Namespace) -> Warehouse:
+    """Without a lasting metastore, the views ended with the application that published them."""
+    warehouse = _warehouse(options)
+    if warehouse.exists(relations.RAW) and not warehouse.exists(relations.WELL_YEARS):
+        refresh.publish_views(warehouse)
+    return warehouse
+
+
 def _contract(options: argparse.Namespace) -> ColumnContract:
     contract = ColumnContract.from_yaml(options.contract) if options.contract else FILING_CONTRACT
     return replace(contract, source_format=options.format or contract.source_format)
@@ -135,6 +146,11 @@ def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=60)
 
 
+def _show_outcome(report: DataFrame) -> int:
+    _show(report)
+    return int(not report.where("status = 'error'").isEmpty())
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wellmart", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default the one that Spark is set to")
@@ -168,6 +184,9 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("--codes", required=True, help="folder with the two code lists as CSV")
     rebuild.add_argument("--dashboards", action="store_true", help="also build the fact and KPIs")
 
+    check = command(_check, _warehouse_options, _as_of_option)
+    check.add_argument("--checks", help="a YAML file with further checks per relation")
+
     command(_explore, _warehouse_options)
     command(_jobs)
 

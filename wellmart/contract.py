@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from enum import StrEnum
-from pathlib import Path
 from typing import Any
 
+from wellmart.settings import read_yaml
+
 # Texts that spreadsheets, databases and data frame libraries write for a missing value.
 GENERAL_MARKERS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
@@ -83,7 +84,7 @@ class ColumnContract:
 
     @classmethod
     def from_dict(cls, settings: Mapping[str, Any]) -> ColumnContract:
-        """Build a contract from settings laid out as in ``examples/filings.yml``."""
+        """Build a contract from the keys of a contract file, which the README shows."""
 
         def names(section: Mapping[str, Any], *entries: str) -> tuple[str, ...]:
             return tuple(name for entry in entries for name in section.get(entry) or ())
@@ -108,9 +109,5 @@ class ColumnContract:
 
     @classmethod
     def from_yaml(cls, path: str) -> ColumnContract:
-        """Read a contract from a YAML file, which needs the optional PyYAML package."""
-        try:
-            import yaml
-        except ImportError as error:
-            raise ImportError("Install wellmart[yaml] to read contracts from YAML") from error
-        return cls.from_dict(yaml.safe_load(Path(path).read_text(encoding="utf-8")))
+        """Read a contract from a YAML file laid out for ``from_dict``."""
+        return cls.from_dict(read_yaml(path))

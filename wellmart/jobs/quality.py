@@ -12,7 +12,7 @@ from wellmart.jobs import inputs
 from wellmart.jobs.inputs import AS_OF, RAW, REPORTS
 from wellmart.operators.duplicates import duplicate_rows
 from wellmart.operators.reshape import union_all
-from wellmart.plans import followups, quality, relations, star
+from wellmart.plans import audits, followups, quality, relations, star
 from wellmart.plans.lookups import CODE_LISTS
 from wellmart.plans.refresh import publish_dimensions
 from wellmart.session import run_together
@@ -49,7 +49,7 @@ def staging_failing_rows(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Store the filings that fail a staging check, for follow-up with those who filed them."""
-    failing = quality.failing_filings(inputs.staged(spark, data_dir), as_of)
+    failing = audits.failing_filings(inputs.staged(spark, data_dir), as_of)
     return (warehouse or Warehouse.trial(spark)).write(relations.FAILING_ROWS, failing)
 
 
@@ -60,19 +60,19 @@ def duplicate_key_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell copies from real conflicts among repeated well-years, and size the oil counted twice."""
-    return quality.key_conflicts(inputs.read_table(spark, data_dir, RAW))
+    return audits.key_conflicts(inputs.read_table(spark, data_dir, RAW))
 
 
 def unaccepted_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the status and type codes that staging warns of, and whether a lookup knows them."""
-    return quality.unaccepted_codes(inputs.staged(spark, data_dir), inputs.lookups(spark, data_dir))
+    return audits.unaccepted_codes(inputs.staged(spark, data_dir), inputs.lookups(spark, data_dir))
 
 
 def orphan_code_wells(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the wells whose status or type in the dimension has no row in its lookup."""
     needed = [STATUS, TYPE, COMPANY]
     wells = star.well_profiles(inputs.well_years(spark, data_dir, needed), needed)
-    return quality.orphan_codes(wells, inputs.lookups(spark, data_dir))
+    return audits.orphan_codes(wells, inputs.lookups(spark, data_dir))
 
 
 def complete_code_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,13 +93,13 @@ def missing_filings(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 
 def null_share_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the companies and years in which over 60% of filings lack a volume."""
-    return quality.null_share_breaches(inputs.staged(spark, data_dir))
+    return audits.null_share_breaches(inputs.staged(spark, data_dir))
 
 
 def late_report_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the report feed's repeated ids, unknown kinds and wells that were never filed."""
     reports, raw = (inputs.read_table(spark, data_dir, table) for table in (REPORTS, RAW))
-    return quality.report_offences(reports, raw)
+    return audits.report_offences(reports, raw)
 
 
 def layer_totals_reconciliation(
@@ -110,4 +110,4 @@ def layer_totals_reconciliation(
     run_together(
         spark, partial(star.publish_fact, warehouse), partial(star.publish_dim_well, warehouse)
     )
-    return quality.reconcile_layers(warehouse)
+    return audits.reconcile_layers(warehouse)

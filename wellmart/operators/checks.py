@@ -9,11 +9,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import KW_ONLY, dataclass
 from datetime import date
-from typing import Literal
+from typing import Literal, get_args
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellmart.functions.text import quoted
 from wellmart.operators.reshape import as_rows, union_all
 
 Severity = Literal["warn", "error"]
@@ -28,6 +29,10 @@ class Check:
     _: KW_ONLY
     severity: Severity = "error"
 
+    def __post_init__(self) -> None:
+        if self.severity not in get_args(Severity):
+            raise ValueError(f"A severity is 'warn' or 'error', not {self.severity!r}")
+
     def violations(self, rows: DataFrame) -> DataFrame:
         """What offends the check; nothing if it passes."""
         raise NotImplementedError
@@ -176,6 +181,15 @@ def check_report(relation: str, rows: DataFrame, checks: Sequence[Check]) -> Dat
     )
 
 
+def broken_check_report(spark: SparkSession, relation: str, check: Check) -> DataFrame:
+    """The report row of a check that could not be run: an error with null ``failures``."""
+    return spark.createDataFrame(
+        [(relation, check.column, check.name, check.severity, None, "error")],
+        "relation string, column_name string, check_name string, severity string, "
+        "failures bigint, status string",
+    )
+
+
 def failing_rows(rows: DataFrame, checks: Sequence[Check], columns: Sequence[str]) -> DataFrame:
     """The given columns of each row, once for every row check that it fails, in one scan."""
     row_checks = [check for check in checks if isinstance(check, RowCheck)]
@@ -186,8 +200,13 @@ def failing_rows(rows: DataFrame, checks: Sequence[Check], columns: Sequence[str
 
 def null_shares(rows: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
     """``total_rows``, ``null_rows`` and ``null_ratio`` for each group and column."""
+    total_rows = F.count("*")
     counts = as_rows(
-        {"column_name": name, "total_rows": F.count("*"), "null_rows": F.count_if(F.isnull(name))}
+        {
+            "column_name": name,
+            "total_rows": total_rows,
+            "null_rows": total_rows - F.count(quoted(name)),
+        }
         for name in columns
     )
     shares = rows.groupBy(*groups).agg(counts)

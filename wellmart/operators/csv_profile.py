@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from wellmart.contract import GENERAL_MARKERS
 from wellmart.functions import csv_text
 from wellmart.functions.binding import let
+from wellmart.operators.checks import null_shares
+from wellmart.operators.cleaning import null_markers
 from wellmart.operators.partitioning import spread
-from wellmart.operators.reshape import per_column
 from wellmart.sources.csv_files import record_blocks, with_header
 
 HEAD_RECORDS = 5_000
@@ -130,20 +131,14 @@ def field_null_counts(
 ) -> DataFrame:
     """``null_counts`` for one export of any size that is already split into text columns."""
     fields = [name for name in records.columns if name not in order]
+    marked = null_markers(records, fields)
 
-    def counted(rows: DataFrame, total: str, missing: str) -> DataFrame:
-        return per_column(
-            rows,
-            fields,
-            lambda field: {
-                total: F.count("*"),
-                missing: F.count_if(field.isNull() | field.isin(*GENERAL_MARKERS)),
-            },
-        )
+    def counted(rows: DataFrame, *names: str) -> DataFrame:
+        return null_shares(rows, fields).drop("null_ratio").toDF("column_name", *names)
 
-    head = counted(records.orderBy(*order).limit(head_records), "head_records", "head_nulls")
+    head = counted(marked.orderBy(*order).limit(head_records), "head_records", "head_nulls")
     position = F.array_position(F.lit(fields), F.col("column_name")).cast("int")
-    return head.join(counted(records, "records", "null_count"), "column_name").select(
+    return head.join(counted(marked, "records", "null_count"), "column_name").select(
         position.alias("column_position"), "*"
     )
 

@@ -1,14 +1,15 @@
 """Models fitted with MLlib on all training rows.
 
 A fitted regression comes back as a column expression, so scoring is ordinary generated code. Both
-regressions are convex and take a handful of passes, so partitioning does not change the result.
+regressions are convex, so partitioning does not change the result. Training rows are read several
+times and should be stored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
@@ -31,25 +32,23 @@ def fit_median_regression(
     or over ``floor`` if that is larger.
     """
     estimate = F.lit(0.0)
+    if training.isEmpty():
+        return estimate
     regression = GeneralizedLinearRegression(labelCol=label, weightCol="weight", regParam=_RIDGE)
-    with _cached(training.select(*features, label)) as rows:
-        if rows.isEmpty():
-            return estimate
-        vectors = _with_vector(rows, features)
-        for _ in range(passes):
-            weight = 1 / F.greatest(F.abs(F.col(label) - estimate), F.lit(floor))
-            estimate = _linear_score(regression.fit(vectors.withColumn("weight", weight)), features)
+    vectors = _with_vector(training, features)
+    for _ in range(passes):
+        weight = 1 / F.greatest(F.abs(F.col(label) - estimate), F.lit(floor))
+        estimate = _linear_score(regression.fit(vectors.withColumn("weight", weight)), features)
     return estimate
 
 
 def fit_logistic_regression(training: DataFrame, features: Sequence[str], label: str) -> Column:
     """The chance that a boolean label is true; a constant unless both outcomes were seen."""
-    with _cached(training.select(*features, F.col(label).cast("double").alias("label"))) as rows:
-        count, positives = rows.agg(F.count("*"), F.expr("count_if(label = 1)")).first()
-        if positives in (0, count):
-            return F.lit((positives + 1) / (count + 2))
-        regression = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, tol=0.01)
-        model = regression.fit(_with_vector(rows, features))
+    count, positives = training.agg(F.count("*"), F.count_if(label)).first()
+    if positives in (0, count):
+        return F.lit((positives + 1) / (count + 2))
+    vectors = _with_vector(training, features).withColumn("label", F.col(label).cast("double"))
+    model = LogisticRegression(regParam=_RIDGE, tol=1e-5).fit(vectors)
     return 1 / (1 + F.exp(-_linear_score(model, features)))
 
 
@@ -64,10 +63,7 @@ def area_under_roc(rows: DataFrame, score: str, outcome: str) -> DataFrame:
 
 
 def with_clusters(points: DataFrame, features: Sequence[str], clusters: int) -> DataFrame:
-    """Add each point's k-means ``cluster`` and its ``distance`` from that cluster's mean.
-
-    ``points`` is read several times, so it should be stored.
-    """
+    """Add each point's k-means ``cluster`` and its ``distance`` from that cluster's mean."""
     if points.isEmpty():
         return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
     vectors = _with_vector(points, features)
@@ -83,19 +79,13 @@ def with_clusters(points: DataFrame, features: Sequence[str], clusters: int) ->
     )
 
 
-@contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
 
 
-def _linear_score(model: GeneralizedLinearRegressionModel, features: Sequence[str]) -> Column:
+def _linear_score(
+    model: GeneralizedLinearRegressionModel | LogisticRegressionModel, features: Sequence[str]
+) -> Column:
     weights = model.coefficients.toArray().tolist()
     terms = (F.col(name) * weight for name, weight in zip(features, weights, strict=True))
     return sum(terms, F.lit(model.intercept))

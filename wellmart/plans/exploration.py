@@ -8,8 +8,6 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Literal
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +20,7 @@ from wellmart.operators.ranking import top_rows
 from wellmart.operators.reshape import union_all
 from wellmart.plans import relations
 from wellmart.plans.well_years import COLUMNS, RECORDS, SCHEMA
-from wellmart.session import run_together
+from wellmart.session import QUERY_ERRORS, run_together
 from wellmart.sources.csv_export import read_csv_export, write_csv_file, write_csv_folder
 from wellmart.sources.scratch import materialize
 from wellmart.sources.warehouse import Warehouse
@@ -93,7 +91,7 @@ def load_well_years(warehouse: Warehouse, relation: str = relations.WELL_YEARS)
     snapshot = warehouse.export_path(SNAPSHOT)
     try:
         rows = materialize(lowercase_columns(warehouse.read(relation)).selectExpr(*COLUMNS))
-    except (LookupError, PySparkException, Py4JJavaError) as error:
+    except (LookupError, *QUERY_ERRORS) as error:
         log.warning("Using the snapshot %s, as the mart cannot be read: %s", snapshot, error)
         return Loaded(read_csv_export(warehouse.spark, snapshot, SCHEMA), "snapshot")
     write_csv_folder(rows, snapshot)

@@ -1,39 +1,32 @@
-"""The checks on each layer, and audits that explain their findings.
+"""The checks on each layer, and running them into a stored report.
 
 Staging mostly warns, because it shows filings as they were made. The marts are held to errors.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellmart.filings import (
-    ACCEPTED_CODES,
-    COMPANY,
-    HAS_KEY,
-    KEY,
-    MEASURES,
-    MONTHS,
-    OIL,
-    REPORT_KINDS,
-    VOLUMES,
-    WELL,
-    YEAR,
-)
-from wellmart.functions.numbers import total
+from wellmart.filings import ACCEPTED_CODES, KEY, MEASURES, MONTHS, VOLUMES, WELL, YEAR
 from wellmart.operators import checks
-from wellmart.operators.duplicates import duplicate_rows
-from wellmart.operators.reshape import as_rows, stack_columns, union_all
+from wellmart.operators.reshape import union_all
 from wellmart.plans import relations
-from wellmart.plans.lookups import CODE_LISTS, CodeList
+from wellmart.plans.lookups import CODE_LISTS
 from wellmart.plans.star import LIFETIME_VOLUMES
+from wellmart.session import QUERY_ERRORS, run_together
+from wellmart.sources.scratch import materialize
 from wellmart.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # The share of filings in which a volume may be missing.
 MAX_NULL_SHARE = 0.6
 
@@ -100,123 +93,71 @@ def fact_suite() -> Suite:
     return Suite("fact", relations.FACT, declared)
 
 
-def run_suites(warehouse: Warehouse, suites: Sequence[Suite], report: str) -> DataFrame:
-    """Run every check, whatever the others find, and write the outcome to the table ``report``."""
-    reports = (
-        checks.check_report(suite.label, warehouse.read(suite.relation), suite.checks)
-        for suite in suites
-    )
-    return warehouse.write(report, union_all(reports))
-
-
-def failing_filings(staged: DataFrame, as_of: date | None = None) -> DataFrame:
-    """The filings behind each row-level staging check, with the company to ask about them."""
-    return checks.failing_rows(staged, staging_suite(as_of).checks, [*KEY, COMPANY, *MEASURES])
-
-
-def unaccepted_codes(staged: DataFrame, lookups: Mapping[CodeList, DataFrame]) -> DataFrame:
-    """Each code that staging warns of: how often it is filed, and whether a lookup explains it."""
-    accepted = F.lit([f"{name}={code}" for name, codes in ACCEPTED_CODES.items() for code in codes])
-    counts = (
-        stack_columns(staged, list(ACCEPTED_CODES), "code", keep=[WELL])
-        .where(~F.array_contains(accepted, F.concat_ws("=", "column_name", "code")))
-        .groupBy("column_name", "code")
-        .agg(F.count("*").alias("n"), F.count_distinct(WELL).alias("wells"))
-    )
-    listed = _listed_codes(lookups).withColumn("in_lookup", F.lit(True))
-    return counts.join(listed, ["column_name", "code"], "left").fillna(False, "in_lookup")
+def declared_suites(
+    warehouse: Warehouse,
+    declared: Mapping[str, Sequence[Mapping[str, Any]]],
+    as_of: date | None = None,
+) -> list[Suite]:
+    """Suites from plain data, such as a YAML file: for each relation, a list of checks.
 
+    An entry names its ``check``, a function of ``operators.checks``, and gives its arguments; the
+    ``parent`` of ``relationships`` is a relation. The check ``condition`` takes a ``name``, a
+    ``column`` and, in SQL, what ``offends`` in a row.
+    """
 
-def orphan_codes(wells: DataFrame, lookups: Mapping[CodeList, DataFrame]) -> DataFrame:
-    """The wells of the dimension whose status or type is missing from its lookup."""
-    codes = stack_columns(wells, [codes.column for codes in lookups], "code", keep=[WELL, COMPANY])
-    orphans = codes.join(_listed_codes(lookups), ["column_name", "code"], "left_anti")
-    return orphans.select(WELL, "column_name", "code", COMPANY)
+    def relationships(parent: str, **arguments: Any) -> checks.Check:
+        return checks.relationships(parent=warehouse.read(parent), **arguments)
+
+    def condition(offends: str, **arguments: Any) -> checks.Check:
+        return checks.RowCheck(offends=F.expr(offends), **arguments)
+
+    builders = {
+        "not_null": checks.not_null,
+        "non_negative": checks.non_negative,
+        "between_inclusive": checks.between_inclusive,
+        "non_future_year": partial(checks.non_future_year, as_of=as_of or date.today()),
+        "max_null_proportion": checks.max_null_proportion,
+        "unique": checks.unique,
+        "unique_combination": checks.unique_combination,
+        "accepted_values": checks.accepted_values,
+        "relationships": relationships,
+        "condition": condition,
+    }
 
+    def build(check: str, **arguments: Any) -> checks.Check:
+        if check not in builders:
+            raise ValueError(f"Unknown check {check!r}; choose from {', '.join(builders)}")
+        return builders[check](**arguments)
 
-def null_share_breaches(staged: DataFrame, limit: float = MAX_NULL_SHARE) -> DataFrame:
-    """The companies and years in which a volume is missing from more than ``limit`` of filings."""
-    return checks.null_shares(staged, VOLUMES, [COMPANY, YEAR]).where(F.col("null_ratio") > limit)
+    return [
+        Suite(relation, relation, [build(**entry) for entry in entries])
+        for relation, entries in declared.items()
+    ]
 
 
-def key_conflicts(raw: DataFrame) -> DataFrame:
-    """For each repeated well-year, whether its filings are copies or in what they disagree.
+def run_suites(warehouse: Warehouse, suites: Sequence[Suite], report: str) -> DataFrame:
+    """Run every check, whatever the others find, and write the outcome to the table ``report``.
 
-    ``copied_oil_bbl`` is the oil that merging counts more than once because of exact copies.
-    Rows are folded by content, then by company, then by key, so a hot key shrinks at every step.
+    All checks run as one query. Should that raise, each is run alone, and those that raise again
+    are reported as errors.
     """
-    measures = F.struct(*MEASURES)
-    by_content = duplicate_rows(raw, KEY).groupBy(*raw.columns).agg(F.count("*").alias("key_rows"))
-    by_company = by_content.groupBy(*KEY, COMPANY).agg(
-        total("key_rows"),
-        F.count("*").alias("distinct_rows"),
-        F.min(measures).alias("least"),
-        F.max(measures).alias("greatest"),
-        F.expr(f"sum({OIL} * key_rows) AS {OIL}"),
-        F.expr(f"sum({OIL} * nullif(key_rows - 1, 0)) AS copied_oil_bbl"),
-    )
-    conflict = """CASE WHEN sum(distinct_rows) = 1 THEN 'copies'
-                       WHEN min(least) = max(greatest) THEN 'labels'
-                       ELSE 'measures' END AS conflict"""
-    return by_company.groupBy(*KEY).agg(
-        total("key_rows"),
-        total("distinct_rows"),
-        F.count(COMPANY).alias("companies"),
-        F.expr(conflict),
-        total(OIL),
-        total("copied_oil_bbl"),
-    )
-
-
-def report_offences(reports: DataFrame, raw: DataFrame) -> DataFrame:
-    """The repeated ids, unknown kinds and unknown wells in the report feed, with their counts."""
-    declared = [
-        checks.unique("report_id"),
-        checks.accepted_values("report_kind", REPORT_KINDS),
-        checks.relationships(WELL, raw, WELL),
-    ]
-    return union_all(
-        check.violations(reports).select(
-            F.lit(check.name).alias("check_name"),
-            F.lit(check.column).alias("column_name"),
-            F.col(check.column).cast("string").alias("offending_value"),
-            "n",
-        )
-        for check in declared
+    subjects = [(suite, warehouse.read(suite.relation)) for suite in suites]
+    try:
+        together = (checks.check_report(s.label, rows, s.checks) for s, rows in subjects)
+        return warehouse.write(report, union_all(together))
+    except QUERY_ERRORS:
+        log.warning("The checks for %s raised when run together, so each is run alone", report)
+    alone = (
+        partial(_run_alone, suite.label, rows, check)
+        for suite, rows in subjects
+        for check in suite.checks
     )
+    return warehouse.write(report, union_all(run_together(warehouse.spark, *alone)))
 
 
-def reconcile_layers(warehouse: Warehouse) -> DataFrame:
-    """Rows, wells and volumes of each published layer, and the filings that a null key costs it."""
-    staged = warehouse.read(relations.STAGING)
-    volume_names = {lifetime: name for name, lifetime in LIFETIME_VOLUMES.items()}
-    layers = {
-        "staging": staged,
-        "well_years": warehouse.read(relations.WELL_YEARS),
-        "dim_well": warehouse.read(relations.DIM_WELL).withColumnsRenamed(volume_names),
-        "fact": warehouse.read(relations.FACT),
-    }
-    totals = union_all(
-        rows.agg(
-            F.lit(layer).alias("layer"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(WELL).alias("wells"),
-            *map(total, VOLUMES),
-        )
-        for layer, rows in layers.items()
-    )
-    admission = {"dim_well": f"{WELL} IS NOT NULL", "fact": HAS_KEY}
-    losses = staged.agg(
-        as_rows(
-            {"layer": layer, "lost_rows": F.count_if(~F.expr(admitted))}
-            for layer, admitted in admission.items()
-        )
-    )
-    return totals.join(losses, "layer", "left").fillna(0, "lost_rows")
-
-
-def _listed_codes(lookups: Mapping[CodeList, DataFrame]) -> DataFrame:
-    return union_all(
-        lookup.select(F.lit(codes.column).alias("column_name"), F.col(codes.code).alias("code"))
-        for codes, lookup in lookups.items()
-    )
+def _run_alone(label: str, rows: DataFrame, check: checks.Check) -> DataFrame:
+    try:
+        return materialize(checks.check_report(label, rows, [check]))
+    except QUERY_ERRORS as error:
+        log.error("Cannot run %s on %s of %s: %s", check.name, check.column, label, error)
+        return checks.broken_check_report(rows.sparkSession, label, check)

@@ -6,9 +6,14 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+# What a query that cannot be planned or run raises.
+QUERY_ERRORS = (PySparkException, Py4JJavaError)
+
 # None of these changes a result; the library also works in a session without them.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",

@@ -44,26 +44,28 @@ class VersionedTable:
             newest = versions.groupBy(*self.keys).agg(F.expr(_newest(changed.columns)))
             changed = newest.select("newest.*")
         self.warehouse.write_partition(self._versions, changed, BATCH, batch_id)
-        self._publish(changed.columns, batch_id)
+        query = self._current_rows(changed.columns, batch_id)
+        self.warehouse.publish_view(self.relation, query, versions=self._versions)
 
     def last_batch(self) -> int:
         """The number of the last batch that was written to its end."""
         return self.warehouse.last_complete_partition(self._versions, BATCH)
 
     def read(self) -> DataFrame:
-        """The current rows. This also renews a view that was lost with a temporary catalog."""
+        """The rows of the view, also where the view was lost with a temporary catalog."""
         columns = self.warehouse.read(self._versions).drop(BATCH).columns
-        return self._publish(columns, self.last_batch())
+        query = self._current_rows(columns, self.last_batch())
+        return self.warehouse.spark.sql(query.format(versions=self.warehouse.name(self._versions)))
 
     @property
     def _versions(self) -> str:
         return f"{self.relation}_versions"
 
-    def _publish(self, columns: Sequence[str], batch_id: int) -> DataFrame:
+    def _current_rows(self, columns: Sequence[str], batch_id: int) -> str:
         # While the changes are small enough to broadcast, the compacted rows are never shuffled.
         compacted = batch_id - batch_id % self.compact_every
         same_key = " AND ".join(f"compacted.{key} <=> changes.{key}" for key in self.keys)
-        query = f"""
+        return f"""
             WITH compacted AS (SELECT * FROM {{versions}} WHERE {BATCH} = {compacted}),
             changes AS (
                 SELECT * FROM {{versions}} WHERE {BATCH} > {compacted} AND {BATCH} <= {batch_id}
@@ -72,7 +74,6 @@ class VersionedTable:
             UNION ALL
             SELECT newest.*
             FROM (SELECT {_newest(columns)} FROM changes GROUP BY {", ".join(self.keys)})"""
-        return self.warehouse.publish_view(self.relation, query, versions=self._versions)
 
 
 def _newest(columns: Sequence[str]) -> str:

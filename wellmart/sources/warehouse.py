@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from wellmart.sources.storage import StoragePath
 
 # Keeps the columns of a partitioned table, which has no Parquet file while it has no rows.
 _SCHEMA_FILE = "_schema.json"
+# Marks a layer's folder as one that a warehouse made.
+_LAYER_MARK = "_wellmart_layer"
 
 
 class Warehouse:
@@ -23,12 +26,17 @@ class Warehouse:
     A layer is the catalog schema ``<prefix><layer>``, and a table's files lie in
     ``<root>/<layer>/<name>``. Prefixes keep environments apart in a shared catalog.
     A table is partitioned by at most one column, a bigint.
+
+    Replacing a table replaces its files. So a warehouse writes only into layer folders that a
+    warehouse made, and raises ``FileExistsError`` where it finds anyone else's.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self.spark = spark
         self.root = StoragePath(spark, root).absolute()
         self.prefix = prefix
+        self._ready_layers: set[str] = set()
+        self._preparing = threading.Lock()
 
     @classmethod
     def trial(cls, spark: SparkSession) -> Warehouse:
@@ -63,7 +71,7 @@ class Warehouse:
 
     def write(self, relation: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Create or replace a table and return its rows, read back in their given column order."""
-        self._create_layer(relation)
+        self._prepare_layer(relation)
         if partition_by:
             # Rebalancing merges small partitions and splits large ones into well-sized files.
             writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
@@ -92,9 +100,9 @@ class Warehouse:
 
     def write_partitions(self, relation: str, rows: DataFrame, partition_by: str) -> None:
         """Replace the partitions for which there are rows and leave the others as they are."""
-        location = self.location(relation)
+        self._prepare_layer(relation)
         rows.write.option("partitionOverwriteMode", "dynamic").parquet(
-            location, mode="overwrite", partitionBy=partition_by
+            self.location(relation), mode="overwrite", partitionBy=partition_by
         )
         self._declare_partitioned(relation, rows.schema, partition_by)
         self.spark.catalog.recoverPartitions(self.name(relation))
@@ -103,6 +111,7 @@ class Warehouse:
         self, relation: str, rows: DataFrame, partition_by: str, value: int | None
     ) -> None:
         """Make ``rows``, which may be none, the whole content of one partition."""
+        self._prepare_layer(relation)
         folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
         rows.drop(partition_by).write.parquet(
             f"{self.location(relation)}/{partition_by}={folder}", mode="overwrite"
@@ -127,15 +136,19 @@ class Warehouse:
 
     def attach(self, relation: str, path: str, columns: str | None = None) -> None:
         """Publish existing Parquet files as a table, without copying them."""
-        self._create_layer(relation)
+        self._prepare_layer(relation)
         name, location = self.name(relation), _literal(StoragePath(self.spark, path).absolute())
         declared = f"({columns})" if columns else ""
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        if self.spark.catalog.tableExists(name):
+            # Only the entry of an external table can be dropped without its files.
+            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise FileExistsError(f"{name} exists and is no warehouse table")
+            self.spark.sql(f"DROP TABLE {name}")
         self.spark.sql(f"CREATE TABLE {name} {declared} USING parquet LOCATION {location}")
 
     def publish_view(self, relation: str, query: str, **sources: str) -> DataFrame:
         """Create or replace a view. Each ``{placeholder}`` in the query names a source relation."""
-        self._create_layer(relation)
+        self._prepare_layer(relation)
         if missing := [source for source in sources.values() if not self.exists(source)]:
             raise LookupError(f"{relation} needs {', '.join(missing)} to be published first")
         names = {placeholder: self.name(source) for placeholder, source in sources.items()}
@@ -145,15 +158,24 @@ class Warehouse:
     def _schema_file(self, relation: str) -> StoragePath:
         return StoragePath(self.spark, f"{self.location(relation)}/{_SCHEMA_FILE}")
 
-    def _create_layer(self, relation: str) -> None:
+    def _prepare_layer(self, relation: str) -> None:
         schema = self.name(relation).partition(".")[0]
         folder = self.location(relation).rpartition("/")[0]
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_literal(folder)}")
+        with self._preparing:
+            if schema in self._ready_layers:
+                return
+            entries = StoragePath(self.spark, folder).names()
+            if not entries:
+                StoragePath(self.spark, f"{folder}/{_LAYER_MARK}").write_text("")
+            elif _LAYER_MARK not in entries:
+                raise FileExistsError(f"{folder} is no warehouse layer: it holds {entries[0]}")
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_literal(folder)}")
+            self._ready_layers.add(schema)
 
     def _declare_partitioned(self, relation: str, schema: StructType, partition_by: str) -> None:
         name = self.name(relation)
         if not self.spark.catalog.tableExists(name):
-            self._create_layer(relation)
+            self._prepare_layer(relation)
             self.spark.sql(
                 f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet "
                 f"PARTITIONED BY ({partition_by}) LOCATION {_literal(self.location(relation))}"

@@ -26,7 +26,6 @@ from wellmart.filings import (
 )
 from wellmart.functions.dates import SECONDS_PER_DAY, utc_date
 from wellmart.functions.numbers import relative_change
-from wellmart.operators.joins import join_previous, join_skewed
 from wellmart.plans import relations
 from wellmart.plans.lookups import STATUS_LIST
 from wellmart.plans.staging import stage
@@ -92,32 +91,40 @@ def daily_quality(warehouse: Warehouse, reports: DataFrame, as_of: date) -> Stre
     return Stream(days, VersionedTable(warehouse, relations.DAILY_QUALITY, ["filed_on"]), "update")
 
 
-def oil_jumps(reports: DataFrame, history: DataFrame) -> DataFrame:
-    """The reports whose oil is more than twice or less than half that of the well's year before."""
-    asked = reports.groupBy(*KEY).agg(F.count("*").alias("reports"))
-    known = history.join(asked.select(WELL), WELL, "left_semi")
-    compared = join_previous(asked, known, [WELL], YEAR, "previous").selectExpr(
-        *KEY, "reports", f"previous.{YEAR} AS prev_year", f"previous.{OIL} AS prev_oil"
-    )
+def oil_histories(well_years: DataFrame) -> DataFrame:
+    """One row per well, with a ``history`` of one entry per filed year."""
+    entry = F.struct(F.col(YEAR).alias("prev_year"), F.col(OIL).alias("prev_oil"))
+    return well_years.where(HAS_KEY).groupBy(WELL).agg(F.collect_list(entry).alias("history"))
+
+
+def oil_jumps(reports: DataFrame, histories: DataFrame) -> DataFrame:
+    """The reports whose oil is over twice or under half that of the well's nearest earlier year.
+
+    Both sides should be stored. Spark then broadcasts whichever is small enough, and otherwise
+    splits the reports of a hot well among tasks.
+    """
+    previous = F.array_max(F.filter("history", lambda entry: entry["prev_year"] < F.col(YEAR)))
     return (
-        join_skewed(reports, compared.where("prev_oil > 0"), KEY, "reports")
+        histories.join(reports, WELL)
+        .withColumn("previous", previous)
+        .select(*reports.columns, "previous.*")
+        .where("prev_oil > 0")
         .where(f"{OIL} > prev_oil * {JUMP_FACTOR} OR {OIL} < prev_oil / {JUMP_FACTOR}")
         .withColumn("decline_pct", relative_change(F.col(OIL), F.col("prev_oil")))
-        .drop("reports")
     )
 
 
 @dataclass(frozen=True)
 class _AlertSink(AppendSink):
-    history: DataFrame
+    histories: DataFrame
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        super().write(oil_jumps(materialize(rows), self.history), batch_id)
+        super().write(oil_jumps(materialize(rows), self.histories), batch_id)
 
 
 def oil_jump_alerts(warehouse: Warehouse, reports: DataFrame, well_years: DataFrame) -> Stream:
     """Append one alert per report that jumps against the well-years as they are at the start."""
-    history = materialize(well_years.where(HAS_KEY).select(*KEY, OIL))
+    histories = materialize(oil_histories(well_years))
     stated = reports.where(f"{STATES_VALUES} AND {HAS_KEY} AND {OIL} IS NOT NULL")
     first_seen = first_deliveries(stated.select("report_id", *KEY, OIL), "report_id")
-    return Stream(first_seen, _AlertSink(warehouse, relations.OIL_ALERTS, history))
+    return Stream(first_seen, _AlertSink(warehouse, relations.OIL_ALERTS, histories))
