@@ -66,9 +66,10 @@ def test_load_tells_by_its_status_whether_the_delivery_is_taken(command, export,
 def test_refresh_and_check_fail_on_errors_then_explore(command, export, warehouse, tmp_path):
     for kind in ("status", "type"):
         (tmp_path / f"well_{kind}_codes.csv").write_text(f"{kind}_code,{kind}_desc\nAA,Any\n")
-    refresh = ["refresh", export(), "--codes", str(tmp_path)]
-    assert command(*refresh, "--as-of", "2023-12-31") == 1
-    assert command(*refresh, "--dashboards") == 0
+    assert command("refresh", export(), "--codes", str(tmp_path), "--as-of", "2023-12-31") == 1
+    assert command("refresh", export(), "--dashboards") == 0
+    standard = dict(warehouse.read("marts.well_status_codes").collect())
+    assert (standard["AC"], standard["SI"]) == ("Active", "Unmapped code SI (from source)")
     (tmp_path / "checks.yml").write_text("marts.dim_well: [{check: not_null, column: county}]")
     assert command("check") == 0
     assert command("check", "--checks", str(tmp_path / "checks.yml")) == 1

@@ -171,3 +171,31 @@ def test_clusters_are_tight_and_settled(spark, large_dir):
     assert wells.distance.to_numpy() == pytest.approx(own)
     assert (own <= distances.min(axis=1)).mean() >= 0.98
     assert (own**2).sum() <= 0.27 * ((points - points.mean()) ** 2).to_numpy().sum()
+
+
+def test_models_cover_the_right_wells_with_the_right_known_values(spark, awkward_dir):
+    def stated(query: str):
+        years = sql.statement("keyed_measures")
+        idle = f"({OIL} = 0 AND gas_produced_mcf = 0) OR months_in_production = 0"
+        pairs = f"""
+            WITH years AS (SELECT *, {idle} AS idle FROM ({years})), pairs AS (
+                SELECT a.*, b.{OIL} AS actual_oil_bbl, b.idle AS went_idle FROM years a
+                LEFT JOIN years b ON b.{WELL} = a.{WELL} AND b.{YEAR} = 2024
+                WHERE a.{YEAR} = 2023)"""
+        return run_sql(awkward_dir, f"{pairs} SELECT {WELL}, {query}")
+
+    assert_same_rows(
+        forecasting.predict_next_year_oil(spark, awkward_dir).drop("predicted_oil_bbl"),
+        stated(f"{OIL} AS last_oil_bbl, actual_oil_bbl FROM pairs WHERE {OIL} > 0"),
+    )
+    assert_same_rows(
+        forecasting.predict_well_going_idle(spark, awkward_dir).drop("idle_probability"),
+        stated("went_idle FROM pairs WHERE NOT idle"),
+    )
+    assert_same_rows(
+        forecasting.cluster_well_profiles(spark, awkward_dir).select(WELL, "log_oil"),
+        stated(
+            f"ln(1 + greatest(sum({OIL}), 0)) AS log_oil FROM annual_production "
+            f"WHERE {WELL} IS NOT NULL GROUP BY ALL"
+        ),
+    )

@@ -12,6 +12,7 @@ import pytest
 
 from tests.support import by_key, local_path, read_csv_file, stopping, tuples
 from wellmart.filings import FILING_CONTRACT, MEASURES, SOURCE_HEADERS, STATUS, TOWN, WELL, YEAR
+from wellmart.jobs import inputs, marts
 from wellmart.plans import exploration, kpis, relations
 from wellmart.plans.refresh import CORE_RELATIONS, publish_dashboards, refresh
 from wellmart.sources.warehouse import Warehouse
@@ -118,6 +119,15 @@ def test_the_catalog_file_documents_every_relation(built):
     }
 
 
+def test_catalog_statistics_also_measure_tables_that_lie_elsewhere(spark, awkward_dir):
+    columns = by_key(marts.catalog_statistics(spark, awkward_dir), "relation", "column_name")
+    path = local_path(inputs.table_path(awkward_dir, inputs.RAW))
+    rows, size = spark.read.parquet(str(path)).count(), path.stat().st_size
+    assert len(columns) == 18 + 16 + 16 + 18 + 7 + 2 + 2
+    assert list(columns["raw", YEAR].values())[1:] == ["table", 17, YEAR, "bigint", rows, size]
+    assert list(columns["staging", YEAR].values())[1:] == ["view", 15, YEAR, "bigint", None, None]
+
+
 def test_top_wells_can_be_asked_for_one_year_by_default_the_latest(built):
     assert tuples(kpis.top_wells_of_year(built), "oil_rank", WELL) == [(1, "0D"), (2, "0C")]
     assert tuples(kpis.top_wells_of_year(built, 2001), "oil_rank", WELL) == [(1, "0A"), (2, "0B")]

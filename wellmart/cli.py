@@ -181,7 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     rebuild = command(_refresh, _delivery_options, _warehouse_options, _as_of_option)
-    rebuild.add_argument("--codes", required=True, help="folder with the two code lists as CSV")
+    rebuild.add_argument("--codes", help="folder with code lists as CSV; by default standard ones")
     rebuild.add_argument("--dashboards", action="store_true", help="also build the fact and KPIs")
 
     check = command(_check, _warehouse_options, _as_of_option)

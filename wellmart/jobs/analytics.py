@@ -13,61 +13,107 @@ from wellmart.plans import lifecycle, networks, performance, star
 
 
 def operator_yearly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank companies by oil in each year, with their share and their rank the year before."""
+    """Rank companies by oil in each year, with their share and their rank the year before.
+
+    A filing counts for the company that made it, so a sold well counts for seller and buyer.
+    Companies with equal oil share a rank.
+    """
     return performance.operator_ranking(inputs.staged(spark, data_dir))
 
 
 def field_yearly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each field's wells, volumes, water cut, gas-oil ratio and cumulative oil by year."""
+    """Track each field's wells, volumes, water cut, gas-oil ratio and cumulative oil by year.
+
+    A rising share of water or of gas is the usual sign that a field is being depleted.
+    """
     return performance.field_performance(inputs.well_years(spark, data_dir, [FIELD]))
 
 
 def map_grid_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total each year's production in cells of a quarter degree, for a map."""
+    """Total each year's production in cells of a quarter degree, for a map.
+
+    A cell is named by its south-west corner. Filings without a valid position share the null cell,
+    so the cells of a year add up to its total.
+    """
     return performance.grid_totals(inputs.staged(spark, data_dir))
 
 
 def well_dense_series(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Give each well an oil series without gaps, marking and interpolating the skipped years."""
+    """Give each well an oil series without gaps, marking and interpolating the skipped years.
+
+    Charts and most time series tools need a row for every year. Interpolated oil has a column of
+    its own and does not enter the running total.
+    """
     return lifecycle.dense_oil_series(inputs.well_years(spark, data_dir, needing=()), as_of)
 
 
 def well_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the wells that moved between each two statuses from one year to the next."""
+    """Count the wells that moved between each two statuses from one year to the next.
+
+    ``share`` is the part of the wells in one status that went to the other, such as the idle wells
+    that came back. A skipped year gives no transition.
+    """
     return lifecycle.status_transitions(inputs.well_years(spark, data_dir, [STATUS]))
 
 
 def well_idle_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each well's runs of non-productive years, and whether production resumed."""
+    """List each well's runs of non-productive years, and whether production resumed.
+
+    Long open spells mark wells that may be due for plugging. A year without a filing ends a spell.
+    """
     return lifecycle.idle_spells(inputs.well_years(spark, data_dir, needing=()))
 
 
 def oil_change_bridge(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Explain each year's change in oil by new, returning, rising, falling and stopped wells."""
+    """Explain each year's change in oil by new, returning, rising, falling and stopped wells.
+
+    A flat total can hide old wells falling as fast as new ones are added. The causes of a year add
+    up to its change against the year before.
+    """
     return lifecycle.oil_bridge(inputs.well_years(spark, data_dir, needing=()), as_of)
 
 
 def vintage_decline_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare how oil falls with age among wells that first produced in the same year."""
+    """Compare how oil falls with age among wells that first produced in the same year.
+
+    This shows whether newer wells start higher or fall faster. Medians are exact, and
+    ``median_retained`` is relative to each well's own first year.
+    """
     return lifecycle.vintage_curves(inputs.well_years(spark, data_dir, needing=()))
 
 
 def oil_outlier_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the years whose oil is far from the well's own record, as after a wrong unit."""
+    """Flag the years whose oil is far from the well's own record, as after a wrong unit.
+
+    Far means over ten median absolute deviations from the well's median. Only years with oil count,
+    and only wells with at least five of them.
+    """
     return lifecycle.oil_outliers(inputs.well_years(spark, data_dir, needing=()))
 
 
 def operator_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the spellings of company names that differ in case, punctuation or one typo."""
+    """Group the spellings of company names that differ in case, punctuation or one typo.
+
+    Variant spellings split a company's totals. Join on ``company_name`` to replace each by
+    ``canonical_name``, the most used spelling of its group.
+    """
     return networks.company_spellings(inputs.read_table(spark, data_dir, RAW))
 
 
 def operator_shared_well_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the networks of companies that are tied by having filed for the same wells."""
+    """Find the networks of companies that are tied by having filed for the same wells.
+
+    Ties run through chains of any length, which shows among whom wells are traded. A network is
+    named after its alphabetically first company.
+    """
     return networks.company_networks(inputs.staged(spark, data_dir))
 
 
 def well_site_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group wells within chains of 100 metres into sites, and total each site's lifetime oil."""
+    """Group wells within chains of 100 metres into sites, and total each site's lifetime oil.
+
+    A site is what an inspector visits, whoever operates its wells. It is named after its smallest
+    well number. Wells without a valid position are left out.
+    """
     wells = star.well_profiles(inputs.well_years(spark, data_dir, [LOCATION]), [LOCATION])
     return networks.well_sites(wells)

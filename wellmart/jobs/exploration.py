@@ -11,49 +11,81 @@ from wellmart.sources.warehouse import Warehouse
 
 
 def describe_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the count, mean, spread, extremes and exact quartiles of each numeric column."""
+    """Give the count, mean, spread, extremes and exact quartiles of each numeric column.
+
+    The columns are those of the merged well-years, in which a missing measure has become 0. The
+    spread is the sample standard deviation, and quartiles are interpolated.
+    """
     return exploration.describe_numbers(inputs.well_years(spark, data_dir, needing=()))
 
 
 def describe_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the count, exact distinct count and most frequent value of each text column."""
+    """Give the count, exact distinct count and most frequent value of each text column.
+
+    The columns are those of the merged well-years. Text compares exactly, so a distinct count that
+    seems too high points at variant spellings.
+    """
     return exploration.describe_texts(inputs.well_years(spark, data_dir))
 
 
 def column_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the columns of the well-years by how often they are null."""
+    """Rank the columns of the well-years by how often they are null.
+
+    This tells which attributes are complete enough to slice by. Empty text is not null.
+    """
     return missingness(inputs.well_years(spark, data_dir))
 
 
 def measure_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count months, oil, gas and water in 50 equal bins over each one's own range."""
+    """Count months, oil, gas and water in 50 equal bins over each one's own range.
+
+    The values are those of the merged well-years. Empty bins are listed, so the rows can be plotted
+    as they are.
+    """
     return exploration.measure_histograms(inputs.well_years(spark, data_dir, needing=()))
 
 
 def yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total oil, gas and water per reporting year."""
+    """Total oil, gas and water per reporting year.
+
+    Filings without a well count, and those without a year do not.
+    """
     return exploration.yearly_totals(inputs.staged(spark, data_dir))
 
 
 def top_wells_lifetime_oil(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the 20 wells with the most oil over all their filings."""
+    """Rank the 20 wells with the most oil over all their filings.
+
+    The totals equal the lifetime oil in the well dimension. Ties go to the smaller well number.
+    """
     return exploration.top_wells(inputs.staged(spark, data_dir))
 
 
 def oil_change_per_well(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each well-year's oil with the well's previous filed year, raw and clipped."""
+    """Compare each well-year's oil with the well's previous filed year, raw and clipped.
+
+    ``decline_pct`` is a fraction, negative for a fall, and null in a well's first year or after a
+    year without oil. The clipped copy stays within -1 and 1.
+    """
     return exploration.oil_changes(inputs.well_years(spark, data_dir, needing=()))
 
 
 def oil_change_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the clipped yearly oil changes of all wells in 50 equal bins."""
+    """Count the clipped yearly oil changes of all wells in 50 equal bins.
+
+    This shows how fast wells typically decline. Clipping keeps a few huge jumps from squeezing all
+    other changes into one bin.
+    """
     return exploration.oil_change_histogram(inputs.well_years(spark, data_dir, needing=()))
 
 
 def yearly_oil_series(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Export total oil per year as a dated ``ds,y`` CSV file for forecasting tools."""
+    """Export total oil per year as a dated ``ds,y`` CSV file for forecasting tools.
+
+    ``ds`` is 1 January. Gaps are not filled, and years that no date can hold are left out.
+    """
     warehouse = warehouse or Warehouse.trial(spark)
     staged = inputs.staged(spark, data_dir)
     return exploration.export_summary(warehouse, "yearly_oil_series", staged)
@@ -62,7 +94,11 @@ def yearly_oil_series(
 def snapshot_fallback_read(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Rehearse an outage: save the mart's snapshot, then load again while the mart is missing."""
+    """Rehearse an outage: save the mart's snapshot, then load again while the mart is missing.
+
+    Analysts can go on working from the snapshot. It gives back the same columns, types and values,
+    except that empty text returns as null.
+    """
     warehouse = inputs.with_well_years(spark, data_dir, warehouse)
     exploration.load_well_years(warehouse)
     return exploration.load_well_years(warehouse, "marts.unavailable").rows
@@ -71,5 +107,9 @@ def snapshot_fallback_read(
 def exploration_exports(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Export the well-years and eight summaries as CSV, and return a receipt for each file."""
+    """Export the well-years and eight summaries as CSV, and return a receipt for each file.
+
+    All describe one state of the data. A receipt's count and control total are read back from the
+    written CSV, so a recipient can check a copy against it.
+    """
     return exploration.export_exploration(inputs.with_well_years(spark, data_dir, warehouse))

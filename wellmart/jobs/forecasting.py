@@ -14,46 +14,77 @@ from wellmart.sources.warehouse import Warehouse
 
 
 def forecast_naive(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Forecast three years of oil, per well and in total, as the last value over again."""
+    """Forecast three years of oil, per well and in total, as the last value over again.
+
+    This is the baseline that any other forecast has to beat. Each series continues from its own
+    last filed year.
+    """
     return forecasts.naive(inputs.staged(spark, data_dir), as_of)
 
 
 def forecast_moving_average(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """At every year of every oil series, forecast the next as the mean of the last three."""
+    """At every year of every oil series, forecast the next as the mean of the last three.
+
+    Averaging damps a single odd year. Skipped years are passed over, while filed zeros count.
+    """
     return forecasts.moving_average(inputs.staged(spark, data_dir), as_of)
 
 
 def forecast_linear_trend(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Extend the least-squares line of each well's and of the total oil by three years."""
+    """Extend the least-squares line of each well's and of the total oil by three years.
+
+    A line needs two filed years and is not held above 0, so a negative forecast says that the well
+    would run dry by then.
+    """
     return forecasts.linear_trend(inputs.staged(spark, data_dir), as_of)
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Measure, year by year, how far off the three baseline forecasts would have been."""
+    """Measure, year by year, how far off the three baseline forecasts would have been.
+
+    Each filed year with at least three before it is forecast from those alone. Use the errors, in
+    barrels, to choose a method.
+    """
     return forecasts.backtest(inputs.staged(spark, data_dir), as_of)
 
 
 def forecast_changepoint_trend(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF
 ) -> DataFrame:
-    """Forecast three years of total and field oil with a trend that bends, and 80% intervals."""
+    """Forecast three years of total and field oil with a trend that bends, and 80% intervals.
+
+    One straight line misleads once a field has passed its peak. The bends are learned from each
+    series, and only the stretch after the last one is extended.
+    """
     return forecasts.bending_trend(inputs.staged(spark, data_dir), as_of)
 
 
 def fit_decline_curves(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Fit a hyperbolic decline to each well's oil since its peak, and forecast its next year."""
+    """Fit a hyperbolic decline to each well's oil since its peak, and forecast its next year.
+
+    This is the standard model of a depleting well. It needs five years with oil, and ``log_rmse``
+    tells how well it fits.
+    """
     return forecasts.decline_curves(inputs.staged(spark, data_dir), as_of)
 
 
 def well_remaining_oil(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Follow each producing well's decline curve to estimate the years and the oil it has left."""
+    """Follow each producing well's decline curve to estimate the years and the oil it has left.
+
+    A well is taken to produce until it falls below ten barrels a year, for 30 years at most.
+    Distrust the estimate where ``log_rmse`` is large.
+    """
     return forecasts.remaining_oil(fit_decline_curves(spark, data_dir, as_of), as_of)
 
 
 def predict_next_year_oil(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Predict each well's oil in the as-of year from the years before, and report the error."""
+    """Predict each well's oil in the as-of year from the years before, and report the error.
+
+    One model learns from all wells, so a young well benefits from the others' histories. The as-of
+    year is held out, and the stored error stands beside that of repeating the last value.
+    """
     well_years = inputs.well_years(spark, data_dir, needing=())
     predicted = predictions.next_year_oil(well_years, as_of.year - 1)
     return predicted.report(warehouse or Warehouse.trial(spark), relations.OIL_SCORES)
@@ -62,7 +93,11 @@ def predict_next_year_oil(
 def predict_well_going_idle(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Score each productive well's risk of idling in the as-of year, and report the ROC area."""
+    """Score each productive well's risk of idling in the as-of year, and report the ROC area.
+
+    The score tells which wells to watch. Only earlier years are learned from; ``went_idle`` is what
+    then happened.
+    """
     well_years = inputs.well_years(spark, data_dir, needing=())
     predicted = predictions.idle_risk(well_years, as_of.year - 1)
     return predicted.report(warehouse or Warehouse.trial(spark), relations.IDLE_SCORES)
@@ -71,11 +106,19 @@ def predict_well_going_idle(
 def classify_unlisted_well_types(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Suggest gas or oil for wells of unlisted type, and report the accuracy on held-out wells."""
+    """Suggest gas or oil for wells of unlisted type, and report the accuracy on held-out wells.
+
+    The model learns from what typed wells produce. Typed wells are returned too, marked ``train``
+    or ``test``, so that its suggestions can be checked.
+    """
     predicted = predictions.well_types(inputs.well_years(spark, data_dir, [TYPE]))
     return predicted.report(warehouse or Warehouse.trial(spark), relations.TYPE_SCORES)
 
 
 def cluster_well_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Segment the wells into six groups by their lifetime oil, gas and water."""
+    """Segment the wells into six groups by their lifetime oil, gas and water.
+
+    This sorts wells by what they yield, whatever type was filed. A large ``distance`` marks a well
+    unlike the rest of its group.
+    """
     return predictions.profile_clusters(inputs.staged(spark, data_dir))

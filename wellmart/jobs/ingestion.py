@@ -29,8 +29,9 @@ def ingest_csv_to_raw(
 ) -> DataFrame:
     """Load the handed-in files that keep the column contract, and return the new raw table.
 
-    The table stores whole-numbered columns as integers. They are returned as doubles, so that the
-    result's schema does not depend on the data.
+    A file with surplus fields, a null well or year or a negative measure is refused whole; see
+    ``loading.load``. The table stores whole-numbered columns as integers. They are returned as
+    doubles, so that the result's schema does not depend on the data.
     """
     warehouse = warehouse or Warehouse.trial(spark)
     path = inputs.table_path(data_dir, FILES)
@@ -42,7 +43,11 @@ def ingest_csv_to_raw(
 def ingest_dry_run_report(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Try the loader on the large export without loading, and report on each validation rule."""
+    """Try the loader on the large export without loading, and report on each validation rule.
+
+    The export counts as one file, so a single error makes ``would_load`` false. Repeated well-years
+    only warn, and their sample is still written.
+    """
     warehouse = warehouse or Warehouse.trial(spark)
     path = inputs.table_path(data_dir, EXPORT)
     result = loading.load(warehouse, EXPORT_CONTRACT, path, dry_run=True)
@@ -52,7 +57,11 @@ def ingest_dry_run_report(
 def ingest_with_quarantine(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Load the export's valid rows, quarantine the others, and return all with their outcome."""
+    """Load the export's valid rows, quarantine the others, and return all with their outcome.
+
+    One bad row should not hold back a large export. Rows without a well or year or with a negative
+    measure are stored apart in their original text, to be mended and delivered again.
+    """
     warehouse = warehouse or Warehouse.trial(spark)
     export = inputs.read_table(spark, data_dir, EXPORT)
     return loading.load_with_quarantine(warehouse, export, FILING_CONTRACT)
@@ -61,7 +70,11 @@ def ingest_with_quarantine(
 def strict_unique_gate(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Load the export only if no well-year repeats; otherwise return the first five offenders."""
+    """Load the export only if no well-year repeats; otherwise return the first five offenders.
+
+    For a source that promises one filing per well and year. No other rule applies. A refusal leaves
+    the raw table as it was, and an empty result means that the export was loaded.
+    """
     warehouse = warehouse or Warehouse.trial(spark)
     contract = replace(EXPORT_CONTRACT, enforce_unique=True, non_null=(), non_negative=())
     try:
@@ -78,7 +91,11 @@ def strict_unique_gate(
 def duplicate_sample_export(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Warn of the export's repeated well-years, and write and return the first 200 such rows."""
+    """Warn of the export's repeated well-years, and write and return the first 200 such rows.
+
+    Merging sums repeated filings, so someone should see what they are. Keys are compared after
+    cleaning, and ``duplicate_rows`` counts all such rows in the export.
+    """
     warehouse = warehouse or Warehouse.trial(spark)
     delivery = read_delivery(spark, EXPORT_CONTRACT, inputs.table_path(data_dir, EXPORT))
     cleaned = cleaning.clean(delivery.records, EXPORT_CONTRACT)
@@ -89,7 +106,11 @@ def duplicate_sample_export(
 
 
 def csv_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each handed-in file whether the loader would accept it, and count its faults."""
+    """Tell for each handed-in file whether the loader would accept it, and count its faults.
+
+    This is the feedback for the sender. Only files with the verdict ``pass`` or ``warn`` would
+    load.
+    """
     delivery = read_delivery(spark, FILES_CONTRACT, inputs.table_path(data_dir, FILES))
     cleaned = cleaning.clean(delivery.records, FILES_CONTRACT)
     return gates.file_verdicts(delivery.files, cleaned, FILES_CONTRACT).selectExpr(
@@ -107,7 +128,10 @@ def csv_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_numeric_types(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Choose bigint or double for each numeric column of the export, and store it that way."""
+    """Choose bigint or double for each numeric column of the export, and store it that way.
+
+    All values are examined, because a single fraction anywhere would be lost in an integer column.
+    """
     warehouse = warehouse or Warehouse.trial(spark)
     cleaned = cleaning.clean(inputs.read_table(spark, data_dir, EXPORT), FILING_CONTRACT)
     choices = materialize(cleaning.numeric_types(cleaned, NUMERIC_COLUMNS))
@@ -119,7 +143,11 @@ def infer_numeric_types(
 def load_code_lookups(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Load the status and type code lists from CSV into the marts, and list both tables."""
+    """Load the status and type code lists from CSV into the marts, and list both tables.
+
+    The lists are kept by hand as CSV, so both input tables are first exported in that form. Text is
+    loaded exactly as written, and a row without a code is left out.
+    """
     warehouse = warehouse or Warehouse.trial(spark)
     folder = _export_code_lists(data_dir, warehouse)
     tables = run_together(spark, *(partial(codes.load, warehouse, folder) for codes in CODE_LISTS))
@@ -132,7 +160,12 @@ def load_code_lookups(
 def full_refresh(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Rebuild and check everything from the handed-in files, and summarise each relation."""
+    """Rebuild and check everything from the handed-in files, and summarise each relation.
+
+    This is the scheduled run: load, lookups, views, dimensions, 34 checks and the catalog. Oil must
+    be equal from the raw table to the well dimension. Failed checks show in ``status`` and do not
+    undo the build.
+    """
     warehouse = warehouse or Warehouse.trial(spark)
     path, code_folder = inputs.table_path(data_dir, FILES), _export_code_lists(data_dir, warehouse)
     return refresh(warehouse, FILES_CONTRACT, path, code_folder, as_of, allow_empty=True)

@@ -21,31 +21,52 @@ from wellmart.sources.warehouse import Warehouse
 def stage_annual_production(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Publish the staging view: all raw filings with fixed types and tidy attributes."""
+    """Publish the staging view: all raw filings with fixed types and tidy attributes.
+
+    Every model starts from here. Attributes lose their outer spaces and codes are upper-cased, but
+    no row is dropped or merged, so the checks see the filings as they were made.
+    """
     return inputs.with_staging(spark, data_dir, warehouse).read(relations.STAGING)
 
 
 def merge_well_years(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Publish one row per well and year: summed volumes and the best filing's attributes."""
+    """Publish one row per well and year: summed volumes and the best filing's attributes.
+
+    Refilings and sales give a well-year several filings. All of them are summed, so totals are
+    kept. The best has the most months, then the most volume. Filings without a well or year keep
+    their volumes under the null key and get no attributes.
+    """
     return well_years.publish_well_years(inputs.with_staging(spark, data_dir, warehouse))
 
 
 def merge_by_most_frequent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each well-year's filings, giving every attribute the value that most of them state."""
+    """Merge each well-year's filings, giving every attribute the value that most of them state.
+
+    An alternative to taking one filing whole, which outvotes a stray typo. A tie goes to the value
+    filed with the most months. Filings without a well or year are left out.
+    """
     return well_years.merge_by_vote(inputs.staged(spark, data_dir))
 
 
 def merge_by_first_non_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each well-year's filings, filling the best filing's gaps from the next best."""
+    """Merge each well-year's filings, filling the best filing's gaps from the next best.
+
+    This gives fuller rows than taking one filing whole, at the price of mixing filings. Filings
+    without a well or year are left out.
+    """
     return well_years.merge_filling_gaps(inputs.staged(spark, data_dir))
 
 
 def build_dim_well(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Rebuild the well dimension: hash key, lifetime totals and the best year's attributes."""
+    """Rebuild the well dimension: hash key, lifetime totals and the best year's attributes.
+
+    The best year has the most months, then the most volume, so a plugged well is still described as
+    it was when it produced. Codes that no lookup explains get a default description.
+    """
     return star.publish_dim_well(inputs.with_well_years(spark, data_dir, warehouse, CODE_LISTS))
 
 
@@ -55,32 +76,52 @@ def build_dim_year(
     warehouse: Warehouse | None = None,
     as_of: date | None = AS_OF,
 ) -> DataFrame:
-    """Rebuild the year dimension with decades and recency flags; no ``as_of`` means today."""
+    """Rebuild the year dimension with decades and recency flags; no ``as_of`` means today.
+
+    It holds exactly the years that were filed, implausible ones too, so every fact row finds its
+    year.
+    """
     return star.publish_dim_year(inputs.with_staging(spark, data_dir, warehouse), as_of)
 
 
 def build_fact_production(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Rebuild the fact table of measures per well and year, with a folder for each year."""
+    """Rebuild the fact table of measures per well and year, with a folder for each year.
+
+    Well-years that lack a key have no dimension row and are left out. The county is that of the
+    well-year, not of the well dimension.
+    """
     return star.publish_fact(inputs.with_staging(spark, data_dir, warehouse))
 
 
 def well_latest_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each well by the last known value of every attribute."""
+    """Describe each well by the last known value of every attribute.
+
+    The dimension shows a well's best year; this shows it as it is now. Each attribute comes from
+    the last year that has one, and ``status_year`` tells how old the status is.
+    """
     return star.latest_attributes(inputs.well_years(spark, data_dir))
 
 
 def well_attribute_history(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store each well's successive versions of company, status and type, with their years."""
+    """Store each well's successive versions of company, status and type, with their years.
+
+    The dimension is overwritten, so this is where to look up who held a well in a given year.
+    ``valid_to_year`` is exclusive and null for the current version.
+    """
     history = star.attribute_history(inputs.well_years(spark, data_dir, [COMPANY, STATUS, TYPE]))
     return (warehouse or Warehouse.trial(spark)).write(relations.WELL_HISTORY, history)
 
 
 def star_production_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the fact by decade, county and well type, with every subtotal, for dashboards."""
+    """Total the fact by decade, county and well type, with every subtotal, for dashboards.
+
+    ``rolled_up`` tells a subtotal from a null label: it adds 4 if decades are summed over, 2 for
+    counties and 1 for types. Wells are counted exactly at every level.
+    """
     type_codes = inputs.read_table(spark, data_dir, TYPE_LIST.name)
     return star.production_cube(inputs.well_years(spark, data_dir, [TYPE, COUNTY]), type_codes)
 
@@ -88,7 +129,11 @@ def star_production_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_top_wells_by_oil(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Publish every year's ten largest oil wells; ``kpis.top_wells_of_year`` picks one year."""
+    """Publish every year's ten largest oil wells; ``kpis.top_wells_of_year`` picks one year.
+
+    The fact and the well dimension are rebuilt first, and the view joins them. Ties go to the
+    smaller well number.
+    """
     warehouse = inputs.with_well_years(spark, data_dir, warehouse, CODE_LISTS)
     run_together(
         spark, partial(star.publish_fact, warehouse), partial(star.publish_dim_well, warehouse)
@@ -99,7 +144,11 @@ def kpi_top_wells_by_oil(
 def kpi_wells_by_status(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Publish how many wells had each status in each year."""
+    """Publish how many wells had each status in each year.
+
+    This shows wells going idle and being plugged over time, so it uses each year's own status and
+    not the dimension's. A well counts once a year, however often it filed.
+    """
     warehouse = inputs.with_well_years(spark, data_dir, warehouse, [STATUS_LIST])
     return kpis.publish_wells_by_status(warehouse)
 
@@ -107,7 +156,11 @@ def kpi_wells_by_status(
 def kpi_non_productive_wells(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Publish the wells that filed for a year but produced nothing in it."""
+    """Publish the wells that filed for a year but produced nothing in it.
+
+    That means neither oil nor gas, or no month in production; ``reason`` says which. Water does not
+    count as production.
+    """
     warehouse = inputs.with_staging(spark, data_dir, warehouse)
     star.publish_fact(warehouse)
     return kpis.publish_non_productive_wells(warehouse)
@@ -116,7 +169,11 @@ def kpi_non_productive_wells(
 def catalog_statistics(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Publish the seven core relations and document their columns, row counts and sizes."""
+    """Publish the seven core relations and document their columns, row counts and sizes.
+
+    One row per relation and column, also written as ``catalog.json``. It is read from the catalog
+    itself, so it cannot drift from the tables. Views have no count or size.
+    """
     warehouse = inputs.with_well_years(spark, data_dir, warehouse, CODE_LISTS)
     publish_dimensions(warehouse, as_of)
     return write_catalog(warehouse, CORE_RELATIONS)

@@ -27,13 +27,21 @@ from wellmart.sources.warehouse import Warehouse
 
 
 def scan_csv_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every record of every handed-in file as text, whatever its dialect or column order."""
+    """Read every record of every handed-in file as text, whatever its dialect or column order.
+
+    This shows what was really handed in: fields are only unquoted, and no file is refused. Columns
+    are found by their header, and ``field_count`` gives away a ragged record.
+    """
     files = inputs.read_table(spark, data_dir, FILES)
     return scan_files(files, SOURCE_HEADERS).drop("too_long", "unmapped")
 
 
 def detect_csv_delimiter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Guess each file's delimiter from how evenly the candidates occur across its lines."""
+    """Guess each file's delimiter from how evenly the candidates occur across its lines.
+
+    The loader goes by the header alone, so this is a second opinion from the first 65,536
+    characters. Few ``agreeing_lines`` among the ``sampled_lines`` mean that the guess is weak.
+    """
     return csv_profile.detect_delimiters(inputs.read_table(spark, data_dir, FILES))
 
 
@@ -43,34 +51,57 @@ def profile_csv_files(
     warehouse: Warehouse | None = None,
     delimiter: str | None = None,
 ) -> DataFrame:
-    """Describe each file's delimiter, header and records; also store a preview and null counts."""
+    """Describe each file's delimiter, header and records; also store a preview and null counts.
+
+    One row per file, also for an empty one, with exact counts of the records that are shorter or
+    longer than the header. Pass ``delimiter`` to override the one that the header suggests.
+    """
     files = inputs.read_table(spark, data_dir, FILES)
     return publish_profiles(warehouse or Warehouse.trial(spark), files, delimiter).drop("preview")
 
 
 def profile_csv_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the missing fields of each file and column, in its first 5,000 records and in all."""
+    """Count the missing fields of each file and column, in its first 5,000 records and in all.
+
+    A field is missing if it is absent, empty or a general marker such as ``N/A``. Comparing both
+    counts shows whether a look at the start of a file can be trusted.
+    """
     files = inputs.read_table(spark, data_dir, FILES)
     return csv_profile.null_counts(csv_profile.profile_blocks(files))
 
 
 def profile_export_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the large export's missing fields per column, in its first 5,000 rows and in all."""
+    """Count the large export's missing fields per column, in its first 5,000 rows and in all.
+
+    A field is missing if it is null or a general marker such as ``N/A``. Markers that only this
+    source uses, such as ``UNK``, still count as values, since no contract has named them yet.
+    """
     return csv_profile.field_null_counts(inputs.read_table(spark, data_dir, EXPORT), ["row_no"])
 
 
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the missing, extra and moved header names of each file."""
+    """List the missing, extra and moved header names of each file.
+
+    The loader fills a column with nulls if its name is missing, so a renamed header loses data
+    without an error. Names compare exactly, and a file that conforms gives no rows.
+    """
     return csv_profile.header_drift(inputs.read_table(spark, data_dir, FILES), list(SOURCE_HEADERS))
 
 
 def cleaning_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the export's texts that cleaning makes null, and the near misses that it lets pass."""
+    """Count the export's texts that cleaning makes null, and the near misses that it lets pass.
+
+    One row per column and text. A frequent ``not_a_number`` or ``near_marker`` is a sign that the
+    contract's list of markers needs another entry.
+    """
     return cleaning.cleaning_losses(inputs.read_table(spark, data_dir, EXPORT), FILING_CONTRACT)
 
 
 def preview_export_ends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the export's first ten and last five rows as they were given."""
+    """Show the export's first ten and last five rows as they were given.
+
+    The ends are where repeated headers, footers and cut-off records show up.
+    """
     export = inputs.read_table(spark, data_dir, EXPORT)
     return ranking.preview_ends(export, ["row_no"], head=10, tail=5)
 
@@ -78,7 +109,11 @@ def preview_export_ends(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_export_head(
     spark: SparkSession, data_dir: str, rows: int = SAMPLE_RECORDS, output: str | None = None
 ) -> DataFrame:
-    """Write the export's first rows to one CSV file with the source headers, for trial loads."""
+    """Write the export's first rows to one CSV file with the source headers, for trial loads.
+
+    The sample is not random and not cleaned; only general markers such as ``N/A`` become empty.
+    Without an ``output`` path, the file goes to a new trial warehouse.
+    """
     export = inputs.read_table(spark, data_dir, EXPORT)
     sample = materialize(sampling.head_sample(export, ["row_no"], rows))
     write_csv_file(
@@ -91,7 +126,12 @@ def sample_export_head(
 def stratified_well_sample(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, one_in: int = 20
 ) -> DataFrame:
-    """Draw the same share of wells from every county, and export all their filings as CSV."""
+    """Draw the same share of wells from every county, and export all their filings as CSV.
+
+    A trial set for development needs whole histories and must not miss small counties. Each county
+    gives its wells with the smallest hash keys, so every run draws the same; ``weight`` scales them
+    back up.
+    """
     warehouse = warehouse or Warehouse.trial(spark)
     profiles = star.well_profiles(inputs.well_years(spark, data_dir, [COUNTY]), [COUNTY])
     wells = materialize(profiles.select(WELL, "well_sk", COUNTY, "filings"))
@@ -104,18 +144,28 @@ def stratified_well_sample(
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the nulls and estimate the distinct values of every raw column in one scan."""
+    """Count the nulls and estimate the distinct values of every raw column in one scan.
+
+    A cheap way to spot candidate keys and constant columns. Estimates are off by about 1%.
+    """
     return sketches.column_cardinality(inputs.read_table(spark, data_dir, RAW))
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the values that hold a hundredth of a key column, and so would skew a join on it."""
+    """Find the values that hold a hundredth of a key column, and so would skew a join on it.
+
+    No such value is missed, and none below half that share is listed. Counts are estimates.
+    """
     raw = inputs.read_table(spark, data_dir, RAW)
     return sketches.frequent_values(raw, [WELL, COMPANY, COUNTY, FIELD, FORMATION])
 
 
 def approx_volume_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate five quantiles of each filed volume per year."""
+    """Estimate five quantiles of each filed volume per year.
+
+    Filings count one by one, before merging. Each estimate is a filed value whose rank is within
+    0.1% of the one asked for.
+    """
     dated = inputs.staged(spark, data_dir).where(f"{YEAR} IS NOT NULL")
     return sketches.approximate_quantiles(dated, [YEAR], VOLUMES, percents=[25, 50, 75, 90, 99])
 
@@ -123,7 +173,11 @@ def approx_volume_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_wells(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store a sketch of producing wells per county and year, and estimate all subtotals from it."""
+    """Store a sketch of producing wells per county and year, and estimate all subtotals from it.
+
+    Distinct counts do not add up, but sketches do. So a dashboard can combine counties and years
+    without reading the filings again. A filing is producing if its oil or gas is above 0.
+    """
     warehouse = warehouse or Warehouse.trial(spark)
     summaries = estimates.producing_well_sketches(inputs.staged(spark, data_dir))
     return estimates.producing_wells(warehouse.write(relations.WELL_SKETCHES, summaries))

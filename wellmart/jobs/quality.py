@@ -22,7 +22,11 @@ from wellmart.sources.warehouse import Warehouse
 def staging_check_report(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Run the twelve checks on the staging view and store one row for each."""
+    """Run the twelve checks on the staging view and store one row for each.
+
+    A missing well or year and a future year are errors. Odd months, negative or mostly missing
+    volumes and unknown codes only warn, because filers do send them.
+    """
     warehouse = inputs.with_staging(spark, data_dir, warehouse)
     return quality.run_suites(warehouse, [quality.staging_suite(as_of)], relations.STAGING_REPORT)
 
@@ -30,7 +34,11 @@ def staging_check_report(
 def mart_check_report(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Build the well-years and both dimensions, run their 22 checks and store one row for each."""
+    """Build the well-years and both dimensions, run their 22 checks and store one row for each.
+
+    Dashboards read these relations, so broken keys and values out of range are errors here. Only a
+    code without a lookup row merely warns.
+    """
     warehouse = inputs.with_well_years(spark, data_dir, warehouse, CODE_LISTS)
     publish_dimensions(warehouse, as_of)
     return quality.run_suites(warehouse, quality.mart_suites(warehouse), relations.MART_REPORT)
@@ -39,7 +47,10 @@ def mart_check_report(
 def fact_check_report(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Build the fact table, run its nine strict checks and store one row for each."""
+    """Build the fact table, run its nine strict checks and store one row for each.
+
+    The checks see merged values, so a negative filing that another one outweighs passes.
+    """
     warehouse = inputs.with_staging(spark, data_dir, warehouse)
     star.publish_fact(warehouse)
     return quality.run_suites(warehouse, [quality.fact_suite()], relations.FACT_REPORT)
@@ -48,56 +59,93 @@ def fact_check_report(
 def staging_failing_rows(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Store the filings that fail a staging check, for follow-up with those who filed them."""
+    """Store the filings that fail a staging check, for follow-up with those who filed them.
+
+    A filing appears once for each row-level check that it fails. Each run replaces the table.
+    """
     failing = audits.failing_filings(inputs.staged(spark, data_dir), as_of)
     return (warehouse or Warehouse.trial(spark)).write(relations.FAILING_ROWS, failing)
 
 
 def duplicate_key_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every raw filing that shares its well and year with another, and how many do."""
+    """List every raw filing that shares its well and year with another, and how many do.
+
+    These are the rows that merging will sum. The first of a group is listed too, and null keys
+    equal each other.
+    """
     return duplicate_rows(inputs.read_table(spark, data_dir, RAW), KEY)
 
 
 def repeated_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell copies from real conflicts among repeated well-years, and size the oil counted twice."""
+    """Tell copies from real conflicts among repeated well-years, and size the oil counted twice.
+
+    ``conflict`` is ``copies`` if all filings are identical, ``labels`` if they differ only outside
+    the measures, and otherwise ``measures``.
+    """
     return audits.key_conflicts(inputs.read_table(spark, data_dir, RAW))
 
 
 def unaccepted_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the status and type codes that staging warns of, and whether a lookup knows them."""
+    """List the status and type codes that staging warns of, and whether a lookup knows them.
+
+    A code that is ``in_lookup`` may only need accepting; any other is new or a typo.
+    """
     return audits.unaccepted_codes(inputs.staged(spark, data_dir), inputs.lookups(spark, data_dir))
 
 
 def orphan_code_wells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the wells whose status or type in the dimension has no row in its lookup."""
+    """List the wells whose status or type in the dimension has no row in its lookup.
+
+    These are the wells behind the dimension's relationship warnings. Dashboards show their code as
+    unknown until the lookup is extended.
+    """
     needed = [STATUS, TYPE, COMPANY]
     wells = star.well_profiles(inputs.well_years(spark, data_dir, needed), needed)
     return audits.orphan_codes(wells, inputs.lookups(spark, data_dir))
 
 
 def complete_code_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draft the next code lists: every listed code, and a placeholder for each other filed one."""
+    """Draft the next code lists: every listed code, and a placeholder for each other filed one.
+
+    ``filings`` tells which new codes most need a real description, and which old ones are unused.
+    """
     staged, lookups = inputs.staged(spark, data_dir), inputs.lookups(spark, data_dir)
     return union_all(codes.completed(staged, lookup) for codes, lookup in lookups.items())
 
 
 def well_number_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the malformed well numbers, which split a well's history, with the number meant."""
+    """List the malformed well numbers, which split a well's history, with the number meant.
+
+    Wells are matched exactly everywhere else, so a padded, hyphenated or shortened number counts as
+    a well of its own until the filing is corrected.
+    """
     return followups.malformed_numbers(inputs.staged(spark, data_dir))
 
 
 def missing_filings(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Count, per company and year, the open wells for which no filing came."""
+    """Count, per company and year, the open wells for which no filing came.
+
+    A gap looks like a fall in production in every total. This tells whom to remind and how much oil
+    may be unreported.
+    """
     return followups.missing_filings(inputs.well_years(spark, data_dir, [STATUS, COMPANY]), as_of)
 
 
 def null_share_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the companies and years in which over 60% of filings lack a volume."""
+    """Find the companies and years in which over 60% of filings lack a volume.
+
+    The staging check on null shares covers the whole table, where one careless filer hardly shows.
+    A filed 0 is not missing.
+    """
     return audits.null_share_breaches(inputs.staged(spark, data_dir))
 
 
 def late_report_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the report feed's repeated ids, unknown kinds and wells that were never filed."""
+    """List the report feed's repeated ids, unknown kinds and wells that were never filed.
+
+    The generic checks applied to the feed, one row per offending value. They compare exactly, and
+    null offends none of them.
+    """
     reports, raw = (inputs.read_table(spark, data_dir, table) for table in (REPORTS, RAW))
     return audits.report_offences(reports, raw)
 
@@ -105,7 +153,11 @@ def late_report_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_totals_reconciliation(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Build the layers and compare their totals, which differ only by filings without a key."""
+    """Build the layers and compare their totals, which differ only by filings without a key.
+
+    Staging and the well-years must agree exactly. The well dimension loses filings without a well,
+    and the fact also those without a year; ``lost_rows`` counts them.
+    """
     warehouse = inputs.with_well_years(spark, data_dir, warehouse, CODE_LISTS)
     run_together(
         spark, partial(star.publish_fact, warehouse), partial(star.publish_dim_well, warehouse)

@@ -15,7 +15,11 @@ from wellmart.sources.warehouse import Warehouse
 def upsert_fact_corrections(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store the fact by year, then update, insert and delete as corrections and withdrawals say."""
+    """Store the fact by year, then update, insert and delete as corrections and withdrawals say.
+
+    The report filed last wins, whenever it arrived, and only the years that change are rewritten.
+    ``report_id`` is null where the original filings still stand.
+    """
     fact = revisions.CorrectedFact(warehouse or Warehouse.trial(spark))
     fact.create(inputs.well_years(spark, data_dir, needing=()))
     fact.apply(inputs.read_table(spark, data_dir, REPORTS))
@@ -25,7 +29,11 @@ def upsert_fact_corrections(
 def merge_late_reports(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store the well-years, then fold in the earlier and the later half of the late filings."""
+    """Store the well-years, then fold in the earlier and the later half of the late filings.
+
+    The result equals a rebuild over all filings, but a batch writes only the well-years that it
+    concerns. A report that is delivered again is not added twice.
+    """
     stored = revisions.StoredWellYears(warehouse or Warehouse.trial(spark))
     stored.create(inputs.staged(spark, data_dir))
     reports = inputs.read_table(spark, data_dir, REPORTS)
@@ -39,7 +47,11 @@ def merge_late_reports(
 def upsert_dim_well(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store each well's company and status, then overwrite them from reports and add new wells."""
+    """Store each well's company and status, then overwrite them from reports and add new wells.
+
+    A report that leaves a value out does not erase it. ``change`` tells what happened to each well,
+    and no history is kept.
+    """
     status_codes = inputs.read_table(spark, data_dir, STATUS_LIST.name)
     wells = revisions.CurrentWells(warehouse or Warehouse.trial(spark), status_codes)
     tracked = wells.TRACKED
@@ -49,6 +61,10 @@ def upsert_dim_well(
 
 
 def restated_yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each year's oil total as it stood after every month of arriving corrections."""
+    """Show each year's oil total as it stood after every month of arriving corrections.
+
+    This explains why a figure published earlier differs from today's. A report takes effect in the
+    UTC month in which it was received, unless one filed later is already known.
+    """
     well_years = inputs.well_years(spark, data_dir, needing=())
     return revisions.restated_totals(well_years, inputs.read_table(spark, data_dir, REPORTS))

@@ -23,7 +23,10 @@ from wellmart.streaming.runner import replay_table
 def stream_ingest_export(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Stream the export into the raw and quarantine tables, and sum both up by outcome and year."""
+    """Stream the export into the raw and quarantine tables, and sum both up by outcome and year.
+
+    Records are cleaned and routed as in ``ingest_with_quarantine``, but appended as they arrive.
+    """
     warehouse = warehouse or Warehouse.trial(spark)
     stream = filings.ingestion(warehouse, _replay(warehouse, data_dir, EXPORT), FILING_CONTRACT)
     by_outcome = stream.catch_up().groupBy("outcome", YEAR)
@@ -38,7 +41,11 @@ def stream_ingest_export(
 def stream_merge_well_years(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Stream the raw filings and keep the merged measures of every well and year current."""
+    """Stream the raw filings and keep the merged measures of every well and year current.
+
+    No year is ever closed, so a filing counts whenever it comes. Each batch upserts the well-years
+    that it changed.
+    """
     warehouse = warehouse or Warehouse.trial(spark)
     return filings.live_well_years(warehouse, _replay(warehouse, data_dir, RAW)).catch_up()
 
@@ -46,7 +53,11 @@ def stream_merge_well_years(
 def stream_drop_resent_reports(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Stream the report feed into a table that holds each report exactly once."""
+    """Stream the report feed into a table that holds each report exactly once.
+
+    The feed delivers at least once. A repeat is recognised by its id, however long after the first
+    delivery it comes.
+    """
     warehouse = warehouse or Warehouse.trial(spark)
     return reports.distinct_reports(warehouse, _replay(warehouse, data_dir, REPORTS)).catch_up()
 
@@ -54,7 +65,11 @@ def stream_drop_resent_reports(
 def stream_latest_well_status(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Stream the report feed and keep each well's current status and company."""
+    """Stream the report feed and keep each well's current status and company.
+
+    Reports come out of order, so the one about the latest year wins, then the one filed last.
+    Withdrawals and reports about future years are ignored.
+    """
     warehouse = warehouse or Warehouse.trial(spark)
     feed = _replay(warehouse, data_dir, REPORTS)
     status_codes = inputs.read_table(spark, data_dir, STATUS_LIST.name)
@@ -64,7 +79,11 @@ def stream_latest_well_status(
 def stream_daily_quality(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Stream the report feed and keep counts of faulty and late reports per day of filing."""
+    """Stream the report feed and keep counts of faulty and late reports per day of filing.
+
+    Each report counts once, for the UTC day on which it was filed. It is late if it took over 24
+    hours to arrive. A day's ``status`` follows the severities of the staging checks.
+    """
     warehouse = warehouse or Warehouse.trial(spark)
     return reports.daily_quality(warehouse, _replay(warehouse, data_dir, REPORTS), as_of).catch_up()
 
@@ -72,7 +91,11 @@ def stream_daily_quality(
 def stream_oil_jump_alerts(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Stream the report feed and alert where oil more than doubles or halves against history."""
+    """Stream the report feed and alert where oil more than doubles or halves against history.
+
+    This catches a wrong unit before it reaches the marts. A report is compared with its well's
+    nearest earlier year in the raw table, never with other reports, and alerts once.
+    """
     warehouse = warehouse or Warehouse.trial(spark)
     feed = _replay(warehouse, data_dir, REPORTS)
     history = inputs.well_years(spark, data_dir, needing=())

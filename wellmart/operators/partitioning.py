@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle a scan over all cores if it has fewer splits than there are cores.
+    """Shuffle a scan over all cores if its splits would leave most of them idle.
 
     A few well-compressed files would otherwise be parsed by as few tasks. A large input has splits
     enough and is returned as it is, so it never pays for a shuffle. ``keys`` should be unique.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *keys)
+    return scan if scan.rdd.getNumPartitions() > cores / 2 else scan.repartition(cores, *keys)

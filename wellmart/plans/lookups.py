@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellmart.filings import STATUS, TYPE
@@ -15,6 +15,28 @@ from wellmart.sources.warehouse import Warehouse
 # The description that a filed code gets until someone writes a real one.
 PLACEHOLDER = "Unmapped code %s (from source)"
 
+# The standard lists: the codes with a description, and the further ones that are known to be filed.
+DESCRIBED_CODES = {
+    "status": {
+        "AC": "Active",
+        "IN": "Inactive",
+        "NR": "Not Reported",
+        "PA": "Plugged & Abandoned",
+        "VP": "Voided Permit",
+        "UNK": "Unknown / Not Applicable",
+    },
+    "type": {
+        "GD": "Gas Development (generic)",
+        "OD": "Oil Development (generic)",
+        "NL": "Not Listed / Null",
+        "UNK": "Unknown / Other",
+    },
+}
+UNDESCRIBED_CODES = {
+    "status": "SI EX PM UL TA UN CA UM CO PB DD TR DC RE DG PI".split(),
+    "type": "IW GW GE DW OW DH MS SG ST MM TH BR OE DS".split(),
+}
+
 
 @dataclass(frozen=True)
 class CodeList:
@@ -61,14 +83,22 @@ class CodeList:
             F.coalesce("filings", F.lit(0)).alias("filings"),
         )
 
-    def load(self, warehouse: Warehouse, folder: str) -> DataFrame:
-        """Create or replace the lookup table from ``<folder>/<name>.csv``.
+    def load(self, warehouse: Warehouse, folder: str | None = None) -> DataFrame:
+        """Create or replace the lookup table from ``<folder>/<name>.csv`` or the standard list."""
+        spark = warehouse.spark
+        rows = self._from_csv(spark, folder) if folder else self._standard(spark)
+        return warehouse.write(self.relation, rows)
 
-        Text is kept exactly and no marker applies, since ``UNK`` is a real code here.
-        """
-        reader = warehouse.spark.read.schema(self.schema)
+    def _from_csv(self, spark: SparkSession, folder: str) -> DataFrame:
+        """Text is kept exactly and no marker applies, since ``UNK`` is a real code here."""
+        reader = spark.read.schema(self.schema)
         rows = reader.csv(f"{folder}/{self.name}.csv", header=True, escape='"', multiLine=True)
-        return warehouse.write(self.relation, rows.where(f"{self.code} != ''"))
+        return rows.where(f"{self.code} != ''")
+
+    def _standard(self, spark: SparkSession) -> DataFrame:
+        placeholders = [(code, PLACEHOLDER % code) for code in UNDESCRIBED_CODES[self.kind]]
+        rows = [*DESCRIBED_CODES[self.kind].items(), *placeholders]
+        return spark.createDataFrame(rows, self.schema).repartition(1)
 
 
 # The last value of each is the description shown for a code that the list does not explain.

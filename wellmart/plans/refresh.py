@@ -36,8 +36,8 @@ CORE_RELATIONS = {
 def refresh(
     warehouse: Warehouse,
     contract: ColumnContract,
-    path: str | None,
-    code_folder: str,
+    path: str | None = None,
+    code_folder: str | None = None,
     as_of: date | None = None,
     allow_empty: bool = False,
 ) -> DataFrame:
@@ -50,7 +50,8 @@ def refresh(
         warehouse: Where to publish.
         contract: How to read, clean and validate the filings.
         path: Where the filings lie, if not at the contract's source.
-        code_folder: Holds ``well_status_codes.csv`` and ``well_type_codes.csv``.
+        code_folder: Holds ``well_status_codes.csv`` and ``well_type_codes.csv``. Without it,
+            the standard code lists are used.
         as_of: The date that decides which year is current; by default today.
         allow_empty: Go on with empty tables if no file was accepted.
     """

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wellmart.contract import ColumnContract, SourceFormat
 from wellmart.operators.cleaning import map_headers
+from wellmart.operators.partitioning import spread
 from wellmart.sources import csv_files, csv_scan
 
 RECORD_ORDER = ("file_id", "record_no")
@@ -62,7 +63,7 @@ def _from_fields(spark: SparkSession, contract: ColumnContract, path: str) -> De
 
 
 def _from_csv(spark: SparkSession, contract: ColumnContract, path: str) -> Delivery:
-    scanned = csv_scan.scan_csv(spark, path, contract.delimiter)
+    scanned = spread(csv_scan.scan_csv(spark, path, contract.delimiter), *csv_scan.FILE_ORDER)
     width = len(scanned.columns) - len(csv_scan.POSITION_COLUMNS)
     listing = spark.read.format("binaryFile").load(path)
     return Delivery(

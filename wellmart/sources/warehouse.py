@@ -80,6 +80,8 @@ class Warehouse:
         writer.options(path=self.location(relation), partitionOverwriteMode="static").saveAsTable(
             self.name(relation), format="parquet", mode="overwrite"
         )
+        # The rows may belong to another session, as a stream's do, which refreshes only itself.
+        self.spark.catalog.refreshTable(self.name(relation))
         stored = self.spark.table(self.name(relation))
         if partition_by:
             self._schema_file(relation).write_text(stored.schema.json())

@@ -119,7 +119,8 @@ class _AlertSink(AppendSink):
     histories: DataFrame
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        super().write(oil_jumps(materialize(rows), self.histories), batch_id)
+        stored = self.warehouse.write(f"{self.relation}_last_batch", rows)
+        super().write(oil_jumps(stored, self.histories), batch_id)
 
 
 def oil_jump_alerts(warehouse: Warehouse, reports: DataFrame, well_years: DataFrame) -> Stream:

@@ -15,12 +15,15 @@ from wellmart.streaming.sinks import Sink
 REPLAY_BATCHES = 3
 # A large table takes more batches, so that a stop never costs more than this many files.
 MAX_REPLAY_FILES = 10_000
+_MIN_LANDED_ROWS = 5_000
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 # No key is ever closed, so state grows with the data and has to live on disk, not on the heap.
 _DISK_STATE = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state for its metrics would cost a read with every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _STARTING = threading.Lock()
 
@@ -42,13 +45,20 @@ def replay_table(
     table = spark.read.schema(schema).parquet(path)
     if len(table.inputFiles()) < batches:
         if not StoragePath(spark, f"{landing}/_SUCCESS").exists():
-            writer = table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches))
+            writer = table.write.option("maxRecordsPerFile", _rows_per_file(table, batches))
             writer.parquet(landing, mode="overwrite")
         path, table = landing, spark.read.schema(schema).parquet(landing)
     files_per_batch = min(math.ceil(len(table.inputFiles()) / batches), MAX_REPLAY_FILES)
     return read_feed(spark, path, schema, files_per_batch)
 
 
+def _rows_per_file(table: DataFrame, batches: int) -> int:
+    """Give each batch a file for every core, or fewer if they would be tiny."""
+    batch_rows = table.count() / batches
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return math.ceil(batch_rows / max(1, min(cores, batch_rows // _MIN_LANDED_ROWS)))
+
+
 @dataclass(frozen=True)
 class Stream:
     """Streaming ``rows`` and the ``sink`` that stores each batch of them.
