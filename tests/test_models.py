@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from datetime import date
 
 import numpy as np
 import pytest
@@ -115,6 +116,33 @@ def test_trend_intervals_hold_about_their_share_of_held_out_values(spark):
     assert np.abs(forecast - actual).mean() < 0.6 * np.abs(straight - actual).mean()
 
 
+def test_a_misreported_value_does_not_tilt_the_trend(spark):
+    rows = [(0, t, (100 + 3 * t) * (10 if t == 21 else 1)) for t in range(24)]
+    found = changepoint_trend(frame(spark, SERIES, rows), TIMELINE, "y", horizons=1, coverage=0.8)
+    assert found.first().forecast == pytest.approx(100 + 3 * 24, rel=0.02)
+
+
+def test_field_forecasts_hold_up_on_held_out_years(spark, large_dir):
+    oil = f"""SELECT trim(production_field, ' ') AS field, {YEAR}, sum(coalesce({OIL}, 0))
+              FROM annual_production WHERE {WELL} IS NOT NULL AND field != '' GROUP BY ALL"""
+    actual = {(field, year): value for field, year, value in tuples(run_sql(large_dir, oil))}
+    outcomes = defaultdict(list)
+    for row in forecasting.forecast_changepoint_trend(spark, large_dir, date(2021, 1, 1)).collect():
+        if (value := actual.get((row.production_field, row.forecast_year))) is not None:
+            last = actual[row.production_field, row.forecast_year - row.horizon]
+            is_covered = row.lower_oil_bbl <= value <= row.upper_oil_bbl
+            outcomes[row.horizon].append([row.forecast_oil_bbl - value, last - value, is_covered])
+    expected = np.array([np.abs(outcomes[horizon]).mean(axis=0) for horizon in (1, 2, 3)])
+    report = forecasting.forecast_changepoint_backtest(spark, large_dir).where("level = 'field'")
+    scores = report.drop("level").toPandas().set_index(["origin_year", "horizon"]).sort_index()
+    assert scores.loc[2021, ["mae", "naive_mae", "coverage"]].to_numpy() == pytest.approx(expected)
+    # Repeating the last value wins from some origins, the last one included, but not overall.
+    by_origin = scores.groupby("origin_year").mean()
+    assert len(by_origin) == 10 and (by_origin.mae < by_origin.line_mae).all()
+    assert scores.mae.mean() < scores.naive_mae.mean()
+    assert 0.73 <= scores.coverage.mean() <= 0.87
+
+
 def test_predicted_oil_beats_repeating_the_last_value(spark, warehouse, large_dir):
     wells = forecasting.predict_next_year_oil(spark, large_dir, warehouse).toPandas()
     assert np.isfinite(wells.predicted_oil_bbl).all() and (wells.predicted_oil_bbl >= 0).all()

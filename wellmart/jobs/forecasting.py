@@ -59,6 +59,17 @@ def forecast_changepoint_trend(
     return forecasts.bending_trend(inputs.staged(spark, data_dir), as_of)
 
 
+def forecast_changepoint_backtest(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF
+) -> DataFrame:
+    """Forecast from each of ten past years, and measure the bending trend against what followed.
+
+    ``naive_mae`` and ``line_mae`` are the errors of repeating the last value and of one straight
+    line. ``coverage`` is the share of values within their interval and should be near 0.8.
+    """
+    return forecasts.bending_trend_backtest(inputs.staged(spark, data_dir), as_of)
+
+
 def fit_decline_curves(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Fit a hyperbolic decline to each well's oil since its peak, and forecast its next year.
 

@@ -1,11 +1,18 @@
-"""Forecasting many short series with a straight trend that bends at learned changepoints."""
+"""Forecasting many short series with a straight trend that bends at learned changepoints.
+
+A series is taken as a piecewise straight trend plus departures that fade from period to period.
+Without the fading part, every lasting step would pass for a bend and be extended as a slope. All
+placings of a few bends are fitted, and the Bayesian information criterion weighs the best fits.
+"""
 
 from __future__ import annotations
 
 import itertools
 import math
 import sys
+from collections.abc import Iterator, Sequence
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,89 +21,197 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellmart.operators.series import Timeline
+from wellmart.sources.scratch import materialize
 
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_CHANGEPOINTS = 3
 MIN_SEGMENT = 4
-
+# The shares of a departure from the trend that may remain one period later.
+PERSISTENCES = (0.0, 0.5, 0.8, 0.95)
+# A lone value this many typical steps away from its neighbours is taken for a misreport.
+SPIKE_STEPS = 5
+# With fewer held-out values than this, the errors are assumed to be normal instead.
+MIN_CALIBRATION_VALUES = 30
+
+# Squares of larger values would overflow.
+_LARGEST_VALUE = 1e150
+_LEAST_ODDS = 0.01
 _RESULT = """changepoints array<bigint>, slope double,
-    path array<struct<horizon: int, forecast: double, lower: double, upper: double>>"""
+    forecasts array<double>, spreads array<double>, misses array<double>"""
 
 
 def changepoint_trend(
-    rows: DataFrame, timeline: Timeline, value: str, horizons: int, coverage: float
+    rows: DataFrame,
+    timeline: Timeline,
+    value: str,
+    horizons: int,
+    coverage: float,
+    pools: Sequence[str] = (),
 ) -> DataFrame:
     """Extend each series' last trend segment, with an interval meant to hold ``coverage``.
 
-    Every placing of up to ``MAX_CHANGEPOINTS`` bends is fitted by least squares, and the Bayesian
-    information criterion picks one. The interval adds up noise, the uncertainty of the fit, and
-    future bends as frequent and as sharp as past ones (Taylor and Letham, "Forecasting at scale",
-    2018). It is null below three observations. The input has one row per series and period,
-    within a limited span of periods.
+    A forecast's spread adds up noise, the uncertainty of the fit, and future bends as frequent and
+    as sharp as past ones (Taylor and Letham, "Forecasting at scale", 2018). How many spreads make
+    the interval is learned across series, each of which is also fitted without its last values.
+    The interval is null below three observations. ``changepoints`` and ``slope`` are those of the
+    likeliest fit.
+
+    Args:
+        rows: One row per series and period, within a limited span of periods.
+        timeline: What identifies and orders a series.
+        value: The column to forecast.
+        horizons: How many periods to forecast after each series' own last one.
+        coverage: The share of future values that the intervals should hold.
+        pools: Keys with few values, for each of which the interval is learned apart.
     """
 
-    def forecast(periods: pa.Array, values: pa.Array) -> pa.Array:
+    def fit_batch(periods: pa.Array, values: pa.Array) -> pa.Array:
         pairs = zip(periods.to_pylist(), values.to_pylist(), strict=True)
-        results = [_forecast(np.array(t), np.array(y), horizons, coverage) for t, y in pairs]
-        return pa.array(results, _arrow_result())
+        return _as_arrow([_forecast_and_test(np.array(t), np.array(y), horizons) for t, y in pairs])
 
     series = rows.groupBy(*timeline.keys).agg(
         F.count("*").alias("observations"),
         F.max(timeline.period).alias("last_period"),
         F.expr(f"sort_array(collect_list(struct({timeline.period} AS t, {value} AS y))) AS points"),
     )
-    fitted = series.withColumn("fit", F.arrow_udf(forecast, _RESULT)("points.t", "points.y"))
-    return fitted.select(
-        *series.drop("points").columns, "fit.changepoints", "fit.slope", F.inline_outer("fit.path")
+    labels = [*timeline.keys, "observations", "last_period"]
+    # Series are small but slow to fit, so their size is no guide to the number of tasks.
+    fitted = materialize(
+        series.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        .withColumn("fit", F.arrow_udf(fit_batch, _RESULT)("points.t", "points.y"))
+        .select(*labels, "fit.*", F.struct(F.lit(0).alias("all"), *pools).alias("pool"))
+    )
+    widths = (
+        fitted.select("pool", F.explode("misses").alias("miss"))
+        .groupBy("pool")
+        .agg(F.count("*").alias("tested"), F.percentile_approx("miss", coverage).alias("width"))
+        .where(F.col("tested") >= MIN_CALIBRATION_VALUES)
+    )
+    normal_width = NormalDist().inv_cdf((1 + coverage) / 2)
+    margin = F.get("spreads", "place") * F.coalesce("width", F.lit(normal_width))
+    return (
+        fitted.join(F.broadcast(widths), "pool", "left")
+        .select("*", F.posexplode("forecasts").alias("place", "forecast"))
+        .select(
+            *labels,
+            "changepoints",
+            "slope",
+            (F.col("place") + 1).alias("horizon"),
+            "forecast",
+            (F.col("forecast") - margin).alias("lower"),
+            (F.col("forecast") + margin).alias("upper"),
+        )
     )
 
 
-def _arrow_result() -> pa.DataType:
-    real = pa.float64()
-    step = pa.struct({"horizon": pa.int32(), "forecast": real, "lower": real, "upper": real})
-    return pa.struct({"changepoints": pa.list_(pa.int64()), "slope": real, "path": pa.list_(step)})
+class _Model(NamedTuple):
+    """A candidate for one series; the one with the least ``criterion`` is the best."""
+
+    criterion: float
+    persistence: float
+    bends: list[int]
+
+
+def _as_arrow(results: list[dict]) -> pa.Array:
+    reals = dict.fromkeys(["forecasts", "spreads", "misses"], pa.list_(pa.float64()))
+    layout = pa.struct({"changepoints": pa.list_(pa.int64()), "slope": pa.float64(), **reals})
+    return pa.array(results, layout)
+
 
+def _forecast_and_test(periods: np.ndarray, y: np.ndarray, horizons: int) -> dict:
+    """The forecast, and by how many spreads one made without the last values ``misses`` them."""
+    result = _forecast(periods, y, np.arange(1, horizons + 1))
+    known = periods <= periods[-1] - horizons
+    if known.sum() > MIN_SEGMENT:
+        trial = _forecast(periods[known], y[known], periods[~known] - periods[known][-1])
+        if "spreads" in trial and (trial["spreads"] > 0).all():
+            result["misses"] = np.abs(y[~known] - trial["forecasts"]) / trial["spreads"]
+    return result
 
-def _forecast(periods: np.ndarray, y: np.ndarray, horizons: int, coverage: float) -> dict:
-    ahead = np.arange(1, horizons + 1)
-    if len(y) == 1 or not np.isfinite(y).all():
-        return {"changepoints": [], "path": [{"horizon": h, "forecast": y[-1]} for h in ahead]}
-    t = (periods - periods[-1]).astype(float)
-    bends = _best_bends(t, y)
-    design, future = _design(t, t[bends]), _design(ahead, t[bends])
-    solver = np.linalg.pinv(design)
-    weights = solver @ y
-    path = [{"horizon": h, "forecast": f} for h, f in zip(ahead, future @ weights, strict=True)]
+
+def _forecast(periods: np.ndarray, y: np.ndarray, ahead: np.ndarray) -> dict:
+    """Average the forecasts of the likely models, which is steadier than trusting the best."""
+    if len(y) == 1 or not (np.abs(y) < _LARGEST_VALUE).all():
+        return {"changepoints": [], "forecasts": np.full(len(ahead), y[-1])}
+    t, y = (periods - periods[-1]).astype(float), _without_spikes(y)
+    models = sorted(model for share in PERSISTENCES for model in _models(t, y, share))
+    odds = np.exp([(models[0].criterion - model.criterion) / 2 for model in models])
+    odds = odds[odds >= _LEAST_ODDS]
+    slopes, forecasts, variances = zip(
+        *(_extend(model, t, y, ahead) for model in models[: len(odds)]), strict=True
+    )
+    result = {
+        "changepoints": periods[models[0].bends],
+        "slope": slopes[0],
+        "forecasts": np.average(forecasts, axis=0, weights=odds),
+    }
+    if len(y) > 2:
+        result["spreads"] = np.sqrt(np.average(variances, axis=0, weights=odds))
+    return result
+
+
+def _extend(
+    model: _Model, t: np.ndarray, y: np.ndarray, ahead: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """One model's last slope, and its forecasts with their variances."""
+    whiten, design = _whitening(t, model.persistence), _design(t, t[model.bends])
+    solver = np.linalg.pinv(whiten @ design)
+    weights = solver @ whiten @ y
     # A bend uses up two degrees of freedom: its place and its size.
-    freedom = len(y) - 2 - 2 * len(bends)
-    if freedom > 0:
-        noise = np.sum((y - design @ weights) ** 2) / freedom
-        bending = np.sum(weights[2:] ** 2) / -t[0] * np.cumsum(ahead**2)
-        spread = np.sqrt(noise * (1 + np.sum((future @ solver) ** 2, axis=1)) + bending)
-        for step, margin in zip(path, spread * _student_margin(coverage, freedom), strict=True):
-            step.update(lower=step["forecast"] - margin, upper=step["forecast"] + margin)
-    return {"changepoints": periods[bends], "slope": weights[1:].sum(), "path": path}
+    freedom = max(len(y) - 2 - 2 * len(model.bends), 1)
+    noise = np.sum((whiten @ (y - design @ weights)) ** 2) / freedom
+
+    fading = model.persistence**ahead
+    future = _design(ahead, t[model.bends]) - np.outer(fading, design[-1])
+    # A doubtful slope is extended only in part: by half if it is two standard errors.
+    slope, doubt = weights[1:].sum(), 4 * noise * np.sum(solver[1:].sum(axis=0) ** 2)
+    withheld = slope * (doubt / (doubt + slope**2 or 1))
+    forecasts = future @ weights + fading * y[-1] - withheld * ahead
+
+    bending = np.sum(weights[2:] ** 2) / -t[0] * ahead * (ahead + 1) * (2 * ahead + 1) / 6
+    variances = noise * (1 - fading**2 + np.sum((future @ solver) ** 2, axis=1)) + bending
+    return slope, forecasts, variances
+
+
+def _without_spikes(y: np.ndarray) -> np.ndarray:
+    steps = np.diff(y)
+    if len(y) <= MIN_SEGMENT or not steps.any():
+        return y
+    limit = SPIKE_STEPS * np.median(np.abs(steps[steps != 0]))
+    middle = np.median([y[:-2], y[1:-1], y[2:]], axis=0)
+    inner = np.where(np.abs(y[1:-1] - middle) > limit, middle, y[1:-1])
+    # No later value can tell a last spike from a lasting step, so it is only reined in.
+    expected = (inner[-1], 2 * inner[-1] - inner[-2])
+    return np.r_[y[0], inner, np.clip(y[-1], min(expected) - limit, max(expected) + limit)]
 
 
 def _design(t: np.ndarray, bends: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(t)), t, np.maximum(t[:, None] - bends, 0)])
 
 
-def _best_bends(t: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """The indexes of the observations at which the trend bends."""
-    count = len(y)
-    design = _design(t, t)
-    line = np.linalg.qr(design[:, :2]).Q
-    hinges, left = (part - line @ (line.T @ part) for part in (design[:, 2:], y))
+def _whitening(t: np.ndarray, persistence: float) -> np.ndarray:
+    """The matrix that turns fading departures into independent ones of the same variance."""
+    carried = persistence ** np.diff(t)
+    return (np.eye(len(t)) - np.diag(carried, -1)) / np.sqrt(np.r_[1, 1 - carried**2])[:, None]
+
+
+def _models(t: np.ndarray, y: np.ndarray, persistence: float) -> Iterator[_Model]:
+    """The best placing for each number of bends, scored by restricted likelihood."""
+    count, whiten = len(y), _whitening(t, persistence)
+    design = whiten @ _design(t, t)
+    line, scale = np.linalg.qr(design[:, :2])
+    hinges, left = (part - line @ (line.T @ part) for part in (design[:, 2:], whiten @ y))
     gram, moments = hinges.T @ hinges, hinges.T @ left
+    stretch = np.log(np.abs(np.diag(scale))).sum() - np.log(np.diag(whiten)).sum()
     negligible = 1e-12 * (y @ y) + np.finfo(float).tiny
 
-    def criterion(error: float, bends: int) -> float:
-        return count * math.log(max(error, negligible)) + 3 * bends * math.log(count)
+    def scored(error: float, bends: list[int]) -> _Model:
+        misfit = (count - 2) * math.log(max(error, negligible)) + 2 * stretch
+        return _Model(misfit + 3 * len(bends) * math.log(count), persistence, bends)
 
-    options = [(criterion(left @ left, 0), np.empty(0, int))]
+    yield scored(left @ left, [])
     for bends in range(1, min(MAX_CHANGEPOINTS, (count - 1) // MIN_SEGMENT - 1) + 1):
         slack = range(count - (bends + 1) * MIN_SEGMENT)
         placings = np.array(list(itertools.combinations_with_replacement(slack, bends)))
@@ -104,15 +219,4 @@ def _best_bends(t: np.ndarray, y: np.ndarray) -> np.ndarray:
         targets = moments[placings][:, :, None]
         sizes = np.linalg.solve(gram[placings[:, :, None], placings[:, None, :]], targets)
         errors = left @ left - (sizes * targets).sum(axis=(1, 2))
-        options.append((criterion(errors.min(), bends), placings[errors.argmin()]))
-    return min(options, key=lambda option: option[0])[1]
-
-
-def _student_margin(coverage: float, freedom: int) -> float:
-    """Half the central interval of Student's t: exact up to 2 degrees of freedom, then a series."""
-    if freedom == 1:
-        return math.tan(math.pi * coverage / 2)
-    if freedom == 2:
-        return coverage * math.sqrt(2 / (1 - coverage**2))
-    z = NormalDist().inv_cdf((1 + coverage) / 2)
-    return z + (z**3 + z) / (4 * freedom) + (5 * z**5 + 16 * z**3 + 3 * z) / (96 * freedom**2)
+        yield scored(errors.min(), placings[errors.argmin()].tolist())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellmart.filings import FIELD, OIL, WELL, YEAR
@@ -12,19 +12,23 @@ from wellmart.functions.numbers import clip
 from wellmart.operators import baselines
 from wellmart.operators.changepoints import changepoint_trend
 from wellmart.operators.decline import fit_hyperbolic, rate_at
+from wellmart.operators.joins import join_null_safe
 from wellmart.operators.series import Timeline
 from wellmart.operators.summaries import totals_by
 from wellmart.plans.lifecycle import WELL_TIMELINE, within_valid_years
+from wellmart.sources.scratch import materialize
 
 HORIZONS = 3
 MOVING_AVERAGE_YEARS = 3
 INTERVAL_COVERAGE = 0.8
+BACKTEST_ORIGINS = 10
 MIN_DECLINE_POINTS = 5
 # A well is taken to be shut in below this many barrels a year, or after this many more years.
 ECONOMIC_LIMIT_BBL = 10.0
 MAX_REMAINING_YEARS = 30
 
 _SERIES = Timeline(("level", WELL), YEAR)
+_FIELDS = Timeline(("level", FIELD), YEAR)
 _NAMES = {"forecast_period": "forecast_year", "forecast": "forecast_oil_bbl"}
 
 
@@ -63,8 +67,7 @@ def bending_trend(
     staged: DataFrame, as_of: date, horizons: int = HORIZONS, coverage: float = INTERVAL_COVERAGE
 ) -> DataFrame:
     """Forecasts with intervals, in total and per production field; none is below 0 barrels."""
-    observed = oil_series(staged, as_of, "field", FIELD).where(f"{FIELD} IS DISTINCT FROM ''")
-    trends = changepoint_trend(observed, Timeline(("level", FIELD), YEAR), OIL, horizons, coverage)
+    trends = changepoint_trend(_field_series(staged, as_of), _FIELDS, OIL, horizons, coverage)
     return trends.select(
         "level",
         FIELD,
@@ -74,10 +77,44 @@ def bending_trend(
         F.expr("size(changepoints) AS changepoints"),
         F.expr("array_max(changepoints) AS last_changepoint_year"),
         "slope",
-        *(
-            clip(F.col(name), 0.0, float("inf")).alias(f"{name}_oil_bbl")
-            for name in ("forecast", "lower", "upper")
-        ),
+        *(_barrels(name).alias(f"{name}_oil_bbl") for name in ("forecast", "lower", "upper")),
+    )
+
+
+def bending_trend_backtest(
+    staged: DataFrame, as_of: date, origins: int = BACKTEST_ORIGINS, horizons: int = HORIZONS
+) -> DataFrame:
+    """How ``bending_trend`` and two baselines would have done from each of several past years.
+
+    Which method wins changes from year to year, so one origin alone would mislead.
+    """
+    last_origin = as_of.year - horizons
+    observed = materialize(_field_series(staged, as_of))
+    past = observed.withColumn(
+        "origin_year", F.explode(F.sequence(F.lit(last_origin - origins + 1), F.lit(last_origin)))
+    ).where(f"{YEAR} <= origin_year")
+    trials = Timeline(("origin_year", *_FIELDS.keys), YEAR)
+    forecasts = changepoint_trend(past, trials, OIL, horizons, INTERVAL_COVERAGE, ["origin_year"])
+    same_step = [*trials.keys, "horizon"]
+    for name, method in {"naive": baselines.naive, "line": baselines.linear_trend}.items():
+        rival = method(past, trials, OIL, horizons).selectExpr(*same_step, f"forecast AS {name}")
+        forecasts = join_null_safe(forecasts, rival, same_step)
+    dated = forecasts.withColumn(YEAR, F.expr("last_period + horizon"))
+
+    def error(forecast: str) -> Column:
+        return F.avg(F.abs(_barrels(forecast) - F.col(OIL)))
+
+    is_covered = F.col(OIL).between(_barrels("lower"), _barrels("upper"))
+    return (
+        join_null_safe(dated, observed, [*_FIELDS.keys, YEAR])
+        .groupBy("level", "origin_year", "horizon")
+        .agg(
+            F.count("*").alias("forecasts"),
+            error("forecast").alias("mae"),
+            error("naive").alias("naive_mae"),
+            error("line").alias("line_mae"),
+            F.avg(is_covered.cast("double")).alias("coverage"),
+        )
     )
 
 
@@ -113,3 +150,11 @@ def remaining_oil(
             "log_rmse",
         )
     )
+
+
+def _field_series(staged: DataFrame, as_of: date) -> DataFrame:
+    return oil_series(staged, as_of, "field", FIELD).where(f"{FIELD} IS DISTINCT FROM ''")
+
+
+def _barrels(estimate: str) -> Column:
+    return clip(F.col(estimate), 0.0, float("inf"))

@@ -30,8 +30,9 @@ _STARTING = threading.Lock()
 
 def read_feed(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
     """Stream the Parquet files that land in a folder."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # By default, Spark skips a file whose time stamp is a week older than the newest one seen.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
 def replay_table(
