@@ -52,3 +52,11 @@ def test_a_feed_recognises_repeats_from_earlier_runs(spark, warehouse, tmp_path)
     assert deliver("first", *[1] * 25_000, 2) == [(2,)]
     assert deliver("second", 2, 3) == [(3,)]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, warehouse, awkward_dir, tmp_path):
+    raw = inputs.read_table(spark, awkward_dir, inputs.RAW)
+    raw.repartition(7).write.parquet(inputs.table_path(str(tmp_path), inputs.RAW))
+    merged = STREAMS["stream_merge_well_years"](spark, str(tmp_path), warehouse)
+    assert_same_rows(merged, run_sql(awkward_dir, sql.statement("stream_merge_well_years")))
+    assert not (local_path(warehouse.root) / "streams" / "landing").exists()

@@ -103,7 +103,7 @@ def preview_export_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     The ends are where repeated headers, footers and cut-off records show up.
     """
     export = inputs.read_table(spark, data_dir, EXPORT)
-    return ranking.preview_ends(export, ["row_no"], head=10, tail=5)
+    return ranking.preview_ends(export, "row_no", head=10, tail=5)
 
 
 def sample_export_head(
@@ -114,8 +114,8 @@ def sample_export_head(
     The sample is not random and not cleaned; only general markers such as ``N/A`` become empty.
     Without an ``output`` path, the file goes to a new trial warehouse.
     """
-    export = inputs.read_table(spark, data_dir, EXPORT)
-    sample = materialize(sampling.head_sample(export, ["row_no"], rows))
+    first = ranking.end_rows(inputs.read_table(spark, data_dir, EXPORT), "row_no", rows)
+    sample = materialize(sampling.head_sample(first, ["row_no"], rows))
     write_csv_file(
         sample.orderBy("row_no").limit(rows).drop("row_no").toDF(*SOURCE_HEADERS),
         output or Warehouse.trial(spark).export_path(f"export_first_{rows}.csv"),

@@ -5,12 +5,13 @@ Run again with the same warehouse, a job resumes where it stopped.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellmart.filings import FILING_CONTRACT, VOLUMES, YEAR
+from wellmart.filings import FILING_CONTRACT, KEY, MEASURES, VOLUMES, YEAR
 from wellmart.functions.numbers import total
 from wellmart.jobs import inputs
 from wellmart.jobs.inputs import AS_OF, EXPORT, RAW, REPORTS
@@ -47,7 +48,8 @@ def stream_merge_well_years(
     that it changed.
     """
     warehouse = warehouse or Warehouse.trial(spark)
-    return filings.live_well_years(warehouse, _replay(warehouse, data_dir, RAW)).catch_up()
+    feed = _replay(warehouse, data_dir, RAW, [*KEY, *MEASURES])
+    return filings.live_well_years(warehouse, feed).catch_up()
 
 
 def stream_drop_resent_reports(
@@ -102,6 +104,9 @@ def stream_oil_jump_alerts(
     return reports.oil_jump_alerts(warehouse, feed, history).catch_up()
 
 
-def _replay(warehouse: Warehouse, data_dir: str, table: str) -> DataFrame:
-    path, landing = inputs.table_path(data_dir, table), f"{warehouse.root}/landing/{table}"
-    return replay_table(warehouse.spark, path, inputs.SCHEMAS[table], landing)
+def _replay(
+    warehouse: Warehouse, data_dir: str, table: str, columns: Sequence[str] = ("*",)
+) -> DataFrame:
+    schema = inputs.read_table(warehouse.spark, data_dir, table).select(*columns).schema
+    path, landing = inputs.table_path(data_dir, table), f"{warehouse.root}/streams/landing/{table}"
+    return replay_table(warehouse.spark, path, schema.toDDL(), landing)

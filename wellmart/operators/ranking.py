@@ -20,14 +20,26 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int, place:
     return rows.orderBy(*order).limit(count).select(number.alias(place), "*")
 
 
-def preview_ends(rows: DataFrame, order: Sequence[str], head: int, tail: int) -> DataFrame:
+def end_rows(rows: DataFrame, position: str, count: int, last: bool = False) -> DataFrame:
+    """The ``count`` rows with the least, or else the greatest, values of a unique column.
+
+    The cut-off is found from that column alone and pushed into the scan of the others, which then
+    skips every row group beyond it.
+    """
+    value = F.col(position)
+    nearest = rows.select(position).orderBy(value, ascending=not last).limit(count)
+    cut_off = nearest.agg(F.min(value) if last else F.max(value)).scalar()
+    return rows.where(value >= cut_off if last else value <= cut_off)
+
+
+def preview_ends(rows: DataFrame, position: str, head: int, tail: int) -> DataFrame:
     """The first and last rows, labelled by ``side`` and numbered in ascending order on each."""
-    last = rows.orderBy(*map(F.desc, order)).limit(tail)
-    return (
-        top_rows(rows, order, head, "place")
-        .select(F.lit("head").alias("side"), "*")
-        .union(top_rows(last, order, tail, "place").select(F.lit("tail"), "*"))
-    )
+
+    def side(name: str, count: int) -> DataFrame:
+        chosen = end_rows(rows, position, count, last=name == "tail")
+        return top_rows(chosen, [position], count, "place").select(F.lit(name).alias("side"), "*")
+
+    return side("head", head).union(side("tail", tail))
 
 
 def with_positions(
