@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame
-from wellmart.functions import dates, geo, numbers, text
+from wellmart.functions import dates, fields, geo, numbers, text
 
 
 @pytest.fixture
@@ -26,6 +26,15 @@ def apply(spark):
     return evaluate
 
 
+def from_sql(rule):
+    return lambda _: F.expr(rule("value"))
+
+
+def test_any_text_survives_as_an_sql_literal(spark):
+    texts = ["it's", "C:\\new\\", '"', "a\r\nb", "100%_", "\\u0041", "--", ""]
+    assert list(spark.range(1).selectExpr(*map(text.literal, texts)).first()) == texts
+
+
 def test_strip_removes_unicode_white_space_from_the_ends_only(apply):
     cases = {
         " a b\t": "a b",
@@ -36,7 +45,7 @@ def test_strip_removes_unicode_white_space_from_the_ends_only(apply):
         "~ ": "~",
         None: None,
     }
-    assert apply(text.strip, cases) == list(cases.values())
+    assert apply(from_sql(fields.stripped), cases) == list(cases.values())
 
 
 def test_parse_number_reads_decimals_and_nothing_else(apply):
@@ -45,7 +54,8 @@ def test_parse_number_reads_decimals_and_nothing_else(apply):
         "-.5": -0.5, "+1e-2": 0.01, "-Inf": -math.inf, "INFINITY": math.inf, "1e999": math.inf,
     }
     junk = ["", " ", ",", ".", "1d", "1f", "NaN", "0x1p3", "0X1P3", "1 2", "1e", "١٢", ", 1", None]
-    assert apply(numbers.parse_number, [*read, *junk]) == [*read.values(), *[None] * len(junk)]
+    parsed = apply(from_sql(fields.number), [*read, *junk])
+    assert parsed == [*read.values(), *[None] * len(junk)]
 
 
 def test_parse_number_agrees_with_a_plain_reading_on_random_text(apply):
@@ -56,7 +66,7 @@ def test_parse_number_agrees_with_a_plain_reading_on_random_text(apply):
 
     random, alphabet = Random(1), "0011229.,eE+-xpd \t"
     values = ["".join(random.choices(alphabet, k=random.randint(1, 6))) for _ in range(5_000)]
-    assert apply(numbers.parse_number, values) == [read(value) for value in values]
+    assert apply(from_sql(fields.number), values) == [read(value) for value in values]
 
 
 def test_not_whole_covers_fractions_and_sizes_that_an_integer_would_change(apply):

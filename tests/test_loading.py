@@ -169,9 +169,15 @@ def test_a_contract_can_be_read_from_yaml(tmp_path):
 
 
 @pytest.mark.parametrize(
-    "change",
-    [{"key": ("typo",)}, {"non_negative": ("county",)}, {"headers": {"A": "same", "B": "same"}}],
+    ("change", "complaint"),
+    [
+        ({"key": ("typo",)}, "no header maps to"),
+        ({"non_negative": ("county",)}, "must be numeric"),
+        ({"headers": {"A": "same", "B": "same"}}, "same column"),
+        ({"headers": {"A": "two words"}}, "snake case"),
+        ({"headers": {"A": "file_id"}}, "reserved"),
+    ],
 )
-def test_an_inconsistent_contract_is_rejected(change):
-    with pytest.raises(ValueError):
+def test_an_inconsistent_contract_is_rejected(change, complaint):
+    with pytest.raises(ValueError, match=complaint):
         replace(FILING_CONTRACT, **change)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from enum import StrEnum
@@ -15,6 +16,12 @@ GENERAL_MARKERS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
+# Columns that the loader adds to those of a contract.
+RESERVED_COLUMNS = (
+    "file_id", "file_name", "record_no", "row_no", "field_count", "too_long", "unmapped", "reason",
+    "outcome",
+)
+
 
 class SourceFormat(StrEnum):
     """The shapes in which a delivery can arrive."""
@@ -64,6 +71,9 @@ class ColumnContract:
     enforce_unique: bool = False
 
     def __post_init__(self) -> None:
+        for name in self.columns:
+            if name in RESERVED_COLUMNS or not re.fullmatch(r"[a-z][a-z0-9_]*", name):
+                raise ValueError(f"The column name {name!r} is reserved or not in snake case")
         if len(set(self.columns)) < len(self.columns):
             raise ValueError("Two source headers map to the same column")
         ruled = {*self.stripped, *self.upper_cased, *self.numeric, *self.key, *self.non_null}

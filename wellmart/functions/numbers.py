@@ -5,31 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wellmart.functions.binding import let
-from wellmart.functions.text import WHITE_SPACE, ends_within
+from wellmart.functions.text import quoted
 
-_NUMBER = r"(?i)\A[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?|inf|infinity)\z"
 _LARGEST_EXACT_INTEGER = float(2**53)
 _BUCKETS_PER_LOG_UNIT = 256
 
 
-def parse_number(text: Column) -> Column:
-    """Read a double from padded text with thousands commas; anything else becomes null.
-
-    A bare cast would also accept ``1d``, ``NaN`` and ``0x1p3``. Text with a digit at both ends and
-    no ``x`` can be none of these, and all other text has to match a pattern first.
-    """
-    comma = F.lit(",")
-    is_plain = ends_within(text, "0", "9") & ~text.contains("x") & ~text.contains("X")
-    # The lambda also makes Spark compile a wide cleaning step as many small methods. As a single
-    # method it would be too large for the JVM to optimise, and over twice as slow.
-    matched = let(
-        F.replace(F.btrim(text, F.lit(WHITE_SPACE)), comma),
-        lambda digits: F.when(digits.rlike(_NUMBER), digits),
-    )
-    return F.when(is_plain, F.replace(text, comma)).otherwise(matched).try_cast("double")
-
-
 def not_whole(number: Column) -> Column:
     """Whether storing a double as an integer could change it."""
     return (number != F.rint(number)) | (F.abs(number) > _LARGEST_EXACT_INTEGER)
@@ -37,7 +18,7 @@ def not_whole(number: Column) -> Column:
 
 def total(name: str) -> Column:
     """The sum of a column under its own name, 0 if it holds no values."""
-    return F.coalesce(F.sum(name), F.lit(0)).alias(name)
+    return F.expr(f"coalesce(sum({quoted(name)}), 0)").alias(name)
 
 
 def relative_change(current: Column, previous: Column) -> Column:

@@ -20,19 +20,9 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def ends_within(text: Column, low: str, high: str) -> Column:
-    """Whether the first and the last character both lie in a range of ASCII characters.
-
-    This looks at two bytes only, so it is a cheap way to spare tidy text a costly repair.
-    """
-    last_byte = F.substring(text.cast("binary"), -1, 1)
-    starts_within = (text >= low) & (text < chr(ord(high) + 1))
-    return starts_within & last_byte.between(low.encode(), high.encode())
-
-
-def strip(text: Column) -> Column:
-    """Remove Unicode white space from both ends; ``trim`` removes only U+0020."""
-    return F.when(ends_within(text, "!", "~"), text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+def literal(text: str) -> str:
+    """A text as an SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def ascii_upper(text: Column) -> Column:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellmart.contract import GENERAL_MARKERS, ColumnContract
-from wellmart.functions.numbers import not_whole, parse_number
-from wellmart.functions.text import ascii_upper, quoted, strip
+from wellmart.functions import fields
+from wellmart.functions.numbers import not_whole
+from wellmart.functions.text import ascii_upper, quoted
 from wellmart.operators.reshape import per_column, stack_columns
 
 
@@ -38,13 +39,11 @@ def lowercase_columns(rows: DataFrame) -> DataFrame:
 
 
 def null_markers(
-    rows: DataFrame, columns: Sequence[str], markers: Iterable[str] = GENERAL_MARKERS
+    rows: DataFrame, columns: Sequence[str], markers: Sequence[str] = GENERAL_MARKERS
 ) -> DataFrame:
     """Make null every field that equals a marker exactly, before any trimming."""
-    literals = [F.lit(marker) for marker in markers]
-    fields = {name: F.col(quoted(name)) for name in columns}
     return rows.withColumns(
-        {name: F.when(~field.isin(literals), field) for name, field in fields.items()}
+        {name: _unless_marker(quoted(name), markers, quoted(name)) for name in columns}
     )
 
 
@@ -53,17 +52,16 @@ def cleaned_columns(contract: ColumnContract) -> dict[str, Column]:
 
     Markers go first, so a padded `` UNK `` survives as ``UNK`` and blank text becomes empty.
     """
-    markers = [F.lit(marker) for marker in contract.all_markers]
 
     def cleaned(name: str) -> Column:
-        value = field = F.col(name)
+        value = field = quoted(name)
         if name in contract.stripped:
-            value = strip(value)
+            value = fields.stripped(value)
         if name in contract.upper_cased:
-            value = F.upper(value)
+            value = f"upper({value})"
         if name in contract.numeric:
-            value = parse_number(field)
-        return F.when(~field.isin(markers), value)
+            value = fields.number(field)
+        return _unless_marker(field, contract.all_markers, value)
 
     return {name: cleaned(name) for name in contract.columns}
 
@@ -106,7 +104,7 @@ def cleaning_losses(rows: DataFrame, contract: ColumnContract) -> DataFrame:
     The ``cause`` is ``marker``, ``not_a_number`` or ``near_marker``; the last survives cleaning
     although it differs from a marker only in padding or ASCII case.
     """
-    text, bare = F.col("raw_text"), strip(F.col("raw_text"))
+    text, bare = F.col("raw_text"), F.expr(fields.stripped("raw_text"))
     markers = [F.lit(marker) for marker in contract.all_markers]
     # The second test is the exact one. The first is much faster and rules out nearly every text.
     is_near_marker = F.upper(bare).isin(*map(F.upper, markers))
@@ -114,7 +112,7 @@ def cleaning_losses(rows: DataFrame, contract: ColumnContract) -> DataFrame:
     is_numeric = F.col("column_name").isin(*contract.numeric)
     cause = (
         F.when(text.isin(markers), "marker")
-        .when(is_numeric, F.when(parse_number(text).isNull(), "not_a_number"))
+        .when(is_numeric, F.when(F.expr(fields.number("raw_text")).isNull(), "not_a_number"))
         .when(is_near_marker, "near_marker")
     )
     return (
@@ -124,3 +122,7 @@ def cleaning_losses(rows: DataFrame, contract: ColumnContract) -> DataFrame:
         .agg(F.count("*").alias("n"))
         .select("column_name", "raw_text", cause.alias("cause"), "n")
     )
+
+
+def _unless_marker(field: str, markers: Sequence[str], value: str) -> Column:
+    return F.expr(f"CASE WHEN NOT {fields.is_marker(field, markers)} THEN {value} END")

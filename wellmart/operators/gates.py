@@ -78,7 +78,7 @@ def rule_report(verdicts: DataFrame, contract: ColumnContract) -> DataFrame:
 def row_outcome(
     value: Mapping[str, Column], contract: ColumnContract, null_reasons: Mapping[str, str]
 ) -> Column:
-    """The first rule that a row breaks, given each column's cleaned ``value``, or else ``loaded``.
+    """The first rule that a text row breaks, given each column's cleaned ``value``, or ``loaded``.
 
     A null is reported as ``null_<column>`` unless ``null_reasons`` has a name for it.
     """
@@ -87,7 +87,11 @@ def row_outcome(
             F.when(value[name].isNull(), null_reasons.get(name, f"null_{name}"))
             for name in contract.non_null
         ),
-        *(F.when(value[name] < 0, "negative") for name in contract.non_negative),
+        # Looking for a minus sign first spares nearly every field from being read as a number.
+        *(
+            F.when(F.col(name).contains("-") & (value[name] < 0), "negative")
+            for name in contract.non_negative
+        ),
         F.lit("loaded"),
     )
 

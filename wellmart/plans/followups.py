@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellmart.filings import CLOSED_STATUSES, COMPANY, OIL, STATUS, WELL, YEAR
+from wellmart.functions import fields
 from wellmart.functions.numbers import total
-from wellmart.functions.text import strip
 from wellmart.plans.lifecycle import WELL_TIMELINE, within_valid_years
 
 # State, county and hole take ten digits; sidetrack and completion add two each and default to 00.
@@ -30,7 +30,7 @@ def malformed_numbers(staged: DataFrame) -> DataFrame:
         .groupBy(WELL)
         .agg(F.count("*").alias("filings"), total(OIL))
     )
-    digits = F.replace(strip(F.col(WELL)), F.lit("-"))
+    digits = F.replace(F.expr(fields.stripped(WELL)), F.lit("-"))
     readable = digits.rlike(_FULL_OR_SHORT_NUMBER)
     issue = (
         F.when(~readable, "unreadable")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -27,6 +28,12 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, a few megabytes of compressed filings are already worth several tasks.
+LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
 
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -35,7 +42,18 @@ def start_session(
     builder = SparkSession.builder.appName("wellmart")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    if is_local(spark):
+        cores = str(spark.sparkContext.defaultParallelism)
+        for key, value in {**LOCAL_SETTINGS, "spark.sql.shuffle.partitions": cores}.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all executors run on this machine."""
+    return bool(re.fullmatch(r"local(-cluster)?(\[.*\])?", spark.sparkContext.master))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wellmart.functions.text import literal
 from wellmart.sources.scratch import shared_folder
 from wellmart.sources.storage import StoragePath
 
@@ -139,7 +140,7 @@ class Warehouse:
     def attach(self, relation: str, path: str, columns: str | None = None) -> None:
         """Publish existing Parquet files as a table, without copying them."""
         self._prepare_layer(relation)
-        name, location = self.name(relation), _literal(StoragePath(self.spark, path).absolute())
+        name, location = self.name(relation), literal(StoragePath(self.spark, path).absolute())
         declared = f"({columns})" if columns else ""
         if self.spark.catalog.tableExists(name):
             # Only the entry of an external table can be dropped without its files.
@@ -171,7 +172,7 @@ class Warehouse:
                 StoragePath(self.spark, f"{folder}/{_LAYER_MARK}").write_text("")
             elif _LAYER_MARK not in entries:
                 raise FileExistsError(f"{folder} is no warehouse layer: it holds {entries[0]}")
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_literal(folder)}")
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {literal(folder)}")
             self._ready_layers.add(schema)
 
     def _declare_partitioned(self, relation: str, schema: StructType, partition_by: str) -> None:
@@ -180,7 +181,7 @@ class Warehouse:
             self._prepare_layer(relation)
             self.spark.sql(
                 f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet "
-                f"PARTITIONED BY ({partition_by}) LOCATION {_literal(self.location(relation))}"
+                f"PARTITIONED BY ({partition_by}) LOCATION {literal(self.location(relation))}"
             )
             self.spark.catalog.recoverPartitions(name)
 
@@ -201,7 +202,3 @@ class Warehouse:
         else:
             return False
         return True
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
