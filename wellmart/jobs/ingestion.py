@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -23,6 +24,8 @@ from wellmart.sources.deliveries import RECORD_ORDER, read_delivery
 from wellmart.sources.scratch import materialize
 from wellmart.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def ingest_csv_to_raw(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
@@ -80,6 +83,7 @@ def strict_unique_gate(
     try:
         loading.load(warehouse, contract, inputs.table_path(data_dir, EXPORT), allow_empty=True)
     except loading.LoadRefused as refusal:
+        log.warning("The export was not loaded: %s", refusal)
         return refusal.evidence.selectExpr("record_no AS row_no", *KEY, "key_rows", "repeated_keys")
     return spark.createDataFrame(
         [],
