@@ -34,7 +34,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"), prefix=f"t{uuid.uuid4().hex[:8]}_")
+    return Warehouse(spark, str(tmp_path / "ware house"), prefix=f"t{uuid.uuid4().hex[:8]}_")
 
 
 @pytest.fixture(scope="session")

@@ -14,7 +14,8 @@ from tests.support import by_key, csv_text, frame, read_csv_file, tuples
 from wellmart.operators import csv_profile
 from wellmart.sources import csv_files
 from wellmart.sources.csv_export import read_csv_export, write_csv_file, write_csv_folder
-from wellmart.sources.csv_scan import FILE_ORDER, scan_csv
+from wellmart.sources.csv_lines import FILE_ORDER, joined_records
+from wellmart.sources.csv_scan import POSITION_COLUMNS, scan_csv
 
 NAMES = ["a", "b", "c"]
 SAME_NAMES = dict(zip(NAMES, NAMES, strict=True))
@@ -123,36 +124,66 @@ def test_delimiter_detection_can_look_at_the_whole_file(spark):
     assert tuples(csv_profile.detect_delimiters(files, None), *columns) == [(";", 30_000, 50_000)]
 
 
+@pytest.fixture(params=["ordinary", "oversized"])
+def session(request, spark, monkeypatch):
+    """A session that cuts files into tiny splits, in which all files may count as oversized."""
+    if request.param == "oversized":
+        monkeypatch.setattr("wellmart.sources.csv_scan.MAX_UNSPLIT_BYTES", 1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    return session
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize("pieces", [ONE_LINE_PIECES, PIECES], ids=["one line", "line breaks"])
-def test_an_export_reads_back_in_file_order(spark, tmp_path, pieces, line_end):
+def test_an_export_reads_back_in_file_order(session, tmp_path, pieces, line_end):
     records = random_records(300, pieces)
+    records[150]["b"] = "".join(pieces) * 200
     text = csv_text(records, NAMES, delimiter=";", lineterminator=line_end)
-    (tmp_path / "export.csv").write_text("\ufeff" + text, encoding="utf-8", newline="")
-    rows = scan_csv(spark, str(tmp_path)).orderBy(*FILE_ORDER).select(NAMES)
+    (tmp_path / "export.csv").write_text(f"\ufeff{text}{line_end}", encoding="utf-8", newline="")
+    rows = scan_csv(session, str(tmp_path)).orderBy(*FILE_ORDER).select(NAMES)
     assert rows.toArrow().to_pylist() == records
 
 
-def test_an_export_keeps_its_order_when_it_is_split_among_tasks(spark, tmp_path):
-    (tmp_path / "export.csv").write_text(csv_text([{"a": n} for n in range(5_000)], NAMES))
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
-    rows = scan_csv(session, str(tmp_path))
-    assert rows.rdd.getNumPartitions() > 10
-    assert [int(row.a) for row in rows.orderBy(*FILE_ORDER).collect()] == list(range(5_000))
+def test_lines_are_joined_unless_a_stray_quote_spoils_the_count(spark, tmp_path):
+    (tmp_path / "1.csv").write_text('a,b\n"x\n\ny","z\n"\n1,2')
+    assert tuples(joined_records(spark, str(tmp_path), ","), "record") == [
+        ('"x\n\ny","z\n"',),
+        ("1,2",),
+    ]
+    (tmp_path / "2.csv").write_text('a,b\n1,5"\n')
+    assert joined_records(spark, str(tmp_path), ",") is None
+
+
+def test_an_export_with_stray_quotes_and_line_breaks_keeps_its_records(session, tmp_path):
+    (tmp_path / "export.csv").write_text('a,b\n1,5"\n2,"x\ny"\n3" pipe,"z\n"\n')
+    assert tuples(scan_csv(session, str(tmp_path)), "a", "b") == [
+        ("1", '5"'),
+        ("2", "x\ny"),
+        ('3" pipe', "z\n"),
+    ]
+
+
+@pytest.mark.parametrize("field", ['"x,y"', '"x,\ny"'])
+def test_an_export_tells_the_true_width_of_ragged_records(session, tmp_path, field):
+    (tmp_path / "export.csv").write_text(f"a,b,c\n1\n2,2,3\n3,{field},3,4\n")
+    rows = scan_csv(session, str(tmp_path)).select("a", "field_count")
+    assert tuples(rows) == [("1", 1), ("2", 3), ("3", 4)]
 
 
-def test_an_export_tells_the_true_width_of_ragged_records(spark, tmp_path):
-    (tmp_path / "export.csv").write_text('a,b,c\n1\n1,2,3\n1,"x,y",3,4\n')
-    rows = scan_csv(spark, str(tmp_path)).select("record_no", "field_count", "a")
-    assert tuples(rows) == [(1, 1, "1"), (2, 3, "1"), (3, 4, "1")]
+def test_the_first_of_a_repeated_name_in_an_export_keeps_it(spark, tmp_path):
+    (tmp_path / "day=1").mkdir()
+    (tmp_path / "day=1" / "export.csv").write_text("a,A,,a,file_name,x.y\n1,2,3,4,5,6\n")
+    assert scan_csv(spark, str(tmp_path)).drop(*POSITION_COLUMNS).first().asDict() == {
+        "a": "1", "A (2)": "2", "unnamed": "3", "a (3)": "4", "file_name (2)": "5", "x.y": "6",
+    }
 
 
-def test_parts_of_an_export_with_different_headers_are_not_mixed_up(spark, tmp_path):
-    (tmp_path / "1.csv").write_text("a,b\n1,2\n")
+def test_parts_of_an_export_with_different_headers_are_not_mixed_up(session, tmp_path):
+    (tmp_path / "1.csv").write_text('a,b\n1,"2\n"\n')
     (tmp_path / "2.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Exception, match="header"):
-        scan_csv(spark, str(tmp_path)).collect()
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        scan_csv(session, str(tmp_path)).collect()
 
 
 def test_written_csv_reads_back_here_and_in_the_standard_library(spark, tmp_path):

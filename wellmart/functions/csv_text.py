@@ -29,6 +29,13 @@ def record_pattern(delimiters: Sequence[str]) -> str:
     return rf'(?:[^"\r\n]++|{at_field_start}{_QUOTED_FIELD}|"|\r(?!\n))++'
 
 
+def leaves_quote_open(line: Column, delimiter: str) -> Column:
+    """Whether a line that starts a record ends within a quoted field."""
+    separator = re.escape(delimiter)
+    closed_field = rf'(?:{_QUOTED_FIELD}|(?!"))[^{separator}]*+{separator}'
+    return line.contains('"') & line.rlike(rf'\A(?:{closed_field})*+"(?:[^"]++|"")*+\z')
+
+
 def without_byte_order_mark(text: Column) -> Column:
     """Drop a leading byte order mark, which is not text."""
     return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)

@@ -12,7 +12,8 @@ from wellmart.operators.sampling import head_sample
 from wellmart.plans import relations
 from wellmart.session import run_together
 from wellmart.sources.csv_export import write_csv_file
-from wellmart.sources.csv_scan import FILE_ORDER, first_line_delimiter, scan_csv
+from wellmart.sources.csv_lines import FILE_ORDER
+from wellmart.sources.csv_scan import first_line_delimiter, scan_csv
 from wellmart.sources.scratch import materialize
 from wellmart.sources.warehouse import Warehouse
 

@@ -21,7 +21,7 @@ _SINGLE_BLOCK_BYTES = 128 * 1024
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """Turn a file, folder or glob into a table of files. Spark skips files without a byte."""
-    return spark.read.text(path, wholetext=True).select(
+    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("value").alias("content"),

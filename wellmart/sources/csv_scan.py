@@ -2,72 +2,86 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellmart.functions import csv_text
 from wellmart.functions.text import quoted
+from wellmart.sources.csv_lines import FILE_ORDER, file_order, joined_records, read_lines
 
-FILE_ORDER = ("file_name", "record_no")
 POSITION_COLUMNS = (*FILE_ORDER, "field_count")
 
+# Up to this size, a file with line breaks within quotes is left to a single task.
+MAX_UNSPLIT_BYTES = 1024**3
+
 _RAGGED = "_ragged_record"
-_ROW_IN_PARTITION = 2**33 - 1
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` and ``length`` of each file in a file, folder or glob; none is opened."""
+    listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    return listing.selectExpr("_metadata.file_path AS file_name", "length")
 
 
 def first_line_delimiter(spark: SparkSession, path: str) -> str:
     """The delimiter that the first header uses; a comma if there is no header."""
-    lines = spark.read.text(path).where("value != ''")
+    lines = read_lines(spark, path).where(~F.col("value").isin("", "\r"))
     first = lines.select(csv_text.header_delimiter(F.col("value"))).first()
     return first[0] if first else csv_text.DELIMITERS[0]
 
 
-def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Whether some line leaves a quote open. This scan splits files, unlike a multi-line read."""
-    quotes = csv_text.occurrences(F.col("value"), '"')
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
-
-
 def scan_csv(
     spark: SparkSession, path: str, delimiter: str | None = None, multi_line: bool | None = None
 ) -> DataFrame:
     """One row per record: ``POSITION_COLUMNS``, then a text column for each name in the header.
 
-    ``record_no`` rises through a file and skips numbers where the file was split among tasks.
-    Spark cannot split a file that is read with ``multi_line``, so by default that mode is used
-    only if a record needs it. Pass the flag, where it is known, to save the scan that finds out.
+    ``record_no`` orders the records of a file but may skip numbers. A name that repeats in the
+    header, in any case, gets a suffix from its second time on. Pass ``multi_line``, whether some
+    quoted field holds a line break, where that is known, to save the scan that finds out.
     """
     delimiter = delimiter or first_line_delimiter(spark, path)
-    options = {
-        "header": True,
-        "sep": delimiter,
-        "escape": '"',
-        "columnNameOfCorruptRecord": _RAGGED,
-        # With pruning, a record counts as ragged only if a selected column is affected.
-        "columnPruning": False,
-    }
+    lines = read_lines(spark, path)
     if multi_line is None:
-        multi_line = has_quoted_line_breaks(spark, path)
+        multi_line = not lines.where(csv_text.leaves_quote_open(lines.value, delimiter)).isEmpty()
+    dialect = {"sep": delimiter, "escape": '"', "columnNameOfCorruptRecord": _RAGGED}
+    # With pruning, a record counts as ragged only if a selected column is affected.
+    options = {**dialect, "columnPruning": False, "recursiveFileLookup": True}
     if multi_line:
         # Left to guess the line end, Spark would also rewrite it within quoted fields.
-        options |= {"multiLine": True, "lineSep": _first_line_end(spark, path)}
-    header = spark.read.options(**options).csv(path)
-    # Spark renames blank and repeated names, so a lone file would fail the comparison with itself.
-    options["enforceSchema"] = len(header.inputFiles()) == 1
-    names = [quoted(name) for name in header.columns]
-    schema = ", ".join(f"{name} string" for name in [*names, _RAGGED])
+        options |= {"multiLine": True, "lineSep": _line_end(lines)}
+
+    header = list(spark.read.options(**options).csv(path).first() or ())
+    names = _distinct_names(header)
+    schema = ", ".join(f"{quoted(name)} string" for name in [*names, _RAGGED])
+    too_large = list_files(spark, path).where(F.col("length") > MAX_UNSPLIT_BYTES)
+    needs_joining = multi_line and not too_large.isEmpty()
+    if needs_joining and (joined := joined_records(spark, path, delimiter)) is not None:
+        fields = F.from_csv("record", schema, dialect)
+        parsed = joined.withColumn("fields", fields).select(*FILE_ORDER, "fields.*")
+    else:
+        # Spark compares each file's header with the schema, which a renamed one cannot pass.
+        is_lone_file = len(lines.inputFiles()) == 1
+        reader = spark.read.schema(schema).options(**options, enforceSchema=is_lone_file)
+        parsed = reader.csv(path, header=True).select(*file_order(), "*")
+
     ragged_fields = csv_text.split_fields(F.col(_RAGGED), F.lit(delimiter))
     field_count = F.coalesce(F.array_size(ragged_fields), F.lit(len(names)))
-    row_in_partition = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
-    records = spark.read.schema(schema).options(**options).csv(path)
-    return records.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        (F.col("_metadata.file_block_start") + row_in_partition + 1).alias("record_no"),
-        field_count.cast("bigint").alias("field_count"),
-        *names,
+    return parsed.select(
+        *FILE_ORDER, field_count.cast("bigint").alias("field_count"), *map(quoted, names)
     )
 
 
-def _first_line_end(spark: SparkSession, path: str) -> str:
-    first = spark.read.text(path, lineSep="\n").first()
+def _line_end(lines: DataFrame) -> str:
+    first = lines.first()
     return "\r\n" if first and first.value.endswith("\r") else "\n"
+
+
+def _distinct_names(header: Sequence[str | None]) -> list[str]:
+    seen, names = Counter(POSITION_COLUMNS), []
+    for name in (name or "unnamed" for name in header):
+        seen[name.lower()] += 1
+        names.append(name if seen[name.lower()] == 1 else f"{name} ({seen[name.lower()]})")
+    return names

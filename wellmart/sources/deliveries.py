@@ -11,6 +11,7 @@ from wellmart.contract import ColumnContract, SourceFormat
 from wellmart.operators.cleaning import map_headers
 from wellmart.operators.partitioning import spread
 from wellmart.sources import csv_files, csv_scan
+from wellmart.sources.csv_lines import FILE_ORDER
 
 RECORD_ORDER = ("file_id", "record_no")
 
@@ -63,11 +64,10 @@ def _from_fields(spark: SparkSession, contract: ColumnContract, path: str) -> De
 
 
 def _from_csv(spark: SparkSession, contract: ColumnContract, path: str) -> Delivery:
-    scanned = spread(csv_scan.scan_csv(spark, path, contract.delimiter), *csv_scan.FILE_ORDER)
+    scanned = spread(csv_scan.scan_csv(spark, path, contract.delimiter), *FILE_ORDER)
     width = len(scanned.columns) - len(csv_scan.POSITION_COLUMNS)
-    listing = spark.read.format("binaryFile").load(path)
     return Delivery(
-        listing.selectExpr("xxhash64(_metadata.file_path) AS file_id", "path AS file_name"),
+        csv_scan.list_files(spark, path).selectExpr("xxhash64(file_name) AS file_id", "file_name"),
         map_headers(scanned, contract.headers, keep=csv_scan.POSITION_COLUMNS).selectExpr(
             "xxhash64(file_name) AS file_id",
             "record_no",
