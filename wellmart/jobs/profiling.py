@@ -79,6 +79,15 @@ def profile_export_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_profile.field_null_counts(inputs.read_table(spark, data_dir, EXPORT), ["row_no"])
 
 
+def suggest_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell from all of the export's values which columns a contract should read as numbers.
+
+    Well and hole numbers look numeric but must stay text, or they lose their leading zeros.
+    """
+    export = inputs.read_table(spark, data_dir, EXPORT)
+    return csv_profile.suggested_types(export, FILING_CONTRACT.columns)
+
+
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the missing, extra and moved header names of each file.
 

@@ -85,6 +85,14 @@ def repeated_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.key_conflicts(inputs.read_table(spark, data_dir, RAW))
 
 
+def merge_policy_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the attributes that would change if filings were merged by vote or by filling gaps.
+
+    The marts take the best filing whole because that is cheapest. This shows what the choice costs.
+    """
+    return audits.merge_differences(inputs.staged(spark, data_dir))
+
+
 def unaccepted_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the status and type codes that staging warns of, and whether a lookup knows them.
 

@@ -13,11 +13,17 @@ from wellmart.functions.binding import let
 from wellmart.operators.checks import null_shares
 from wellmart.operators.cleaning import null_markers
 from wellmart.operators.partitioning import spread
+from wellmart.operators.reshape import stack_columns
 from wellmart.sources.csv_files import record_blocks, with_header
 
 HEAD_RECORDS = 5_000
 PREVIEW_RECORDS = 10
 SNIFFED_CHARACTERS = 65_536
+# The share of values that must be numbers for the rest to pass as junk.
+MIN_NUMERIC_SHARE = 0.9
+
+_NUMBER_LIKE = r"\A *[+-]?[0-9][0-9,]*+(?:\.[0-9]*+)? *\z"
+_CODE_LIKE = r"\A *(?:0[0-9]++|[0-9]{10,}+) *\z"
 
 
 def detect_delimiters(files: DataFrame, characters: int | None = SNIFFED_CHARACTERS) -> DataFrame:
@@ -143,6 +149,32 @@ def field_null_counts(
     )
 
 
+def suggested_types(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Whether each text column that has values is ``numeric``, a ``code`` or plain ``text``.
+
+    A code is made of digits, but over a tenth of its values have a leading zero or at least ten
+    digits. Reading it as a number would damage it.
+    """
+    value = F.col("value")
+    counts = (
+        stack_columns(records, fields)
+        .where(~value.isin(*GENERAL_MARKERS))
+        .groupBy("column_name")
+        .agg(
+            F.count("*").alias("filled"),
+            F.count_if(value.rlike(_NUMBER_LIKE)).alias("number_like"),
+            F.count_if(value.rlike(_CODE_LIKE)).alias("code_like"),
+            F.max(F.length(value)).alias("max_length"),
+        )
+    )
+    suggestion = (
+        F.when(F.col("number_like") < F.col("filled") * MIN_NUMERIC_SHARE, "text")
+        .when(F.col("code_like") * 10 > F.col("filled"), "code")
+        .otherwise("numeric")
+    )
+    return counts.withColumn("suggested_type", suggestion)
+
+
 def header_drift(files: DataFrame, expected: Sequence[str]) -> DataFrame:
     """The header names that are ``missing``, ``extra`` or ``moved`` in each file."""
 

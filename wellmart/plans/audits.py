@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wellmart.filings import (
     ACCEPTED_CODES,
+    ATTRIBUTES,
     COMPANY,
     HAS_KEY,
     KEY,
@@ -24,10 +25,11 @@ from wellmart.functions.numbers import total
 from wellmart.operators import checks
 from wellmart.operators.duplicates import duplicate_rows
 from wellmart.operators.reshape import as_rows, stack_columns, union_all
-from wellmart.plans import relations
+from wellmart.plans import relations, well_years
 from wellmart.plans.lookups import CodeList
 from wellmart.plans.quality import MAX_NULL_SHARE, staging_suite
 from wellmart.plans.star import LIFETIME_VOLUMES
+from wellmart.sources.scratch import materialize
 from wellmart.sources.warehouse import Warehouse
 
 
@@ -90,6 +92,34 @@ def key_conflicts(raw: DataFrame) -> DataFrame:
     )
 
 
+def merge_differences(staged: DataFrame) -> DataFrame:
+    """Per other way to merge and attribute, the well-years in which it gives another value.
+
+    The value is ``filled`` where the best filing has none, and ``replaced`` where it has one.
+    """
+    repeated = materialize(duplicate_rows(staged.where(HAS_KEY), KEY).drop("key_rows"))
+    policies = {
+        "first_non_null": well_years.merge_filling_gaps,
+        "most_frequent": well_years.merge_by_vote,
+    }
+    attributes = F.struct(*ATTRIBUTES)
+    others = union_all(
+        merge(repeated).select(*KEY, F.lit(name).alias("policy"), attributes.alias("other"))
+        for name, merge in policies.items()
+    )
+    usual = well_years.merge_filings(repeated).select(*KEY, attributes.alias("usual"))
+    differences = as_rows(
+        {
+            "column_name": name,
+            "repeated_well_years": F.count("*"),
+            "filled": F.expr(f"count(other.{name}) - count(usual.{name})"),
+            "replaced": F.expr(f"count_if(other.{name} != usual.{name})"),
+        }
+        for name in ATTRIBUTES
+    )
+    return others.join(usual, list(KEY)).groupBy("policy").agg(differences)
+
+
 def report_offences(reports: DataFrame, raw: DataFrame) -> DataFrame:
     """The repeated ids, unknown kinds and unknown wells in the report feed, with their counts."""
     declared = [

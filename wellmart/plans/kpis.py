@@ -19,6 +19,7 @@ def publish_top_wells(warehouse: Warehouse, as_of: date | None = None) -> DataFr
     """Each year's largest oil wells. The latest year is the last one not after ``as_of``.
 
     Spark applies the rank limit before the shuffle, so a year never passes through one task.
+    Ten rows per partition of the fact remain, and are broadcast to the dimension.
     """
     current_year = as_of.year if as_of else "year(current_date())"
     query = f"""
@@ -27,13 +28,14 @@ def publish_top_wells(warehouse: Warehouse, as_of: date | None = None) -> DataFr
                    row_number() OVER (PARTITION BY reporting_year
                                       ORDER BY oil_produced_bbl DESC, api_well_number) AS oil_rank
             FROM {{fact}}
-        )
-        SELECT reporting_year, oil_rank, api_well_number, oil_produced_bbl,
+        ),
+        leaders AS (SELECT * FROM ranked WHERE oil_rank <= {TOP_WELLS_PER_YEAR})
+        SELECT /*+ BROADCAST(leaders) */
+               reporting_year, oil_rank, api_well_number, oil_produced_bbl,
                reporting_year <=> (SELECT max(reporting_year) FROM {{fact}}
                                    WHERE reporting_year <= {current_year}) AS is_latest_year,
                well_name, company_name, county, production_field, well_status_desc, well_type_desc
-        FROM ranked JOIN {{wells}} USING (well_sk)
-        WHERE oil_rank <= {TOP_WELLS_PER_YEAR}"""
+        FROM leaders JOIN {{wells}} USING (well_sk)"""
     return warehouse.publish_view(
         relations.TOP_WELLS, query, fact=relations.FACT, wells=relations.DIM_WELL
     )
