@@ -60,3 +60,9 @@ def test_a_table_of_many_files_is_replayed_where_it_lies(spark, warehouse, awkwa
     merged = STREAMS["stream_merge_well_years"](spark, str(tmp_path), warehouse)
     assert_same_rows(merged, run_sql(awkward_dir, sql.statement("stream_merge_well_years")))
     assert not (local_path(warehouse.root) / "streams" / "landing").exists()
+
+
+def test_streams_of_one_feed_can_share_a_warehouse(spark, warehouse, awkward_dir):
+    for name in ("stream_daily_quality", "stream_drop_resent_reports"):
+        result = STREAMS[name](spark, awkward_dir, warehouse)
+        assert_same_rows(result, run_sql(awkward_dir, sql.statement(name)))

@@ -5,13 +5,14 @@ Run again with the same warehouse, a job resumes where it stopped.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellmart.filings import FILING_CONTRACT, KEY, MEASURES, VOLUMES, YEAR
+from wellmart.filings import FILING_CONTRACT, KEY, MEASURES, REPORT_COLUMNS, VOLUMES, YEAR
 from wellmart.functions.numbers import total
 from wellmart.jobs import inputs
 from wellmart.jobs.inputs import AS_OF, EXPORT, RAW, REPORTS
@@ -20,6 +21,8 @@ from wellmart.sources.warehouse import Warehouse
 from wellmart.streaming import filings, reports
 from wellmart.streaming.runner import replay_table
 
+_REPORTED_MEASURES = (*REPORT_COLUMNS, *KEY, *MEASURES)
+
 
 def stream_ingest_export(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
@@ -87,7 +90,8 @@ def stream_daily_quality(
     hours to arrive. A day's ``status`` follows the severities of the staging checks.
     """
     warehouse = warehouse or Warehouse.trial(spark)
-    return reports.daily_quality(warehouse, _replay(warehouse, data_dir, REPORTS), as_of).catch_up()
+    feed = _replay(warehouse, data_dir, REPORTS, _REPORTED_MEASURES)
+    return reports.daily_quality(warehouse, feed, as_of).catch_up()
 
 
 def stream_oil_jump_alerts(
@@ -99,7 +103,7 @@ def stream_oil_jump_alerts(
     nearest earlier year in the raw table, never with other reports, and alerts once.
     """
     warehouse = warehouse or Warehouse.trial(spark)
-    feed = _replay(warehouse, data_dir, REPORTS)
+    feed = _replay(warehouse, data_dir, REPORTS, _REPORTED_MEASURES)
     history = inputs.well_years(spark, data_dir, needing=())
     return reports.oil_jump_alerts(warehouse, feed, history).catch_up()
 
@@ -107,6 +111,7 @@ def stream_oil_jump_alerts(
 def _replay(
     warehouse: Warehouse, data_dir: str, table: str, columns: Sequence[str] = ("*",)
 ) -> DataFrame:
-    schema = inputs.read_table(warehouse.spark, data_dir, table).select(*columns).schema
-    path, landing = inputs.table_path(data_dir, table), f"{warehouse.root}/streams/landing/{table}"
-    return replay_table(warehouse.spark, path, schema.toDDL(), landing)
+    """Stream some columns of an input table. Each choice of columns lands in its own folder."""
+    schema = inputs.read_table(warehouse.spark, data_dir, table).select(*columns).schema.toDDL()
+    landing = f"{warehouse.root}/streams/landing/{table}_{zlib.crc32(schema.encode()):08x}"
+    return replay_table(warehouse.spark, inputs.table_path(data_dir, table), schema, landing)

@@ -43,6 +43,7 @@ def with_proximity_groups(
 
 
 def _cell_links(positions: DataFrame, side: float, reach: float) -> DataFrame:
+    """The pairs of cells, the largest cubes, that hold two points within reach of each other."""
     compared = _compare(_nearby_pairs(_summarise(positions, side), side, reach), reach)
     links = compared.where("linked").select("cell_a", "cell_b")
     while True:
@@ -84,7 +85,7 @@ def _summarise(positions: DataFrame, side: float, *carried: str) -> DataFrame:
         F.count("*").alias("points"),
     )
     complete = F.expr("points = size(extremes)") | (side < _SMALLEST_SIDE)
-    return cubes.select(F.struct("*", complete.alias("complete")).alias("summary"))
+    return materialize(cubes.select(F.struct("*", complete.alias("complete")).alias("summary")))
 
 
 def _nearby_pairs(summaries: DataFrame, side: float, reach: float) -> DataFrame:
