@@ -10,11 +10,20 @@ from datetime import date
 
 import pytest
 
-from tests.support import by_key, local_path, read_csv_file, stopping, tuples
-from wellmart.filings import FILING_CONTRACT, MEASURES, SOURCE_HEADERS, STATUS, TOWN, WELL, YEAR
+from tests.support import by_key, filing, frame, local_path, read_csv_file, stopping, tuples
+from wellmart.filings import (
+    FILING_CONTRACT,
+    MEASURES,
+    MONTHS,
+    SOURCE_HEADERS,
+    STATUS,
+    TOWN,
+    WELL,
+    YEAR,
+)
 from wellmart.jobs import inputs, marts
 from wellmart.plans import exploration, kpis, relations
-from wellmart.plans.refresh import CORE_RELATIONS, publish_dashboards, refresh
+from wellmart.plans.refresh import CORE_RELATIONS, publish_dashboards, publish_views, refresh
 from wellmart.sources.warehouse import Warehouse
 
 AS_OF = date(2010, 6, 30)
@@ -160,6 +169,14 @@ def test_a_mart_with_upper_case_columns_is_loaded_in_lower_case(built, warehouse
     assert exploration.load_well_years(warehouse, "marts.loud").rows.columns == well_years.columns
 
 
+def test_the_views_outlive_a_load_that_chooses_other_types(spark, warehouse):
+    raw = frame(spark, inputs.SCHEMAS[inputs.RAW], [filing("0A", 2001, months=2)])
+    warehouse.write(relations.RAW, raw)
+    publish_views(warehouse)
+    warehouse.write(relations.RAW, raw.withColumn(MONTHS, raw[MONTHS] + 0.5))
+    assert tuples(warehouse.read(relations.WELL_YEARS), MONTHS) == [(3,)]
+
+
 def test_a_refresh_restarted_after_stops_ends_with_the_same_relations(built, warehouse, delivery):
     for writes in (2, 5):
         with stopping(Warehouse, "write", after_calls=writes):

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import time
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -15,11 +18,12 @@ from tests.support import (
     stopping,
     tuples,
 )
+from wellmart.filings import OIL
 from wellmart.jobs import inputs, sql
 from wellmart.jobs.catalogue import all_jobs
 from wellmart.plans import relations
 from wellmart.sources.warehouse import Warehouse
-from wellmart.streaming import reports
+from wellmart.streaming import filings, reports
 from wellmart.streaming.runner import read_feed
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
@@ -66,3 +70,21 @@ def test_streams_of_one_feed_can_share_a_warehouse(spark, warehouse, awkward_dir
     for name in ("stream_daily_quality", "stream_drop_resent_reports"):
         result = STREAMS[name](spark, awkward_dir, warehouse)
         assert_same_rows(result, run_sql(awkward_dir, sql.statement(name)))
+
+
+def test_a_running_stream_takes_up_a_file_however_old_its_time_stamp(spark, warehouse, tmp_path):
+    schema, folder = inputs.SCHEMAS[inputs.RAW], tmp_path / "feed"
+    folder.mkdir()
+    stream = filings.live_well_years(warehouse, read_feed(spark, str(folder), schema, 10))
+    query = stream.start("200 milliseconds")
+    try:
+        for count, days_old in enumerate([0, 400], start=1):
+            # A name with a leading dot hides the file until it is complete.
+            hidden = folder / ".arriving"
+            pq.write_table(arrow_table(schema, [filing("w", 2001, oil=2.0)]), hidden)
+            os.utime(hidden, (0, time.time() - days_old * 86_400))
+            hidden.rename(folder / f"{count}.parquet")
+            query.processAllAvailable()
+            assert tuples(warehouse.read(relations.LIVE_WELL_YEARS), OIL) == [(2.0 * count,)]
+    finally:
+        query.stop()

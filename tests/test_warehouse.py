@@ -53,6 +53,16 @@ def test_a_folder_that_no_warehouse_made_is_not_written_to(warehouse, rows):
     assert theirs.read_text() == "keep me"
 
 
+def test_a_managed_table_of_the_same_name_is_not_replaced(spark, warehouse, rows):
+    warehouse.write("raw.other", rows())
+    rows(("a", 1, 1)).write.saveAsTable(warehouse.name("raw.t"))
+    with pytest.raises(FileExistsError, match="no warehouse table"):
+        warehouse.write("raw.t", rows())
+    with pytest.raises(FileExistsError, match="no warehouse table"):
+        warehouse.attach("raw.t", warehouse.location("raw.other"))
+    assert spark.table(warehouse.name("raw.t")).count() == 1
+
+
 @pytest.mark.parametrize("relation", ["t", "raw.../t", "raw.t; DROP", "raw."])
 def test_a_name_cannot_lead_out_of_the_warehouse(warehouse, rows, relation):
     with pytest.raises(ValueError, match="layer.name"):

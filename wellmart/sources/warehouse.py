@@ -73,6 +73,7 @@ class Warehouse:
     def write(self, relation: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Create or replace a table and return its rows, read back in their given column order."""
         self._prepare_layer(relation)
+        self._refuse_managed_table(relation)
         if partition_by:
             # Rebalancing merges small partitions and splits large ones into well-sized files.
             writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
@@ -142,11 +143,8 @@ class Warehouse:
         self._prepare_layer(relation)
         name, location = self.name(relation), literal(StoragePath(self.spark, path).absolute())
         declared = f"({columns})" if columns else ""
-        if self.spark.catalog.tableExists(name):
-            # Only the entry of an external table can be dropped without its files.
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise FileExistsError(f"{name} exists and is no warehouse table")
-            self.spark.sql(f"DROP TABLE {name}")
+        self._refuse_managed_table(relation)
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(f"CREATE TABLE {name} {declared} USING parquet LOCATION {location}")
 
     def publish_view(self, relation: str, query: str, **sources: str) -> DataFrame:
@@ -175,6 +173,12 @@ class Warehouse:
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {literal(folder)}")
             self._ready_layers.add(schema)
 
+    def _refuse_managed_table(self, relation: str) -> None:
+        """A warehouse makes only external tables, and replacing any other would drop its files."""
+        catalog, name = self.spark.catalog, self.name(relation)
+        if catalog.tableExists(name) and catalog.getTable(name).tableType == "MANAGED":
+            raise FileExistsError(f"{name} exists and is no warehouse table")
+
     def _declare_partitioned(self, relation: str, schema: StructType, partition_by: str) -> None:
         name = self.name(relation)
         if not self.spark.catalog.tableExists(name):
