@@ -6,6 +6,8 @@ The hostile fields and broken files here are made up for the tests.
 from __future__ import annotations
 
 import csv
+import gzip
+import io
 from random import Random
 
 import pytest
@@ -14,8 +16,7 @@ from tests.support import by_key, csv_text, frame, read_csv_file, tuples
 from wellmart.operators import csv_profile
 from wellmart.sources import csv_files
 from wellmart.sources.csv_export import read_csv_export, write_csv_file, write_csv_folder
-from wellmart.sources.csv_lines import FILE_ORDER, joined_records
-from wellmart.sources.csv_scan import POSITION_COLUMNS, scan_csv
+from wellmart.sources.csv_scan import FILE_ORDER, POSITION_COLUMNS, CsvFolder, scan_csv, scan_head
 
 NAMES = ["a", "b", "c"]
 SAME_NAMES = dict(zip(NAMES, NAMES, strict=True))
@@ -124,11 +125,9 @@ def test_delimiter_detection_can_look_at_the_whole_file(spark):
     assert tuples(csv_profile.detect_delimiters(files, None), *columns) == [(";", 30_000, 50_000)]
 
 
-@pytest.fixture(params=["ordinary", "oversized"])
-def session(request, spark, monkeypatch):
-    """A session that cuts files into tiny splits, in which all files may count as oversized."""
-    if request.param == "oversized":
-        monkeypatch.setattr("wellmart.sources.csv_scan.MAX_UNSPLIT_BYTES", 1)
+@pytest.fixture
+def session(spark):
+    """A session that cuts files into tiny splits."""
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1k")
     return session
@@ -145,14 +144,59 @@ def test_an_export_reads_back_in_file_order(session, tmp_path, pieces, line_end)
     assert rows.toArrow().to_pylist() == records
 
 
-def test_lines_are_joined_unless_a_stray_quote_spoils_the_count(spark, tmp_path):
-    (tmp_path / "1.csv").write_text('a,b\n"x\n\ny","z\n"\n1,2')
-    assert tuples(joined_records(spark, str(tmp_path), ","), "record") == [
-        ('"x\n\ny","z\n"',),
-        ("1,2",),
+def test_files_with_mixed_line_ends_and_stray_quotes_read_as_in_the_standard_library(
+    session, tmp_path
+):
+    random = Random(1)
+    fields = ["", "NA", '5" casing', '"x\ny"', '"\r\n"', '""""', '",\n""\n"', '"' + "z\n" * 900 + '"']
+    hostile = (
+        ",".join(random.choices(fields, [9] * 7 + [1], k=2)) + random.choice(["\n", "\r\n", "\n\n"])
+        for _ in range(500)
+    )
+    texts = [
+        'a,b\r\n1,"x\ny"\n2,p\n3,q\n4,r\n',
+        'a,b\n1,NA\r\n2,"x\r\ny"\r\n3,"never closed',
+        "\n" * 3000 + '"' + "a\n" * 900 + '",b\n' + "".join(hostile),
+    ]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_text(text, newline="")
+    blocks = CsvFolder(session, str(tmp_path)).blocks()
+    assert blocks.count() > 20
+    found = csv_files.split_records(blocks).orderBy(*FILE_ORDER).collect()
+    expected = [
+        (header, number, record)
+        for header, *records in (filter(None, csv.reader(io.StringIO(t, newline=""))) for t in texts)
+        for number, record in enumerate(records, start=1)
+    ]
+    # An unclosed field keeps its quote, which shows that something is wrong with it.
+    expected[6][2][1] = '"never closed\n'
+    assert [(row.header, row.record_no, row.fields) for row in found] == expected
+
+
+def test_an_unclosed_quote_does_not_gather_the_rest_of_a_large_file(session, tmp_path, monkeypatch):
+    monkeypatch.setattr("wellmart.sources.csv_lines.MAX_RECORD_BYTES", 3000)
+    (tmp_path / "export.csv").write_text('a,b\n1,"oops\n' + "2,fine\n" * 2000)
+    values = [value for (value,) in tuples(scan_csv(session, str(tmp_path)), "b")]
+    assert values.count("fine") > 1800 and max(map(len, values)) < 3000
+
+
+def test_a_head_is_read_without_reaching_the_end_of_a_file(spark, tmp_path):
+    records = random_records(40_000, [*PIECES, "\n" * 9])
+    (tmp_path / "0 [empty].csv").touch()
+    (tmp_path / "1 [short].csv").write_text(csv_text(records[:5], NAMES), newline="")
+    # This file is cut short on purpose: reading it to its end would raise.
+    (tmp_path / "2.csv.gz").write_bytes(gzip.compress(csv_text(records[5:], NAMES).encode())[:-999])
+    head = scan_head(spark, str(tmp_path), 30).orderBy(*FILE_ORDER).select(NAMES)
+    assert head.toArrow().to_pylist() == records[:30]
+
+
+def test_suggested_types_agree_with_the_loader_and_cover_every_column(spark):
+    rows = [("1e3", "007", "1d", None), (".5", "12", "x", "UNK"), ("\t1,200 ", "UNK", "3", "NA")]
+    records = frame(spark, "a string, b string, c string, d string", [*rows, ("UNK", *[None] * 3)])
+    found = csv_profile.suggested_types(records, records.columns, ["NA", "UNK"])
+    assert tuples(found, "column_name", "filled", "suggested_type") == [
+        ("a", 3, "numeric"), ("b", 2, "code"), ("c", 3, "text"), ("d", 0, "empty"),
     ]
-    (tmp_path / "2.csv").write_text('a,b\n1,5"\n')
-    assert joined_records(spark, str(tmp_path), ",") is None
 
 
 def test_an_export_with_stray_quotes_and_line_breaks_keeps_its_records(session, tmp_path):

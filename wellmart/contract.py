@@ -27,9 +27,9 @@ class SourceFormat(StrEnum):
     """The shapes in which a delivery can arrive."""
 
     CSV = "csv"
-    """CSV files of any size that share one delimiter and one header."""
+    """CSV files of any size, each with a delimiter and header of its own."""
     MIXED_CSV = "mixed_csv"
-    """Many CSV files of modest size, each with a delimiter and header of its own."""
+    """Another name for ``CSV``, kept for the contracts that use it."""
     FILE_TABLE = "file_table"
     """A Parquet table ``(file_id, file_name, content)`` with one such file per row."""
     FIELD_TABLE = "field_table"

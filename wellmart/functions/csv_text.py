@@ -23,17 +23,10 @@ def record_pattern(delimiters: Sequence[str]) -> str:
     """A pattern for one non-empty record without its line end.
 
     A quote opens a quoted field only where a field starts, so a stray one, as in ``5" casing``,
-    does not swallow the records after it.
+    does not swallow the records after it. A field that is never closed runs to the end of the text.
     """
     at_field_start = rf"(?<![^{re.escape(''.join(delimiters))}\n])"
-    return rf'(?:[^"\r\n]++|{at_field_start}{_QUOTED_FIELD}|"|\r(?!\n))++'
-
-
-def leaves_quote_open(line: Column, delimiter: str) -> Column:
-    """Whether a line that starts a record ends within a quoted field."""
-    separator = re.escape(delimiter)
-    closed_field = rf'(?:{_QUOTED_FIELD}|(?!"))[^{separator}]*+{separator}'
-    return line.contains('"') & line.rlike(rf'\A(?:{closed_field})*+"(?:[^"]++|"")*+\z')
+    return rf'(?:[^"\r\n]++|{at_field_start}{_QUOTED_FIELD}?|"|\r(?!\n))++'
 
 
 def without_byte_order_mark(text: Column) -> Column:

@@ -56,8 +56,9 @@ def profile_csv_files(
     One row per file, also for an empty one, with exact counts of the records that are shorter or
     longer than the header. Pass ``delimiter`` to override the one that the header suggests.
     """
-    files = inputs.read_table(spark, data_dir, FILES)
-    return publish_profiles(warehouse or Warehouse.trial(spark), files, delimiter).drop("preview")
+    summaries = csv_profile.profile_blocks(inputs.read_table(spark, data_dir, FILES), delimiter)
+    shapes = publish_profiles(warehouse or Warehouse.trial(spark), summaries)
+    return shapes.drop("characters", "preview")
 
 
 def profile_csv_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +86,7 @@ def suggest_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     Well and hole numbers look numeric but must stay text, or they lose their leading zeros.
     """
     export = inputs.read_table(spark, data_dir, EXPORT)
-    return csv_profile.suggested_types(export, FILING_CONTRACT.columns)
+    return csv_profile.suggested_types(export, FILING_CONTRACT.columns, FILING_CONTRACT.all_markers)
 
 
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,15 @@ def cleaned_columns(contract: ColumnContract) -> dict[str, Column]:
 
 def clean(rows: DataFrame, contract: ColumnContract) -> DataFrame:
     """Clean the contract's columns in place. Numeric ones become doubles."""
-    return rows.withColumns(cleaned_columns(contract))
+    return clean_unmapped(rows.withColumns(cleaned_columns(contract)), contract)
+
+
+def clean_unmapped(rows: DataFrame, contract: ColumnContract) -> DataFrame:
+    """Make null the markers in the map ``unmapped``, if the rows have one. Other text stays."""
+    if "unmapped" not in rows.columns:
+        return rows
+    value = f"if({fields.is_marker('field', contract.all_markers)}, NULL, field)"
+    return rows.withColumn("unmapped", F.expr(f"transform_values(unmapped, (_, field) -> {value})"))
 
 
 def numeric_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wellmart.contract import GENERAL_MARKERS
 from wellmart.functions import csv_text
 from wellmart.functions.binding import let
+from wellmart.functions.fields import number, stripped
 from wellmart.operators.checks import null_shares
 from wellmart.operators.cleaning import null_markers
 from wellmart.operators.partitioning import spread
@@ -22,8 +23,7 @@ SNIFFED_CHARACTERS = 65_536
 # The share of values that must be numbers for the rest to pass as junk.
 MIN_NUMERIC_SHARE = 0.9
 
-_NUMBER_LIKE = r"\A *[+-]?[0-9][0-9,]*+(?:\.[0-9]*+)? *\z"
-_CODE_LIKE = r"\A *(?:0[0-9]++|[0-9]{10,}+) *\z"
+_CODE_LIKE = r"\A(?:0[0-9]++|[0-9]{10,}+)\z"
 
 
 def detect_delimiters(files: DataFrame, characters: int | None = SNIFFED_CHARACTERS) -> DataFrame:
@@ -62,6 +62,11 @@ def detect_delimiters(files: DataFrame, characters: int | None = SNIFFED_CHARACT
 def profile_blocks(
     files: DataFrame, delimiter: str | None = None, head_records: int = HEAD_RECORDS
 ) -> DataFrame:
+    """``summarise_blocks`` for a table of files."""
+    return summarise_blocks(record_blocks(files, delimiter), head_records)
+
+
+def summarise_blocks(blocks: DataFrame, head_records: int = HEAD_RECORDS) -> DataFrame:
     """Split every record once and reduce each block of records to one row of counts.
 
     ``file_shapes`` and ``null_counts`` add these rows up per file.
@@ -92,6 +97,7 @@ def profile_blocks(
             room_in_head.alias("head_records"),
             count(records, lambda fields: F.size(fields) < width).alias("short_records"),
             count(records, lambda fields: F.size(fields) > width).alias("long_records"),
+            F.length(F.array_join(F.flatten(records), "")).alias("characters"),
             F.transform("header", column_counts).alias("columns"),
             preview.alias("preview"),
         )
@@ -99,13 +105,12 @@ def profile_blocks(
     split = F.transform("records", lambda record: csv_text.split_fields(record, F.col("delimiter")))
     # As a generator, the summary is computed once even if a later filter refers to it.
     summary = F.inline(F.array(let(split, summarise)))
-    return record_blocks(files, delimiter).select(
-        "file_id", "file_name", "delimiter", "header", summary
-    )
+    return blocks.select("file_id", "file_name", "delimiter", "header", summary)
 
 
 def file_shapes(blocks: DataFrame) -> DataFrame:
-    """Each file's delimiter, header, exact record counts and ``preview`` of its first records."""
+    """Each file's delimiter, header, exact counts and ``preview`` of its first records."""
+    counts = ("record_count", "short_records", "long_records", "characters")
     return blocks.groupBy(
         "file_id",
         "file_name",
@@ -113,7 +118,7 @@ def file_shapes(blocks: DataFrame) -> DataFrame:
         F.array_join("header", "|").alias("header_names"),
         F.expr("coalesce(array_size(header), 0L) AS column_count"),
     ).agg(
-        *(F.sum(name).alias(name) for name in ("record_count", "short_records", "long_records")),
+        *(F.sum(name).alias(name) for name in counts),
         F.any_value("preview", True).alias("preview"),
     )
 
@@ -133,46 +138,59 @@ def null_counts(blocks: DataFrame) -> DataFrame:
 
 
 def field_null_counts(
-    records: DataFrame, order: Sequence[str], head_records: int = HEAD_RECORDS
+    records: DataFrame,
+    order: Sequence[str],
+    head_records: int = HEAD_RECORDS,
+    leading: DataFrame | None = None,
 ) -> DataFrame:
-    """``null_counts`` for one export of any size that is already split into text columns."""
+    """``null_counts`` for one export of any size that is already split into text columns.
+
+    ``leading`` may be a part of the records that is known to hold the head, which saves a scan.
+    """
     fields = [name for name in records.columns if name not in order]
-    marked = null_markers(records, fields)
+    leading = records if leading is None else leading
 
     def counted(rows: DataFrame, *names: str) -> DataFrame:
-        return null_shares(rows, fields).drop("null_ratio").toDF("column_name", *names)
+        shares = null_shares(null_markers(rows, fields), fields)
+        return shares.drop("null_ratio").toDF("column_name", *names)
 
-    head = counted(marked.orderBy(*order).limit(head_records), "head_records", "head_nulls")
+    head = counted(leading.orderBy(*order).limit(head_records), "head_records", "head_nulls")
     position = F.array_position(F.lit(fields), F.col("column_name")).cast("int")
-    return head.join(counted(marked, "records", "null_count"), "column_name").select(
+    return head.join(counted(records, "records", "null_count"), "column_name").select(
         position.alias("column_position"), "*"
     )
 
 
-def suggested_types(records: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Whether each text column that has values is ``numeric``, a ``code`` or plain ``text``.
+def suggested_types(
+    records: DataFrame, fields: Sequence[str], markers: Sequence[str] = GENERAL_MARKERS
+) -> DataFrame:
+    """Whether each text column is ``numeric``, a ``code``, plain ``text`` or ``empty``.
 
-    A code is made of digits, but over a tenth of its values have a leading zero or at least ten
-    digits. Reading it as a number would damage it.
+    Markers are no values, and a number is whatever the loader reads as one. A code is made of
+    digits, but over a tenth of its values have a leading zero or at least ten digits. Reading it as
+    a number would damage it.
     """
     value = F.col("value")
     counts = (
         stack_columns(records, fields)
-        .where(~value.isin(*GENERAL_MARKERS))
+        .where(~value.isin(*markers))
         .groupBy("column_name")
         .agg(
             F.count("*").alias("filled"),
-            F.count_if(value.rlike(_NUMBER_LIKE)).alias("number_like"),
-            F.count_if(value.rlike(_CODE_LIKE)).alias("code_like"),
+            F.count(F.expr(number("value"))).alias("number_like"),
+            F.count_if(F.expr(stripped("value")).rlike(_CODE_LIKE)).alias("code_like"),
             F.max(F.length(value)).alias("max_length"),
         )
     )
     suggestion = (
-        F.when(F.col("number_like") < F.col("filled") * MIN_NUMERIC_SHARE, "text")
+        F.when(F.col("filled") == 0, "empty")
+        .when(F.col("number_like") < F.col("filled") * MIN_NUMERIC_SHARE, "text")
         .when(F.col("code_like") * 10 > F.col("filled"), "code")
         .otherwise("numeric")
     )
-    return counts.withColumn("suggested_type", suggestion)
+    names = records.sparkSession.tvf.explode(F.lit(list(fields))).toDF("column_name")
+    every_column = names.join(counts, "column_name", "left").fillna(0)
+    return every_column.withColumn("suggested_type", suggestion)
 
 
 def header_drift(files: DataFrame, expected: Sequence[str]) -> DataFrame:

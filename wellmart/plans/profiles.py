@@ -12,19 +12,30 @@ from wellmart.operators.sampling import head_sample
 from wellmart.plans import relations
 from wellmart.session import run_together
 from wellmart.sources.csv_export import write_csv_file
-from wellmart.sources.csv_lines import FILE_ORDER
-from wellmart.sources.csv_scan import first_line_delimiter, scan_csv
+from wellmart.sources.csv_scan import FILE_ORDER, CsvFolder, as_columns, scan_head
 from wellmart.sources.scratch import materialize
 from wellmart.sources.warehouse import Warehouse
 
 SAMPLE_RECORDS = 2_000
 
 
-def publish_profiles(
-    warehouse: Warehouse, files: DataFrame, delimiter: str | None = None
+def sniffed_blocks(folder: CsvFolder) -> DataFrame:
+    """A folder's blocks, each file with the delimiter that most of its first lines agree on."""
+    detected = csv_profile.detect_delimiters(folder.heads(csv_profile.SNIFFED_CHARACTERS))
+    return folder.blocks(materialize(detected))
+
+
+def publish_folder_profiles(
+    warehouse: Warehouse, path: str, delimiter: str | None = None
 ) -> DataFrame:
-    """Store each file's shape with its first records, and its null counts; return the shapes."""
-    blocks = materialize(csv_profile.profile_blocks(files, delimiter))
+    """``publish_profiles`` for real files of any size, each on its own."""
+    blocks = _read_blocks(warehouse.spark, path, delimiter)
+    return publish_profiles(warehouse, csv_profile.summarise_blocks(blocks))
+
+
+def publish_profiles(warehouse: Warehouse, summaries: DataFrame) -> DataFrame:
+    """From summarised blocks, store each file's shape and null counts, and return the shapes."""
+    blocks = materialize(summaries)
     shapes, _ = run_together(
         warehouse.spark,
         partial(warehouse.write, relations.FILE_PROFILES, csv_profile.file_shapes(blocks)),
@@ -46,10 +57,12 @@ def publish_export_profile(
     warehouse: Warehouse, path: str, delimiter: str | None = None
 ) -> ExportProfile:
     """Profile CSV files of any size that share a header as one export, and store the counts."""
-    delimiter = delimiter or first_line_delimiter(warehouse.spark, path)
-    records = scan_csv(warehouse.spark, path, delimiter).drop("field_count")
-    preview = records.orderBy(*FILE_ORDER).limit(csv_profile.PREVIEW_RECORDS).drop(*FILE_ORDER)
-    counts = csv_profile.field_null_counts(records, FILE_ORDER)
+    blocks = _read_blocks(warehouse.spark, path, delimiter)
+    leading = materialize(blocks.where(f"records_before < {csv_profile.HEAD_RECORDS}"))
+    (delimiter,) = leading.selectExpr("coalesce(mode(delimiter), ',')").first()
+    records, head = (as_columns(part).drop("field_count") for part in (blocks, leading))
+    preview = head.orderBy(*FILE_ORDER).limit(csv_profile.PREVIEW_RECORDS).drop(*FILE_ORDER)
+    counts = csv_profile.field_null_counts(records, FILE_ORDER, leading=head)
     stored = warehouse.write(relations.EXPORT_NULL_COUNTS, counts)
     return ExportProfile(delimiter, preview, stored.orderBy("column_position"))
 
@@ -62,5 +75,10 @@ def write_head_sample(
     delimiter: str | None = None,
 ) -> None:
     """Copy the header and the first ``count`` records of an export to one comma-separated file."""
-    records = scan_csv(spark, path, delimiter).drop("field_count")
+    records = scan_head(spark, path, count, delimiter).drop("field_count")
     write_csv_file(head_sample(records, FILE_ORDER, count).drop(*FILE_ORDER), output)
+
+
+def _read_blocks(spark: SparkSession, path: str, delimiter: str | None) -> DataFrame:
+    folder = CsvFolder(spark, path, delimiter)
+    return folder.blocks() if delimiter else sniffed_blocks(folder)

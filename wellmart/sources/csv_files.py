@@ -1,8 +1,8 @@
 """Reading many handed-in CSV files that each have a delimiter and header of their own.
 
-The input is a table of files, ``(file_id, file_name, content)``. Small files are parsed where they
-are read. Large ones are cut into blocks of records, and the blocks are spread over the cluster
-before any field is split, so that one oversized file does not hold up the job.
+The input is a table of files, ``(file_id, file_name, content)``, which is read once. Large files are
+cut into blocks of records, and all blocks are spread over the cluster before any field is split, so
+that one oversized file does not hold up the job.
 """
 
 from __future__ import annotations
@@ -13,25 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellmart.functions import csv_text
-from wellmart.operators.partitioning import spread
 
 BLOCK_RECORDS = 1_000
 _SINGLE_BLOCK_BYTES = 128 * 1024
 
 
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """Turn a file, folder or glob into a table of files. Spark skips files without a byte."""
-    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("value").alias("content"),
-    )
-
-
 def with_header(files: DataFrame, delimiter: str | None = None) -> DataFrame:
-    """Add each file's ``delimiter``, unless one is forced, and its ``header`` names, if any."""
-    candidates = _candidates(delimiter)
-    return _split_header(_with_header_line(files, candidates), candidates).drop("header_line")
+    """Add each file's ``header_line``, its ``delimiter`` and its ``header`` names, if any."""
+    candidates = delimiter_candidates(delimiter)
+    of_header = csv_text.header_delimiter(F.col("header_line"), candidates)
+    return split_header(_with_header_line(files, candidates), of_header)
 
 
 def record_blocks(files: DataFrame, delimiter: str | None = None) -> DataFrame:
@@ -40,35 +31,48 @@ def record_blocks(files: DataFrame, delimiter: str | None = None) -> DataFrame:
     ``records_before`` counts the file's records in earlier blocks. Every block also has the
     columns that ``with_header`` adds.
     """
-    candidates = _candidates(delimiter)
+    candidates = delimiter_candidates(delimiter)
     record = csv_text.record_pattern(candidates)
-    is_large = F.coalesce(F.octet_length("content"), F.lit(0)) > _SINGLE_BLOCK_BYTES
-    small = _with_header_line(spread(files.where(~is_large), "file_id"), candidates)
-    large = _with_header_line(files.where(is_large), candidates)
-    pieces = F.regexp_extract_all(
-        "content", F.lit(rf"(?:{record}(?:\r?\n)*+){{1,{BLOCK_RECORDS}}}+"), 0
-    )
-    blocks = small.withColumn("block_no", F.lit(0)).unionByName(
-        large.select(
-            *large.drop("content").columns, F.posexplode_outer(pieces).alias("block_no", "content")
-        ).repartition("file_id", "block_no")
-    )
+    block = F.lit(rf"(?:{record}(?:\r?\n)*+){{1,{BLOCK_RECORDS}}}+")
+    whole = F.when(F.octet_length("content") <= _SINGLE_BLOCK_BYTES, F.array("content"))
+    pieces = whole.otherwise(F.regexp_extract_all("content", block, 0))
+    headed = _with_header_line(files, candidates)
+    blocks = headed.select(
+        *headed.drop("content").columns, F.posexplode_outer(pieces).alias("block_no", "content")
+    ).repartition("file_id", "block_no")
     after_header = F.expr("substr(content, instr(content, header_line) + length(header_line))")
     text = F.when(F.col("block_no") > 0, F.col("content")).otherwise(after_header)
     return (
-        _split_header(blocks, candidates)
+        split_header(blocks, csv_text.header_delimiter(F.col("header_line"), candidates))
         .select(
             "*",
             F.expr(f"greatest(block_no * {BLOCK_RECORDS}L - 1, 0L) AS records_before"),
             F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(record), 0).alias("records"),
         )
-        .drop("block_no", "content", "header_line")
+        .drop("block_no", "content")
+    )
+
+
+def split_records(blocks: DataFrame) -> DataFrame:
+    """A row for each record of the blocks, adding ``record_no``, ``fields`` and ``field_count``."""
+    return (
+        blocks.select("*", F.posexplode_outer("records").alias("place", "record"))
+        .where("record IS NOT NULL")
+        .withColumn("fields", csv_text.split_fields(F.col("record"), F.col("delimiter")))
+        .selectExpr(
+            "*", "records_before + place + 1 AS record_no", "bigint(size(fields)) AS field_count"
+        )
     )
 
 
 def scan_files(
     files: DataFrame, headers: Mapping[str, str], delimiter: str | None = None
 ) -> DataFrame:
+    """``scan_blocks`` for a table of files."""
+    return scan_blocks(record_blocks(files.select("file_id", "content"), delimiter), headers)
+
+
+def scan_blocks(blocks: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """One row per record, with the field under each of ``headers`` as an untouched text column.
 
     An absent or empty field is null. Besides ``file_id``, ``record_no`` and ``field_count``, a row
@@ -80,10 +84,8 @@ def scan_files(
     def positions(names: Column | str) -> Column:
         return F.transform(names, lambda name: (F.array_position("header", name) - 1).cast("int"))
 
-    records = (
-        record_blocks(files.select("file_id", "content"), delimiter)
-        .withColumn("other_names", F.array_except("header", known))
-        .select(
+    records = split_records(
+        blocks.withColumn("other_names", F.array_except("header", known)).select(
             "file_id",
             "delimiter",
             "records_before",
@@ -93,20 +95,18 @@ def scan_files(
             positions("other_names").alias("other_positions"),
             "records",
         )
-        .select("*", F.posexplode_outer("records").alias("place", "record"))
-        .where("record IS NOT NULL")
-        .withColumn("fields", csv_text.split_fields(F.col("record"), F.col("delimiter")))
     )
     return records.selectExpr(
         "file_id",
-        "records_before + place + 1 AS record_no",
-        "bigint(size(fields)) AS field_count",
+        "record_no",
+        "field_count",
         "size(fields) > width AS too_long",
         *(
             f"nullif(get(fields, positions[{place}]), '') AS {name}"
             for place, name in enumerate(headers.values())
         ),
-        "map_from_arrays(other_names, transform(other_positions, p -> get(fields, p))) AS unmapped",
+        "map_from_arrays(other_names, transform(other_positions, p -> nullif(get(fields, p), '')))"
+        " AS unmapped",
     )
 
 
@@ -116,13 +116,14 @@ def _with_header_line(files: DataFrame, candidates: Sequence[str]) -> DataFrame:
     return bare.withColumn("header_line", first_record)
 
 
-def _split_header(rows: DataFrame, candidates: Sequence[str]) -> DataFrame:
-    line = F.col("header_line")
-    delimited = rows.withColumn("delimiter", csv_text.header_delimiter(line, candidates))
-    return delimited.withColumn("header", csv_text.split_fields(line, F.col("delimiter")))
+def split_header(rows: DataFrame, delimiter: Column) -> DataFrame:
+    """Add the ``delimiter``, and the ``header`` names into which it splits the ``header_line``."""
+    names = csv_text.split_fields(F.col("header_line"), F.col("delimiter"))
+    return rows.withColumn("delimiter", delimiter).withColumn("header", names)
 
 
-def _candidates(delimiter: str | None) -> tuple[str, ...]:
+def delimiter_candidates(delimiter: str | None) -> tuple[str, ...]:
+    """The forced delimiter, if it is usable, or else all the usual ones."""
     if delimiter is None:
         return csv_text.DELIMITERS
     if len(delimiter) != 1 or delimiter.isalnum() or delimiter in '"\r\n':

@@ -1,31 +1,37 @@
-"""Finding the records of huge CSV files that have line breaks within quotes, on all executors.
+"""Finding the records of CSV files of any size on all executors, whatever their quotes hold.
 
-Spark's multi-line reader takes a whole file in one task. Here the file is read as lines, which can
-be split. A line starts within quotes if an odd number of quotes comes before it, so a running count
-tells which lines belong together.
+Files are read as lines, which Spark can split, and the lines are gathered into pieces. A piece
+starts either between two records or within a quoted field. It is summed up for both cases, and one
+pass over these short summaries then tells which case holds. Only the rest of a record that runs on
+into later pieces is moved. So every file reads as if it were parsed from its start, and a stray
+quote affects no other file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import itertools
+import sys
+from collections.abc import Iterable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wellmart.functions import csv_text
-from wellmart.operators.ranking import with_positions
+from wellmart.operators.partitioning import spread
 from wellmart.sources.scratch import materialize
 
-FILE_ORDER = ("file_name", "record_no")
-
-_ROW_IN_PARTITION = 2**33 - 1
+# Executors then need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+PIECE_BYTES = 256 * 1024
+# A quote that stays open for longer is taken for a stray one, and closes at the end of its piece.
+MAX_RECORD_BYTES = 64 * 1024**2
 
-def file_order() -> list[Column]:
-    """``FILE_ORDER`` for the rows of a file scan. Numbers rise through a file, with gaps."""
-    row = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
-    return [
-        F.col("_metadata.file_path").alias("file_name"),
-        (F.col("_metadata.file_block_start") + row + 1).alias("record_no"),
-    ]
+_PIECE = ["file_name", "position"]
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -33,38 +39,125 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
 
 
-def joined_records(spark: SparkSession, path: str, delimiter: str) -> DataFrame | None:
-    """``FILE_ORDER`` and the unsplit ``record`` for everything after the files' common header.
+def read_pieces(spark: SparkSession, path: str, delimiters: Sequence[str]) -> DataFrame:
+    """Read the files once and store ``file_name, position, text`` and a summary for each piece.
+
+    ``text`` is whole lines. ``position`` rises through a file and is at most the byte offset.
+    """
+    lines = read_lines(spark, path).selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS split",
+        "make_valid_utf8(value) AS line",
+    )
+    pieces = lines.mapInArrow(_gather_lines, "file_name string, position bigint, text string")
+    parsed = pieces.withColumns(
+        {
+            "outside": _records(F.col("text"), delimiters),
+            "inside": _records(F.concat(F.lit('"'), "text"), delimiters),
+        }
+    )
+    # Only a field that is still open can have taken the last line end.
+    return materialize(
+        parsed.selectExpr(
+            *pieces.columns,
+            "octet_length(text) AS bytes",
+            "get(outside, 0) AS first_record",
+            "size(outside) AS starts_if_outside",
+            "size(inside) - 1 AS starts_if_inside",
+            r"endswith(try_element_at(outside, -1), '\n') IS TRUE AS open_if_outside",
+            r"endswith(element_at(inside, -1), '\n') AS open_if_inside",
+        )
+    )
+
+
+def whole_records(pieces: DataFrame, delimiters: Sequence[str]) -> DataFrame:
+    """Return ``file_name, header_line, records_before, records`` for each of ``read_pieces``.
 
-    None if the headers differ, or if a stray quote, as in ``5" casing``, spoils the count.
+    ``records`` are those that start in the piece, unsplit and without the header.
     """
-    line = F.col("value")
-    lines = read_lines(spark, path).select(
-        *file_order(),
-        F.col("_metadata.file_block_start").alias("split"),
-        (csv_text.occurrences(line, '"') % 2).alias("n"),
-        csv_text.leaves_quote_open(line, delimiter).alias("opens"),
-        line,
+    states = materialize(_start_states(pieces))
+    rest = F.substr(_records(F.concat(F.lit('"'), "text"), delimiters)[0], F.lit(2))
+    in_order = F.sort_array(F.collect_list(F.struct("position", rest.alias("rest"))))
+    continuations = materialize(
+        pieces.join(states.where("starts_inside"), _PIECE)
+        .groupBy("file_name", "owner")
+        .agg(F.array_join(in_order["rest"], "").alias("continuation"))
+        .withColumnRenamed("owner", "position")
     )
-    counted = materialize(with_positions(lines, ["file_name"], ["record_no"], F.col("split")))
-    if not counted.where("before % 2 = 0 AND opens != (n = 1)").isEmpty():
-        return None
-
-    is_whole = F.expr("before % 2 = 0 AND n = 0")
-    pieces = F.sort_array(F.collect_list(F.struct("record_no", "value")))["value"]
-    broken = (
-        counted.where(~is_whole)
-        .groupBy("file_name", F.expr("before div 2"))
-        .agg(F.min("record_no").alias("record_no"), F.array_join(pieces, "\n").alias("value"))
+    headers = (
+        states.where("header_start IS NOT NULL")
+        .join(continuations, _PIECE, "left")
+        .selectExpr(
+            "file_name",
+            r"concat_ws('', header_start, if(endswith(header_start, '\n'), continuation, ''))"
+            " AS header_line",
+        )
+    )
+    text = F.concat_ws("", F.when(F.col("starts_inside"), '"'), "text", "continuation")
+    skipped = F.expr("int(starts_inside OR header_start IS NOT NULL)")
+    return (
+        spread(pieces, *_PIECE)
+        .join(states, _PIECE)
+        .join(continuations, _PIECE, "left")
+        .join(headers, "file_name", "left")
+        .select(
+            "file_name",
+            "header_line",
+            "records_before",
+            F.filter(_records(text, delimiters), lambda _, place: place >= skipped).alias("records"),
+        )
+    )
+
+
+def _records(text: Column, delimiters: Sequence[str]) -> Column:
+    return F.regexp_extract_all(text, F.lit(csv_text.record_pattern(delimiters)), 0)
+
+
+def _start_states(pieces: DataFrame) -> DataFrame:
+    """Whether each piece ``starts_inside`` a record of an earlier ``owner``, and what precedes it.
+
+    A piece ends the same way in both cases, or it keeps its state, or it flips it. So the state is
+    that after the last piece of the first kind, changed once for every flip since.
+    """
+    earlier = Window.partitionBy("file_name").orderBy("position")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+
+    def latest(condition: str, value: str) -> Column:
+        return F.last(F.when(F.expr(condition), F.expr(value)), ignorenulls=True).over(earlier)
+
+    settled = latest("open_if_outside = open_if_inside", "flips + int(open_if_outside)")
+    run_bytes = F.sum(F.when(F.col("inside"), F.col("bytes")))
+    run_bytes = run_bytes.over(Window.partitionBy("file_name", "owner"))
+    starts = F.expr("if(starts_inside, starts_if_inside, starts_if_outside)")
+    flips = F.expr("count_if(open_if_outside AND NOT open_if_inside)").over(earlier)
+    return (
+        pieces.withColumn("flips", flips)
+        .withColumn("inside", (F.col("flips") + F.coalesce(settled, F.lit(0))) % 2 == 1)
+        .withColumn("owner", latest("NOT inside OR starts_if_inside > 0", "position"))
+        .withColumn("starts_inside", F.col("inside") & (run_bytes <= MAX_RECORD_BYTES))
+        .withColumn("started", F.coalesce(F.sum(starts).over(earlier), F.lit(0)))
+        .selectExpr(
+            *_PIECE,
+            "starts_inside",
+            "owner",
+            "greatest(started - 1, 0) AS records_before",
+            "if(started = 0, first_record, NULL) AS header_start",
+        )
     )
-    columns = [*FILE_ORDER, F.regexp_replace("value", r"\r\z", "").alias("record")]
-    records = counted.where(is_whole).select(columns).union(broken.select(columns))
-    return _without_header(records.where("record != ''"))
 
 
-def _without_header(records: DataFrame) -> DataFrame | None:
-    first = F.min(F.struct("record_no", "record")).alias("first")
-    headers = materialize(records.groupBy("file_name").agg(first).select("file_name", "first.*"))
-    if headers.select("record").distinct().count() > 1:
-        return None
-    return records.join(headers, list(FILE_ORDER), "left_anti")
+def _gather_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the lines of a scan, which come in order within each split, into pieces."""
+    read: dict[tuple[str, int], int] = {}
+    for batch in batches:
+        names, splits, lines = batch.columns
+        ends = np.cumsum(pc.binary_length(lines).to_numpy() + 1)
+        marks = np.column_stack([names.dictionary_encode().indices, splits, ends // PIECE_BYTES])
+        cuts = np.flatnonzero(np.diff(marks, axis=0).any(axis=1)) + 1
+        pieces = []
+        for first, end in itertools.pairwise([0, *cuts, len(lines)]):
+            name, start = split = names[first].as_py(), splits[first].as_py()
+            text = "\n".join([*lines[first:end].to_pylist(), ""])
+            pieces.append({"file_name": name, "position": read.get(split, start), "text": text})
+            read[split] = pieces[-1]["position"] + len(text)
+        yield pa.RecordBatch.from_pylist(pieces)

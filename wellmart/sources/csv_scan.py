@@ -1,85 +1,127 @@
-"""Reading CSV files of any size that share one delimiter and header, with every field as text."""
+"""Reading real CSV files of any size and dialect, with every field as text."""
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Sequence
+from functools import cached_property
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellmart.functions import csv_text
-from wellmart.functions.text import quoted
-from wellmart.sources.csv_lines import FILE_ORDER, file_order, joined_records, read_lines
+from wellmart.sources import csv_files
+from wellmart.sources.csv_lines import read_lines, read_pieces, whole_records
 
+FILE_ORDER = ("file_name", "record_no")
 POSITION_COLUMNS = (*FILE_ORDER, "field_count")
 
-# Up to this size, a file with line breaks within quotes is left to a single task.
-MAX_UNSPLIT_BYTES = 1024**3
+_MAX_UTF8_BYTES = 4
 
-_RAGGED = "_ragged_record"
 
+class CsvFolder:
+    """The files of a folder, a glob or a single path. They are read once, when first needed.
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` and ``length`` of each file in a file, folder or glob; none is opened."""
-    listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-    return listing.selectExpr("_metadata.file_path AS file_name", "length")
-
-
-def first_line_delimiter(spark: SparkSession, path: str) -> str:
-    """The delimiter that the first header uses; a comma if there is no header."""
-    lines = read_lines(spark, path).where(~F.col("value").isin("", "\r"))
-    first = lines.select(csv_text.header_delimiter(F.col("value"))).first()
-    return first[0] if first else csv_text.DELIMITERS[0]
-
+    Each has its own header and, unless ``delimiter`` forces one, its own delimiter.
+    """
 
-def scan_csv(
-    spark: SparkSession, path: str, delimiter: str | None = None, multi_line: bool | None = None
-) -> DataFrame:
+    def __init__(self, spark: SparkSession, path: str, delimiter: str | None = None):
+        self._spark, self._path = spark, path
+        self._candidates = csv_files.delimiter_candidates(delimiter)
+
+    @cached_property
+    def files(self) -> DataFrame:
+        """``file_id`` and ``file_name`` of every file, also of one without a byte."""
+        names = pa.array(_file_names(self._spark, self._path), pa.string())
+        return _with_file_id(self._spark.createDataFrame(pa.table({"file_name": names})))
+
+    def heads(self, characters: int) -> DataFrame:
+        """``files`` with at least their first ``characters`` as ``content``."""
+        in_order = F.sort_array(F.collect_list(F.struct("position", "text")))
+        leading = self._pieces.where(F.col("position") <= _MAX_UTF8_BYTES * (characters + 1))
+        heads = leading.groupBy("file_name").agg(F.array_join(in_order["text"], "").alias("content"))
+        return self.files.join(heads, "file_name", "left")
+
+    def blocks(self, delimiters: DataFrame | None = None) -> DataFrame:
+        """The records, laid out as by ``csv_files.record_blocks``.
+
+        ``delimiters`` may give each ``file_id`` a ``delimiter`` in place of its header's.
+        """
+        without_bytes = self.files.join(self._pieces, "file_name", "left_anti").selectExpr(
+            "file_name", "NULL AS header_line", "0L AS records_before", "array() AS records"
+        )
+        blocks = _with_file_id(whole_records(self._pieces, self._candidates).union(without_bytes))
+        if delimiters is None:
+            delimiter = csv_text.header_delimiter(F.col("header_line"), self._candidates)
+            return csv_files.split_header(blocks, delimiter)
+        chosen = blocks.join(delimiters.select("file_id", "delimiter"), "file_id")
+        return csv_files.split_header(chosen, F.col("delimiter"))
+
+    @cached_property
+    def _pieces(self) -> DataFrame:
+        return read_pieces(self._spark, self._path, self._candidates)
+
+
+def scan_csv(spark: SparkSession, path: str, delimiter: str | None = None) -> DataFrame:
+    """Read files that share their header as one export, laid out as by ``as_columns``."""
+    return as_columns(CsvFolder(spark, path, delimiter).blocks())
+
+
+def scan_head(spark: SparkSession, path: str, count: int, delimiter: str | None = None) -> DataFrame:
+    """The first ``count`` rows of ``scan_csv``. Only the lines that hold them are read."""
+    record = re.compile(csv_text.record_pattern(csv_files.delimiter_candidates(delimiter)))
+    heads, missing = [], count
+    for name in _file_names(spark, path):
+        records = _first_records(spark, name, record, missing + 1)
+        heads.append((name, "\r\n".join(records)))
+        missing -= len(records[1:])
+        if records and not missing:
+            break
+    files = _with_file_id(spark.createDataFrame(heads, "file_name string, content string"))
+    return as_columns(csv_files.record_blocks(files, delimiter))
+
+
+def as_columns(blocks: DataFrame) -> DataFrame:
     """One row per record: ``POSITION_COLUMNS``, then a text column for each name in the header.
 
-    ``record_no`` orders the records of a file but may skip numbers. A name that repeats in the
-    header, in any case, gets a suffix from its second time on. Pass ``multi_line``, whether some
-    quoted field holds a line break, where that is known, to save the scan that finds out.
+    An absent or empty field is null. A name that repeats in the header, in any case, gets a suffix
+    from its second time on. Files with different headers are a ``ValueError``.
     """
-    delimiter = delimiter or first_line_delimiter(spark, path)
-    lines = read_lines(spark, path)
-    if multi_line is None:
-        multi_line = not lines.where(csv_text.leaves_quote_open(lines.value, delimiter)).isEmpty()
-    dialect = {"sep": delimiter, "escape": '"', "columnNameOfCorruptRecord": _RAGGED}
-    # With pruning, a record counts as ragged only if a selected column is affected.
-    options = {**dialect, "columnPruning": False, "recursiveFileLookup": True}
-    if multi_line:
-        # Left to guess the line end, Spark would also rewrite it within quoted fields.
-        options |= {"multiLine": True, "lineSep": _line_end(lines)}
-
-    header = list(spark.read.options(**options).csv(path).first() or ())
-    names = _distinct_names(header)
-    schema = ", ".join(f"{quoted(name)} string" for name in [*names, _RAGGED])
-    too_large = list_files(spark, path).where(F.col("length") > MAX_UNSPLIT_BYTES)
-    needs_joining = multi_line and not too_large.isEmpty()
-    if needs_joining and (joined := joined_records(spark, path, delimiter)) is not None:
-        fields = F.from_csv("record", schema, dialect)
-        parsed = joined.withColumn("fields", fields).select(*FILE_ORDER, "fields.*")
-    else:
-        # Spark compares each file's header with the schema, which a renamed one cannot pass.
-        is_lone_file = len(lines.inputFiles()) == 1
-        reader = spark.read.schema(schema).options(**options, enforceSchema=is_lone_file)
-        parsed = reader.csv(path, header=True).select(*file_order(), "*")
-
-    ragged_fields = csv_text.split_fields(F.col(_RAGGED), F.lit(delimiter))
-    field_count = F.coalesce(F.array_size(ragged_fields), F.lit(len(names)))
-    return parsed.select(
-        *FILE_ORDER, field_count.cast("bigint").alias("field_count"), *map(quoted, names)
+    headers = [row.header for row in blocks.select("header").dropna().distinct().take(2)]
+    if len(headers) > 1:
+        raise ValueError(f"One CSV header does not conform to another: {headers}")
+    names = _distinct_names(headers[0] if headers else ())
+    return csv_files.split_records(blocks).select(
+        *POSITION_COLUMNS,
+        *(F.expr(f"nullif(get(fields, {n}), '')").alias(name) for n, name in enumerate(names)),
     )
 
 
-def _line_end(lines: DataFrame) -> str:
-    first = lines.first()
-    return "\r\n" if first and first.value.endswith("\r") else "\n"
+def _file_names(spark: SparkSession, path: str) -> list[str]:
+    """The listed files, spelt as a scan spells them. A scan itself skips those without a byte."""
+    return sorted(name.replace(":///", ":/", 1) for name in read_lines(spark, path).inputFiles())
+
+
+def _first_records(spark: SparkSession, name: str, record: re.Pattern, count: int) -> list[str]:
+    """Take more and more of a file's first lines until ``count`` records are sure to be whole."""
+    lines = read_lines(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(name)))
+    wanted = 2 * count
+    while True:
+        taken = [row.value for row in lines.take(wanted)]
+        records = record.findall("\n".join([*taken, ""]))
+        if len(records) > count or len(taken) < wanted:
+            return records[:count]
+        wanted *= 4
+
+
+def _with_file_id(files: DataFrame) -> DataFrame:
+    return files.select(F.xxhash64("file_name").alias("file_id"), "*")
 
 
-def _distinct_names(header: Sequence[str | None]) -> list[str]:
+def _distinct_names(header: Sequence[str]) -> list[str]:
     seen, names = Counter(POSITION_COLUMNS), []
     for name in (name or "unnamed" for name in header):
         seen[name.lower()] += 1

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from wellmart.contract import ColumnContract, SourceFormat
 from wellmart.operators.cleaning import map_headers
-from wellmart.operators.partitioning import spread
-from wellmart.sources import csv_files, csv_scan
-from wellmart.sources.csv_lines import FILE_ORDER
+from wellmart.sources import csv_files
+from wellmart.sources.csv_scan import CsvFolder
 
 RECORD_ORDER = ("file_id", "record_no")
 
@@ -36,19 +35,24 @@ def read_delivery(spark: SparkSession, contract: ColumnContract, path: str | Non
     if not path:
         raise ValueError(f"The contract for {contract.table} names no source, so pass a path")
     match contract.source_format:
-        case SourceFormat.CSV:
-            return _from_csv(spark, contract, path)
-        case SourceFormat.MIXED_CSV:
-            return _from_files(csv_files.read_whole_files(spark, path), contract)
+        case SourceFormat.CSV | SourceFormat.MIXED_CSV:
+            folder = CsvFolder(spark, path, contract.delimiter)
+            return _from_blocks(folder.files, folder.blocks(), contract)
         case SourceFormat.FILE_TABLE:
-            return _from_files(spark.read.parquet(path), contract)
+            return from_file_table(spark.read.parquet(path), contract)
         case SourceFormat.FIELD_TABLE:
             return _from_fields(spark, contract, path)
     raise ValueError(f"Unknown source format: {contract.source_format!r}")
 
 
-def _from_files(files: DataFrame, contract: ColumnContract) -> Delivery:
-    records = csv_files.scan_files(files, contract.headers, contract.delimiter)
+def from_file_table(files: DataFrame, contract: ColumnContract) -> Delivery:
+    """The delivery that consists of the rows ``(file_id, file_name, content)``."""
+    blocks = csv_files.record_blocks(files.select("file_id", "content"), contract.delimiter)
+    return _from_blocks(files, blocks, contract)
+
+
+def _from_blocks(files: DataFrame, blocks: DataFrame, contract: ColumnContract) -> Delivery:
+    records = csv_files.scan_blocks(blocks, contract.headers)
     return Delivery(files.select("file_id", "file_name"), records.drop("field_count"))
 
 
@@ -61,18 +65,3 @@ def _from_fields(spark: SparkSession, contract: ColumnContract, path: str) -> De
             "0L AS file_id", "row_no AS record_no", "false AS too_long", *same_names, "unmapped"
         ),
     )
-
-
-def _from_csv(spark: SparkSession, contract: ColumnContract, path: str) -> Delivery:
-    scanned = spread(csv_scan.scan_csv(spark, path, contract.delimiter), *FILE_ORDER)
-    width = len(scanned.columns) - len(csv_scan.POSITION_COLUMNS)
-    return Delivery(
-        csv_scan.list_files(spark, path).selectExpr("xxhash64(file_name) AS file_id", "file_name"),
-        map_headers(scanned, contract.headers, keep=csv_scan.POSITION_COLUMNS).selectExpr(
-            "xxhash64(file_name) AS file_id",
-            "record_no",
-            f"field_count > {width} AS too_long",
-            *contract.columns,
-            "unmapped",
-        ),
-    )
