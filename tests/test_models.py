@@ -10,13 +10,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, by_key, frame, run_sql, tuples
+from tests.support import AS_OF, assert_same_rows, by_key, filing, frame, run_job, run_sql, tuples
 from wellmart.filings import MEASURES, OIL, TYPE, WELL, YEAR
 from wellmart.jobs import forecasting, inputs, sql
 from wellmart.operators.changepoints import changepoint_trend
 from wellmart.operators.decline import fit_hyperbolic
 from wellmart.operators.series import Timeline
-from wellmart.plans import predictions, relations
+from wellmart.plans import forecasts, predictions, relations
 
 SERIES = "id int, t bigint, y double"
 TIMELINE = Timeline(("id",), "t")
@@ -44,7 +44,7 @@ def test_decline_curves_of_wells_are_as_good_as_a_dense_search(spark, sample_dir
     for well, year, oil in tuples(observations, WELL, YEAR, OIL):
         if well is not None:
             series[well][year] = oil
-    fits = by_key(forecasting.fit_decline_curves(spark, sample_dir), WELL)
+    fits = by_key(forecasting.fit_decline_curves(spark, sample_dir, AS_OF), WELL)
     for well, oil in series.items():
         peak = max(oil, key=oil.get)
         assert (well in fits) == (sum(oil[year] > 0 for year in oil if year >= peak) >= 5)
@@ -69,14 +69,32 @@ def test_decline_curves_hold_for_steep_flat_and_gappy_series(spark):
         assert_best_decline(fits[number], points)
 
 
-def test_remaining_oil_sums_the_curve_down_to_the_economic_limit(spark, sample_dir):
-    fits = by_key(forecasting.fit_decline_curves(spark, sample_dir), WELL)
-    remaining = by_key(forecasting.well_remaining_oil(spark, sample_dir), WELL)
-    assert remaining.keys() == {well for well, fit in fits.items() if fit["last_year"] == 2024}
-    for well, row in remaining.items():
-        future = hyperbolic(fits[well], np.arange(2025, 2055) - fits[well]["peak_year"])
-        assert row["remaining_years"] == (future >= 10).sum()
-        assert row["remaining_oil_bbl"] == pytest.approx(future[future >= 10].sum())
+def test_remaining_oil_follows_each_curve_all_the_way_to_the_limit(spark):
+    curves = {
+        "harmonic": lambda age: 1000 / (1 + age / 10),
+        "hyperbolic": lambda age: 1000 / (1 + age / 10) ** 2,
+        "level": lambda age: 50,
+        "spent": lambda age: 12 / (1 + age),
+        "young": lambda age: age,
+        "dry": lambda age: 9 - age,
+    }
+    rows = [filing(well, 2015 + age, oil(age)) for well, oil in curves.items() for age in range(10)]
+    found = forecasts.remaining_oil(frame(spark, inputs.SCHEMAS[inputs.RAW], rows), AS_OF)
+    # 2024 ends at the age 9.5, and the first two curves fall to 10 barrels at the ages 990 and 90.
+    assert tuples(found, WELL, "outlook", "remaining_years", "remaining_oil_bbl") == [
+        ("harmonic", "declining", pytest.approx(980.5), pytest.approx(1e4 * math.log(100 / 1.95))),
+        ("hyperbolic", "declining", pytest.approx(80.5), pytest.approx(1e4 * (1 / 1.95 - 1 / 10))),
+        ("level", "not_declining", None, None),
+        ("spent", "below_limit", 0, 0),
+        ("young", "too_few_years", None, None),
+    ]
+
+
+def test_every_producing_well_has_an_outlook(spark, sample_dir):
+    producing = f"""SELECT {WELL} FROM annual_production WHERE {YEAR} = 2024 AND {WELL} IS NOT NULL
+                    GROUP BY ALL HAVING sum({OIL}) > 0"""
+    found = forecasting.well_remaining_oil(spark, sample_dir, AS_OF)
+    assert tuples(found, WELL) == tuples(run_sql(sample_dir, producing))
 
 
 def test_a_trend_bends_where_the_series_does_and_nowhere_else(spark):
@@ -84,6 +102,7 @@ def test_a_trend_bends_where_the_series_does_and_nowhere_else(spark):
         0: lambda t: 100 + 3 * t,
         1: lambda t: 100 + 3 * t - 8 * max(t - 14, 0),
         2: lambda t: 3 * t - 8 * max(t - 6, 0) + 9 * max(t - 17, 0),
+        3: lambda t: abs(abs(t - 10) - 5) if t < 19 else 23 - t,
     }
     rows = [(key, t, shape(t)) for key, shape in shapes.items() for t in range(24) if t != 9]
     found = changepoint_trend(frame(spark, SERIES, rows), TIMELINE, "y", horizons=2, coverage=0.8)
@@ -91,6 +110,7 @@ def test_a_trend_bends_where_the_series_does_and_nowhere_else(spark):
         (0, [], pytest.approx(shapes[0](25))),
         (1, [14], pytest.approx(shapes[1](25))),
         (2, [6, 17], pytest.approx(shapes[2](25))),
+        (3, [5, 10, 15, 19], pytest.approx(shapes[3](25))),
     ]
 
 
@@ -118,13 +138,17 @@ def test_trend_intervals_hold_about_their_share_of_held_out_values(spark):
 
 def test_a_misreported_value_does_not_tilt_the_trend(spark):
     rows = [(0, t, (100 + 3 * t) * (10 if t == 21 else 1)) for t in range(24)]
-    found = changepoint_trend(frame(spark, SERIES, rows), TIMELINE, "y", horizons=1, coverage=0.8)
-    assert found.first().forecast == pytest.approx(100 + 3 * 24, rel=0.02)
+    reined, untouched = (
+        changepoint_trend(frame(spark, SERIES, rows), TIMELINE, "y", 1, 0.8, spike_steps=s).first()
+        for s in (5, None)
+    )
+    assert reined.forecast == pytest.approx(100 + 3 * 24, rel=0.02)
+    assert (reined.smoothed, untouched.smoothed) == (1, 0)
 
 
 def test_field_forecasts_hold_up_on_held_out_years(spark, large_dir):
     oil = f"""SELECT trim(production_field, ' ') AS field, {YEAR}, sum(coalesce({OIL}, 0))
-              FROM annual_production WHERE {WELL} IS NOT NULL AND field != '' GROUP BY ALL"""
+              FROM annual_production WHERE field != '' GROUP BY ALL"""
     actual = {(field, year): value for field, year, value in tuples(run_sql(large_dir, oil))}
     outcomes = defaultdict(list)
     for row in forecasting.forecast_changepoint_trend(spark, large_dir, date(2021, 1, 1)).collect():
@@ -133,18 +157,22 @@ def test_field_forecasts_hold_up_on_held_out_years(spark, large_dir):
             is_covered = row.lower_oil_bbl <= value <= row.upper_oil_bbl
             outcomes[row.horizon].append([row.forecast_oil_bbl - value, last - value, is_covered])
     expected = np.array([np.abs(outcomes[horizon]).mean(axis=0) for horizon in (1, 2, 3)])
-    report = forecasting.forecast_changepoint_backtest(spark, large_dir).where("level = 'field'")
-    scores = report.drop("level").toPandas().set_index(["origin_year", "horizon"]).sort_index()
+    report = forecasting.forecast_changepoint_backtest(spark, large_dir, AS_OF).toPandas()
+    report = report.set_index(["level", "origin_year", "horizon"]).sort_index()
+    scores, of_total = report.loc["field"], report.loc["total"].mean()
     assert scores.loc[2021, ["mae", "naive_mae", "coverage"]].to_numpy() == pytest.approx(expected)
     # Repeating the last value wins from some origins, the last one included, but not overall.
     by_origin = scores.groupby("origin_year").mean()
     assert len(by_origin) == 10 and (by_origin.mae < by_origin.line_mae).all()
     assert scores.mae.mean() < scores.naive_mae.mean()
     assert 0.73 <= scores.coverage.mean() <= 0.87
+    # The total gives only thirty forecasts, from overlapping years.
+    assert 0.7 <= of_total.coverage <= 0.95
+    assert of_total.mae < 1.15 * min(of_total.line_mae, of_total.naive_mae)
 
 
 def test_predicted_oil_beats_repeating_the_last_value(spark, warehouse, large_dir):
-    wells = forecasting.predict_next_year_oil(spark, large_dir, warehouse).toPandas()
+    wells = forecasting.predict_next_year_oil(spark, large_dir, warehouse, AS_OF).toPandas()
     assert np.isfinite(wells.predicted_oil_bbl).all() and (wells.predicted_oil_bbl >= 0).all()
     logs = np.log1p(wells.set_index(WELL).dropna().clip(lower=0))
     errors = logs.sub(logs.actual_oil_bbl, axis=0).abs().mean()
@@ -156,7 +184,7 @@ def test_predicted_oil_beats_repeating_the_last_value(spark, warehouse, large_di
 
 
 def test_idle_risk_ranks_wells_and_is_calibrated(spark, warehouse, large_dir):
-    wells = forecasting.predict_well_going_idle(spark, large_dir, warehouse).toPandas()
+    wells = forecasting.predict_well_going_idle(spark, large_dir, warehouse, AS_OF).toPandas()
     assert wells.idle_probability.between(0, 1).all()
     risk, idle = wells.dropna().idle_probability, wells.dropna().went_idle.astype(bool)
     area = (risk.rank()[idle].mean() - (idle.sum() + 1) / 2) / (~idle).sum()
@@ -213,11 +241,11 @@ def test_models_cover_the_right_wells_with_the_right_known_values(spark, awkward
         return run_sql(awkward_dir, f"{pairs} SELECT {WELL}, {query}")
 
     assert_same_rows(
-        forecasting.predict_next_year_oil(spark, awkward_dir).drop("predicted_oil_bbl"),
+        run_job(spark, "predict_next_year_oil", awkward_dir).drop("predicted_oil_bbl"),
         stated(f"{OIL} AS last_oil_bbl, actual_oil_bbl FROM pairs WHERE {OIL} > 0"),
     )
     assert_same_rows(
-        forecasting.predict_well_going_idle(spark, awkward_dir).drop("idle_probability"),
+        run_job(spark, "predict_well_going_idle", awkward_dir).drop("idle_probability"),
         stated("went_idle FROM pairs WHERE NOT idle"),
     )
     assert_same_rows(

@@ -2,16 +2,14 @@
 
 A series is taken as a piecewise straight trend plus departures that fade from period to period.
 Without the fading part, every lasting step would pass for a bend and be extended as a slope. All
-placings of a few bends are fitted, and the Bayesian information criterion weighs the best fits.
+placings of bends are fitted, and the Bayesian information criterion weighs the best fits.
 """
 
 from __future__ import annotations
 
 import itertools
-import math
 import sys
 from collections.abc import Iterator, Sequence
-from statistics import NormalDist
 from typing import NamedTuple
 
 import numpy as np
@@ -26,20 +24,17 @@ from wellmart.sources.scratch import materialize
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_CHANGEPOINTS = 3
 MIN_SEGMENT = 4
 # The shares of a departure from the trend that may remain one period later.
 PERSISTENCES = (0.0, 0.5, 0.8, 0.95)
-# A lone value this many typical steps away from its neighbours is taken for a misreport.
-SPIKE_STEPS = 5
-# With fewer held-out values than this, the errors are assumed to be normal instead.
-MIN_CALIBRATION_VALUES = 30
+# Intervals are learned from so many earlier origins of each series, one forecast's length apart.
+TRIALS = 4
 
 # Squares of larger values would overflow.
 _LARGEST_VALUE = 1e150
 _LEAST_ODDS = 0.01
-_RESULT = """changepoints array<bigint>, slope double,
-    forecasts array<double>, spreads array<double>, misses array<double>"""
+_RESULT = """changepoints array<bigint>, slope double, smoothed int,
+    forecasts array<double>, spreads array<double>"""
 
 
 def changepoint_trend(
@@ -49,55 +44,54 @@ def changepoint_trend(
     horizons: int,
     coverage: float,
     pools: Sequence[str] = (),
+    spike_steps: float | None = None,
 ) -> DataFrame:
     """Extend each series' last trend segment, with an interval meant to hold ``coverage``.
 
     A forecast's spread adds up noise, the uncertainty of the fit, and future bends as frequent and
     as sharp as past ones (Taylor and Letham, "Forecasting at scale", 2018). How many spreads make
-    the interval is learned across series, each of which is also fitted without its last values.
-    The interval is null below three observations. ``changepoints`` and ``slope`` are those of the
-    likeliest fit.
+    the interval is the conformal quantile of the misses from earlier origins. It is null below
+    three observations, or if a pool has too few misses to vouch for that coverage.
+    ``changepoints`` and ``slope`` are those of the likeliest fit.
 
     Args:
-        rows: One row per series and period, within a limited span of periods.
+        rows: One row per series and period. The placings to try double with every two periods, so
+            a series should have no more than a few dozen.
         timeline: What identifies and orders a series.
         value: The column to forecast.
         horizons: How many periods to forecast after each series' own last one.
         coverage: The share of future values that the intervals should hold.
-        pools: Keys with few values, for each of which the interval is learned apart.
+        pools: Keys for each value of which the interval is learned apart.
+        spike_steps: If given, a lone value so many typical steps from its neighbours is taken for
+            a misreport and reined in before the fit. ``smoothed`` counts such values.
     """
 
     def fit_batch(periods: pa.Array, values: pa.Array) -> pa.Array:
-        pairs = zip(periods.to_pylist(), values.to_pylist(), strict=True)
-        return _as_arrow([_forecast_and_test(np.array(t), np.array(y), horizons) for t, y in pairs])
+        return _fit_alike(periods, values, horizons, spike_steps)
 
     series = rows.groupBy(*timeline.keys).agg(
         F.count("*").alias("observations"),
         F.max(timeline.period).alias("last_period"),
         F.expr(f"sort_array(collect_list(struct({timeline.period} AS t, {value} AS y))) AS points"),
     )
-    labels = [*timeline.keys, "observations", "last_period"]
     # Series are small but slow to fit, so their size is no guide to the number of tasks.
     fitted = materialize(
         series.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-        .withColumn("fit", F.arrow_udf(fit_batch, _RESULT)("points.t", "points.y"))
-        .select(*labels, "fit.*", F.struct(F.lit(0).alias("all"), *pools).alias("pool"))
+        .withColumn("trial", F.explode(F.lit(list(range(TRIALS + 1)))))
+        .withColumn("known", F.expr(f"filter(points, p -> p.t <= last_period - trial * {horizons})"))
+        .where(f"trial = 0 OR size(known) > {MIN_SEGMENT}")
+        .withColumn("fit", F.arrow_udf(fit_batch, _RESULT)("known.t", "known.y"))
+        .select("*", "fit.*", F.struct(F.lit(0).alias("all"), *pools).alias("pool"))
+        .drop("fit")
     )
-    widths = (
-        fitted.select("pool", F.explode("misses").alias("miss"))
-        .groupBy("pool")
-        .agg(F.count("*").alias("tested"), F.percentile_approx("miss", coverage).alias("width"))
-        .where(F.col("tested") >= MIN_CALIBRATION_VALUES)
-    )
-    normal_width = NormalDist().inv_cdf((1 + coverage) / 2)
-    margin = F.get("spreads", "place") * F.coalesce("width", F.lit(normal_width))
+    margin = F.get("spreads", "place") * F.col("width")
     return (
-        fitted.join(F.broadcast(widths), "pool", "left")
+        fitted.where("trial = 0")
+        .join(_interval_widths(fitted, coverage), "pool", "left")
         .select("*", F.posexplode("forecasts").alias("place", "forecast"))
         .select(
-            *labels,
-            "changepoints",
-            "slope",
+            *timeline.keys,
+            *("observations", "last_period", "changepoints", "slope", "smoothed"),
             (F.col("place") + 1).alias("horizon"),
             "forecast",
             (F.col("forecast") - margin).alias("lower"),
@@ -106,89 +100,107 @@ def changepoint_trend(
     )
 
 
-class _Model(NamedTuple):
-    """A candidate for one series; the one with the least ``criterion`` is the best."""
-
-    criterion: float
-    persistence: float
-    bends: list[int]
-
-
-def _as_arrow(results: list[dict]) -> pa.Array:
-    reals = dict.fromkeys(["forecasts", "spreads", "misses"], pa.list_(pa.float64()))
-    layout = pa.struct({"changepoints": pa.list_(pa.int64()), "slope": pa.float64(), **reals})
-    return pa.array(results, layout)
-
+def _interval_widths(fitted: DataFrame, coverage: float) -> DataFrame:
+    """The ``width`` in spreads for each pool. The value to come counts as one infinite miss."""
+    misses = (
+        fitted.where("trial > 0")
+        .selectExpr("*", "inline(points)")
+        .withColumn("place", F.expr("int(t - array_max(known.t) - 1)"))
+        .selectExpr("pool", "try_divide(abs(y - get(forecasts, place)), get(spreads, place)) miss")
+    )
+    to_come = fitted.selectExpr("pool", "double('inf')").distinct()
+    widths = misses.union(to_come).groupBy("pool").agg(F.percentile_approx("miss", coverage))
+    return widths.toDF("pool", "width").where("width < double('inf')")
 
-def _forecast_and_test(periods: np.ndarray, y: np.ndarray, horizons: int) -> dict:
-    """The forecast, and by how many spreads one made without the last values ``misses`` them."""
-    result = _forecast(periods, y, np.arange(1, horizons + 1))
-    known = periods <= periods[-1] - horizons
-    if known.sum() > MIN_SEGMENT:
-        trial = _forecast(periods[known], y[known], periods[~known] - periods[known][-1])
-        if "spreads" in trial and (trial["spreads"] > 0).all():
-            result["misses"] = np.abs(y[~known] - trial["forecasts"]) / trial["spreads"]
-    return result
 
+class _Model(NamedTuple):
+    """A candidate with a row for each series; the least ``criterion`` is the best."""
 
-def _forecast(periods: np.ndarray, y: np.ndarray, ahead: np.ndarray) -> dict:
+    criterion: np.ndarray
+    persistence: float
+    bends: np.ndarray
+
+
+def _fit_alike(periods: pa.Array, values: pa.Array, horizons: int, steps: float | None) -> pa.Array:
+    """Fit the series that have the same periods together, as the rows of one matrix."""
+    alike, results = {}, []
+    for number, (t, y) in enumerate(zip(periods.to_pylist(), values.to_pylist(), strict=True)):
+        results.append({"changepoints": [], "smoothed": 0, "forecasts": y[-1:] * horizons})
+        if len(y) > 1 and all(abs(each) < _LARGEST_VALUE for each in y):
+            alike.setdefault(tuple(t), {})[number] = y
+    for t, members in alike.items():
+        observed = np.array(list(members.values()), float)
+        y = observed if steps is None else _without_spikes(observed, steps)
+        fits = {**_forecast(np.array(t), y, horizons), "smoothed": (y != observed).sum(1)}
+        for row, number in enumerate(members):
+            results[number] = {name: column[row] for name, column in fits.items()}
+    layout = {"changepoints": pa.list_(pa.int64()), "slope": pa.float64(), "smoothed": pa.int32()}
+    reals = dict.fromkeys(["forecasts", "spreads"], pa.list_(pa.float64()))
+    return pa.array(results, pa.struct(layout | reals))
+
+
+def _forecast(periods: np.ndarray, y: np.ndarray, horizons: int) -> dict:
     """Average the forecasts of the likely models, which is steadier than trusting the best."""
-    if len(y) == 1 or not (np.abs(y) < _LARGEST_VALUE).all():
-        return {"changepoints": [], "forecasts": np.full(len(ahead), y[-1])}
-    t, y = (periods - periods[-1]).astype(float), _without_spikes(y)
-    models = sorted(model for share in PERSISTENCES for model in _models(t, y, share))
-    odds = np.exp([(models[0].criterion - model.criterion) / 2 for model in models])
-    odds = odds[odds >= _LEAST_ODDS]
-    slopes, forecasts, variances = zip(
-        *(_extend(model, t, y, ahead) for model in models[: len(odds)]), strict=True
-    )
-    result = {
-        "changepoints": periods[models[0].bends],
-        "slope": slopes[0],
-        "forecasts": np.average(forecasts, axis=0, weights=odds),
+    t, ahead = (periods - periods[-1]).astype(float), np.arange(1.0, horizons + 1)
+    models = [model for share in PERSISTENCES for model in _models(t, y, share)]
+    criteria = np.array([model.criterion for model in models])
+    odds = np.exp((criteria.min(0) - criteria) / 2)
+    odds[odds < _LEAST_ODDS] = 0
+    extended = np.zeros((3, *odds.shape, horizons))
+    for number in np.flatnonzero(odds.any(1)):
+        (_, share, bends), likely = models[number], odds[number] > 0
+        extended[:, number, likely] = _extend(t, y[likely], share, t[bends[likely]], ahead)
+    _, forecasts, variances = np.einsum("qmsh,ms->qsh", extended, odds / odds.sum(0))
+    best = criteria.argmin(0)
+    return {
+        "changepoints": [periods[models[number].bends[row]] for row, number in enumerate(best)],
+        "slope": extended[0, best, np.arange(len(y)), 0],
+        "forecasts": forecasts,
+        **({"spreads": np.sqrt(variances)} if len(t) > 2 else {}),
     }
-    if len(y) > 2:
-        result["spreads"] = np.sqrt(np.average(variances, axis=0, weights=odds))
-    return result
 
 
 def _extend(
-    model: _Model, t: np.ndarray, y: np.ndarray, ahead: np.ndarray
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """One model's last slope, and its forecasts with their variances."""
-    whiten, design = _whitening(t, model.persistence), _design(t, t[model.bends])
+    t: np.ndarray, y: np.ndarray, persistence: float, bends: np.ndarray, ahead: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """One model's last slopes, forecasts and their variances, each by series and horizon."""
+    whiten, design = _whitening(t, persistence), _design(t, bends)
     solver = np.linalg.pinv(whiten @ design)
-    weights = solver @ whiten @ y
+    weights = np.matvec(solver, y @ whiten.T)
     # A bend uses up two degrees of freedom: its place and its size.
-    freedom = max(len(y) - 2 - 2 * len(model.bends), 1)
-    noise = np.sum((whiten @ (y - design @ weights)) ** 2) / freedom
+    freedom = max(len(t) - 2 - 2 * bends.shape[1], 1)
+    noise = _squares((y - np.matvec(design, weights)) @ whiten.T) / freedom
 
-    fading = model.persistence**ahead
-    future = _design(ahead, t[model.bends]) - np.outer(fading, design[-1])
+    fading = persistence**ahead
+    future = _design(ahead, bends) - fading[:, None] * design[:, -1:]
     # A doubtful slope is extended only in part: by half if it is two standard errors.
-    slope, doubt = weights[1:].sum(), 4 * noise * np.sum(solver[1:].sum(axis=0) ** 2)
-    withheld = slope * (doubt / (doubt + slope**2 or 1))
-    forecasts = future @ weights + fading * y[-1] - withheld * ahead
+    slope, doubt = weights[:, 1:].sum(1, keepdims=True), 4 * noise * _squares(solver[:, 1:].sum(1))
+    withheld = slope * (doubt / (doubt + slope**2 + np.finfo(float).tiny))
+    forecasts = np.matvec(future, weights) + fading * y[:, -1:] - withheld * ahead
 
-    bending = np.sum(weights[2:] ** 2) / -t[0] * ahead * (ahead + 1) * (2 * ahead + 1) / 6
-    variances = noise * (1 - fading**2 + np.sum((future @ solver) ** 2, axis=1)) + bending
-    return slope, forecasts, variances
+    bending = _squares(weights[:, 2:]) / -t[0] * ahead * (ahead + 1) * (2 * ahead + 1) / 6
+    variances = noise * (1 - fading**2 + _squares(future @ solver)[..., 0]) + bending
+    return np.broadcast_arrays(slope, forecasts, variances)
 
 
-def _without_spikes(y: np.ndarray) -> np.ndarray:
-    steps = np.diff(y)
-    if len(y) <= MIN_SEGMENT or not steps.any():
+def _without_spikes(y: np.ndarray, spike_steps: float) -> np.ndarray:
+    if y.shape[1] <= MIN_SEGMENT:
         return y
-    limit = SPIKE_STEPS * np.median(np.abs(steps[steps != 0]))
-    middle = np.median([y[:-2], y[1:-1], y[2:]], axis=0)
-    inner = np.where(np.abs(y[1:-1] - middle) > limit, middle, y[1:-1])
+    limit = spike_steps * np.ma.median(np.ma.masked_equal(np.abs(np.diff(y)), 0), axis=1).filled(0)
+    middle = np.median([y[:, :-2], y[:, 1:-1], y[:, 2:]], axis=0)
+    inner = np.where(np.abs(y[:, 1:-1] - middle) > limit[:, None], middle, y[:, 1:-1])
     # No later value can tell a last spike from a lasting step, so it is only reined in.
-    expected = (inner[-1], 2 * inner[-1] - inner[-2])
-    return np.r_[y[0], inner, np.clip(y[-1], min(expected) - limit, max(expected) + limit)]
+    low, high = np.sort([inner[:, -1], 2 * inner[:, -1] - inner[:, -2]], axis=0)
+    return np.column_stack([y[:, 0], inner, np.clip(y[:, -1], low - limit, high + limit)])
+
+
+def _squares(values: np.ndarray) -> np.ndarray:
+    return np.square(values).sum(-1, keepdims=True)
 
 
 def _design(t: np.ndarray, bends: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(t)), t, np.maximum(t[:, None] - bends, 0)])
+    line = np.broadcast_to(np.vander(t, 2, increasing=True), (len(bends), len(t), 2))
+    return np.concatenate([line, np.maximum(t[:, None] - bends[:, None], 0)], axis=2)
 
 
 def _whitening(t: np.ndarray, persistence: float) -> np.ndarray:
@@ -198,25 +210,19 @@ def _whitening(t: np.ndarray, persistence: float) -> np.ndarray:
 
 
 def _models(t: np.ndarray, y: np.ndarray, persistence: float) -> Iterator[_Model]:
-    """The best placing for each number of bends, scored by restricted likelihood."""
-    count, whiten = len(y), _whitening(t, persistence)
-    design = whiten @ _design(t, t)
+    """The best placing for each number of bends that has room, scored by restricted likelihood."""
+    count, whiten = len(t), _whitening(t, persistence)
+    design = whiten @ _design(t, t[None])[0]
     line, scale = np.linalg.qr(design[:, :2])
-    hinges, left = (part - line @ (line.T @ part) for part in (design[:, 2:], whiten @ y))
+    hinges, left = (part - line @ (line.T @ part) for part in (design[:, 2:], whiten @ y.T))
     gram, moments = hinges.T @ hinges, hinges.T @ left
     stretch = np.log(np.abs(np.diag(scale))).sum() - np.log(np.diag(whiten)).sum()
-    negligible = 1e-12 * (y @ y) + np.finfo(float).tiny
-
-    def scored(error: float, bends: list[int]) -> _Model:
-        misfit = (count - 2) * math.log(max(error, negligible)) + 2 * stretch
-        return _Model(misfit + 3 * len(bends) * math.log(count), persistence, bends)
-
-    yield scored(left @ left, [])
-    for bends in range(1, min(MAX_CHANGEPOINTS, (count - 1) // MIN_SEGMENT - 1) + 1):
+    negligible = 1e-12 * _squares(y)[:, 0] + np.finfo(float).tiny
+    for bends in range(max((count - 1) // MIN_SEGMENT, 1)):
         slack = range(count - (bends + 1) * MIN_SEGMENT)
-        placings = np.array(list(itertools.combinations_with_replacement(slack, bends)))
+        placings = np.array(list(itertools.combinations_with_replacement(slack, bends)), int)
         placings += MIN_SEGMENT * np.arange(1, bends + 1)
-        targets = moments[placings][:, :, None]
-        sizes = np.linalg.solve(gram[placings[:, :, None], placings[:, None, :]], targets)
-        errors = left @ left - (sizes * targets).sum(axis=(1, 2))
-        yield scored(errors.min(), placings[errors.argmin()].tolist())
+        sizes = np.linalg.solve(gram[placings[:, :, None], placings[:, None, :]], moments[placings])
+        errors = np.square(left).sum(0) - (sizes * moments[placings]).sum(1)
+        misfit = (count - 2) * np.log(np.maximum(errors.min(0), negligible)) + 2 * stretch
+        yield _Model(misfit + 3 * bends * np.log(count), persistence, placings[errors.argmin(0)])

@@ -1,4 +1,4 @@
-"""Oil forecasts from each series' own past. Filings without a well or valid year are ignored."""
+"""Oil forecasts from each series' own past. Filings without a valid year are ignored."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from wellmart.operators.decline import fit_hyperbolic, rate_at
 from wellmart.operators.joins import join_null_safe
 from wellmart.operators.series import Timeline
 from wellmart.operators.summaries import totals_by
-from wellmart.plans.lifecycle import WELL_TIMELINE, within_valid_years
+from wellmart.plans.lifecycle import WELL_TIMELINE, is_valid_year, within_valid_years
 from wellmart.sources.scratch import materialize
 
 HORIZONS = 3
@@ -23,21 +23,19 @@ MOVING_AVERAGE_YEARS = 3
 INTERVAL_COVERAGE = 0.8
 BACKTEST_ORIGINS = 10
 MIN_DECLINE_POINTS = 5
-# A well is taken to be shut in below this many barrels a year, or after this many more years.
+# A well is taken to be shut in below this many barrels a year.
 ECONOMIC_LIMIT_BBL = 10.0
-MAX_REMAINING_YEARS = 30
+# A year's oil this many typical steps away from its neighbours is taken for a misreport.
+SPIKE_STEPS = 5.0
 
 _SERIES = Timeline(("level", WELL), YEAR)
 _FIELDS = Timeline(("level", FIELD), YEAR)
 _NAMES = {"forecast_period": "forecast_year", "forecast": "forecast_oil_bbl"}
 
 
-def oil_series(staged: DataFrame, as_of: date, level: str = "well", key: str = WELL) -> DataFrame:
-    """Yearly oil for each value of ``key``, and at the level ``total`` for all filings together."""
-    valid = within_valid_years(staged, as_of)
-    each = totals_by(valid, [key, YEAR], [OIL]).select(F.lit(level).alias("level"), "*")
-    together = totals_by(valid, [YEAR], [OIL]).withColumn("level", F.lit("total"))
-    return each.unionByName(together, allowMissingColumns=True)
+def oil_series(staged: DataFrame, as_of: date) -> DataFrame:
+    """Yearly oil for each well, and at the level ``total`` for all wells together."""
+    return _with_total(within_valid_years(staged, as_of), "well", WELL)
 
 
 def naive(staged: DataFrame, as_of: date, horizons: int = HORIZONS) -> DataFrame:
@@ -64,16 +62,26 @@ def backtest(staged: DataFrame, as_of: date, years: int = MOVING_AVERAGE_YEARS)
 
 
 def bending_trend(
-    staged: DataFrame, as_of: date, horizons: int = HORIZONS, coverage: float = INTERVAL_COVERAGE
+    staged: DataFrame,
+    as_of: date,
+    horizons: int = HORIZONS,
+    coverage: float = INTERVAL_COVERAGE,
+    spike_steps: float | None = SPIKE_STEPS,
 ) -> DataFrame:
-    """Forecasts with intervals, in total and per production field; none is below 0 barrels."""
-    trends = changepoint_trend(_field_series(staged, as_of), _FIELDS, OIL, horizons, coverage)
+    """Forecasts with intervals, in total and per production field; none is below 0 barrels.
+
+    Filings count with or without a well. Each level learns its intervals from its own past.
+    ``smoothed_years`` counts the years taken for misreports; ``spike_steps=None`` takes none.
+    """
+    series = _field_series(staged, as_of)
+    trends = changepoint_trend(series, _FIELDS, OIL, horizons, coverage, ["level"], spike_steps)
     return trends.select(
         "level",
         FIELD,
         "horizon",
         F.expr("last_period + horizon AS forecast_year"),
         "observations",
+        F.col("smoothed").alias("smoothed_years"),
         F.expr("size(changepoints) AS changepoints"),
         F.expr("array_max(changepoints) AS last_changepoint_year"),
         "slope",
@@ -94,7 +102,9 @@ def bending_trend_backtest(
         "origin_year", F.explode(F.sequence(F.lit(last_origin - origins + 1), F.lit(last_origin)))
     ).where(f"{YEAR} <= origin_year")
     trials = Timeline(("origin_year", *_FIELDS.keys), YEAR)
-    forecasts = changepoint_trend(past, trials, OIL, horizons, INTERVAL_COVERAGE, ["origin_year"])
+    forecasts = changepoint_trend(
+        past, trials, OIL, horizons, INTERVAL_COVERAGE, ["origin_year", "level"], SPIKE_STEPS
+    )
     same_step = [*trials.keys, "horizon"]
     for name, method in {"naive": baselines.naive, "line": baselines.linear_trend}.items():
         rival = method(past, trials, OIL, horizons).selectExpr(*same_step, f"forecast AS {name}")
@@ -127,33 +137,47 @@ def decline_curves(staged: DataFrame, as_of: date) -> DataFrame:
 
 
 def remaining_oil(
-    curves: DataFrame,
-    as_of: date,
-    economic_limit: float = ECONOMIC_LIMIT_BBL,
-    max_years: int = MAX_REMAINING_YEARS,
+    staged: DataFrame, as_of: date, economic_limit: float = ECONOMIC_LIMIT_BBL
 ) -> DataFrame:
-    """What each well that produced in the as-of year has left, if it follows its decline curve."""
-    future = F.transform(
-        F.sequence(F.lit(1), F.lit(max_years)),
-        lambda ahead: rate_at(F.col("last_year") - F.col("peak_year") + ahead),
+    """What each well that produced oil in the as-of year has left, if it follows its decline curve.
+
+    Both the time from that year's end to the limit and the area under the curve until then have a
+    closed form. ``outlook`` is ``declining``, or ``below_limit`` if both are 0. They are null if it
+    is ``not_declining``, or if there are ``too_few_years`` since the peak to fit a curve.
+    """
+    last_year = totals_by(staged.where(F.col(YEAR) == as_of.year), [WELL], [OIL])
+    wells = last_year.where(f"{OIL} > 0").join(decline_curves(staged, as_of), WELL, "left")
+    # A year's oil is the rate at its middle.
+    age, b = as_of.year + 0.5 - F.col("peak_year"), F.col("b")
+    fall = F.log(F.greatest(rate_at(age) / economic_limit, F.lit(1.0)))
+    pace = F.try_divide(1 + b * F.col("decline") * age, "decline")
+    share = F.coalesce(F.try_divide(F.expm1((b - 1) * fall), b - 1), fall)
+    outlook = (
+        F.when(b.isNull(), "too_few_years")
+        .when(fall == 0, "below_limit")
+        .when(pace.isNull(), "not_declining")
+        .otherwise("declining")
     )
-    return (
-        curves.where(F.col("last_year") == as_of.year)
-        .withColumn("paying", F.filter(future, lambda oil: oil >= economic_limit))
-        .select(
-            WELL,
-            "next_oil_bbl",
-            F.size("paying").alias("remaining_years"),
-            F.aggregate("paying", F.lit(0.0), lambda so_far, oil: so_far + oil).alias(
-                "remaining_oil_bbl"
-            ),
-            "log_rmse",
-        )
+    nothing_left = F.when(F.col("outlook") == "below_limit", 0.0)
+    return wells.withColumn("outlook", outlook).select(
+        WELL,
+        "outlook",
+        "next_oil_bbl",
+        nothing_left.otherwise(pace * F.expm1(b * fall) / b).alias("remaining_years"),
+        nothing_left.otherwise(pace * rate_at(age) * share).alias("remaining_oil_bbl"),
+        "log_rmse",
     )
 
 
+def _with_total(filings: DataFrame, level: str, key: str) -> DataFrame:
+    each = totals_by(filings, [key, YEAR], [OIL]).select(F.lit(level).alias("level"), "*")
+    together = totals_by(filings, [YEAR], [OIL]).withColumn("level", F.lit("total"))
+    return each.unionByName(together, allowMissingColumns=True)
+
+
 def _field_series(staged: DataFrame, as_of: date) -> DataFrame:
-    return oil_series(staged, as_of, "field", FIELD).where(f"{FIELD} IS DISTINCT FROM ''")
+    series = _with_total(staged.where(is_valid_year(as_of)), "field", FIELD)
+    return series.where(f"{FIELD} IS DISTINCT FROM ''")
 
 
 def _barrels(estimate: str) -> Column:

@@ -20,9 +20,14 @@ OUTLIER_SCORE = 10
 OUTLIER_MIN_YEARS = 5
 
 
+def is_valid_year(as_of: date) -> str:
+    """The condition that a row has a year in which a filing can have been made."""
+    return f"{YEAR} BETWEEN {FIRST_YEAR} AND {as_of.year}"
+
+
 def within_valid_years(rows: DataFrame, as_of: date) -> DataFrame:
-    """The rows that have a well and a year in which a filing can have been made."""
-    return rows.where(f"{WELL} IS NOT NULL AND {YEAR} BETWEEN {FIRST_YEAR} AND {as_of.year}")
+    """The rows that have a well and a valid year."""
+    return rows.where(f"{WELL} IS NOT NULL AND {is_valid_year(as_of)}")
 
 
 def dense_oil_series(well_years: DataFrame, as_of: date) -> DataFrame:
@@ -56,9 +61,10 @@ def oil_bridge(well_years: DataFrame, as_of: date) -> DataFrame:
 
     A well is ``new`` in its first year, ``returned`` after a skipped one, and ``stopped`` in the
     first year for which it did not file. Otherwise its oil ``rose``, ``fell`` or was ``steady``.
+    The change in the oil that was filed without a well has the cause ``no_well``.
     """
     year, oil, timeline = F.col(YEAR), F.col(OIL), WELL_TIMELINE
-    steps = within_valid_years(well_years, as_of).withColumns(
+    steps = well_years.where(is_valid_year(as_of)).withColumns(
         {
             "is_first": timeline.previous(YEAR).isNull(),
             "before": F.when(timeline.continues(), timeline.previous(OIL)),
@@ -78,10 +84,10 @@ def oil_bridge(well_years: DataFrame, as_of: date) -> DataFrame:
         {YEAR: year + 1, "cause": F.when(F.col("stops"), "stopped"), "oil_change_bbl": -oil},
     ]
     return (
-        steps.select(as_rows(effects))
+        steps.select(WELL, as_rows(effects))
         .where("cause IS NOT NULL")
-        .groupBy(YEAR, "cause")
-        .agg(F.count("*").alias("wells"), total("oil_change_bbl"))
+        .groupBy(YEAR, F.expr(f"if({WELL} IS NULL, 'no_well', cause) AS cause"))
+        .agg(F.count(WELL).alias("wells"), total("oil_change_bbl"))
     )
 
 
