@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import csv
+import inspect
 import io
 import itertools
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from operator import itemgetter
 from pathlib import Path
 from typing import Any
@@ -22,6 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wellmart.filings import GAS, MONTHS, OIL, SOURCE_HEADERS, WATER, WELL, YEAR
 from wellmart.jobs import inputs
+from wellmart.jobs.catalogue import all_jobs
+
+# The end of the last year that the sample tables cover; the SQL statements assume it.
+AS_OF = date(2024, 12, 31)
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -83,6 +88,13 @@ def read_csv_file(uri: str) -> list[list[str]]:
         return list(csv.reader(file))
 
 
+def run_job(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
+    """Run a ready-made job, as of ``AS_OF`` if it takes a date."""
+    job = all_jobs()[name]
+    dated = {"as_of": AS_OF} if "as_of" in inspect.signature(job).parameters else {}
+    return job(spark, data_dir, **dated)
+
+
 def run_sql(data_dir: str, query: str) -> pa.Table:
     """Run a query in DuckDB with the input tables as views."""
     with duckdb.connect() as connection:

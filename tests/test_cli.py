@@ -63,6 +63,12 @@ def test_load_tells_by_its_status_whether_the_delivery_is_taken(command, export,
     assert warehouse.read("raw.annual_production").count() == 2
 
 
+def test_vet_and_append_tell_by_their_status_whether_a_file_is_refused(command, export, warehouse):
+    assert command("vet", export([*FILINGS, filing("002", 2024, -1)]), "--rows", "1") == 1
+    assert command("append", export()) == 0
+    assert warehouse.read("raw.annual_production_appended").count() == 2
+
+
 def test_refresh_and_check_fail_on_errors_then_explore(command, export, warehouse, tmp_path):
     for kind in ("status", "type"):
         (tmp_path / f"well_{kind}_codes.csv").write_text(f"{kind}_code,{kind}_desc\nAA,Any\n")
@@ -74,6 +80,7 @@ def test_refresh_and_check_fail_on_errors_then_explore(command, export, warehous
     assert command("check") == 0
     assert command("check", "--checks", str(tmp_path / "checks.yml")) == 1
     assert command("explore") == 0
+    assert command("explore", "--offline") == 0
     assert read_csv_file(warehouse.export_path("yearly_oil_series.csv"))[2] == ["2024-01-01", "4.0"]
 
 

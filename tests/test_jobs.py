@@ -7,13 +7,14 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_job, run_sql
 from wellmart.jobs import sql
 from wellmart.jobs.catalogue import all_jobs, summary
 
 JOBS = all_jobs()
 STATED = [name for name in JOBS if name in sql.statement_names()]
 UNSTATED = [name for name in JOBS if name not in STATED]
+DESCRIBING_COLUMNS = ("approx_column_cardinality", "catalog_statistics", "publish_data_dictionary")
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +22,7 @@ def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
     """The result for each selected case. Small jobs mostly plan, so several run at a time."""
 
     def run(name: str, data_dir: str):
-        return JOBS[name](spark, data_dir).toArrow()
+        return run_job(spark, name, data_dir).toArrow()
 
     cases = [
         (item.callspec.params["name"], item.callspec.params["tables"])
@@ -52,9 +53,8 @@ def test_statement_is_not_only_compared_on_empty_results(name, awkward_dir, samp
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", UNSTATED)
 def test_job_without_a_statement_has_rows_exactly_when_its_input_has(results, name, tables):
-    describes_columns = name in ("approx_column_cardinality", "catalog_statistics")
     has_rows = results[name, tables].result().num_rows > 0
-    assert has_rows == (tables == "awkward_dir" or describes_columns)
+    assert has_rows == (tables == "awkward_dir" or name in DESCRIBING_COLUMNS)
 
 
 def test_every_job_describes_itself_in_one_sentence():

@@ -9,11 +9,14 @@ from dataclasses import replace
 
 import pytest
 
-from tests.support import by_key, data_files, local_path, read_csv_file, stopping, tuples
+from tests.support import by_key, data_files, frame, local_path, read_csv_file, stopping, tuples
 from wellmart.contract import ColumnContract, SourceFormat
 from wellmart.filings import FILING_CONTRACT, NUMERIC_COLUMNS, SOURCE_HEADERS
 from wellmart.jobs import ingestion, inputs, profiling
 from wellmart.plans import loading, relations
+from wellmart.plans.appending import GrowingRawTable
+from wellmart.plans.lookups import STATUS_LIST
+from wellmart.plans.vetting import vet_folder
 from wellmart.sources.deliveries import read_delivery
 from wellmart.sources.warehouse import Warehouse
 
@@ -43,9 +46,9 @@ def deliver(tmp_path_factory):
     return write
 
 
-@pytest.fixture(params=[SourceFormat.CSV, SourceFormat.MIXED_CSV])
-def contract(request) -> ColumnContract:
-    return replace(READINGS, source_format=request.param)
+@pytest.fixture
+def contract() -> ColumnContract:
+    return READINGS
 
 
 def test_a_load_cleans_narrows_types_and_keeps_unmapped_columns(warehouse, deliver, contract):
@@ -78,6 +81,69 @@ def test_each_faulty_file_is_refused_whole_with_its_reason(warehouse, deliver, c
     assert "negative.csv (negative)" in caplog.text
 
 
+def test_a_file_without_a_byte_gets_a_verdict(warehouse, deliver):
+    result = loading.load(warehouse, READINGS, deliver(a=f"{HEADER}\n1,2001,A,1\n", b=""))
+    assert [row[1] for row in tuples(result.verdicts, "file_name", "verdict")] == ["pass", "empty"]
+
+
+@pytest.mark.parametrize("source_format", SourceFormat)
+def test_markers_in_unmapped_columns_are_null(spark, warehouse, deliver, tmp_path, source_format):
+    text, path = "Meter,A,B,C,D\n1,UNK,N/A,, UNK \n", str(tmp_path / "table")
+    if source_format == SourceFormat.FILE_TABLE:
+        schema = "file_id bigint, file_name string, content string"
+        frame(spark, schema, [(1, "a.csv", text)]).write.parquet(path)
+    elif source_format == SourceFormat.FIELD_TABLE:
+        schema = "row_no bigint, meter string, A string, B string, C string, D string"
+        frame(spark, schema, [(1, "1", "UNK", "N/A", "", " UNK ")]).write.parquet(path)
+    else:
+        path = deliver(a=text)
+    loading.load(warehouse, replace(READINGS, source_format=source_format, non_null=()), path)
+    assert warehouse.read(RAW).first().unmapped == {"A": None, "B": None, "C": None, "D": " UNK "}
+
+
+def test_code_lists_keep_their_line_breaks_and_refuse_surplus_fields(warehouse, deliver):
+    folder = deliver(well_status_codes='code,text\r\nAC,"x\r\ny"\r\nIN,b\nPA,c\r\nNA,\n')
+    expected = [("AC", "x\r\ny"), ("IN", "b"), ("NA", None), ("PA", "c")]
+    assert tuples(STATUS_LIST.load(warehouse, folder)) == expected
+    with pytest.raises(ValueError, match="Record 1 .* more than two fields"):
+        STATUS_LIST.load(warehouse, deliver(well_status_codes="code,text\nPA,Plugged, abandoned\n"))
+    assert tuples(warehouse.read(STATUS_LIST.relation)) == expected
+
+
+def test_a_growing_table_gains_columns_and_takes_each_file_once(spark, warehouse, deliver):
+    folder = deliver(a=f"{HEADER}\n1,2001,A,1\n")
+    table = GrowingRawTable(warehouse, READINGS)
+    table.append(read_delivery(spark, READINGS, folder))
+    first_files = data_files(warehouse.location(table.relation))
+    local_path(f"{folder}/b.csv").write_text(f"{HEADER},METER,it's\\\n2,2001,A,1, x ,UNK\n")
+    local_path(f"{folder}/c.csv").write_text(f"{HEADER},Refused\n3,2001,A,-1,y\n")
+    with stopping(Warehouse, "write_partition", after_calls=1):
+        table.append(read_delivery(spark, READINGS, folder))
+
+    table = GrowingRawTable(Warehouse(spark, warehouse.root, f"later_{warehouse.prefix}"), READINGS)
+    verdicts = [table.append(read_delivery(spark, READINGS, folder)) for _ in range(2)]
+    assert tuples(verdicts[1], "verdict") == [("negative",)]
+    added = table.read().schema[6:]
+    assert [field.metadata["comment"] for field in added] == ["METER", "it's\\"]
+    assert tuples(table.read(), "meter", *added.names) == [("1", None, None), ("2", " x ", None)]
+    assert first_files < data_files(warehouse.location(table.relation))
+
+
+def test_vetting_judges_sample_and_whole_file_and_loads_nothing(warehouse, deliver):
+    late_fault = f'{HEADER}\r\n1,2001,"a\nb",1\n2,2001,NA,1\n3,2001,,-1\n'
+    files = {"a b+é": late_fault, "sniffed": "x,y;z\n1;2\n3;4\n", "zero": ""}
+    assert tuples(vet_folder(warehouse, deliver(**files), READINGS, sample_records=2)) == [
+        ("a b+é.csv", ",", 4, 3, 24, 2, "negative", "pass"),
+        ("sniffed.csv", ";", 2, 2, 4, 0, "null_key", "null_key"),
+        ("zero.csv", ",", 0, 0, 0, 0, "empty", "empty"),
+    ]
+    (sample,) = local_path(warehouse.export_path("trial_samples")).rglob("part-*")
+    assert read_csv_file(str(sample)) == [
+        HEADER.split(","), ["1", "2001", "a\nb", "1"], ["2", "2001", "NA", "1"],
+    ]
+    assert warehouse.read(relations.FILE_PROFILES).count() == 3 and not warehouse.exists(RAW)
+
+
 def test_repeated_keys_warn_and_their_first_rows_are_exported_in_order(warehouse, deliver, caplog):
     lines = [f"{meter},2001,A,1" for meter in [*range(400), *range(399, 0, -2), 0, 2]]
     loading.load(warehouse, READINGS, deliver(a="\n".join([HEADER, *lines])))

@@ -6,11 +6,8 @@ import re
 
 import pytest
 
-from tests.support import plan_text
+from tests.support import plan_text, run_job
 from wellmart.filings import YEAR
-from wellmart.jobs.catalogue import all_jobs
-
-JOBS = all_jobs()
 
 
 def nodes(plan: str, name: str) -> int:
@@ -22,6 +19,7 @@ def nodes(plan: str, name: str) -> int:
     [
         ("stage_annual_production", 1, 0),
         ("csv_header_drift", 1, 0),
+        ("scan_csv_as_text", 1, 1),
         ("merge_well_years", 1, 1),
         ("yearly_totals", 1, 1),
         ("top_wells_lifetime_oil", 1, 1),
@@ -37,24 +35,60 @@ def nodes(plan: str, name: str) -> int:
     ],
 )
 def test_jobs_scan_and_shuffle_no_more_than_they_need(spark, sample_dir, name, scans, shuffles):
-    plan = plan_text(JOBS[name](spark, sample_dir))
+    plan = plan_text(run_job(spark, name, sample_dir))
     assert (nodes(plan, "Scan parquet"), nodes(plan, "Exchange")) == (scans, shuffles)
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
 def test_filings_are_combined_before_they_are_shuffled(spark, sample_dir):
-    plan = plan_text(JOBS["merge_well_years"](spark, sample_dir))
+    plan = plan_text(run_job(spark, "merge_well_years", sample_dir))
     assert plan.index("partial_min(struct") < plan.index("hashpartitioning")
     assert nodes(plan, "Window") == 0
 
 
 def test_columns_and_year_filters_reach_the_scan(spark, sample_dir):
-    plan = plan_text(JOBS["well_dense_series"](spark, sample_dir))
+    plan = plan_text(run_job(spark, "well_dense_series", sample_dir))
     assert "struct<api_well_number:string,oil_produced_bbl:double,reporting_year:bigint>" in plan
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(reporting_year,2024\)", plan)
 
 
 def test_top_wells_are_cut_before_the_shuffle_and_a_year_skips_the_others(spark, sample_dir):
-    plan = plan_text(JOBS["kpi_top_wells_by_oil"](spark, sample_dir).where(f"{YEAR} = 2010"))
+    plan = plan_text(run_job(spark, "kpi_top_wells_by_oil", sample_dir).where(f"{YEAR} = 2010"))
     assert re.search(r"row_number\(\), 10, Partial", plan)
     assert re.search(r"PartitionFilters: .*\(reporting_year#\w+ = 2010\)", plan)
+
+
+def executed_plans(spark, name: str, data_dir: str) -> list[str]:
+    """The plans of all the queries that a job runs, those that it writes on the way included."""
+
+    def so_far() -> dict[int, str]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        runs = store.executionsList(max(store.executionsCount() - 200, 0), 200)
+        runs = (runs.apply(number) for number in range(runs.size()))
+        return {run.executionId(): run.physicalPlanDescription() for run in runs}
+
+    before = max(so_far(), default=-1)
+    run_job(spark, name, data_dir).toArrow()
+    return [plan for number, plan in so_far().items() if number > before]
+
+
+@pytest.mark.parametrize("name", ["mart_check_report", "full_refresh"])
+def test_the_well_years_are_merged_once_per_run(spark, awkward_dir, name):
+    plans = executed_plans(spark, name, awkward_dir)
+    assert sum("partial_max(coalesce(months_in_production" in plan for plan in plans) == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [("merge_by_most_frequent", 2), ("merge_by_first_non_null", 2), ("staging_check_report", 1)],
+)
+def test_the_raw_table_is_scanned_no_more_than_needed(spark, sample_dir, name, scans):
+    plans = "\n".join(executed_plans(spark, name, sample_dir))
+    assert len(re.findall(r"^Location: .*annual_production", plans, re.MULTILINE)) == scans
+
+
+@pytest.mark.parametrize("name", ["stage_annual_production", "merge_well_years"])
+def test_a_year_filter_on_a_view_reaches_the_scan(spark, sample_dir, name):
+    plan = plan_text(run_job(spark, name, sample_dir).where(f"{YEAR} = 2010"))
+    assert re.search(r"PushedFilters: .*EqualTo\(reporting_year,2010\)", plan)

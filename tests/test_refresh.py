@@ -22,7 +22,8 @@ from wellmart.filings import (
     YEAR,
 )
 from wellmart.jobs import inputs, marts
-from wellmart.plans import exploration, kpis, relations
+from wellmart.plans import exploration, kpis, loading, relations
+from wellmart.plans.catalog import DICTIONARY_FILE
 from wellmart.plans.refresh import CORE_RELATIONS, publish_dashboards, publish_views, refresh
 from wellmart.sources.warehouse import Warehouse
 
@@ -177,6 +178,49 @@ def test_the_views_outlive_a_load_that_chooses_other_types(spark, warehouse):
     assert tuples(warehouse.read(relations.WELL_YEARS), MONTHS) == [(3,)]
 
 
+def test_a_load_that_retypes_the_year_publishes_staging_again(warehouse, tmp_path):
+    for number, year in enumerate(["2001", "2001.5", "2003"]):
+        path = tmp_path / f"{number}.csv"
+        path.write_text(f"API Well Number,Reporting Year\n0A,{year}\n")
+        loading.load(warehouse, FILING_CONTRACT, str(path))
+        if number == 0:
+            publish_views(warehouse)
+        assert tuples(warehouse.read(relations.WELL_YEARS), YEAR) == [(2001 + number,)]
+
+
+def test_every_relation_and_column_is_described_in_the_catalog(spark, built):
+    for relation in CORE_RELATIONS.values():
+        assert spark.catalog.getTable(built.name(relation)).description
+        comments = [field.metadata["comment"] for field in built.read(relation).schema]
+        assert len(set(comments)) == len(comments)
+    assert "| between_inclusive | warn |" in local_path(built.export_path(DICTIONARY_FILE)).read_text()
+
+
+def test_the_dictionary_gives_lineage_and_the_worst_check_of_each_column(spark, awkward_dir):
+    rows = by_key(marts.publish_data_dictionary(spark, awkward_dir), "relation", "column_name")
+    assert len(rows) == 18 + 16 + 16 + 18 + 7 + 2 + 2
+    assert all(row["relation_description"] and row["column_description"] for row in rows.values())
+    assert list(rows["raw", YEAR].values())[4:] == [None, None, "unchecked"]
+    assert list(rows["well_years", YEAR].values())[4:] == [
+        "staging", "not_null,unique_combination", "error",
+    ]
+    assert list(rows["dim_well", "well_sk"].values())[4:] == [
+        "well_status_codes,well_type_codes,well_years", "not_null,unique", "pass",
+    ]
+
+
+def test_the_snapshot_can_be_chosen_although_the_mart_has_moved_on(built, warehouse):
+    well_years = built.read(relations.WELL_YEARS)
+    warehouse.write(relations.WELL_YEARS, well_years)
+    exploration.load_well_years(warehouse)
+    later = well_years.where(f"{WELL} != '0C'").replace("A later", "A renamed").fillna("")
+    mart = warehouse.write(relations.WELL_YEARS, later)
+    assert tuples(exploration.changes_since(exploration.read_snapshot(warehouse), mart)) == [
+        ("0A", 2003, "changed", "well_name", 602, 602),
+        ("0C", 2010, "removed", None, 0, None),
+    ]
+
+
 def test_a_refresh_restarted_after_stops_ends_with_the_same_relations(built, warehouse, delivery):
     for writes in (2, 5):
         with stopping(Warehouse, "write", after_calls=writes):

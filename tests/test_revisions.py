@@ -5,11 +5,24 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, data_files, run_sql, stopping
-from wellmart.jobs import inputs, sql
-from wellmart.plans import relations
+from tests.support import (
+    AS_OF,
+    assert_same_rows,
+    data_files,
+    filing,
+    report,
+    run_sql,
+    stopping,
+    tuples,
+    write_tables,
+)
+from wellmart.filings import OIL, WELL
+from wellmart.jobs import inputs, marts, sql
+from wellmart.plans import kpis, quality, relations
+from wellmart.plans.increments import CurrentStar
+from wellmart.plans.lookups import CODE_LISTS
 from wellmart.plans.revisions import CorrectedFact, CurrentWells, StoredWellYears
-from wellmart.plans.star import well_profiles
+from wellmart.plans.star import publish_dim_well
 from wellmart.sources.warehouse import Warehouse
 
 
@@ -31,16 +44,16 @@ def test_older_corrections_in_a_later_batch_undo_nothing(
 ):
     fact = CorrectedFact(warehouse)
     fact.create(inputs.well_years(spark, awkward_dir))
-    for step in ("write_partitions", "append"):
+    for step in ("revise_partitions", "append"):
         with stopping(Warehouse, step):
             fact.apply(batches[0])
     for batch in batches:
         fact.apply(batch)
     assert_same_rows(fact.read(), expected("upsert_fact_corrections"))
 
-    files = data_files(warehouse.location(relations.CORRECTED_FACT))
+    files = data_files(warehouse.location(relations.FACT))
     fact.apply(batches[0].union(batches[1]))
-    assert data_files(warehouse.location(relations.CORRECTED_FACT)) == files
+    assert data_files(warehouse.location(relations.FACT)) == files
 
     fact.create(inputs.well_years(spark, awkward_dir))
     fact.apply(batches[0].union(batches[1]))
@@ -70,11 +83,47 @@ def test_late_filings_count_once_across_batches_and_stops(
 def test_the_well_dimension_keeps_the_last_filed_values_whenever_they_came(
     spark, warehouse, awkward_dir, batches, expected
 ):
-    wells = CurrentWells(warehouse, inputs.read_table(spark, awkward_dir, "well_status_codes"))
-    wells.create(well_profiles(inputs.well_years(spark, awkward_dir)))
+    dimension = publish_dim_well(inputs.with_well_years(spark, awkward_dir, warehouse, CODE_LISTS))
+    wells = CurrentWells(warehouse)
+    with stopping(Warehouse, "revise_partitions"):
+        wells.apply(batches[0])
     for batch in batches:
         wells.apply(batch)
     once = wells.read().toArrow()
-    assert_same_rows(once.drop("change"), expected("upsert_dim_well").drop("change"))
+    assert_same_rows(once, expected("upsert_dim_well"))
+    assert warehouse.read(relations.DIM_WELL).columns == dimension.columns
     wells.apply(batches[1])
     assert_same_rows(wells.read(), once)
+
+
+def test_corrections_show_in_the_published_views_and_keep_the_fact_valid(spark, warehouse, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "tables",
+        annual_production=[filing("A", 2020, 30), filing("B", 2020, 20), filing("C", 2020, 10)],
+        late_reports=[
+            report(1, "withdrawal", "2025-01-01", filing("A", 2020)),
+            report(2, "correction", "2025-01-02", filing("C", 2020, 25)),
+        ],
+    )
+    marts.kpi_top_wells_by_oil(spark, data_dir, warehouse)
+    CorrectedFact(warehouse).apply(inputs.read_table(spark, data_dir, inputs.REPORTS))
+    leaders = kpis.top_wells_of_year(warehouse)
+    assert tuples(leaders, "oil_rank", WELL, OIL) == [(1, "C", 25), (2, "B", 20)]
+    checked = quality.run_suites(warehouse, [quality.fact_suite()], relations.FACT_REPORT)
+    assert set(tuples(checked, "status")) == {("pass",)}
+
+
+def test_the_star_equals_a_rebuild_after_stops_repeats_and_a_lost_catalog(
+    spark, warehouse, awkward_dir, batches, expected
+):
+    current = CurrentStar(inputs.with_staging(spark, awkward_dir, warehouse, CODE_LISTS), AS_OF)
+    current.publish()
+    current.apply(batches[0])
+    with stopping(Warehouse, "revise_partitions", after_calls=1):
+        current.apply(batches[1])
+
+    later = Warehouse(spark, warehouse.root, f"later_{warehouse.prefix}")
+    restarted = CurrentStar(inputs.with_staging(spark, awkward_dir, later, CODE_LISTS), AS_OF)
+    for batch in reversed(batches):
+        restarted.apply(batch)
+    assert_same_rows(restarted.overview(), expected("incremental_refresh"))

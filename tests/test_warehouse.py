@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import data_files, frame, local_path, stopping, tuples
 from wellmart.sources.scratch import materialize, shared_folder
+from wellmart.sources.storage import StoragePath
 from wellmart.sources.upsert import RevisableTable
 from wellmart.sources.versions import VersionedTable
 from wellmart.sources.warehouse import Warehouse
@@ -98,17 +99,30 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(warehouse, rows)
     assert untouched and untouched <= data_files(warehouse.location("marts.t"))
 
 
-@pytest.mark.parametrize(("partition_by", "step"), [("part", "write_partitions"), (None, "write")])
-def test_an_upsert_that_stopped_amid_the_files_is_finished(warehouse, rows, partition_by, step):
+@pytest.mark.parametrize("partition_by", ["part", None])
+def test_a_stopped_upsert_counts_wholly_or_not_at_all(warehouse, rows, partition_by):
     table = RevisableTable(warehouse, "marts.t", ("id", "part"), partition_by)
-    table.create(rows(("a", 1, 1), ("b", 1, 1)))
-    with stopping(Warehouse, step):
+    table.create(rows(("a", 1, 1), ("b", 1, 1), ("c", 2, 1)))
+    table.upsert(rows(("c", 2, None)), delete=F.lit(True))
+    with stopping(StoragePath, "write_text"):
+        table.upsert(rows(("b", 1, 9)))
+    with stopping(Warehouse, "finish_revision", after_calls=1):
         table.upsert(rows(("a", 1, 2)))
-    # The worst moment for a stop: the old files are gone and the new ones have not come.
-    for file in data_files(warehouse.location("marts.t")):
-        file.unlink()
-    restarted = RevisableTable(reopened(warehouse), "marts.t", table.keys, partition_by)
-    assert tuples(restarted.read(), *COLUMNS) == [("a", 1, 2), ("b", 1, 1)]
+    for found in (reopened(warehouse).read("marts.t"), table.read()):
+        assert sorted(found.columns) == list(COLUMNS)
+        assert tuples(found, *COLUMNS) == [("a", 1, 2), ("b", 1, 1)]
+    table.create(rows(("z", 1, 0)))
+    assert tuples(table.read(), *COLUMNS) == [("z", 1, 0)]
+
+
+def test_one_changed_key_writes_only_its_bucket_and_writes_it_once(spark, warehouse, rows):
+    table = RevisableTable(warehouse, "marts.t", ("id",))
+    table.create(rows(*((str(number), 0, 0) for number in range(800))))
+    before = data_files(warehouse.root)
+    table.upsert(rows(("7", 0, 1)))
+    written = spark.read.parquet(*map(str, data_files(warehouse.root) - before)).count()
+    assert written == table.read_near(rows(("7", 0, 0))).count() < 100
+    assert (table.read().count(), table.read().where("value = 1").count()) == (800, 1)
 
 
 def test_an_upsert_too_large_to_broadcast_gives_the_same_table(warehouse, rows, monkeypatch):

@@ -1,4 +1,4 @@
-"""The command line: profile, sample, load, refresh, check and explore a delivery, or run a job.
+"""The command line: look at, load, refresh, check and explore a delivery, or run a job.
 
 The exit status is 1 if a load was refused or a check of severity ``error`` failed.
 """
@@ -18,10 +18,10 @@ from wellmart.contract import ColumnContract, SourceFormat
 from wellmart.filings import FILING_CONTRACT
 from wellmart.jobs.catalogue import all_jobs, summary
 from wellmart.operators import gates
-from wellmart.plans import exploration, loading, profiles, quality, refresh, relations
+from wellmart.plans import exploration, loading, profiles, quality, refresh, relations, vetting
+from wellmart.plans.appending import GrowingRawTable
 from wellmart.session import start_session
 from wellmart.settings import read_yaml
-from wellmart.sources.csv_files import read_whole_files
 from wellmart.sources.deliveries import read_delivery
 from wellmart.sources.scratch import materialize
 from wellmart.sources.warehouse import Warehouse
@@ -48,8 +48,8 @@ def _profile(options: argparse.Namespace) -> None:
     """Show and store what CSV files hold, before a contract is written for them."""
     warehouse = _warehouse(options)
     if options.mixed:
-        files = read_whole_files(warehouse.spark, options.input)
-        _show(profiles.publish_profiles(warehouse, files, options.delimiter).drop("preview"))
+        shapes = profiles.publish_folder_profiles(warehouse, options.input, options.delimiter)
+        _show(shapes.drop("preview"))
     else:
         profile = profiles.publish_export_profile(warehouse, options.input, options.delimiter)
         print(f"Delimiter: {profile.delimiter!r}")
@@ -64,6 +64,22 @@ def _sample(options: argparse.Namespace) -> None:
     )
 
 
+def _vet(options: argparse.Namespace) -> int:
+    """Profile and sample each file of a folder and try the loader on it, without loading."""
+    files = vetting.vet_folder(
+        _warehouse(options), options.input, _contract(options), options.rows, options.delimiter
+    )
+    return _show_verdicts(files)
+
+
+def _append(options: argparse.Namespace) -> int:
+    """Add a delivery's new files to a raw table that gains a column for each unknown header."""
+    warehouse, contract = _warehouse(options), _contract(options)
+    delivery = read_delivery(warehouse.spark, contract, options.input)
+    verdicts = GrowingRawTable(warehouse, contract).append(delivery)
+    return _show_verdicts(verdicts.select("file_name", "records", "verdict"))
+
+
 def _load(options: argparse.Namespace) -> int:
     """Clean and validate a delivery and replace the raw table with it."""
     warehouse, contract = _warehouse(options), _contract(options)
@@ -98,7 +114,7 @@ def _check(options: argparse.Namespace) -> int:
 
 def _explore(options: argparse.Namespace) -> None:
     """Export the well-years and their summaries as CSV, from the marts or their last snapshot."""
-    _show(exploration.export_exploration(_refreshed_warehouse(options)))
+    _show(exploration.export_exploration(_refreshed_warehouse(options), options.offline))
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -146,6 +162,11 @@ def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=60)
 
 
+def _show_verdicts(files: DataFrame) -> int:
+    _show(files.orderBy("file_name"))
+    return int(not files.where(files["verdict"].isin(*gates.REFUSING_VERDICTS)).isEmpty())
+
+
 def _show_outcome(report: DataFrame) -> int:
     _show(report)
     return int(not report.where("status = 'error'").isEmpty())
@@ -174,6 +195,13 @@ def _parser() -> argparse.ArgumentParser:
     sample.add_argument("output", help="the CSV file to write")
     sample.add_argument("--rows", type=int, default=profiles.SAMPLE_RECORDS)
 
+    vet = command(_vet, _csv_options, _warehouse_options)
+    vet.add_argument("--contract", help="a YAML column contract; by default that of filings")
+    vet.add_argument("--rows", type=int, default=profiles.SAMPLE_RECORDS)
+    vet.set_defaults(format=None)
+
+    command(_append, _delivery_options, _warehouse_options)
+
     load = command(_load, _delivery_options, _warehouse_options).add_mutually_exclusive_group()
     load.add_argument("--dry-run", action="store_true", help="validate, but change no table")
     load.add_argument(
@@ -187,7 +215,9 @@ def _parser() -> argparse.ArgumentParser:
     check = command(_check, _warehouse_options, _as_of_option)
     check.add_argument("--checks", help="a YAML file with further checks per relation")
 
-    command(_explore, _warehouse_options)
+    explore = command(_explore, _warehouse_options)
+    explore.add_argument("--offline", action="store_true", help="use the snapshot, not the marts")
+
     command(_jobs)
 
     run = command(_run, _as_of_option)
@@ -200,7 +230,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _csv_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("input", help="a CSV file, folder or glob")
-    parser.add_argument("--delimiter", help="by default taken from the header")
+    parser.add_argument("--delimiter", help="by default detected")
 
 
 def _delivery_options(parser: argparse.ArgumentParser) -> None:

@@ -82,3 +82,5 @@ NO_VOLUME = f"({OIL} = 0 AND {GAS} = 0)"
 NO_MONTHS = f"({MONTHS} = 0)"
 IS_IDLE = f"({NO_VOLUME} OR {NO_MONTHS})"
 STATES_VALUES = "report_kind IN ('late', 'correction')"
+RESTATES = f"report_kind IN ('correction', 'withdrawal') AND {HAS_KEY}"
+FILING_ORDER = "struct(filed_at, report_id)"

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 
 
+def or_today(day: date | None) -> date:
+    """The given day, or else today."""
+    return day or date.today()
+
+
 def decade_start(year: Column) -> Column:
     """The greatest multiple of ten that is not above the year."""
     return F.try_subtract(year, F.pmod(year, F.lit(10)))

@@ -2,4 +2,5 @@
 
 A job is a function ``(spark, data_dir) -> DataFrame``; ``inputs`` describes the folder. A job that
 publishes tables, views or files also takes a ``warehouse``, and uses a new trial one without it.
+One whose result depends on the date takes ``as_of``, which is today unless it is given.
 """

@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wellmart.filings import FIELD, LOCATION, STATUS
+from wellmart.functions.dates import or_today
 from wellmart.jobs import inputs
-from wellmart.jobs.inputs import AS_OF, RAW
+from wellmart.jobs.inputs import RAW
 from wellmart.plans import lifecycle, networks, performance, star
 
 
@@ -38,13 +39,14 @@ def map_grid_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.grid_totals(inputs.staged(spark, data_dir))
 
 
-def well_dense_series(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def well_dense_series(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Give each well an oil series without gaps, marking and interpolating the skipped years.
 
     Charts and most time series tools need a row for every year. Interpolated oil has a column of
     its own and does not enter the running total.
     """
-    return lifecycle.dense_oil_series(inputs.well_years(spark, data_dir, needing=()), as_of)
+    well_years = inputs.well_years(spark, data_dir, needing=())
+    return lifecycle.dense_oil_series(well_years, or_today(as_of))
 
 
 def well_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,13 +66,13 @@ def well_idle_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.idle_spells(inputs.well_years(spark, data_dir, needing=()))
 
 
-def oil_change_bridge(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def oil_change_bridge(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Explain each year's change in oil by new, returning, rising, falling and stopped wells.
 
     A flat total can hide old wells falling as fast as new ones are added. The causes of a year add
-    up to its change against the year before.
+    up to its change against the year before; oil filed without a well is one of them.
     """
-    return lifecycle.oil_bridge(inputs.well_years(spark, data_dir, needing=()), as_of)
+    return lifecycle.oil_bridge(inputs.well_years(spark, data_dir, needing=()), or_today(as_of))
 
 
 def vintage_decline_curves(spark: SparkSession, data_dir: str) -> DataFrame:

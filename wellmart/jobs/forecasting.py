@@ -7,89 +7,97 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wellmart.filings import TYPE
+from wellmart.functions.dates import or_today
 from wellmart.jobs import inputs
-from wellmart.jobs.inputs import AS_OF
 from wellmart.plans import forecasts, predictions, relations
 from wellmart.sources.warehouse import Warehouse
 
 
-def forecast_naive(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def forecast_naive(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Forecast three years of oil, per well and in total, as the last value over again.
 
     This is the baseline that any other forecast has to beat. Each series continues from its own
     last filed year.
     """
-    return forecasts.naive(inputs.staged(spark, data_dir), as_of)
+    return forecasts.naive(inputs.staged(spark, data_dir), or_today(as_of))
 
 
-def forecast_moving_average(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def forecast_moving_average(
+    spark: SparkSession, data_dir: str, as_of: date | None = None
+) -> DataFrame:
     """At every year of every oil series, forecast the next as the mean of the last three.
 
     Averaging damps a single odd year. Skipped years are passed over, while filed zeros count.
     """
-    return forecasts.moving_average(inputs.staged(spark, data_dir), as_of)
+    return forecasts.moving_average(inputs.staged(spark, data_dir), or_today(as_of))
 
 
-def forecast_linear_trend(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def forecast_linear_trend(
+    spark: SparkSession, data_dir: str, as_of: date | None = None
+) -> DataFrame:
     """Extend the least-squares line of each well's and of the total oil by three years.
 
     A line needs two filed years and is not held above 0, so a negative forecast says that the well
     would run dry by then.
     """
-    return forecasts.linear_trend(inputs.staged(spark, data_dir), as_of)
+    return forecasts.linear_trend(inputs.staged(spark, data_dir), or_today(as_of))
 
 
-def forecast_backtest(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def forecast_backtest(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Measure, year by year, how far off the three baseline forecasts would have been.
 
     Each filed year with at least three before it is forecast from those alone. Use the errors, in
     barrels, to choose a method.
     """
-    return forecasts.backtest(inputs.staged(spark, data_dir), as_of)
+    return forecasts.backtest(inputs.staged(spark, data_dir), or_today(as_of))
 
 
 def forecast_changepoint_trend(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF
+    spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """Forecast three years of total and field oil with a trend that bends, and 80% intervals.
 
     One straight line misleads once a field has passed its peak. The bends are learned from each
     series, and only the stretch after the last one is extended.
     """
-    return forecasts.bending_trend(inputs.staged(spark, data_dir), as_of)
+    return forecasts.bending_trend(inputs.staged(spark, data_dir), or_today(as_of))
 
 
 def forecast_changepoint_backtest(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF
+    spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """Forecast from each of ten past years, and measure the bending trend against what followed.
 
     ``naive_mae`` and ``line_mae`` are the errors of repeating the last value and of one straight
     line. ``coverage`` is the share of values within their interval and should be near 0.8.
     """
-    return forecasts.bending_trend_backtest(inputs.staged(spark, data_dir), as_of)
+    return forecasts.bending_trend_backtest(inputs.staged(spark, data_dir), or_today(as_of))
 
 
-def fit_decline_curves(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def fit_decline_curves(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Fit a hyperbolic decline to each well's oil since its peak, and forecast its next year.
 
     This is the standard model of a depleting well. It needs five years with oil, and ``log_rmse``
     tells how well it fits.
     """
-    return forecasts.decline_curves(inputs.staged(spark, data_dir), as_of)
+    return forecasts.decline_curves(inputs.staged(spark, data_dir), or_today(as_of))
 
 
-def well_remaining_oil(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def well_remaining_oil(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Follow each producing well's decline curve to estimate the years and the oil it has left.
 
-    A well is taken to produce until it falls below ten barrels a year, for 30 years at most.
-    Distrust the estimate where ``log_rmse`` is large.
+    A well is taken to produce until it falls below ten barrels a year, however long that takes.
+    Where that cannot be told, ``outlook`` says why. Distrust the estimate where ``log_rmse`` is
+    large, or where a nearly flat curve runs on for centuries.
     """
-    return forecasts.remaining_oil(fit_decline_curves(spark, data_dir, as_of), as_of)
+    return forecasts.remaining_oil(inputs.staged(spark, data_dir), or_today(as_of))
 
 
 def predict_next_year_oil(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Predict each well's oil in the as-of year from the years before, and report the error.
 
@@ -97,12 +105,15 @@ def predict_next_year_oil(
     year is held out, and the stored error stands beside that of repeating the last value.
     """
     well_years = inputs.well_years(spark, data_dir, needing=())
-    predicted = predictions.next_year_oil(well_years, as_of.year - 1)
+    predicted = predictions.next_year_oil(well_years, or_today(as_of).year - 1)
     return predicted.report(warehouse or Warehouse.trial(spark), relations.OIL_SCORES)
 
 
 def predict_well_going_idle(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Score each productive well's risk of idling in the as-of year, and report the ROC area.
 
@@ -110,7 +121,7 @@ def predict_well_going_idle(
     then happened.
     """
     well_years = inputs.well_years(spark, data_dir, needing=())
-    predicted = predictions.idle_risk(well_years, as_of.year - 1)
+    predicted = predictions.idle_risk(well_years, or_today(as_of).year - 1)
     return predicted.report(warehouse or Warehouse.trial(spark), relations.IDLE_SCORES)
 
 

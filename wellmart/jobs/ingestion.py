@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 
 from wellmart.filings import FILING_CONTRACT, KEY, NUMERIC_COLUMNS
 from wellmart.jobs import inputs
-from wellmart.jobs.inputs import AS_OF, EXPORT, EXPORT_CONTRACT, FILES, FILES_CONTRACT
+from wellmart.jobs.inputs import EXPORT, EXPORT_CONTRACT, FILES, FILES_CONTRACT
 from wellmart.operators import cleaning, gates
 from wellmart.operators.reshape import union_all
 from wellmart.plans import loading, relations
+from wellmart.plans.appending import GrowingRawTable
 from wellmart.plans.lookups import CODE_LISTS
 from wellmart.plans.refresh import refresh
 from wellmart.session import run_together
 from wellmart.sources.csv_export import write_csv_file
-from wellmart.sources.deliveries import RECORD_ORDER, read_delivery
+from wellmart.sources.csv_files import with_header
+from wellmart.sources.deliveries import RECORD_ORDER, from_file_table, read_delivery
 from wellmart.sources.scratch import materialize
 from wellmart.sources.warehouse import Warehouse
 
@@ -43,6 +45,22 @@ def ingest_csv_to_raw(
     return cleaning.cast_columns(raw, dict.fromkeys(NUMERIC_COLUMNS, "double"))
 
 
+def append_with_new_columns(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Store the files with known headers, then append the others and add a column per new header.
+
+    Unlike the map ``unmapped``, such a column can be queried and pruned like any other. The result
+    lists each record's value under every extra header of its file.
+    """
+    table = GrowingRawTable(warehouse or Warehouse.trial(spark), FILES_CONTRACT)
+    files = with_header(inputs.read_table(spark, data_dir, FILES))
+    has_extras = F.exists("header", lambda name: ~name.isin(*FILES_CONTRACT.headers))
+    for delivered in (~has_extras, has_extras):
+        table.append(from_file_table(files.where(delivered), FILES_CONTRACT))
+    return table.extra_values()
+
+
 def ingest_dry_run_report(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -162,7 +180,10 @@ def load_code_lookups(
 
 
 def full_refresh(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Rebuild and check everything from the handed-in files, and summarise each relation.
 

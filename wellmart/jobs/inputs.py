@@ -11,21 +11,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wellmart.contract import SourceFormat
 from wellmart.filings import ATTRIBUTES, FILING_CONTRACT, MONTHS, VOLUMES, YEAR
-from wellmart.plans import relations
+from wellmart.plans import descriptions, relations
 from wellmart.plans.lookups import CODE_LISTS, CodeList
 from wellmart.plans.staging import publish_staging, stage
 from wellmart.plans.well_years import merge_filings, publish_well_years
 from wellmart.sources.warehouse import Warehouse
 
-# The end of the last reporting year that the input tables cover.
-AS_OF = date(2024, 12, 31)
-
 RAW = "annual_production"
 EXPORT = "production_export"
 FILES = "production_files"
@@ -82,8 +78,10 @@ def with_staging(
 ) -> Warehouse:
     """Publish the raw table and the given lookups where they lie, and the staging view."""
     warehouse = warehouse or Warehouse.trial(spark)
-    for relation, table in {relations.RAW: RAW, **{c.relation: c.name for c in codes}}.items():
-        warehouse.attach(relation, table_path(data_dir, table), SCHEMAS[table])
+    warehouse.attach(relations.RAW, table_path(data_dir, RAW), SCHEMAS[RAW], descriptions.RAW)
+    for each in codes:
+        about = descriptions.code_list(each.kind)
+        warehouse.attach(each.relation, table_path(data_dir, each.name), each.schema, about)
     publish_staging(warehouse)
     return warehouse
 

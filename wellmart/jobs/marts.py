@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wellmart.filings import COMPANY, COUNTY, STATUS, TYPE
 from wellmart.jobs import inputs
-from wellmart.jobs.inputs import AS_OF
-from wellmart.plans import kpis, relations, star, well_years
-from wellmart.plans.catalog import write_catalog
+from wellmart.plans import kpis, quality, relations, star, well_years
+from wellmart.plans.catalog import write_catalog, write_dictionary
 from wellmart.plans.lookups import CODE_LISTS, STATUS_LIST, TYPE_LIST
 from wellmart.plans.refresh import CORE_RELATIONS, publish_dimensions
 from wellmart.session import run_together
@@ -74,7 +73,7 @@ def build_dim_year(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
-    as_of: date | None = AS_OF,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Rebuild the year dimension with decades and recency flags; no ``as_of`` means today.
 
@@ -127,7 +126,10 @@ def star_production_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_top_wells_by_oil(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Publish every year's ten largest oil wells; ``kpis.top_wells_of_year`` picks one year.
 
@@ -167,7 +169,10 @@ def kpi_non_productive_wells(
 
 
 def catalog_statistics(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Publish the seven core relations and document their columns, row counts and sizes.
 
@@ -177,3 +182,21 @@ def catalog_statistics(
     warehouse = inputs.with_well_years(spark, data_dir, warehouse, CODE_LISTS)
     publish_dimensions(warehouse, as_of)
     return write_catalog(warehouse, CORE_RELATIONS)
+
+
+def publish_data_dictionary(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    as_of: date | None = None,
+) -> DataFrame:
+    """Publish the core relations and document each column's meaning, lineage and checks.
+
+    The descriptions are comments in the catalog, so any SQL client shows them too. The result is
+    also written as ``data_dictionary.md``.
+    """
+    warehouse = inputs.with_well_years(spark, data_dir, warehouse, CODE_LISTS)
+    merged = publish_dimensions(warehouse, as_of)
+    suites = [quality.staging_suite(as_of), *quality.mart_suites(warehouse, merged)]
+    report = quality.run_suites(warehouse, suites, relations.CHECK_REPORT)
+    return write_dictionary(warehouse, CORE_RELATIONS, report)

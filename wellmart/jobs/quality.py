@@ -8,8 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wellmart.filings import COMPANY, KEY, STATUS, TYPE
+from wellmart.functions.dates import or_today
 from wellmart.jobs import inputs
-from wellmart.jobs.inputs import AS_OF, RAW, REPORTS
+from wellmart.jobs.inputs import RAW, REPORTS
 from wellmart.operators.duplicates import duplicate_rows
 from wellmart.operators.reshape import union_all
 from wellmart.plans import audits, followups, quality, relations, star
@@ -20,7 +21,10 @@ from wellmart.sources.warehouse import Warehouse
 
 
 def staging_check_report(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Run the twelve checks on the staging view and store one row for each.
 
@@ -32,7 +36,10 @@ def staging_check_report(
 
 
 def mart_check_report(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Build the well-years and both dimensions, run their 22 checks and store one row for each.
 
@@ -40,8 +47,8 @@ def mart_check_report(
     code without a lookup row merely warns.
     """
     warehouse = inputs.with_well_years(spark, data_dir, warehouse, CODE_LISTS)
-    publish_dimensions(warehouse, as_of)
-    return quality.run_suites(warehouse, quality.mart_suites(warehouse), relations.MART_REPORT)
+    suites = quality.mart_suites(warehouse, publish_dimensions(warehouse, as_of))
+    return quality.run_suites(warehouse, suites, relations.MART_REPORT)
 
 
 def fact_check_report(
@@ -57,13 +64,16 @@ def fact_check_report(
 
 
 def staging_failing_rows(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Store the filings that fail a staging check, for follow-up with those who filed them.
 
     A filing appears once for each row-level check that it fails. Each run replaces the table.
     """
-    failing = audits.failing_filings(inputs.staged(spark, data_dir), as_of)
+    failing = audits.failing_filings(inputs.staged(spark, data_dir), or_today(as_of))
     return (warehouse or Warehouse.trial(spark)).write(relations.FAILING_ROWS, failing)
 
 
@@ -130,13 +140,14 @@ def well_number_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return followups.malformed_numbers(inputs.staged(spark, data_dir))
 
 
-def missing_filings(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def missing_filings(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Count, per company and year, the open wells for which no filing came.
 
     A gap looks like a fall in production in every total. This tells whom to remind and how much oil
     may be unreported.
     """
-    return followups.missing_filings(inputs.well_years(spark, data_dir, [STATUS, COMPANY]), as_of)
+    well_years = inputs.well_years(spark, data_dir, [STATUS, COMPANY])
+    return followups.missing_filings(well_years, or_today(as_of))
 
 
 def null_share_breaches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellmart.filings import COUNTY
 from wellmart.jobs import inputs
 from wellmart.jobs.inputs import REPORTS
-from wellmart.plans import revisions, star
-from wellmart.plans.lookups import STATUS_LIST
+from wellmart.plans import exploration, increments, revisions, star
+from wellmart.plans.lookups import CODE_LISTS
+from wellmart.plans.well_years import merge_filings, publish_stored_well_years, stored_well_years
 from wellmart.sources.warehouse import Warehouse
 
 
@@ -21,7 +25,7 @@ def upsert_fact_corrections(
     ``report_id`` is null where the original filings still stand.
     """
     fact = revisions.CorrectedFact(warehouse or Warehouse.trial(spark))
-    fact.create(inputs.well_years(spark, data_dir, needing=()))
+    fact.create(inputs.well_years(spark, data_dir, [COUNTY]))
     fact.apply(inputs.read_table(spark, data_dir, REPORTS))
     return fact.read()
 
@@ -36,26 +40,22 @@ def merge_late_reports(
     """
     stored = revisions.StoredWellYears(warehouse or Warehouse.trial(spark))
     stored.create(inputs.staged(spark, data_dir))
-    reports = inputs.read_table(spark, data_dir, REPORTS)
-    arrival = F.unix_micros("received_at")
-    halfway = reports.agg(F.percentile_approx(arrival, 0.5, 100)).first()[0]
-    stored.add(reports.where(arrival <= halfway))
-    stored.add(reports.where(arrival > halfway))
+    for batch in _as_received(inputs.read_table(spark, data_dir, REPORTS)):
+        stored.add(batch)
     return stored.read()
 
 
 def upsert_dim_well(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store each well's company and status, then overwrite them from reports and add new wells.
+    """Publish the well dimension, then overwrite company and status from reports and add wells.
 
     A report that leaves a value out does not erase it. ``change`` tells what happened to each well,
     and no history is kept.
     """
-    status_codes = inputs.read_table(spark, data_dir, STATUS_LIST.name)
-    wells = revisions.CurrentWells(warehouse or Warehouse.trial(spark), status_codes)
-    tracked = wells.TRACKED
-    wells.create(star.well_profiles(inputs.well_years(spark, data_dir, tracked), tracked))
+    warehouse = inputs.with_well_years(spark, data_dir, warehouse, CODE_LISTS)
+    star.publish_dim_well(warehouse)
+    wells = revisions.CurrentWells(warehouse)
     wells.apply(inputs.read_table(spark, data_dir, REPORTS))
     return wells.read()
 
@@ -68,3 +68,45 @@ def restated_yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     well_years = inputs.well_years(spark, data_dir, needing=())
     return revisions.restated_totals(well_years, inputs.read_table(spark, data_dir, REPORTS))
+
+
+def incremental_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    as_of: date | None = None,
+) -> DataFrame:
+    """Publish the star, then keep the fact, dimensions and KPI views current from the reports.
+
+    The outcome equals a rebuild from the filings that stand. Each fact row is returned with what
+    the dimensions and views say about it, which shows that they agree.
+    """
+    warehouse = inputs.with_staging(spark, data_dir, warehouse, CODE_LISTS)
+    current = increments.CurrentStar(warehouse, as_of)
+    current.publish()
+    for batch in _as_received(inputs.read_table(spark, data_dir, REPORTS)):
+        current.apply(batch)
+    return current.overview()
+
+
+def snapshot_change_report(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Save the offline snapshot, apply all reports to the mart, and list what now differs.
+
+    This tells an analyst who has worked offline which well-years were added, removed or changed.
+    """
+    warehouse = inputs.with_well_years(spark, data_dir, warehouse)
+    exploration.load_well_years(warehouse)
+    reports = inputs.read_table(spark, data_dir, REPORTS)
+    standing = increments.filings_after(inputs.staged(spark, data_dir), reports)
+    stored_well_years(warehouse).create(merge_filings(standing))
+    mart = publish_stored_well_years(warehouse)
+    return exploration.changes_since(exploration.read_snapshot(warehouse), mart)
+
+
+def _as_received(reports: DataFrame) -> list[DataFrame]:
+    """The earlier and the later half of the reports, by when they arrived."""
+    arrival = F.unix_micros("received_at")
+    halfway = reports.agg(F.percentile_approx(arrival, 0.5, 100)).first()[0]
+    return [reports.where(arrival <= halfway), reports.where(arrival > halfway)]

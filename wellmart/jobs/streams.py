@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellmart.filings import FILING_CONTRACT, KEY, MEASURES, REPORT_COLUMNS, VOLUMES, YEAR
+from wellmart.functions.dates import or_today
 from wellmart.functions.numbers import total
 from wellmart.jobs import inputs
-from wellmart.jobs.inputs import AS_OF, EXPORT, RAW, REPORTS
+from wellmart.jobs.inputs import EXPORT, RAW, REPORTS
 from wellmart.plans.lookups import STATUS_LIST
 from wellmart.sources.warehouse import Warehouse
 from wellmart.streaming import filings, reports
@@ -68,7 +69,10 @@ def stream_drop_resent_reports(
 
 
 def stream_latest_well_status(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Stream the report feed and keep each well's current status and company.
 
@@ -78,11 +82,14 @@ def stream_latest_well_status(
     warehouse = warehouse or Warehouse.trial(spark)
     feed = _replay(warehouse, data_dir, REPORTS)
     status_codes = inputs.read_table(spark, data_dir, STATUS_LIST.name)
-    return reports.live_well_status(warehouse, feed, status_codes, as_of).catch_up()
+    return reports.live_well_status(warehouse, feed, status_codes, or_today(as_of)).catch_up()
 
 
 def stream_daily_quality(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Stream the report feed and keep counts of faulty and late reports per day of filing.
 
@@ -91,7 +98,7 @@ def stream_daily_quality(
     """
     warehouse = warehouse or Warehouse.trial(spark)
     feed = _replay(warehouse, data_dir, REPORTS, _REPORTED_MEASURES)
-    return reports.daily_quality(warehouse, feed, as_of).catch_up()
+    return reports.daily_quality(warehouse, feed, or_today(as_of)).catch_up()
 
 
 def stream_oil_jump_alerts(

@@ -74,6 +74,19 @@ class NullShareCheck(Check):
         return F.when(share > self.limit, 1).otherwise(0).cast("bigint")
 
 
+@dataclass(frozen=True)
+class ValueCheck(Check):
+    """Fails once for each distinct value of the column for which ``offends`` is true."""
+
+    offends: Column
+
+    def violations(self, rows: DataFrame) -> DataFrame:
+        return _value_counts(rows.where(self.offends), self.column)
+
+    def failures(self) -> Column:
+        return F.count_distinct(F.when(self.offends, F.col(self.column)))
+
+
 @dataclass(frozen=True)
 class QueryCheck(Check):
     """Fails once for each row that ``query`` returns, or ``weight`` times if that is named."""
@@ -134,11 +147,7 @@ def unique_combination(columns: Sequence[str], severity: Severity = "error") ->
 
 def accepted_values(column: str, values: Sequence[str], severity: Severity = "error") -> Check:
     """Fails once for each distinct value outside the list. Violations come with their count."""
-
-    def unaccepted(rows: DataFrame) -> DataFrame:
-        return _value_counts(rows.where(~F.col(column).isin(*values)), column)
-
-    return QueryCheck("accepted_values", column, unaccepted, severity=severity)
+    return ValueCheck("accepted_values", column, ~F.col(column).isin(*values), severity=severity)
 
 
 def relationships(

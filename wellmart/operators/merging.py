@@ -7,14 +7,14 @@ the same aggregation without a join.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellmart.operators.duplicates import duplicate_rows
 from wellmart.operators.reshape import stack_columns
+from wellmart.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -85,12 +85,11 @@ def merge_best_row_query(source: str, rule: MergeRule) -> str:
 
 def merge_first_non_null(rows: DataFrame, rule: MergeRule) -> DataFrame:
     """Take each attribute from the best row that has it. Null keys are left out."""
-    keyed = rows.where(rule.has_key)
     picks = {
         name: f"(min({rule.needing([name]).rank}) FILTER (WHERE {name} IS NOT NULL)).{name}"
         for name in rule.attributes
     }
-    return _merge_with_picks(keyed, rule, duplicate_rows(keyed, rule.keys), picks)
+    return _merge_with_picks(rows, rule, lambda repeated: repeated, picks)
 
 
 def merge_most_frequent(rows: DataFrame, rule: MergeRule, weight: str) -> DataFrame:
@@ -98,37 +97,44 @@ def merge_most_frequent(rows: DataFrame, rule: MergeRule, weight: str) -> DataFr
 
     A tie goes to the value seen with the greatest integer ``weight``, then to the smallest value.
     """
-    keyed = rows.where(rule.has_key)
-    ballots = stack_columns(
-        duplicate_rows(keyed, rule.keys), rule.attributes, keep=[*rule.keys, weight]
-    )
-    tallies = ballots.groupBy(*rule.keys, "column_name", "value").agg(
-        F.expr(f"struct(-count(*), max({weight}) IS NULL, ~max({weight}), value) AS standing")
-    )
+
+    def tallies(repeated: DataFrame) -> DataFrame:
+        ballots = stack_columns(repeated, rule.attributes, keep=[*rule.keys, weight])
+        return ballots.groupBy(*rule.keys, "column_name", "value").agg(
+            F.expr(f"struct(-count(*), max({weight}) IS NULL, ~max({weight}), value) AS standing")
+        )
+
     picks = {
         name: f"(min(standing) FILTER (WHERE column_name = '{name}')).value"
         for name in rule.attributes
     }
-    return _merge_with_picks(keyed, rule, tallies, picks)
+    return _merge_with_picks(rows, rule, tallies, picks)
 
 
 def _merge_with_picks(
-    rows: DataFrame, rule: MergeRule, candidates: DataFrame, picks: Mapping[str, str]
+    rows: DataFrame,
+    rule: MergeRule,
+    candidates: Callable[[DataFrame], DataFrame],
+    picks: Mapping[str, str],
 ) -> DataFrame:
-    """Merge with one aggregate per attribute over ``candidates``, which cover the repeated keys.
+    """Merge with one aggregate per attribute over the ``candidates`` of the repeated keys' rows.
 
-    Choosing attributes one by one is costly, and most keys have a single row and no choice.
+    Choosing attributes one by one is costly, and most keys have a single row and no choice. One
+    aggregation settles those and finds the others, whose rows alone are then fetched again.
     """
-    fields = ", ".join(f"{pick} AS {name}" for name, pick in picks.items())
-    picked = candidates.groupBy(*rule.keys).agg(F.expr(f"struct({fields}) AS picked"))
-    merged = rows.groupBy(*rule.keys).agg(
-        *map(F.expr, rule.measure_columns), F.any_value(F.struct(*rule.attributes)).alias("only")
-    )
-    return (
-        merged.join(picked, list(rule.keys), "left")
-        .withColumn("best", F.coalesce("picked", "only"))
-        .selectExpr(*rule.outputs)
+    keys, keyed = list(rule.keys), rows.where(rule.has_key)
+    merged = materialize(
+        keyed.groupBy(keys).agg(
+            *map(F.expr, rule.measure_columns),
+            F.any_value(F.struct(*rule.attributes)).alias("best"),
+            (F.count("*") > 1).alias("repeats"),
+        )
     )
+    repeated = materialize(merged.where("repeats").drop("best"))
+    fields = ", ".join(f"{pick} AS {name}" for name, pick in picks.items())
+    picked = candidates(keyed.join(repeated, keys, "left_semi")).groupBy(keys)
+    chosen = repeated.join(picked.agg(F.expr(f"struct({fields}) AS best")), keys, "left")
+    return merged.where("NOT repeats").unionByName(chosen).selectExpr(*rule.outputs)
 
 
 def latest_non_null(

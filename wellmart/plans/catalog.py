@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Mapping
 from functools import partial
-from typing import Any
+from itertools import groupby
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from wellmart.plans.descriptions import PARENTS
 from wellmart.session import run_together
 from wellmart.sources.storage import StoragePath
 from wellmart.sources.warehouse import Warehouse
 
 CATALOG_FILE = "catalog.json"
+DICTIONARY_FILE = "data_dictionary.md"
+
+_BEST_TO_WORST = ("unchecked", "pass", "warn", "error")
 
 _SCHEMA = pa.schema(
     {
@@ -48,6 +54,64 @@ def write_catalog(warehouse: Warehouse, labelled: Mapping[str, str]) -> DataFram
     return warehouse.spark.createDataFrame(pa.Table.from_pylist(rows, _SCHEMA))
 
 
+class _Entry(NamedTuple):
+    relation: str
+    column_name: str
+    relation_description: str | None
+    column_description: str | None
+    parents: str | None
+    check_names: str | None
+    status: str
+
+
+def write_dictionary(
+    warehouse: Warehouse, labelled: Mapping[str, str], report: DataFrame
+) -> DataFrame:
+    """Write the export ``data_dictionary.md``, and return one row per relation and column.
+
+    Descriptions are read from the catalog. ``report`` has one row per declared check; a check on
+    several columns counts for each of them, and a column shows the worst status of its checks.
+    """
+    outcomes = defaultdict(list)
+    for check in report.collect():
+        for column in check.column_name.split(","):
+            outcomes[check.relation, column].append(check)
+    entries = []
+    for label, relation in labelled.items():
+        fields = warehouse.read(relation).schema
+        description = warehouse.spark.catalog.getTable(warehouse.name(relation)).description
+        for field in fields:
+            checks = outcomes[label, field.name]
+            entry = _Entry(
+                label,
+                field.name.lower(),
+                description,
+                field.metadata.get("comment"),
+                ",".join(PARENTS.get(label, ())) or None,
+                ",".join(sorted(check.check_name for check in checks)) or None,
+                max(["unchecked", *(check.status for check in checks)], key=_BEST_TO_WORST.index),
+            )
+            entries.append(entry)
+    path = StoragePath(warehouse.spark, warehouse.export_path(DICTIONARY_FILE))
+    path.write_text(_as_markdown(entries))
+    schema = pa.schema(dict.fromkeys(_Entry._fields, pa.string()))
+    table = pa.Table.from_pylist([entry._asdict() for entry in entries], schema)
+    return warehouse.spark.createDataFrame(table)
+
+
+def _as_markdown(entries: list[_Entry]) -> str:
+    lines = ["# Data dictionary"]
+    by_relation = groupby(entries, lambda e: (e.relation, e.relation_description, e.parents))
+    for (relation, description, parents), columns in by_relation:
+        lines += ["", f"## {relation}", "", description or "Not described."]
+        lines += [f"Built from: {parents}."] if parents else []
+        lines += ["", "| Column | Meaning | Checks | Status |", "|---|---|---|---|"]
+        for entry in columns:
+            cells = (entry.column_name, entry.column_description, entry.check_names, entry.status)
+            lines.append(f"| {' | '.join(cell or '' for cell in cells)} |")
+    return "\n".join([*lines, ""])
+
+
 def _describe(warehouse: Warehouse, relation: str) -> dict[str, Any]:
     spark, name = warehouse.spark, warehouse.name(relation)
     columns = [

@@ -29,6 +29,8 @@ log = logging.getLogger(__name__)
 
 SNAPSHOT = "merge_well_years"
 TOP_WELLS = 20
+# Sums of the same filings can differ by this much when they are added in another order.
+NUMBER_TOLERANCE = 1e-6
 
 
 def describe_numbers(well_years: DataFrame) -> DataFrame:
@@ -93,12 +95,50 @@ def load_well_years(warehouse: Warehouse, relation: str = relations.WELL_YEARS)
         rows = materialize(lowercase_columns(warehouse.read(relation)).selectExpr(*COLUMNS))
     except (LookupError, *QUERY_ERRORS) as error:
         log.warning("Using the snapshot %s, as the mart cannot be read: %s", snapshot, error)
-        return Loaded(read_csv_export(warehouse.spark, snapshot, SCHEMA), "snapshot")
+        return Loaded(read_snapshot(warehouse), "snapshot")
     write_csv_folder(rows, snapshot)
     log.info("Read %s and saved its snapshot to %s", relation, snapshot)
     return Loaded(rows, "mart")
 
 
+def read_snapshot(warehouse: Warehouse) -> DataFrame:
+    """The well-years as they were last saved. This neither needs the mart nor replaces anything."""
+    return read_csv_export(warehouse.spark, warehouse.export_path(SNAPSHOT), SCHEMA)
+
+
+def changes_since(snapshot: DataFrame, mart: DataFrame) -> DataFrame:
+    """The well-years that were ``added``, ``removed`` or ``changed``, and in which columns.
+
+    CSV cannot tell empty text from null, so they are equal here, and an empty well is no well.
+    """
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        keyed = rows.where(f"{HAS_KEY} AND {WELL} != ''")
+        return keyed.select(*KEY, F.struct(*COLUMNS[len(KEY) :]).alias(name))
+
+    def differs(name: str) -> str:
+        old, new = f"old.{name}", f"new.{name}"
+        if name in ATTRIBUTES:
+            return f"coalesce({old}, '') != coalesce({new}, '')"
+        return f"{old} != {new} AND abs(double({old}) - {new}) > {NUMBER_TOLERANCE}"
+
+    names = ", ".join(f"if({differs(name)}, '{name}', NULL)" for name in COLUMNS[len(KEY) :])
+    change = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END"
+    return (
+        side(snapshot, "old")
+        .join(side(mart, "new"), list(KEY), "full")
+        .withColumn("change", F.expr(change))
+        .selectExpr(
+            *KEY,
+            "change",
+            f"if(change = 'changed', concat_ws(',', {names}), NULL) AS changed_columns",
+            f"old.{OIL} AS old_oil_bbl",
+            f"new.{OIL} AS new_oil_bbl",
+        )
+        .where("changed_columns IS DISTINCT FROM ''")
+    )
+
+
 @dataclass(frozen=True)
 class Summary:
     """A small result: how it is computed, how its file is ordered, and the column to total."""
@@ -129,18 +169,18 @@ def export_summary(warehouse: Warehouse, name: str, well_years: DataFrame) -> Da
     return read_csv_export(warehouse.spark, path, rows.schema)
 
 
-def export_exploration(warehouse: Warehouse) -> DataFrame:
+def export_exploration(warehouse: Warehouse, offline: bool = False) -> DataFrame:
     """Export the snapshot and all summaries of one state of the data.
 
     Returns each artifact's record count and a control total, both read back from its CSV.
+    ``offline`` summarises the snapshot as it is, even if the mart could be read.
     """
     spark = warehouse.spark
-    well_years = load_well_years(warehouse).rows
+    well_years = read_snapshot(warehouse) if offline else load_well_years(warehouse).rows
     exported = run_together(
         spark, *(partial(export_summary, warehouse, name, well_years) for name in SUMMARIES)
     )
-    snapshot = read_csv_export(spark, warehouse.export_path(SNAPSHOT), SCHEMA)
-    receipts = [snapshot.agg(*_receipt(SNAPSHOT, OIL))]
+    receipts = [read_snapshot(warehouse).agg(*_receipt(SNAPSHOT, OIL))]
     for (name, summary), rows in zip(SUMMARIES.items(), exported, strict=True):
         receipts.append(rows.agg(*_receipt(name, summary.control)))
     return union_all(receipts)

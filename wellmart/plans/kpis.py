@@ -15,6 +15,13 @@ from wellmart.sources.warehouse import Warehouse
 TOP_WELLS_PER_YEAR = 10
 
 
+def publish_all(warehouse: Warehouse, as_of: date | None = None) -> None:
+    """Publish the three views over the fact, the well dimension and the well-years."""
+    publish_top_wells(warehouse, as_of)
+    publish_wells_by_status(warehouse)
+    publish_non_productive_wells(warehouse)
+
+
 def publish_top_wells(warehouse: Warehouse, as_of: date | None = None) -> DataFrame:
     """Each year's largest oil wells. The latest year is the last one not after ``as_of``.
 

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from wellmart.contract import ColumnContract, SourceFormat
 from wellmart.filings import WELL, YEAR
 from wellmart.operators import gates
-from wellmart.operators.cleaning import cast_columns, clean, cleaned_columns
+from wellmart.operators.cleaning import cast_columns, clean, clean_unmapped, cleaned_columns
 from wellmart.operators.duplicates import Duplicates, first_duplicates
+from wellmart.plans import descriptions, relations
+from wellmart.plans.staging import publish_staging
 from wellmart.session import run_together
 from wellmart.sources.csv_export import write_csv_file
 from wellmart.sources.deliveries import RECORD_ORDER, read_delivery
@@ -116,7 +118,7 @@ def load(
         raise refusal
     else:
         stored = accepted.select(*RECORD_ORDER, *contract.columns, "unmapped")
-        warehouse.write(relation, cast_columns(stored, numeric_types))
+        _replace_raw(warehouse, relation, cast_columns(stored, numeric_types))
         log.info("Loaded %d rows into %s with types %s", rows, relation, numeric_types)
     return LoadResult(relation, rows, refused_files, numeric_types, verdicts, duplicates, refusal)
 
@@ -147,7 +149,7 @@ class RecordRouter:
     """Sorts all-text records into valid and quarantined ones; build it once for many batches."""
 
     def __init__(self, contract: ColumnContract):
-        self._cleaned = cleaned_columns(contract)
+        self._contract, self._cleaned = contract, cleaned_columns(contract)
         self._outcome = gates.row_outcome(self._cleaned, contract, _NULL_REASONS)
 
     def split(self, records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -157,13 +159,16 @@ class RecordRouter:
             outcome = F.when(F.col("too_long"), "malformed").otherwise(outcome)
         routed = records.withColumn("reason", outcome).drop("too_long")
         valid = routed.where("reason = 'loaded'").drop("reason")
-        return valid.withColumns(self._cleaned), routed.where("reason != 'loaded'")
+        return self._clean(valid), routed.where("reason != 'loaded'")
 
     def reunite(self, loaded: DataFrame, quarantined: DataFrame) -> DataFrame:
         """Both parts of ``split`` together again, all cleaned, with their ``outcome``."""
-        set_aside = quarantined.withColumns(self._cleaned).withColumnRenamed("reason", "outcome")
+        set_aside = self._clean(quarantined).withColumnRenamed("reason", "outcome")
         return loaded.withColumn("outcome", F.lit("loaded")).unionByName(set_aside)
 
+    def _clean(self, records: DataFrame) -> DataFrame:
+        return clean_unmapped(records.withColumns(self._cleaned), self._contract)
+
 
 def load_with_quarantine(
     warehouse: Warehouse, records: DataFrame, contract: ColumnContract
@@ -176,12 +181,22 @@ def load_with_quarantine(
     valid, invalid = router.split(records)
     loaded, quarantined = run_together(
         warehouse.spark,
-        partial(warehouse.write, f"raw.{contract.table}", valid),
+        partial(_replace_raw, warehouse, f"raw.{contract.table}", valid),
         partial(warehouse.write, f"raw.{contract.table}_quarantine", invalid),
     )
     return router.reunite(loaded, quarantined)
 
 
+def _replace_raw(warehouse: Warehouse, relation: str, rows: DataFrame) -> DataFrame:
+    """Write a raw table. The staging view depends on the types of the filings, so it follows."""
+    if relation != relations.RAW:
+        return warehouse.write(relation, rows)
+    stored = warehouse.write(relation, rows, about=descriptions.RAW)
+    if warehouse.exists(relations.STAGING):
+        publish_staging(warehouse)
+    return stored
+
+
 def _tally(verdicts: DataFrame, contract: ColumnContract) -> tuple[int, int, dict[str, str]]:
     """The accepted records, the refused files and the narrowest safe type per numeric column."""
     verdict = F.col("verdict")

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from wellmart.filings import STATUS, TYPE
 from wellmart.operators.joins import lookup_with_default
-from wellmart.plans import relations
+from wellmart.plans import descriptions, relations
+from wellmart.sources.csv_files import split_records
+from wellmart.sources.csv_scan import CsvFolder
+from wellmart.sources.scratch import materialize
 from wellmart.sources.warehouse import Warehouse
 
 # The description that a filed code gets until someone writes a real one.
@@ -87,13 +90,21 @@ class CodeList:
         """Create or replace the lookup table from ``<folder>/<name>.csv`` or the standard list."""
         spark = warehouse.spark
         rows = self._from_csv(spark, folder) if folder else self._standard(spark)
-        return warehouse.write(self.relation, rows)
+        return warehouse.write(self.relation, rows, about=descriptions.code_list(self.kind))
 
     def _from_csv(self, spark: SparkSession, folder: str) -> DataFrame:
-        """Text is kept exactly and no marker applies, since ``UNK`` is a real code here."""
-        reader = spark.read.schema(self.schema)
-        rows = reader.csv(f"{folder}/{self.name}.csv", header=True, escape='"', multiLine=True)
-        return rows.where(f"{self.code} != ''")
+        """Text is kept exactly and no marker applies, since ``UNK`` is a real code here.
+
+        A record with surplus fields, as from an unquoted comma, is a ``ValueError``.
+        """
+        path = f"{folder}/{self.name}.csv"
+        records = split_records(CsvFolder(spark, path).blocks()).select("record_no", "fields")
+        records = materialize(records.coalesce(1))
+        if surplus := records.where("size(fields) > 2").first():
+            raise ValueError(f"Record {surplus.record_no} of {path} has more than two fields")
+        return records.selectExpr(
+            f"fields[0] AS {self.code}", f"nullif(get(fields, 1), '') AS {self.kind}_desc"
+        ).where(f"{self.code} != ''")
 
     def _standard(self, spark: SparkSession) -> DataFrame:
         placeholders = [(code, PLACEHOLDER % code) for code in UNDESCRIBED_CODES[self.kind]]

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 from typing import Any
@@ -33,15 +33,19 @@ MAX_NULL_SHARE = 0.6
 
 @dataclass(frozen=True)
 class Suite:
-    """The checks on one published relation, reported under ``label``."""
+    """The checks on one published relation, reported under ``label``.
+
+    ``rows`` may hold what a costly view has just given, so that it is not computed again.
+    """
 
     label: str
     relation: str
     checks: Sequence[checks.Check]
+    rows: DataFrame | None = None
 
     def adding(self, *extra: checks.Check) -> Suite:
         """This suite with further checks."""
-        return Suite(self.label, self.relation, [*self.checks, *extra])
+        return replace(self, checks=[*self.checks, *extra])
 
 
 def staging_suite(as_of: date | None = None) -> Suite:
@@ -57,8 +61,11 @@ def staging_suite(as_of: date | None = None) -> Suite:
     return Suite("staging", relations.STAGING, declared)
 
 
-def mart_suites(warehouse: Warehouse) -> list[Suite]:
-    """22 checks on the well-years and dimensions; only a code without a lookup row just warns."""
+def mart_suites(warehouse: Warehouse, merged: DataFrame | None = None) -> list[Suite]:
+    """22 checks on the well-years and dimensions; only a code without a lookup row just warns.
+
+    Pass the stored rows of the well-year view as ``merged`` where they are at hand.
+    """
     well_years = [
         *map(checks.not_null, KEY),
         checks.between_inclusive(MONTHS, 0, 12),
@@ -76,7 +83,7 @@ def mart_suites(warehouse: Warehouse) -> list[Suite]:
         ),
     ]
     return [
-        Suite("well_years", relations.WELL_YEARS, well_years),
+        Suite("well_years", relations.WELL_YEARS, well_years, merged),
         Suite("dim_year", relations.DIM_YEAR, years),
         Suite("dim_well", relations.DIM_WELL, wells),
     ]
@@ -141,7 +148,7 @@ def run_suites(warehouse: Warehouse, suites: Sequence[Suite], report: str) -> Da
     All checks run as one query. Should that raise, each is run alone, and those that raise again
     are reported as errors.
     """
-    subjects = [(suite, warehouse.read(suite.relation)) for suite in suites]
+    subjects = [(s, warehouse.read(s.relation) if s.rows is None else s.rows) for s in suites]
     try:
         together = (checks.check_report(s.label, rows, s.checks) for s, rows in subjects)
         return warehouse.write(report, union_all(together))

@@ -14,12 +14,13 @@ from wellmart.filings import OIL
 from wellmart.functions.numbers import total
 from wellmart.operators.reshape import union_all
 from wellmart.plans import kpis, quality, relations, star
-from wellmart.plans.catalog import write_catalog
+from wellmart.plans.catalog import write_catalog, write_dictionary
 from wellmart.plans.loading import load
 from wellmart.plans.lookups import CODE_LISTS
 from wellmart.plans.staging import publish_staging
 from wellmart.plans.well_years import publish_well_years
 from wellmart.session import run_together
+from wellmart.sources.scratch import materialize
 from wellmart.sources.warehouse import Warehouse
 
 CORE_RELATIONS = {
@@ -63,15 +64,17 @@ def refresh(
         *(partial(codes.load, warehouse, code_folder) for codes in CODE_LISTS),
     )
     publish_views(warehouse, loaded.relation)
-    publish_dimensions(warehouse, as_of)
+    merged = publish_dimensions(warehouse, as_of)
     built = {**CORE_RELATIONS, "raw": loaded.relation}
-    suites = [quality.staging_suite(as_of), *quality.mart_suites(warehouse)]
+    suites = [quality.staging_suite(as_of), *quality.mart_suites(warehouse, merged)]
     report, _ = run_together(
         spark,
         partial(quality.run_suites, warehouse, suites, relations.CHECK_REPORT),
         partial(write_catalog, warehouse, built),
     )
-    return _summary(warehouse, built, report)
+    write_dictionary(warehouse, built, report)
+    rows = {label: warehouse.read(relation) for label, relation in built.items()}
+    return _summary({**rows, "well_years": merged}, report)
 
 
 def publish_views(warehouse: Warehouse, raw: str = relations.RAW) -> None:
@@ -80,25 +83,28 @@ def publish_views(warehouse: Warehouse, raw: str = relations.RAW) -> None:
     publish_well_years(warehouse)
 
 
-def publish_dimensions(warehouse: Warehouse, as_of: date | None = None) -> None:
-    """Rebuild the well and the year dimension from the published views and lookups."""
+def publish_dimensions(warehouse: Warehouse, as_of: date | None = None) -> DataFrame:
+    """Rebuild both dimensions, and return the well-years that they were built from.
+
+    Merging is the largest shuffle of a refresh, so its result is stored for all later steps.
+    """
+    merged = materialize(warehouse.read(relations.WELL_YEARS))
     run_together(
         warehouse.spark,
-        partial(star.publish_dim_well, warehouse),
-        partial(star.publish_dim_year, warehouse, as_of),
+        partial(star.publish_dim_well, warehouse, merged),
+        partial(star.publish_dim_year, warehouse, as_of, merged),
     )
+    return merged
 
 
 def publish_dashboards(warehouse: Warehouse, as_of: date | None = None) -> DataFrame:
     """After a refresh, build the fact and the three KPI views; return the fact's check report."""
     star.publish_fact(warehouse)
-    kpis.publish_top_wells(warehouse, as_of)
-    kpis.publish_wells_by_status(warehouse)
-    kpis.publish_non_productive_wells(warehouse)
+    kpis.publish_all(warehouse, as_of)
     return quality.run_suites(warehouse, [quality.fact_suite()], relations.FACT_REPORT)
 
 
-def _summary(warehouse: Warehouse, built: Mapping[str, str], report: DataFrame) -> DataFrame:
+def _summary(built: Mapping[str, DataFrame], report: DataFrame) -> DataFrame:
     def measure(label: str, rows: DataFrame) -> DataFrame:
         oil = {OIL, star.LIFETIME_VOLUMES[OIL]}.intersection(rows.columns)
         return rows.agg(
@@ -107,7 +113,7 @@ def _summary(warehouse: Warehouse, built: Mapping[str, str], report: DataFrame)
             (total(*oil) if oil else F.lit(None)).cast("double").alias("oil_bbl"),
         )
 
-    sizes = union_all(measure(label, warehouse.read(name)) for label, name in built.items())
+    sizes = union_all(measure(label, rows) for label, rows in built.items())
     outcomes = report.groupBy("relation").agg(
         F.expr("count(*) AS checks"),
         F.expr("count_if(status = 'warn') AS warnings"),

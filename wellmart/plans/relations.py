@@ -21,9 +21,10 @@ TOP_WELLS = "marts.kpi_top_wells_by_oil"
 WELLS_BY_STATUS = "marts.kpi_wells_by_status"
 NON_PRODUCTIVE_WELLS = "marts.kpi_non_productive_wells"
 
-CORRECTED_FACT = "marts.fact_corrected"
+REVISED_WELL_YEARS = "marts.well_years_revised"
+REPORT_LOG = "marts.star_report_log"
 APPLIED_REPORTS = "marts.fact_applied_reports"
-CURRENT_DIM_WELL = "marts.dim_well_current"
+REPORTED_WELLS = "marts.dim_well_reported"
 STORED_WELL_YEARS = "marts.well_years_stored"
 MERGED_REPORTS = "marts.well_years_merged_reports"
 

@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from wellmart.filings import (
     COMPANY,
+    COUNTY,
+    FILING_ORDER,
     HAS_KEY,
     KEY,
     MEASURES,
     MONTHS,
     OIL,
     REPORT_COLUMNS,
+    RESTATES,
     STATES_VALUES,
     STATUS,
     VOLUMES,
@@ -28,69 +31,67 @@ from wellmart.functions.numbers import total
 from wellmart.functions.text import surrogate_key
 from wellmart.operators import merging
 from wellmart.operators.joins import join_null_safe
-from wellmart.plans import relations
-from wellmart.plans.lookups import STATUS_LIST
+from wellmart.plans import relations, star
+from wellmart.plans.lookups import STATUS_LIST, TYPE_LIST
 from wellmart.plans.staging import stage
 from wellmart.plans.well_years import FILING_RULE, RECORDS, in_model_order
 from wellmart.sources.scratch import materialize
-from wellmart.sources.upsert import RevisableTable
 from wellmart.sources.versions import BATCH, VersionedTable
 from wellmart.sources.warehouse import Warehouse
 
-_RESTATES = f"report_kind IN ('correction', 'withdrawal') AND {HAS_KEY}"
-_FILING_ORDER = "struct(filed_at, report_id)"
+_FILED = "struct<filed_at: timestamp, report_id: bigint>"
 
 
 class CorrectedFact:
-    """The measures per well and year, stored by year, with the ``report_id`` that set them.
+    """Applies corrections and withdrawals to the published fact, and so to the views over it.
 
     A ledger notes every report that took effect. So an older report that arrives in a later batch
-    cannot undo a newer one, not even where that one withdrew the row.
+    cannot undo a newer one, not even where that one withdrew the row. The dimensions are left as
+    they are; ``increments.CurrentStar`` revises them too.
     """
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.table = RevisableTable(warehouse, relations.CORRECTED_FACT, KEY, partition_by=YEAR)
+        self.table = star.fact_table(warehouse)
 
     def create(self, well_years: DataFrame) -> None:
         """Start over from merged filings, with no report applied."""
-        self.warehouse.empty(relations.APPLIED_REPORTS)
-        keyed = well_years.where(HAS_KEY)
-        self.table.create(keyed.selectExpr(*KEY, *MEASURES, "bigint(NULL) AS report_id"))
+        star.publish_fact(self.warehouse, well_years)
 
     def apply(self, reports: DataFrame) -> None:
         """Let each well-year's last filed correction or withdrawal take effect.
 
-        Only the years that change are rewritten.
+        Only the years that change are written.
         """
-        fields = ", ".join([f"{_FILING_ORDER} AS filed", "report_kind", *MEASURES])
+        fields = ", ".join([f"{FILING_ORDER} AS filed", "report_kind", *MEASURES, COUNTY])
         winners = (
-            reports.where(_RESTATES)
+            stage(reports.where(RESTATES), REPORT_COLUMNS)
             .groupBy(*KEY)
             .agg(F.expr(f"max(struct({fields})) AS winner"))
             .selectExpr(
                 *KEY,
                 f"least(coalesce(winner.{MONTHS}, 0), 12) AS {MONTHS}",
                 *(f"coalesce(winner.{name}, 0D) AS {name}" for name in VOLUMES),
+                f"winner.{COUNTY}",
                 "winner.filed",
-                "winner.filed.report_id",
-                "winner.report_kind = 'withdrawal' AS withdrawn",
+                "winner.report_kind",
             )
         )
-        winners = materialize(self._not_superseded(winners))
-        self.table.upsert(winners, delete=F.col("withdrawn"))
+        applied = self._ledger()
+        superseded = [*(applied[n] == winners[n] for n in KEY), applied.filed >= winners.filed]
+        winners = materialize(winners.join(applied, superseded, "left_anti"))
+        corrected = star.fact_production(winners.where("report_kind = 'correction'"))
+        self.table.revise(winners, lambda _: corrected)
         self.warehouse.append(relations.APPLIED_REPORTS, winners.select(*KEY, "filed"))
 
     def read(self) -> DataFrame:
-        """The stored fact; ``report_id`` is null where the filings still stand."""
-        return self.table.read().select(*KEY, *MEASURES, "report_id")
+        """The fact's measures with the ``report_id`` that set them, or null if the filings did."""
+        setters = self._ledger().groupBy(*KEY).agg(F.max("filed")["report_id"].alias("report_id"))
+        return self.table.read().select(*KEY, *MEASURES).join(setters, list(KEY), "left")
 
-    def _not_superseded(self, winners: DataFrame) -> DataFrame:
-        if not self.warehouse.exists(relations.APPLIED_REPORTS):
-            return winners
-        applied = self.warehouse.read(relations.APPLIED_REPORTS)
-        same_key = [applied[name] == winners[name] for name in KEY]
-        return winners.join(applied, [*same_key, applied.filed >= winners.filed], "left_anti")
+    def _ledger(self) -> DataFrame:
+        schema = f"{WELL} string, {YEAR} bigint, filed {_FILED}"
+        return _read_ledger(self.warehouse, relations.APPLIED_REPORTS, schema)
 
 
 class StoredWellYears:
@@ -143,60 +144,70 @@ class StoredWellYears:
 
 
 class CurrentWells:
-    """A well dimension without history, whose company and status follow the latest reports.
+    """Lets company and status in the published well dimension follow the latest reports.
 
-    ``change`` tells whether reports have ``inserted`` or ``updated`` a well since it was created.
-    Beside each value the table notes when it was filed, so batches may come in any order.
+    A ledger notes, for each batch and well, the values last filed and what the dimension held. It
+    is written first and decides the outcome, so batches may come in any order or more than once.
+    An inserted well has no years and no production until the dimension is rebuilt with them.
     """
 
     TRACKED = (COMPANY, STATUS)
 
-    def __init__(self, warehouse: Warehouse, status_codes: DataFrame):
-        self.table = RevisableTable(warehouse, relations.CURRENT_DIM_WELL, (WELL,))
-        self.status_codes = status_codes
-        self._stamps = [f"{name}_filed" for name in self.TRACKED]
-
-    def create(self, wells: DataFrame) -> None:
-        """Start over from wells with a company and a status, with no report applied."""
-        never = F.lit(None).cast("struct<filed_at: timestamp, report_id: bigint>")
-        start = {"change": F.lit("unchanged"), **dict.fromkeys(self._stamps, never)}
-        self.table.create(self._laid_out(wells.withColumns(start)))
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+        self.table = star.well_table(warehouse)
 
     def apply(self, reports: DataFrame) -> None:
         """Overwrite company and status, each with its last filed value, and insert new wells."""
         staged = stage(reports, REPORT_COLUMNS).where(f"{STATES_VALUES} AND {WELL} IS NOT NULL")
         last_filed = (
-            f"""max(struct({_FILING_ORDER} AS filed, {name} AS value))
+            f"""max(struct({FILING_ORDER} AS filed, {name} AS value))
                 FILTER (WHERE {name} IS NOT NULL) AS new_{name}"""
             for name in self.TRACKED
         )
-        latest = materialize(staged.groupBy(WELL).agg(*map(F.expr, last_filed)))
-        self.table.revise(latest, lambda stored: self._overwritten(stored, latest))
+        held = self.table.read().select(WELL, F.struct(*self.TRACKED).alias("held"))
+        entries = staged.groupBy(WELL).agg(*map(F.expr, last_filed)).join(held, WELL, "left")
+        entries = materialize(entries.selectExpr("*", f"{self._ledger().count()}L AS entry"))
+        self.warehouse.append(relations.REPORTED_WELLS, entries)
+        latest = self._per_well().join(entries, WELL, "left_semi")
+        self.table.revise(entries, lambda stored: self._overwritten(stored, latest))
 
     def read(self) -> DataFrame:
-        """The stored dimension."""
-        return self.table.read().drop(*self._stamps)
+        """Each well's company and status, and whether reports ``inserted`` or ``updated`` it."""
+        change = f"""CASE WHEN reported IS NULL OR start = struct({", ".join(self.TRACKED)})
+                          THEN 'unchanged' WHEN start IS NULL THEN 'inserted' ELSE 'updated' END"""
+        wells = self.table.read().join(self._per_well(), WELL, "left")
+        return wells.selectExpr(
+            "well_sk", WELL, *self.TRACKED, "well_status_desc", f"{change} AS change"
+        )
+
+    def _ledger(self) -> DataFrame:
+        new = (f"new_{name} struct<filed: {_FILED}, value: string>" for name in self.TRACKED)
+        held = ", ".join(f"{name}: string" for name in self.TRACKED)
+        schema = f"{WELL} string, {', '.join(new)}, held struct<{held}>, entry bigint"
+        return _read_ledger(self.warehouse, relations.REPORTED_WELLS, schema)
+
+    def _per_well(self) -> DataFrame:
+        latest = (F.max(f"new_{name}").alias(f"new_{name}") for name in self.TRACKED)
+        start = F.min_by("held", "entry").alias("start")
+        return self._ledger().groupBy(WELL).agg(*latest, start, F.lit(True).alias("reported"))
 
     def _overwritten(self, stored: DataFrame, latest: DataFrame) -> DataFrame:
-        columns, differs = {}, F.lit(False)
-        for name, stamp in zip(self.TRACKED, self._stamps, strict=True):
-            held = F.struct(F.col(stamp).alias("filed"), F.col(name).alias("value"))
-            newest = F.greatest(held, F.col(f"new_{name}"))
-            columns |= {name: newest["value"], stamp: newest["filed"]}
-            differs |= ~newest["value"].eqNullSafe(F.col(name))
-        change = F.coalesce("change", F.lit("inserted"))
-        columns["change"] = F.when((change == "unchanged") & differs, "updated").otherwise(change)
-        return self._laid_out(stored.join(latest, WELL, "right").withColumns(columns))
-
-    def _laid_out(self, wells: DataFrame) -> DataFrame:
-        return STATUS_LIST.describe(wells, self.status_codes).select(
-            surrogate_key(F.col(WELL)).alias("well_sk"),
-            WELL,
-            *self.TRACKED,
-            "well_status_desc",
-            "change",
-            *self._stamps,
+        values = {name: F.coalesce(f"new_{name}.value", name) for name in self.TRACKED}
+        wells = (
+            stored.join(latest, WELL, "right")
+            .withColumns({**values, "well_sk": surrogate_key(F.col(WELL))})
+            .fillna(0.0, list(star.LIFETIME_VOLUMES.values()))
+            .fillna(TYPE_LIST.unknown, ["well_type_desc"])
         )
+        return STATUS_LIST.describe(wells, self.warehouse.read(STATUS_LIST.relation))
+
+
+def _read_ledger(warehouse: Warehouse, relation: str, schema: str) -> DataFrame:
+    """A ledger's rows, of which there are none before the first batch."""
+    if warehouse.exists(relation):
+        return warehouse.read(relation)
+    return warehouse.spark.createDataFrame([], schema).limit(0)
 
 
 def restated_totals(well_years: DataFrame, reports: DataFrame) -> DataFrame:
@@ -209,7 +220,7 @@ def restated_totals(well_years: DataFrame, reports: DataFrame) -> DataFrame:
     # One value per calendar month, so the set stays small.
     all_months = dated.agg(F.collect_set("since")).scalar()
     monthly_winners = (
-        dated.where(_RESTATES)
+        dated.where(RESTATES)
         .groupBy(*KEY, "since")
         .agg(F.expr(f"max(struct(filed_at, report_id, report_kind, {OIL})) AS report"))
     )

@@ -24,7 +24,7 @@ from wellmart.filings import (
     WELL_NAME,
     YEAR,
 )
-from wellmart.plans import relations
+from wellmart.plans import descriptions, relations
 from wellmart.sources.warehouse import Warehouse
 
 
@@ -35,9 +35,13 @@ def stage(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def publish_staging(warehouse: Warehouse, raw: str = relations.RAW) -> DataFrame:
-    """Publish staging as a view that stays valid whichever numeric types a load chooses."""
-    query = f"SELECT {', '.join(_staged_columns(integers=()))} FROM {{raw}}"
-    return warehouse.publish_view(relations.STAGING, query, raw=raw)
+    """Publish staging as a view, which must be published again if the year changes its type.
+
+    A year that is stored as an integer is passed on bare, so that filters on it reach the scan.
+    """
+    integers = [YEAR] if (YEAR, "bigint") in warehouse.read(raw).dtypes else []
+    query = f"SELECT {', '.join(_staged_columns(integers))} FROM {{raw}}"
+    return warehouse.publish_view(relations.STAGING, query, descriptions.STAGING, raw=raw)
 
 
 def _staged_columns(integers: Collection[str]) -> list[str]:

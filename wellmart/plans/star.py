@@ -16,6 +16,7 @@ from wellmart.filings import (
     FIRST_YEAR,
     GAS,
     HAS_KEY,
+    KEY,
     MONTHS,
     OIL,
     STATUS,
@@ -29,11 +30,14 @@ from wellmart.functions.dates import decade_label, decade_start
 from wellmart.functions.numbers import total
 from wellmart.functions.text import surrogate_key
 from wellmart.operators import merging, series
-from wellmart.plans import relations
+from wellmart.plans import descriptions, relations
 from wellmart.plans.lookups import STATUS_LIST, TYPE_LIST
 from wellmart.plans.well_years import RECORDS, merge_filings
+from wellmart.sources.upsert import RevisableTable
 from wellmart.sources.warehouse import Warehouse
 
+FACT_COLUMNS = ("well_sk", "year_sk", *VOLUMES, MONTHS, WELL, YEAR, COUNTY)
+
 LIFETIME_VOLUMES = {
     OIL: "lifetime_oil_bbl",
     GAS: "lifetime_gas_mcf",
@@ -103,32 +107,46 @@ def dim_year(rows: DataFrame, as_of: date | None = None) -> DataFrame:
 
 def fact_production(well_years: DataFrame) -> DataFrame:
     """The well-years that have both keys. Dimension keys are computed, which saves two joins."""
-    return well_years.where(HAS_KEY).select(
-        surrogate_key(F.col(WELL)).alias("well_sk"),
-        F.col(YEAR).alias("year_sk"),
-        *VOLUMES,
-        MONTHS,
-        WELL,
-        YEAR,
-        COUNTY,
-    )
+    keys = {"well_sk": surrogate_key(F.col(WELL)), "year_sk": F.col(YEAR)}
+    return well_years.where(HAS_KEY).withColumns(keys).select(*FACT_COLUMNS)
+
+
+def fact_table(warehouse: Warehouse) -> RevisableTable:
+    """The published fact, with a folder per year, so that reading one year skips the others."""
+    return RevisableTable(warehouse, relations.FACT, KEY, partition_by=YEAR)
 
 
-def publish_dim_well(warehouse: Warehouse) -> DataFrame:
-    """Replace the well dimension, without history, from the published well-years and lookups."""
-    sources = (relations.WELL_YEARS, relations.STATUS_CODES, relations.TYPE_CODES)
-    return warehouse.write(relations.DIM_WELL, dim_well(*map(warehouse.read, sources)))
+def well_table(warehouse: Warehouse) -> RevisableTable:
+    """The published well dimension, in folders by a hash of the well."""
+    return RevisableTable(warehouse, relations.DIM_WELL, (WELL,))
 
 
-def publish_dim_year(warehouse: Warehouse, as_of: date | None = None) -> DataFrame:
-    """Replace the year dimension. It reads staging, which has the same years without a merge."""
-    return warehouse.write(relations.DIM_YEAR, dim_year(warehouse.read(relations.STAGING), as_of))
+def publish_dim_well(warehouse: Warehouse, well_years: DataFrame | None = None) -> DataFrame:
+    """Replace the well dimension, from the published well-years unless others are at hand.
+
+    No history is kept, and reports that were applied to the earlier dimension are forgotten.
+    """
+    if well_years is None:
+        well_years = warehouse.read(relations.WELL_YEARS)
+    lookups = map(warehouse.read, (relations.STATUS_CODES, relations.TYPE_CODES))
+    warehouse.empty(relations.REPORTED_WELLS)
+    return well_table(warehouse).create(dim_well(well_years, *lookups), descriptions.DIM_WELL)
+
+
+def publish_dim_year(
+    warehouse: Warehouse, as_of: date | None = None, well_years: DataFrame | None = None
+) -> DataFrame:
+    """Replace the year dimension. By default it reads staging, which needs no merge."""
+    rows = warehouse.read(relations.STAGING) if well_years is None else well_years
+    return warehouse.write(relations.DIM_YEAR, dim_year(rows, as_of), about=descriptions.DIM_YEAR)
 
 
-def publish_fact(warehouse: Warehouse) -> DataFrame:
-    """Write the fact with a folder per year, so that reading one year skips the others."""
-    well_years = merge_filings(warehouse.read(relations.STAGING), needing=[COUNTY])
-    return warehouse.write(relations.FACT, fact_production(well_years), partition_by=YEAR)
+def publish_fact(warehouse: Warehouse, well_years: DataFrame | None = None) -> DataFrame:
+    """Replace the fact, by default from staging. Reports that were applied to it are forgotten."""
+    if well_years is None:
+        well_years = merge_filings(warehouse.read(relations.STAGING), needing=[COUNTY])
+    warehouse.empty(relations.APPLIED_REPORTS)
+    return fact_table(warehouse).create(fact_production(well_years))
 
 
 def production_cube(well_years: DataFrame, type_codes: DataFrame) -> DataFrame:

@@ -25,7 +25,8 @@ from wellmart.filings import (
     YEAR,
 )
 from wellmart.operators import merging
-from wellmart.plans import relations
+from wellmart.plans import descriptions, relations
+from wellmart.sources.upsert import RevisableTable
 from wellmart.sources.warehouse import Warehouse
 
 RECORDS = "records_aggregated"
@@ -91,4 +92,19 @@ def publish_well_years(warehouse: Warehouse) -> DataFrame:
     """Publish ``merge_filings`` as a view over the staging view."""
     merged = merging.merge_best_row_query("{staging}", FILING_RULE)
     query = f"SELECT {', '.join(COLUMNS)} FROM ({merged})"
-    return warehouse.publish_view(relations.WELL_YEARS, query, staging=relations.STAGING)
+    return warehouse.publish_view(
+        relations.WELL_YEARS, query, descriptions.WELL_YEARS, staging=relations.STAGING
+    )
+
+
+def stored_well_years(warehouse: Warehouse) -> RevisableTable:
+    """The table behind the well-year view once reports have made it depart from the raw table."""
+    return RevisableTable(warehouse, relations.REVISED_WELL_YEARS, KEY, partition_by=YEAR)
+
+
+def publish_stored_well_years(warehouse: Warehouse) -> DataFrame:
+    """Let the well-year view show ``stored_well_years`` and all their later revisions."""
+    query = f"SELECT {', '.join(COLUMNS)} FROM {{stored}}"
+    return warehouse.publish_view(
+        relations.WELL_YEARS, query, descriptions.WELL_YEARS, stored=relations.REVISED_WELL_YEARS
+    )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,21 +9,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellmart.operators.joins import join_null_safe
-from wellmart.sources.storage import StoragePath
-from wellmart.sources.warehouse import Warehouse
+from wellmart.sources.warehouse import KEY_BUCKET, UNDESCRIBED, Description, Warehouse
 
 # Up to this many changed keys are broadcast, so that the stored rows need no shuffle.
 MAX_BROADCAST_KEYS = 500_000
+# The partitions of a table that has no column to be partitioned by.
+BUCKETS = 16
 
 
 @dataclass(frozen=True)
 class RevisableTable:
-    """A table with one row per key, of which a revision rewrites only the partitions it touches.
+    """A table with one row per key, of which a revision writes only the partitions it touches.
 
-    Overwriting files is not atomic, and here the old files are also the input. So the new content
-    is first written beside the table and noted as pending. If a run stops while the table is being
-    overwritten, the next one finishes the job from that copy. One writer at a time is assumed.
-    Null is a key value like any other, and ``partition_by`` must be one of the keys.
+    They are written once, to a new place, and the table is then pointed there. So the old files
+    stay whole until the new ones are. One writer at a time is assumed. Null is a key value like
+    any other. ``partition_by`` must be one of the keys; without it, a hash of them is used.
     """
 
     warehouse: Warehouse
@@ -32,17 +31,19 @@ class RevisableTable:
     keys: tuple[str, ...]
     partition_by: str | None = None
 
-    def create(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole table, which also cancels an unfinished revision."""
-        if self._note.exists():
-            self._note.write_text("")
-        return self.warehouse.write(self.relation, rows, self.partition_by)
+    def create(self, rows: DataFrame, about: Description = UNDESCRIBED) -> DataFrame:
+        """Replace the whole table, with all its revisions."""
+        return self.warehouse.write(self.relation, self._placed(rows), self._column, about)
 
     def read(self) -> DataFrame:
         """The stored rows, after finishing a revision that an earlier run left pending."""
-        self._finish_pending()
+        self.warehouse.finish_revision(self.relation, self._column)
         return self.warehouse.read(self.relation)
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of just those partitions in which the keys of ``rows`` belong."""
+        return self._read_partitions(list(self._partition_sizes(rows)))
+
     def upsert(self, changes: DataFrame, delete: Column | None = None) -> None:
         """Insert or replace one row per key, or remove the key's row where ``delete`` holds."""
         self.revise(changes, lambda _: changes if delete is None else changes.where(~delete))
@@ -52,60 +53,37 @@ class RevisableTable:
 
         ``changes`` is read several times, so it should be stored.
         """
-        stored, touched = self.read(), self._partition_sizes(changes)
+        touched = self._partition_sizes(changes)
         if not touched:
             return
-        stored = stored.where(self._in_partitions(list(touched)))
+        stored = self._read_partitions(list(touched))
         is_small = sum(touched.values()) <= MAX_BROADCAST_KEYS
         keys = changes.select(*self.keys)
         if is_small:
             keys = F.broadcast(keys)
-        kept = join_null_safe(stored, keys, self.keys, "left_anti")
-        new = replace(join_null_safe(stored, keys, self.keys, "left_semi")).select(stored.columns)
+        kept = self._placed(join_null_safe(stored, keys, self.keys, "left_anti"))
+        new = replace(join_null_safe(stored, keys, self.keys, "left_semi"))
+        new = self._placed(new.select(stored.columns))
         if is_small:
-            revised = kept.union(self._in_few_files(new))
+            revised = kept.union(new.hint("rebalance", self._column))
         else:
-            revised = self._in_few_files(kept.union(new))
-        revised.write.parquet(self._pending_rows, mode="overwrite")
-        self._note.write_text(json.dumps(list(touched)) + "\n")
-        self._finish_pending()
-
-    @property
-    def _pending_rows(self) -> str:
-        return f"{self.warehouse.location(self.relation)}.revision/rows"
-
-    @property
-    def _note(self) -> StoragePath:
-        path = f"{self.warehouse.location(self.relation)}.revision/pending.json"
-        return StoragePath(self.warehouse.spark, path)
+            revised = kept.union(new).hint("rebalance", self._column)
+        self.warehouse.revise_partitions(self.relation, revised, self._column, list(touched))
 
     @property
-    def _partition(self) -> Column:
-        return F.col(self.partition_by) if self.partition_by else F.lit("whole table")
+    def _column(self) -> str:
+        return self.partition_by or KEY_BUCKET
 
-    def _in_partitions(self, values: list) -> Column:
-        return self._partition.isin(values) | (self._partition.isNull() & (None in values))
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(BUCKETS))
+        return rows if self.partition_by else rows.withColumn(KEY_BUCKET, bucket)
 
-    def _in_few_files(self, rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+    def _read_partitions(self, values: list[int | None]) -> DataFrame:
+        columns, partition = self.read().columns, F.col(self._column)
+        stored = self.warehouse.spark.table(self.warehouse.name(self.relation))
+        wanted = partition.isin(values) | (partition.isNull() & (None in values))
+        return stored.where(wanted).select(columns)
 
-    def _partition_sizes(self, rows: DataFrame) -> dict:
+    def _partition_sizes(self, rows: DataFrame) -> dict[int | None, int]:
         """One count for each folder that the rows belong in."""
-        return dict(rows.groupBy(self._partition).count().collect())
-
-    def _finish_pending(self) -> None:
-        note = self._note
-        pending = note.read_text() if note.exists() else ""
-        # A note without its line end was cut short, so the table has not been touched yet.
-        if not pending.endswith("\n"):
-            return
-        rows = self.warehouse.spark.read.parquet(self._pending_rows)
-        if self.partition_by:
-            self.warehouse.write_partitions(self.relation, rows, self.partition_by)
-            for emptied in set(json.loads(pending)) - set(self._partition_sizes(rows)):
-                self.warehouse.write_partition(
-                    self.relation, rows.limit(0), self.partition_by, emptied
-                )
-        else:
-            self.warehouse.write(self.relation, rows)
-        note.write_text("")
+        return dict(self._placed(rows).groupBy(self._column).count().collect())

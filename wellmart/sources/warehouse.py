@@ -6,12 +6,14 @@ import json
 import re
 import threading
 import uuid
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from wellmart.functions.text import literal
+from wellmart.functions.text import literal, quoted
 from wellmart.sources.scratch import shared_folder
 from wellmart.sources.storage import StoragePath
 
@@ -19,6 +21,24 @@ from wellmart.sources.storage import StoragePath
 _SCHEMA_FILE = "_schema.json"
 # Marks a layer's folder as one that a warehouse made.
 _LAYER_MARK = "_wellmart_layer"
+# Within a table's folder: the start of a revision's name, the note of the partitions that it
+# replaces, and the mark that the catalog has been pointed at it.
+_REVISION = "_revision_"
+_REPLACED = "_replaced.json"
+_APPLIED = "_applied"
+
+# A partition column of this name only arranges the files. Readers of the warehouse do not see it.
+KEY_BUCKET = "key_bucket"
+
+
+class Description(NamedTuple):
+    """What a relation holds and what its columns mean, for the comments in the catalog."""
+
+    text: str
+    columns: Mapping[str, str]
+
+
+UNDESCRIBED = Description("", {})
 
 
 class Warehouse:
@@ -68,12 +88,21 @@ class Warehouse:
         """The rows of a table or view; a ``LookupError`` if it is not published."""
         if not self.exists(relation):
             raise LookupError(f"{self.name(relation)} has not been published")
-        return self.spark.table(self.name(relation))
+        return self.spark.table(self.name(relation)).drop(KEY_BUCKET)
 
-    def write(self, relation: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def write(
+        self,
+        relation: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        about: Description = UNDESCRIBED,
+    ) -> DataFrame:
         """Create or replace a table and return its rows, read back in their given column order."""
         self._prepare_layer(relation)
         self._refuse_managed_table(relation)
+        if about.columns:
+            fields = _commented(rows.schema, about)
+            rows = rows.select(*(F.col(f.name).alias(f.name, metadata=f.metadata) for f in fields))
         if partition_by:
             # Rebalancing merges small partitions and splits large ones into well-sized files.
             writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
@@ -82,12 +111,14 @@ class Warehouse:
         writer.options(path=self.location(relation), partitionOverwriteMode="static").saveAsTable(
             self.name(relation), format="parquet", mode="overwrite"
         )
+        if about.text:
+            self.spark.sql(f"COMMENT ON TABLE {self.name(relation)} IS {literal(about.text)}")
         # The rows may belong to another session, as a stream's do, which refreshes only itself.
         self.spark.catalog.refreshTable(self.name(relation))
         stored = self.spark.table(self.name(relation))
         if partition_by:
             self._schema_file(relation).write_text(stored.schema.json())
-        return stored.selectExpr(*rows.columns)
+        return stored.selectExpr(*rows.columns).drop(KEY_BUCKET)
 
     def append(self, relation: str, rows: DataFrame) -> None:
         """Add rows to a table without partitions, which is created if need be."""
@@ -102,29 +133,51 @@ class Warehouse:
             nothing = self.spark.createDataFrame([], self.read(relation).schema)
             self.write(relation, nothing, partition_by)
 
-    def write_partitions(self, relation: str, rows: DataFrame, partition_by: str) -> None:
-        """Replace the partitions for which there are rows and leave the others as they are."""
-        self._prepare_layer(relation)
-        rows.write.option("partitionOverwriteMode", "dynamic").parquet(
-            self.location(relation), mode="overwrite", partitionBy=partition_by
-        )
-        self._declare_partitioned(relation, rows.schema, partition_by)
-        self.spark.catalog.recoverPartitions(self.name(relation))
+    def add_columns(self, relation: str, schema: StructType, partition_by: str) -> None:
+        """Give a partitioned table, new if need be, the columns that it lacks. No file changes."""
+        name = self.name(relation)
+        if not self.exists(relation):
+            with_partition = StructType([*schema, StructField(partition_by, LongType())])
+            self._schema_file(relation).write_text(with_partition.json())
+            self._declare_partitioned(relation, with_partition, partition_by)
+        present = self.spark.table(name).columns
+        if added := [field for field in schema if field.name not in present]:
+            self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_declared(added)})")
+        self._schema_file(relation).write_text(self.spark.table(name).schema.json())
+
+    def revise_partitions(
+        self, relation: str, rows: DataFrame, partition_by: str, values: Sequence[int | None]
+    ) -> None:
+        """Make ``rows``, which may read the table, the whole content of some of its partitions.
+
+        They go to a new folder, which counts from the moment that its note is complete. The files
+        that they supersede stay until the table is next replaced.
+        """
+        folder = f"{self.location(relation)}/{_REVISION}{len(self._revisions(relation)):08}"
+        rows.write.parquet(folder, partitionBy=partition_by)
+        StoragePath(self.spark, f"{folder}/{_REPLACED}").write_text(json.dumps(values))
+        self.finish_revision(relation, partition_by)
+
+    def finish_revision(self, relation: str, partition_by: str) -> None:
+        """Point the catalog at a table's last revision, unless that has been done."""
+        for folder in self._revisions(relation)[-1:]:
+            applied = StoragePath(self.spark, f"{folder}/{_APPLIED}")
+            if not applied.exists() and self.exists(relation):
+                self._point_at(relation, partition_by, folder)
+                applied.write_text("")
 
     def write_partition(
         self, relation: str, rows: DataFrame, partition_by: str, value: int | None
     ) -> None:
         """Make ``rows``, which may be none, the whole content of one partition."""
         self._prepare_layer(relation)
-        folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
         rows.drop(partition_by).write.parquet(
-            f"{self.location(relation)}/{partition_by}={folder}", mode="overwrite"
+            f"{self.location(relation)}/{_folder(partition_by, value)}", mode="overwrite"
         )
         schema = rows.withColumn(partition_by, F.lit(None).cast("bigint")).schema
         self._declare_partitioned(relation, schema, partition_by)
         self.spark.sql(
-            f"ALTER TABLE {self.name(relation)} ADD IF NOT EXISTS "
-            f"PARTITION ({partition_by} = {'NULL' if value is None else value})"
+            f"ALTER TABLE {self.name(relation)} ADD IF NOT EXISTS {_spec(partition_by, value)}"
         )
         self.spark.catalog.refreshTable(self.name(relation))
 
@@ -138,24 +191,57 @@ class Warehouse:
                 return value
         raise LookupError(f"{self.name(relation)} has no complete partition")
 
-    def attach(self, relation: str, path: str, columns: str | None = None) -> None:
+    def attach(
+        self, relation: str, path: str, columns: str | None = None, about: Description = UNDESCRIBED
+    ) -> None:
         """Publish existing Parquet files as a table, without copying them."""
         self._prepare_layer(relation)
         name, location = self.name(relation), literal(StoragePath(self.spark, path).absolute())
-        declared = f"({columns})" if columns else ""
+        fields = _commented(StructType.fromDDL(columns), about) if columns else None
         self._refuse_managed_table(relation)
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(f"CREATE TABLE {name} {declared} USING parquet LOCATION {location}")
+        self.spark.sql(
+            f"CREATE TABLE {name} {f'({_declared(fields)})' if fields else ''} USING parquet "
+            f"{_comment(about.text)} LOCATION {location}"
+        )
 
-    def publish_view(self, relation: str, query: str, **sources: str) -> DataFrame:
+    def publish_view(
+        self, relation: str, query: str, about: Description = UNDESCRIBED, **sources: str
+    ) -> DataFrame:
         """Create or replace a view. Each ``{placeholder}`` in the query names a source relation."""
         self._prepare_layer(relation)
         if missing := [source for source in sources.values() if not self.exists(source)]:
             raise LookupError(f"{relation} needs {', '.join(missing)} to be published first")
-        names = {placeholder: self.name(source) for placeholder, source in sources.items()}
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(relation)} AS {query.format(**names)}")
+        query = query.format(**{key: self.name(source) for key, source in sources.items()})
+        heading = self.name(relation)
+        if about.columns:
+            names = self.spark.sql(query).columns
+            heading += f" ({', '.join(f'{n} {_comment(about.columns.get(n))}' for n in names)})"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {heading} {_comment(about.text)} AS {query}")
         return self.spark.table(self.name(relation))
 
+    def _revisions(self, relation: str) -> list[str]:
+        location = self.location(relation)
+        names = StoragePath(self.spark, location).names()
+        return [f"{location}/{name}" for name in names if name.startswith(_REVISION)]
+
+    def _point_at(self, relation: str, partition_by: str, revision: str) -> None:
+        note = StoragePath(self.spark, f"{revision}/{_REPLACED}")
+        # A note that is missing or cut short belongs to a revision that never counted.
+        if not (note.exists() and (listed := note.read_text()).endswith("]")):
+            return
+        name, written = self.name(relation), StoragePath(self.spark, revision).names()
+        specs = {_spec(partition_by, v): _folder(partition_by, v) for v in json.loads(listed)}
+        # The table is external, so this touches no file.
+        self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(specs)}")
+        if filled := [
+            f"{spec} LOCATION {literal(f'{revision}/{folder}')}"
+            for spec, folder in specs.items()
+            if folder in written
+        ]:
+            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(filled)}")
+        self.spark.catalog.refreshTable(name)
+
     def _schema_file(self, relation: str) -> StoragePath:
         return StoragePath(self.spark, f"{self.location(relation)}/{_SCHEMA_FILE}")
 
@@ -184,7 +270,7 @@ class Warehouse:
         if not self.spark.catalog.tableExists(name):
             self._prepare_layer(relation)
             self.spark.sql(
-                f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet "
+                f"CREATE TABLE {name} ({_declared(schema)}) USING parquet "
                 f"PARTITIONED BY ({partition_by}) LOCATION {literal(self.location(relation))}"
             )
             self.spark.catalog.recoverPartitions(name)
@@ -193,16 +279,42 @@ class Warehouse:
         """Register a table that an earlier application wrote without a lasting metastore."""
         location = self.location(relation)
         entries = StoragePath(self.spark, location).names()
-        if partitions := [entry for entry in entries if "=" in entry]:
+        if _SCHEMA_FILE in entries:
+            schema = StructType.fromJson(json.loads(self._schema_file(relation).read_text()))
+            self._declare_partitioned(relation, schema, schema.names[-1])
+            for revision in self._revisions(relation):
+                self._point_at(relation, schema.names[-1], revision)
+        elif partitions := [entry for entry in entries if "=" in entry]:
             column = partitions[0].partition("=")[0]
             stored = self.spark.read.parquet(location)
             typed = stored.withColumn(column, F.col(column).cast("bigint"))
             self._declare_partitioned(relation, typed.schema, column)
-        elif _SCHEMA_FILE in entries:
-            schema = StructType.fromJson(json.loads(self._schema_file(relation).read_text()))
-            self._declare_partitioned(relation, schema, schema.names[-1])
         elif "_SUCCESS" in entries and len(entries) > 1:
             self.attach(relation, location)
         else:
             return False
         return True
+
+
+def _folder(column: str, value: int | None) -> str:
+    return f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+
+
+def _spec(column: str, value: int | None) -> str:
+    return f"PARTITION ({column} = {'NULL' if value is None else value})"
+
+
+def _comment(text: str | None) -> str:
+    return f"COMMENT {literal(text)}" if text else ""
+
+
+def _commented(schema: StructType, about: Description) -> list[StructField]:
+    notes = {name: {"comment": text} for name, text in about.columns.items()}
+    return [StructField(f.name, f.dataType, metadata=notes.get(f.name)) for f in schema]
+
+
+def _declared(fields: Iterable[StructField]) -> str:
+    return ", ".join(
+        f"{quoted(f.name)} {f.dataType.simpleString()} {_comment(f.metadata.get('comment'))}"
+        for f in fields
+    )

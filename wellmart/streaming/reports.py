@@ -29,7 +29,7 @@ from wellmart.functions.numbers import relative_change
 from wellmart.plans import relations
 from wellmart.plans.lookups import STATUS_LIST
 from wellmart.plans.staging import stage
-from wellmart.sources.scratch import materialize
+from wellmart.sources.upsert import RevisableTable
 from wellmart.sources.versions import VersionedTable
 from wellmart.sources.warehouse import Warehouse
 from wellmart.streaming.repeats import first_deliveries
@@ -116,16 +116,20 @@ def oil_jumps(reports: DataFrame, histories: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _AlertSink(AppendSink):
-    histories: DataFrame
+    histories: RevisableTable
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         stored = self.warehouse.write(f"{self.relation}_last_batch", rows)
-        super().write(oil_jumps(stored, self.histories), batch_id)
+        super().write(oil_jumps(stored, self.histories.read_near(stored)), batch_id)
 
 
 def oil_jump_alerts(warehouse: Warehouse, reports: DataFrame, well_years: DataFrame) -> Stream:
-    """Append one alert per report that jumps against the well-years as they are at the start."""
-    histories = materialize(oil_histories(well_years))
+    """Append one alert per report that jumps against the well-years as they are at the start.
+
+    The histories are stored by a hash of the well, and a batch reads only the folders of its wells.
+    """
+    histories = RevisableTable(warehouse, f"{relations.OIL_ALERTS}_histories", (WELL,))
+    histories.create(oil_histories(well_years))
     stated = reports.where(f"{STATES_VALUES} AND {HAS_KEY} AND {OIL} IS NOT NULL")
     first_seen = first_deliveries(stated.select("report_id", *KEY, OIL), "report_id")
     return Stream(first_seen, _AlertSink(warehouse, relations.OIL_ALERTS, histories))
