@@ -28,6 +28,7 @@ from wellmart.llm.arrays import (
 )
 from wellmart.llm.factorization import FactorizationMachine, SparseRows, fit
 from wellmart.llm.words import shingle_sets, spaced_words
+from wellmart.sources.scratch import materialize
 
 # Classes of bytes whose shares describe a text; all other bytes form one more.
 _BYTE_CLASSES = (
@@ -122,7 +123,7 @@ def train_classifier(
     )
     examples = (
         documents.select(F.col("doc_id").cast("long"), text_or_empty(), _metadata_hashes(settings))
-        .join(F.broadcast(sample), "doc_id")
+        .join(F.broadcast(materialize(sample)), "doc_id")
         .mapInArrow(
             partial(_example_batches, bits=settings.feature_bits),
             "doc_id long, label int, features array<int>, values array<float>",
