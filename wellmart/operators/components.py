@@ -4,12 +4,14 @@ Each pass range-partitions the edges, which keeps a node's neighbours together b
 over several tasks. A task contracts its edges, a bounded chunk at a time, to stars around the node
 with the least hash. Stars that share a node form the graph of the next pass, which is smaller by a
 constant factor in expectation (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020). Every pass is written to shared storage, so a lost executor repeats one at most.
+analysis", 2020). The hash is kept for as long as it shrinks the graph fast, since the stars around a
+hub then collapse at once; a new one breaks up long chains. Every pass is written to shared storage,
+so a lost executor repeats one at most.
 """
 
 from __future__ import annotations
 
-import itertools
+import math
 import sys
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -26,6 +28,8 @@ from wellmart.sources.scratch import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CHUNK_EDGES = 1_000_000
+# A pass that leaves more than this share of the edges is followed by one with a new hash.
+_SLOW_SHRINKING = 0.5
 
 
 def with_components(
@@ -51,7 +55,8 @@ def _relabel(rows: DataFrame, labels: DataFrame) -> DataFrame:
 def _contractions(edges: DataFrame, chunk_edges: int) -> Iterator[DataFrame]:
     """For each pass, the ``component`` that every remaining ``node`` was contracted into."""
     node_type = edges.dtypes[0][1]
-    for seed in itertools.count():
+    seed, earlier = 0, math.inf
+    while True:
         stars = (
             edges.toDF("a", "b")
             .where("a != b")
@@ -62,25 +67,23 @@ def _contractions(edges: DataFrame, chunk_edges: int) -> Iterator[DataFrame]:
             .withColumn("other_hash", F.xxhash64("other", F.lit(seed)))
             .mapInArrow(
                 partial(_contract_partition, chunk_edges=chunk_edges),
-                f"node {node_type}, centre {node_type}, at_home boolean",
+                f"node {node_type}, centre {node_type}, centre_hash bigint",
             )
         )
         # A node has one centre for each chunk in which it occurs.
         contracted = materialize(
             stars.groupBy("node").agg(
-                F.expr("min(centre) FILTER (WHERE at_home) AS component"),
+                F.min_by("centre", "centre_hash").alias("component"),
                 F.collect_set("centre").alias("centres"),
             )
         )
         yield contracted.select("node", "component")
-        shared = contracted.where("size(centres) > 1")
-        if shared.isEmpty():
+        edges = contracted.select("component", F.explode("centres").alias("centre"))
+        edges = edges.where("component != centre")
+        if not (left := edges.count()):
             return
-        edges = (
-            shared.select("component", F.explode("centres").alias("centre"))
-            .selectExpr("least(component, centre)", "greatest(component, centre)")
-            .distinct()
-        )
+        seed += left > earlier * _SLOW_SHRINKING
+        edges, earlier = edges.distinct(), left
 
 
 def _contract_partition(
@@ -107,10 +110,10 @@ def _contract(edges: pa.Table) -> pa.RecordBatch:
     hashes[codes] = np.concatenate([edges["node_hash"].to_numpy(), edges["other_hash"].to_numpy()])
     by_hash = np.argsort(hashes)
     nodes, numbers = ends.dictionary.take(by_hash), np.argsort(by_hash)[codes]
-    at_home = np.zeros(len(nodes), bool)
-    at_home[numbers[:count]] = True
     centres = _least_connected(numbers[:count], numbers[count:], len(nodes))
-    return pa.record_batch({"node": nodes, "centre": nodes.take(centres), "at_home": at_home})
+    return pa.record_batch(
+        {"node": nodes, "centre": nodes.take(centres), "centre_hash": hashes[by_hash][centres]}
+    )
 
 
 def _least_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
