@@ -1,19 +1,25 @@
-"""Finding the rows that share a key, however many they are."""
+"""Joining rows with a summary of their key, however many rows a key has."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellmart.sources.scratch import materialize
 
+def with_summary(
+    rows: DataFrame, key: str, *aggregates: Column, of: DataFrame | None = None
+) -> DataFrame:
+    """Add to each row aggregates over all rows of its key, or over those ``of`` another table.
 
-def sharing(rows: DataFrame, key: str, weight: Column | None = None) -> DataFrame:
-    """The rows whose key occurs more than once, with that number as ``occurrences``.
-
-    A row counts ``weight`` times. The counts combine before their shuffle and are written out, so
-    that the join has a bare shuffle on both sides and adaptive execution can split a hot key.
+    A window would send a hot key through one task. Here the aggregates combine before their
+    shuffle. They then give up its partitioning by taking the key as one more aggregate, so that the
+    join has a bare shuffle on both sides and adaptive execution can split it.
     """
+    grouped = (rows if of is None else of).groupBy(F.col(key).alias("_group"))
+    return rows.join(grouped.agg(F.min(key).alias(key), *aggregates).drop("_group"), key)
+
+
+def sharing(rows: DataFrame, key: str, weight: Column | None = None) -> DataFrame:
+    """The rows whose key has several ``occurrences``, if each row counts ``weight`` times."""
     occurrences = F.count("*") if weight is None else F.sum(weight)
-    counts = rows.groupBy(key).agg(occurrences.alias("occurrences"))
-    return rows.join(materialize(counts.where("occurrences > 1")), key)
+    return with_summary(rows, key, occurrences.alias("occurrences")).where("occurrences > 1")

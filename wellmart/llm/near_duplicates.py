@@ -22,12 +22,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellmart.llm import set_join
 from wellmart.llm.arrays import chunks, list_array, mix, random_words, text_or_empty
-from wellmart.llm.grouping import sharing
+from wellmart.llm.grouping import sharing, with_summary
 from wellmart.llm.words import shingle_sets, spaced_words
 from wellmart.operators.components import with_components
 from wellmart.sources.scratch import materialize
@@ -83,8 +83,8 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
         .agg(F.min("doc_id").alias("doc_id"), F.first("half_keys").alias("half_keys"))
     )
     components = _components(texts, _buckets(originals), similarity)
-    least = components.groupBy("component").agg(F.min("doc_id").alias("least_id"))
-    labels = originals.join(components.join(materialize(least), "component"), "doc_id", "left")
+    least = with_summary(components, "component", F.min("doc_id").alias("least_id"))
+    labels = originals.join(least, "doc_id", "left")
     labels = labels.select("digest", F.coalesce("least_id", "doc_id").alias("label"))
     return (
         sketches.join(labels, "digest", "left")
@@ -121,40 +121,36 @@ def _buckets(originals: DataFrame) -> DataFrame:
         .where("one < other")
         .select("doc_id", F.xxhash64("one", "other").alias("bucket"))
     )
-    return materialize(sharing(materialize(keys), "bucket"))
+    return materialize(sharing(keys, "bucket"))
 
 
 def _components(texts: DataFrame, buckets: DataFrame, similarity: Similarity) -> DataFrame:
     """``doc_id, component`` for every document that shares a bucket."""
-    sets = materialize(
-        texts.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi")
-        .groupBy("doc_id")
+    is_small = F.col("occurrences") <= similarity.small_bucket
+    members = buckets.groupBy("doc_id").agg(F.bool_or(~is_small).alias("crowded"))
+    fetched = materialize(
+        texts.join(members, "doc_id")
+        .groupBy("doc_id", "crowded")
         .agg(F.min_by("text", "text_hash").alias("text"))
         .mapInArrow(
             partial(_set_batches, width=similarity.shingle_words),
-            "doc_id long, shingles array<long>",
+            "doc_id long, crowded boolean, shingles array<long>",
         )
     )
+    sets = fetched.drop("crowded")
+    postings = materialize(set_join.prefix_postings(fetched.where("crowded"), similarity.percent))
+    pairs = _bucket_pairs(buckets.where(is_small)).union(set_join.leader_pairs(postings))
+    links = materialize(set_join.confirmed(pairs, sets, similarity.percent))
+    components = materialize(with_components(sets.select("doc_id"), "doc_id", links))
 
-    def links(pairs: DataFrame) -> DataFrame:
-        return materialize(set_join.confirmed(pairs, sets, similarity.percent))
-
-    def joined_by(edges: DataFrame) -> DataFrame:
-        return materialize(with_components(sets.select("doc_id"), "doc_id", edges))
-
-    is_small = F.col("occurrences") <= similarity.small_bucket
-    crowd = sets.join(buckets.where(~is_small).select("doc_id").distinct(), "doc_id", "left_semi")
-    postings = materialize(set_join.prefix_postings(materialize(crowd), similarity.percent))
-    pairs = _bucket_pairs(buckets, is_small).union(set_join.leader_pairs(postings))
-    components = joined_by(links(pairs))
-    further = links(set_join.remaining_pairs(materialize(postings.join(components, "doc_id"))))
-    return components if further.isEmpty() else joined_by(further.union(components))
+    pairs = set_join.remaining_pairs(materialize(postings.join(components, "doc_id")))
+    links = set_join.confirmed(pairs, sets, similarity.percent).drop("a", "b").distinct()
+    return with_components(components, "component", links)
 
 
-def _bucket_pairs(buckets: DataFrame, is_small: Column) -> DataFrame:
+def _bucket_pairs(buckets: DataFrame) -> DataFrame:
     return (
-        buckets.where(is_small)
-        .groupBy("bucket")
+        buckets.groupBy("bucket")
         .agg(F.collect_list("doc_id").alias("members"))
         .select("members", F.explode("members").alias("a"))
         .select("a", F.explode("members").alias("b"))
@@ -166,7 +162,7 @@ def _set_batches(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.R
     for chunk in chunks(batches):
         shingles, offsets = shingle_sets(*spaced_words(chunk["text"]), width)
         sets = list_array(shingles.view(np.int64), offsets)
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "shingles": sets})
+        yield chunk.drop_columns("text").append_column("shingles", sets)
 
 
 def _sketch_batches(

@@ -12,14 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellmart.llm.grouping import sharing
-from wellmart.sources.scratch import materialize
+from wellmart.llm.grouping import sharing, with_summary
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The distinct pairs whose whole sets have at least ``percent`` of their union in common."""
     return (
-        pairs.selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
+        pairs.withColumns({"a": F.greatest("a", "b"), "b": F.least("a", "b")})
         .distinct()
         .join(sets.toDF("a", "of_a"), "a")
         .join(sets.toDF("b", "of_b"), "b")
@@ -27,7 +26,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             F.size(F.array_intersect("of_a", "of_b")).cast("long") * (100 + percent)
             >= (F.size("of_a").cast("long") + F.size("of_b")) * percent
         )
-        .select("a", "b")
+        .select(pairs.columns)
     )
 
 
@@ -58,35 +57,33 @@ def leader_pairs(postings: DataFrame) -> DataFrame:
 
     Among near copies that is the least edited one, so one pair each unites nearly all of them.
     """
-    leaders = postings.groupBy("shingle").agg(F.expr("max((reach, size, doc_id)) AS leader"))
     return (
-        postings.join(materialize(leaders), "shingle")
+        with_summary(postings, "shingle", F.expr("max((reach, size, doc_id)) AS leader"))
         .where("doc_id != leader.doc_id AND size <= leader.reach AND leader.size <= reach")
         .selectExpr("doc_id AS a", "leader.doc_id AS b")
     )
 
 
 def remaining_pairs(postings: DataFrame) -> DataFrame:
-    """Every pair that could still link two values of the postings' ``component``.
+    """Every pair that could still link a posting's ``component`` with an ``other_component``.
 
     Only postings outside their leader's component look for partners, and they first choose among
     the sizes on offer, so neither a united crowd nor its hopeless outliers meet one by one.
     """
-    leading = postings.groupBy("shingle").agg(
-        F.expr("max_by(component, (reach, size, doc_id)) AS leading")
-    )
-    sizes = postings.groupBy("shingle", F.col("size").alias("other_size")).agg(
-        F.max("reach").alias("best_reach")
+    per_size = postings.groupBy("shingle", "size").agg(
+        F.expr("max((reach, size, doc_id, component)) AS best")
     )
+    leading = F.max("best")["component"].alias("leading")
+    offers = F.expr("collect_list((size AS other_size, best.reach AS best_reach)) AS offers")
     others = postings.select("shingle", "doc_id", "size", "reach", "component").toDF(
         "shingle", "b", "other_size", "other_reach", "other_component"
     )
-    outsiders = postings.join(materialize(leading), "shingle").where("component != leading")
     return (
-        materialize(outsiders)
-        .join(materialize(sizes), "shingle")
+        with_summary(postings, "shingle", leading, offers, of=per_size)
+        .where("component != leading")
+        .select(*postings.columns, F.inline("offers"))
         .where("other_size <= reach AND size <= best_reach")
         .join(others, ["shingle", "other_size"])
         .where("size <= other_reach AND component != other_component")
-        .selectExpr("doc_id AS a", "b")
+        .selectExpr("doc_id AS a", "b", "component", "other_component")
     )
