@@ -28,7 +28,7 @@ def assert_gapless(shards_and_positions):
 
 @pytest.mark.parametrize("n_shards", [25, 23])
 def test_one_shard_more_or_less_moves_about_its_share(n_shards):
-    first = SlotMap().rebalanced(SLOT_BYTES, 24)
+    first = SlotMap.blank().rebalanced(SLOT_BYTES, 24)
     second = first.rebalanced(SLOT_BYTES, n_shards)
     moved = np.not_equal(first.shard_of, second.shard_of)
     assert (first.version, second.version) == (1, 2)
@@ -38,7 +38,7 @@ def test_one_shard_more_or_less_moves_about_its_share(n_shards):
 
 
 def test_a_map_changes_only_when_it_is_out_of_balance():
-    first = SlotMap().rebalanced(SLOT_BYTES, 24)
+    first = SlotMap.blank().rebalanced(SLOT_BYTES, 24)
     assert first.rebalanced(SLOT_BYTES * 2, 24) is first
     grown = SLOT_BYTES * np.where(np.equal(first.shard_of, 0), 3, 1)
     assert spread_of(np.bincount(first.rebalanced(grown, 24).shard_of, grown)) <= 0.01
@@ -74,8 +74,7 @@ def test_versions_are_stored_and_reused(spark, tmp_path):
     assert {after[n] for n in after if after[n] != before[n]} == {4}
     assert SlotMap.load(spark, folder).version == 2
     assert SlotMap.load(spark, folder, version=1).n_shards == 4
-    with pytest.raises(LookupError):
-        SlotMap.load(spark, folder, version=3)
+    assert SlotMap.load(spark, folder, version=3) is None
 
 
 def test_no_documents_give_no_rows(spark, tmp_path):

@@ -27,23 +27,26 @@ _MAP_SCHEMA = "version long, n_shards long, shard_of array<long>"
 
 @dataclass(frozen=True)
 class SlotMap:
-    """One version of the shard of every slot. Version 0 is blank."""
+    """One version of the shard of every slot."""
 
-    version: int = 0
-    n_shards: int = 0
-    shard_of: tuple[int, ...] = (_UNASSIGNED,) * SLOTS
+    version: int
+    n_shards: int
+    shard_of: tuple[int, ...]
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, version: int | None = None) -> SlotMap:
-        """The given or else the latest version in a folder; the blank map if it holds none."""
-        stored = None
-        if StoragePath(spark, folder).exists():
-            maps = spark.read.schema(_MAP_SCHEMA).parquet(folder)
-            chosen = maps if version is None else maps.where(F.col("version") == version)
-            stored = chosen.orderBy(F.desc("version")).first()
-        if stored is None and version is not None:
-            raise LookupError(f"{folder} holds no slot map of version {version}")
-        return cls(stored.version, stored.n_shards, tuple(stored.shard_of)) if stored else cls()
+    def blank(cls, slots: int = SLOTS) -> SlotMap:
+        """Version 0, in which no slot has a shard yet."""
+        return cls(0, 0, (_UNASSIGNED,) * slots)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, version: int | None = None) -> SlotMap | None:
+        """The given or else the latest version in a folder, if there is one."""
+        if not StoragePath(spark, folder).exists():
+            return None
+        maps = spark.read.schema(_MAP_SCHEMA).parquet(folder)
+        chosen = maps if version is None else maps.where(F.col("version") == version)
+        stored = chosen.orderBy(F.desc("version")).first()
+        return stored and cls(stored.version, stored.n_shards, tuple(stored.shard_of))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Add this version to a folder, as one more file. A folder has one writer at a time."""
@@ -81,18 +84,23 @@ def record_size() -> Column:
 
 
 def assign_shards(
-    documents: DataFrame, map_folder: str, n_shards: int, size: Column | None = None
+    documents: DataFrame,
+    map_folder: str,
+    n_shards: int,
+    size: Column | None = None,
+    slots: int = SLOTS,
 ) -> DataFrame:
     """Add or replace ``virtual_slot``, ``shard`` and ``position``, gapless from 0 in each shard.
 
     The latest map in ``map_folder`` is rebalanced for these rows, and stored if that changes it.
+    ``slots`` counts only for a folder's first map; take a few hundred for each future shard.
     ``size`` defaults to ``record_size``. Equal texts and sources are spread like any others, and
     so are rows without an id, by their size. Rows that repeat an id lie next to each other. A very
     long text makes its slot heavy, and its shard then gets fewer other slots.
     """
     spark = documents.sparkSession
     size = record_size() if size is None else F.coalesce(size, F.lit(0))
-    stored = SlotMap.load(spark, map_folder)
+    stored = SlotMap.load(spark, map_folder) or SlotMap.blank(slots)
     slots = len(stored.shard_of)
     slot = F.pmod(F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), size)), F.lit(slots))
     totals = documents.groupBy(slot).agg(F.count("*"), F.sum(size)).toArrow()
