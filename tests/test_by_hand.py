@@ -158,6 +158,7 @@ def test_the_bridge_adds_up_to_the_change_in_the_yearly_totals(spark, large_dir)
 
 def test_without_a_date_a_filing_for_this_year_counts(spark, tmp_path):
     year = date.today().year
-    data_dir = write_tables(tmp_path, annual_production=[filing("A", 2024, 9), filing("A", year, 4)])
+    filings = [filing("A", 2024, 9), filing("A", year, 4)]
+    data_dir = write_tables(tmp_path, annual_production=filings)
     next_year = forecasting.forecast_naive(spark, data_dir).where(f"horizon = 1 AND {WELL} = 'A'")
     assert tuples(next_year, "forecast_year", "forecast_oil_bbl") == [(year + 1, 4)]

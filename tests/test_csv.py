@@ -148,7 +148,8 @@ def test_files_with_mixed_line_ends_and_stray_quotes_read_as_in_the_standard_lib
     session, tmp_path
 ):
     random = Random(1)
-    fields = ["", "NA", '5" casing', '"x\ny"', '"\r\n"', '""""', '",\n""\n"', '"' + "z\n" * 900 + '"']
+    many_lines = '"' + "z\n" * 900 + '"'
+    fields = ["", "NA", '5" casing', '"x\ny"', '"\r\n"', '""""', '",\n""\n"', many_lines]
     hostile = (
         ",".join(random.choices(fields, [9] * 7 + [1], k=2)) + random.choice(["\n", "\r\n", "\n\n"])
         for _ in range(500)
@@ -156,16 +157,17 @@ def test_files_with_mixed_line_ends_and_stray_quotes_read_as_in_the_standard_lib
     texts = [
         'a,b\r\n1,"x\ny"\n2,p\n3,q\n4,r\n',
         'a,b\n1,NA\r\n2,"x\r\ny"\r\n3,"never closed',
-        "\n" * 3000 + '"' + "a\n" * 900 + '",b\n' + "".join(hostile),
+        "\n" * 3000 + f"{many_lines},b\n" + "".join(hostile),
     ]
     for number, text in enumerate(texts):
         (tmp_path / f"{number}.csv").write_text(text, newline="")
     blocks = CsvFolder(session, str(tmp_path)).blocks()
     assert blocks.count() > 20
     found = csv_files.split_records(blocks).orderBy(*FILE_ORDER).collect()
+    parsed = (filter(None, csv.reader(io.StringIO(text, newline=""))) for text in texts)
     expected = [
         (header, number, record)
-        for header, *records in (filter(None, csv.reader(io.StringIO(t, newline=""))) for t in texts)
+        for header, *records in parsed
         for number, record in enumerate(records, start=1)
     ]
     # An unclosed field keeps its quote, which shows that something is wrong with it.

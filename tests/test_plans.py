@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import patch
 
 import pytest
 
@@ -59,18 +60,17 @@ def test_top_wells_are_cut_before_the_shuffle_and_a_year_skips_the_others(spark,
 
 
 def executed_plans(spark, name: str, data_dir: str) -> list[str]:
-    """The plans of all the queries that a job runs, those that it writes on the way included."""
-
-    def so_far() -> dict[int, str]:
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        store = spark._jsparkSession.sharedState().statusStore()
-        runs = store.executionsList(max(store.executionsCount() - 200, 0), 200)
-        runs = (runs.apply(number) for number in range(runs.size()))
-        return {run.executionId(): run.physicalPlanDescription() for run in runs}
-
-    before = max(so_far(), default=-1)
-    run_job(spark, name, data_dir).toArrow()
-    return [plan for number, plan in so_far().items() if number > before]
+    """The plans of everything that a job writes on its way, and that of its result."""
+    plans, frame_type = [], type(spark.range(0))
+    writer_of = frame_type.write.fget
+
+    def noting_writer(rows):
+        plans.append(plan_text(rows))
+        return writer_of(rows)
+
+    with patch.object(frame_type, "write", property(noting_writer)):
+        result = run_job(spark, name, data_dir)
+    return [*plans, plan_text(result)]
 
 
 @pytest.mark.parametrize("name", ["mart_check_report", "full_refresh"])

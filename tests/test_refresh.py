@@ -193,7 +193,8 @@ def test_every_relation_and_column_is_described_in_the_catalog(spark, built):
         assert spark.catalog.getTable(built.name(relation)).description
         comments = [field.metadata["comment"] for field in built.read(relation).schema]
         assert len(set(comments)) == len(comments)
-    assert "| between_inclusive | warn |" in local_path(built.export_path(DICTIONARY_FILE)).read_text()
+    dictionary = local_path(built.export_path(DICTIONARY_FILE)).read_text()
+    assert "| between_inclusive | warn |" in dictionary
 
 
 def test_the_dictionary_gives_lineage_and_the_worst_check_of_each_column(spark, awkward_dir):

@@ -96,7 +96,7 @@ def test_the_well_dimension_keeps_the_last_filed_values_whenever_they_came(
     assert_same_rows(wells.read(), once)
 
 
-def test_corrections_show_in_the_published_views_and_keep_the_fact_valid(spark, warehouse, tmp_path):
+def test_corrections_show_in_the_kpi_views_and_keep_the_fact_valid(spark, warehouse, tmp_path):
     data_dir = write_tables(
         tmp_path / "tables",
         annual_production=[filing("A", 2020, 30), filing("B", 2020, 20), filing("C", 2020, 10)],

@@ -74,11 +74,12 @@ def changepoint_trend(
         F.max(timeline.period).alias("last_period"),
         F.expr(f"sort_array(collect_list(struct({timeline.period} AS t, {value} AS y))) AS points"),
     )
+    known = F.expr(f"filter(points, point -> point.t <= last_period - trial * {horizons})")
     # Series are small but slow to fit, so their size is no guide to the number of tasks.
     fitted = materialize(
         series.repartition(rows.sparkSession.sparkContext.defaultParallelism)
         .withColumn("trial", F.explode(F.lit(list(range(TRIALS + 1)))))
-        .withColumn("known", F.expr(f"filter(points, p -> p.t <= last_period - trial * {horizons})"))
+        .withColumn("known", known)
         .where(f"trial = 0 OR size(known) > {MIN_SEGMENT}")
         .withColumn("fit", F.arrow_udf(fit_batch, _RESULT)("known.t", "known.y"))
         .select("*", "fit.*", F.struct(F.lit(0).alias("all"), *pools).alias("pool"))

@@ -4,7 +4,7 @@ Each pass range-partitions the edges, which keeps a node's neighbours together b
 over several tasks. A task contracts its edges, a bounded chunk at a time, to stars around the node
 with the least hash. Stars that share a node form the graph of the next pass, which is smaller by a
 constant factor in expectation (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020). The hash is kept for as long as it shrinks the graph fast, since the stars around a
+analysis", 2020). The hash is kept while it shrinks the graph fast, since the stars around a
 hub then collapse at once; a new one breaks up long chains. Every pass is written to shared storage,
 so a lost executor repeats one at most.
 """

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellmart.functions.numbers import magnitude_bucket
 from wellmart.operators.joins import join_skewed
+from wellmart.sources.scratch import materialize
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int, place: str) -> DataFrame:
@@ -87,6 +87,9 @@ def rank_descending(rows: DataFrame, groups: Sequence[str], value: str, output:
     """Add 1 plus the number of the group's rows with a greater non-null value; ties share it."""
     levels = rows.groupBy(*groups, value).agg(F.count("*").alias("n"))
     levels = levels.withColumn("_negated", -F.col(value))
-    ranks = with_positions(levels, groups, ["_negated"], magnitude_bucket(F.col("_negated")))
+    # Sampled ranges hold equally many values, however closely these lie together.
+    in_ranges = levels.repartitionByRange(*groups, "_negated")
+    in_ranges = materialize(in_ranges.withColumn("_range", F.spark_partition_id()))
+    ranks = with_positions(in_ranges, groups, ["_negated"], F.col("_range"))
     ranks = ranks.select(*groups, value, "n", (F.col("before") + 1).alias(output))
     return join_skewed(rows, ranks, [*groups, value], "n").drop("n")

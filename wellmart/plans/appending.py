@@ -44,7 +44,8 @@ class GrowingRawTable:
         number, files, records = self._deliveries(), delivery.files, delivery.records
         if number:
             loaded = materialize(self.read().select("file_id").distinct())
-            files, records = (rows.join(loaded, "file_id", "left_anti") for rows in (files, records))
+            files = files.join(loaded, "file_id", "left_anti")
+            records = records.join(loaded, "file_id", "left_anti")
         cleaned = materialize(clean(records, self.contract))
         verdicts = materialize(gates.file_verdicts(files, cleaned, self.contract))
         accepting = verdicts.where(F.col("verdict").isin(*gates.ACCEPTING_VERDICTS))
@@ -73,7 +74,7 @@ class GrowingRawTable:
         return self._complete(self.relation)
 
     def extra_values(self) -> DataFrame:
-        """Each record's key with each extra header of its file, or once with nulls if it has none."""
+        """Each record's key with each extra header of its file, or else once with nulls."""
         rows = self.read()
         extras = rows.drop(*RECORD_ORDER, *self.contract.columns).columns
         values = F.map_from_arrays(F.lit(extras), F.array(*extras)).cast("map<string, string>")

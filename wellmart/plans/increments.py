@@ -127,7 +127,7 @@ class CurrentStar:
 
     def _publish_views(self) -> None:
         publish_stored_well_years(self.warehouse)
-        kpis.publish_all(self.warehouse, self.as_of)
+        kpis.publish_all(self.warehouse, self.as_of, revised=True)
 
     def _revise_wells(self, keys: DataFrame, well_years: DataFrame) -> None:
         wells = materialize(keys.select(WELL).dropna().distinct())

@@ -7,18 +7,20 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellmart.filings import HAS_KEY, IS_IDLE, NO_MONTHS, NO_VOLUME, YEAR
+from wellmart.filings import HAS_KEY, IS_IDLE, NO_MONTHS, NO_VOLUME, STATUS, YEAR
+from wellmart.operators.merging import merge_best_row_query
 from wellmart.plans import relations
 from wellmart.plans.lookups import STATUS_LIST
+from wellmart.plans.well_years import FILING_RULE
 from wellmart.sources.warehouse import Warehouse
 
 TOP_WELLS_PER_YEAR = 10
 
 
-def publish_all(warehouse: Warehouse, as_of: date | None = None) -> None:
+def publish_all(warehouse: Warehouse, as_of: date | None = None, revised: bool = False) -> None:
     """Publish the three views over the fact, the well dimension and the well-years."""
     publish_top_wells(warehouse, as_of)
-    publish_wells_by_status(warehouse)
+    publish_wells_by_status(warehouse, revised)
     publish_non_productive_wells(warehouse)
 
 
@@ -54,12 +56,17 @@ def top_wells_of_year(warehouse: Warehouse, year: int | None = None) -> DataFram
     return warehouse.read(relations.TOP_WELLS).where(chosen).orderBy("oil_rank")
 
 
-def publish_wells_by_status(warehouse: Warehouse) -> DataFrame:
-    """The number of wells per year and the status that they had in that year."""
+def publish_wells_by_status(warehouse: Warehouse, revised: bool = False) -> DataFrame:
+    """The number of wells per year and the status that they had in that year.
+
+    The view merges just the status from staging, unless reports have ``revised`` the well-years.
+    """
+    statuses = merge_best_row_query("{source}", FILING_RULE.needing([STATUS]))
+    well_years = "{source}" if revised else f"({statuses})"
     query = f"""
         WITH counts AS (
             SELECT reporting_year, well_status_code, count(*) AS wells
-            FROM {{well_years}} WHERE {HAS_KEY}
+            FROM {well_years} WHERE {HAS_KEY}
             GROUP BY reporting_year, well_status_code
         )
         SELECT reporting_year, well_status_code,
@@ -68,7 +75,7 @@ def publish_wells_by_status(warehouse: Warehouse) -> DataFrame:
     return warehouse.publish_view(
         relations.WELLS_BY_STATUS,
         query,
-        well_years=relations.WELL_YEARS,
+        source=relations.WELL_YEARS if revised else relations.STAGING,
         codes=relations.STATUS_CODES,
     )
 

@@ -80,10 +80,10 @@ def vet_folder(
 def _write_samples(warehouse: Warehouse, sampled: DataFrame) -> None:
     """One headed file for each sampled one, in its dialect and with its records untouched."""
     run = f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:6]}"
-    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("records_before", "records"))).records)
+    in_order = F.sort_array(F.collect_list(F.struct("records_before", "records")))
     (
         sampled.groupBy(F.expr(f"{_BASE_NAME} AS source"), "file_id", "header_line")
-        .agg(F.concat_ws("\n", "header_line", in_order))
+        .agg(F.concat_ws("\n", "header_line", F.flatten(in_order["records"])))
         .drop("header_line")
         .write.partitionBy("source", "file_id")
         .text(warehouse.export_path(f"trial_samples/{run}"))

@@ -1,6 +1,6 @@
 """Reading many handed-in CSV files that each have a delimiter and header of their own.
 
-The input is a table of files, ``(file_id, file_name, content)``, which is read once. Large files are
+The input is a table of files, ``(file_id, file_name, content)``, read once. Large files are
 cut into blocks of records, and all blocks are spread over the cluster before any field is split, so
 that one oversized file does not hold up the job.
 """
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellmart.functions import csv_text

@@ -78,34 +78,26 @@ def whole_records(pieces: DataFrame, delimiters: Sequence[str]) -> DataFrame:
     states = materialize(_start_states(pieces))
     rest = F.substr(_records(F.concat(F.lit('"'), "text"), delimiters)[0], F.lit(2))
     in_order = F.sort_array(F.collect_list(F.struct("position", rest.alias("rest"))))
-    continuations = materialize(
+    continuations = (
         pieces.join(states.where("starts_inside"), _PIECE)
         .groupBy("file_name", "owner")
         .agg(F.array_join(in_order["rest"], "").alias("continuation"))
         .withColumnRenamed("owner", "position")
     )
-    headers = (
-        states.where("header_start IS NOT NULL")
-        .join(continuations, _PIECE, "left")
-        .selectExpr(
-            "file_name",
-            r"concat_ws('', header_start, if(endswith(header_start, '\n'), continuation, ''))"
-            " AS header_line",
-        )
+    borders = materialize(states.join(continuations, _PIECE, "left"))
+    headers = borders.where("header_start IS NOT NULL").selectExpr(
+        "file_name",
+        r"concat_ws('', header_start, if(endswith(header_start, '\n'), continuation, ''))"
+        " AS header_line",
     )
     text = F.concat_ws("", F.when(F.col("starts_inside"), '"'), "text", "continuation")
     skipped = F.expr("int(starts_inside OR header_start IS NOT NULL)")
+    records = F.filter(_records(text, delimiters), lambda _, place: place >= skipped)
     return (
         spread(pieces, *_PIECE)
-        .join(states, _PIECE)
-        .join(continuations, _PIECE, "left")
+        .join(borders, _PIECE)
         .join(headers, "file_name", "left")
-        .select(
-            "file_name",
-            "header_line",
-            "records_before",
-            F.filter(_records(text, delimiters), lambda _, place: place >= skipped).alias("records"),
-        )
+        .select("file_name", "header_line", "records_before", records.alias("records"))
     )
 
 

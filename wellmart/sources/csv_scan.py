@@ -42,8 +42,8 @@ class CsvFolder:
         """``files`` with at least their first ``characters`` as ``content``."""
         in_order = F.sort_array(F.collect_list(F.struct("position", "text")))
         leading = self._pieces.where(F.col("position") <= _MAX_UTF8_BYTES * (characters + 1))
-        heads = leading.groupBy("file_name").agg(F.array_join(in_order["text"], "").alias("content"))
-        return self.files.join(heads, "file_name", "left")
+        content = F.array_join(in_order["text"], "").alias("content")
+        return self.files.join(leading.groupBy("file_name").agg(content), "file_name", "left")
 
     def blocks(self, delimiters: DataFrame | None = None) -> DataFrame:
         """The records, laid out as by ``csv_files.record_blocks``.
@@ -70,7 +70,9 @@ def scan_csv(spark: SparkSession, path: str, delimiter: str | None = None) -> Da
     return as_columns(CsvFolder(spark, path, delimiter).blocks())
 
 
-def scan_head(spark: SparkSession, path: str, count: int, delimiter: str | None = None) -> DataFrame:
+def scan_head(
+    spark: SparkSession, path: str, count: int, delimiter: str | None = None
+) -> DataFrame:
     """The first ``count`` rows of ``scan_csv``. Only the lines that hold them are read."""
     record = re.compile(csv_text.record_pattern(csv_files.delimiter_candidates(delimiter)))
     heads, missing = [], count
