@@ -24,6 +24,7 @@ from wellmart.llm.arrays import (
     list_array,
     offsets_of,
     owners,
+    run_heads,
     text_or_empty,
 )
 from wellmart.llm.factorization import FactorizationMachine, SparseRows, fit
@@ -207,10 +208,13 @@ def _structure(texts: pa.Array, words: np.ndarray, word_offsets: np.ndarray) ->
         np.diff(shingle_sets(words, word_offsets, width)[1]) / np.maximum(n_words - width + 1, 1)
         for width in (1, 3)
     ]
+    row = owners(word_offsets)
+    stutters = np.bincount(row[~(run_heads(words) | run_heads(row))], minlength=len(texts))
     statistics = [
         np.sqrt(np.stack(class_counts) / n_bytes[:, None]),
         np.log2(n_words) / 12,
         np.log2(n_bytes / n_words) / 5,
+        np.sqrt(stutters / n_words),
         *distinct_shares,
     ]
     return np.clip(np.column_stack(statistics), 0, 1)
