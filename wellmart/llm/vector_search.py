@@ -21,7 +21,7 @@ from wellmart.llm.bit_slices import pack, slice_columns, top_rows, values_at, we
 from wellmart.sources.scratch import materialize
 
 SCALE = 256
-BLOCK_ROWS = 8192
+BLOCK_ROWS = 16_384
 BLOCK_QUERIES = 1024
 TILES_PER_TASK = 16
 # So many words of one slice, over all the queries in hand, are added at a time.
