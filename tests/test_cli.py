@@ -6,7 +6,7 @@ import itertools
 
 import pytest
 
-from tests.support import csv_text, filing, read_csv_file
+from tests.support import csv_text, filing, read_csv_file, report, write_tables
 from wellmart.cli import main
 from wellmart.filings import SOURCE_HEADERS
 
@@ -83,6 +83,11 @@ def test_refresh_and_check_fail_on_errors_then_explore(command, export, warehous
     assert command("explore", "--offline") == 0
     assert read_csv_file(warehouse.export_path("yearly_oil_series.csv"))[2] == ["2024-01-01", "4.0"]
 
+    late = report(1, "late", "2025-01-01", filing("001", 2024, 3))
+    reports = f"{write_tables(tmp_path / 'late', late_reports=[late])}/late_reports.parquet"
+    assert command("revise", reports) == command("explore") == 0
+    assert read_csv_file(warehouse.export_path("yearly_oil_series.csv"))[2] == ["2024-01-01", "7.0"]
+
 
 def test_a_job_is_listed_and_can_be_run_by_name(spark, awkward_dir, tmp_path, capsys):
     assert main(["jobs"]) == 0

@@ -124,6 +124,7 @@ def test_the_star_equals_a_rebuild_after_stops_repeats_and_a_lost_catalog(
 
     later = Warehouse(spark, warehouse.root, f"later_{warehouse.prefix}")
     restarted = CurrentStar(inputs.with_staging(spark, awkward_dir, later, CODE_LISTS), AS_OF)
+    assert restarted.resume()
     for batch in reversed(batches):
         restarted.apply(batch)
     assert_same_rows(restarted.overview(), expected("incremental_refresh"))

@@ -20,6 +20,7 @@ from wellmart.jobs.catalogue import all_jobs, summary
 from wellmart.operators import gates
 from wellmart.plans import exploration, loading, profiles, quality, refresh, relations, vetting
 from wellmart.plans.appending import GrowingRawTable
+from wellmart.plans.increments import CurrentStar
 from wellmart.session import start_session
 from wellmart.settings import read_yaml
 from wellmart.sources.deliveries import read_delivery
@@ -102,6 +103,14 @@ def _refresh(options: argparse.Namespace) -> int:
     return status
 
 
+def _revise(options: argparse.Namespace) -> None:
+    """Apply late filings, corrections and withdrawals to a refreshed warehouse's star."""
+    star = CurrentStar(_refreshed_warehouse(options), options.as_of)
+    if not star.resume():
+        star.publish()
+    star.apply(star.warehouse.spark.read.parquet(options.reports))
+
+
 def _check(options: argparse.Namespace) -> int:
     """Run the checks on a refreshed warehouse again, together with any of your own."""
     warehouse = _refreshed_warehouse(options)
@@ -150,6 +159,7 @@ def _refreshed_warehouse(options: argparse.Namespace) -> Warehouse:
     warehouse = _warehouse(options)
     if warehouse.exists(relations.RAW) and not warehouse.exists(relations.WELL_YEARS):
         refresh.publish_views(warehouse)
+        CurrentStar(warehouse, getattr(options, "as_of", None)).resume()
     return warehouse
 
 
@@ -212,6 +222,9 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("--codes", help="folder with code lists as CSV; by default standard ones")
     rebuild.add_argument("--dashboards", action="store_true", help="also build the fact and KPIs")
 
+    revise = command(_revise, _warehouse_options, _as_of_option)
+    revise.add_argument("reports", help="a batch of late reports as Parquet")
+
     check = command(_check, _warehouse_options, _as_of_option)
     check.add_argument("--checks", help="a YAML file with further checks per relation")
 

@@ -132,8 +132,13 @@ def _merge_with_picks(
     )
     repeated = materialize(merged.where("repeats").drop("best"))
     fields = ", ".join(f"{pick} AS {name}" for name, pick in picks.items())
-    picked = candidates(keyed.join(repeated, keys, "left_semi")).groupBy(keys)
-    chosen = repeated.join(picked.agg(F.expr(f"struct({fields}) AS best")), keys, "left")
+    # Grouping by a struct does not rely on the join's partitioning, so that can split a hot key.
+    picked = (
+        candidates(keyed.join(repeated, keys, "left_semi"))
+        .groupBy(F.struct(*keys).alias("key"))
+        .agg(F.expr(f"struct({fields}) AS best"))
+    )
+    chosen = repeated.join(picked.select("key.*", "best"), keys, "left")
     return merged.where("NOT repeats").unionByName(chosen).selectExpr(*rule.outputs)
 
 

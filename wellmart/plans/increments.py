@@ -62,6 +62,16 @@ class CurrentStar:
         self.warehouse, self.as_of = warehouse, as_of
         self.well_years = stored_well_years(warehouse)
 
+    def resume(self) -> bool:
+        """Whether reports have been applied since the last rebuild; if so, publish the views again.
+
+        Without a lasting metastore, views end with the application that published them.
+        """
+        log = relations.REPORT_LOG
+        if revised := self.warehouse.exists(log) and not self.warehouse.read(log).isEmpty():
+            self._publish_views()
+        return revised
+
     def publish(self) -> None:
         """Build everything from the staged filings, with no report applied."""
         warehouse = self.warehouse
@@ -97,9 +107,6 @@ class CurrentStar:
             partial(self._revise_wells, keys, current),
             partial(star.publish_dim_year, warehouse, self.as_of, current),
         )
-        # Without a lasting metastore, the views ended with the application that published them.
-        if not warehouse.exists(relations.NON_PRODUCTIVE_WELLS):
-            self._publish_views()
 
     def overview(self) -> DataFrame:
         """Each row of the fact, with what the dimensions and the KPI views say about it."""

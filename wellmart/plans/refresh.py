@@ -45,7 +45,8 @@ def refresh(
     """Load, model, check and document, and return one summary row per relation.
 
     Every step replaces its output from its inputs alone, so a refresh that stopped is simply run
-    again. Failed checks show in the summary's ``status`` and do not undo the build.
+    again. Failed checks show in the summary's ``status`` and do not undo the build. Late
+    reports that were applied to the earlier marts are forgotten.
 
     Args:
         warehouse: Where to publish.
@@ -63,6 +64,7 @@ def refresh(
         partial(load, warehouse, contract, path, allow_empty=allow_empty),
         *(partial(codes.load, warehouse, code_folder) for codes in CODE_LISTS),
     )
+    warehouse.empty(relations.REPORT_LOG)
     publish_views(warehouse, loaded.relation)
     merged = publish_dimensions(warehouse, as_of)
     built = {**CORE_RELATIONS, "raw": loaded.relation}
