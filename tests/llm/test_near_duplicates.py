@@ -77,7 +77,16 @@ def test_a_crowd_of_near_copies_needs_one_pair_each(spark):
     )
     postings = set_join.prefix_postings(sets, 80)
     assert set_join.leader_pairs(postings).distinct().count() == 299
-    assert set_join.remaining_pairs(postings.selectExpr("*", "0 AS component")).count() == 0
+    assert set_join.remaining_pairs(postings.selectExpr("*", "0 AS component"), 80).count() == 0
+
+
+def test_a_crowd_just_below_the_threshold_is_not_paired_off(spark):
+    rng = random.Random(22)
+    base = [rng.getrandbits(63) for _ in range(100)]
+    members = [rng.sample(base, 91) + [rng.getrandbits(63) for _ in range(9)] for _ in range(300)]
+    sets = spark.createDataFrame(enumerate(members), "doc_id long, shingles array<long>")
+    postings = set_join.prefix_postings(sets, 80).selectExpr("*", "doc_id AS component")
+    assert set_join.remaining_pairs(postings, 80).count() < 300
 
 
 def test_the_job_equals_its_sql(spark, sample_dir):

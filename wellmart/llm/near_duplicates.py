@@ -143,7 +143,8 @@ def _components(texts: DataFrame, buckets: DataFrame, similarity: Similarity) ->
     links = materialize(set_join.confirmed(pairs, sets, similarity.percent))
     components = materialize(with_components(sets.select("doc_id"), "doc_id", links))
 
-    pairs = set_join.remaining_pairs(materialize(postings.join(components, "doc_id")))
+    postings = materialize(postings.join(components, "doc_id"))
+    pairs = set_join.remaining_pairs(postings, similarity.percent)
     links = set_join.confirmed(pairs, sets, similarity.percent).drop("a", "b").distinct()
     return with_components(components, "component", links)
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from wellmart.llm.grouping import sharing, with_summary
 
+_PARITY_WORDS = 16
+
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The distinct pairs whose whole sets have at least ``percent`` of their union in common."""
@@ -31,24 +33,33 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def prefix_postings(sets: DataFrame, percent: int) -> DataFrame:
-    """Each set's rarest shingles that another set has too: ``shingle, doc_id, size, reach``.
+    """A row for each of a set's rarest shingles that another set has too.
 
-    If that shingle is the first that two sets share, only the shingles from it on can be common.
-    ``reach`` is the size of the largest set with which these would still be enough for a link.
+    If that ``shingle`` is the first that two sets share, only those from it on can be common.
+    ``reach`` is the size of the largest set with which these would still be enough for a link. The
+    row also has the set's ``doc_id`` and ``size``, how many ``unique`` shingles no other set has,
+    and a ``parity`` bitmap in which each of the rest flips one bit.
     """
     size = F.size("shingles").cast("long").alias("size")
     exploded = sets.select("doc_id", size, "shingles").withColumn("shingle", F.explode("shingles"))
     rarest_first = F.sort_array(F.collect_list(F.struct("occurrences", "shingle")))["shingle"]
+    flips = (
+        f"bit_xor(shiftleft(bigint(pmod(shingle >> 6, {_PARITY_WORDS}) = {word}), shingle & 63))"
+        for word in range(_PARITY_WORDS)
+    )
     return (
         sharing(exploded.drop("shingles"), "shingle")
         .groupBy("doc_id", "size")
-        .agg(rarest_first.alias("shared"), F.count("*").alias("n_shared"))
-        .select("doc_id", "size", "n_shared", F.posexplode("shared").alias("place", "shingle"))
-        .withColumn("rest", F.col("n_shared") - F.col("place"))
-        .where(f"100 * rest >= {percent} * size")
-        .selectExpr(
-            "shingle", "doc_id", "size", f"rest * {100 + percent} DIV {percent} - size AS reach"
+        .agg(
+            rarest_first.alias("shared"),
+            (F.col("size") - F.count("*")).alias("unique"),
+            F.array(*map(F.expr, flips)).alias("parity"),
         )
+        .select("*", F.posexplode("shared").alias("place", "shingle"))
+        .withColumn("rest", F.expr("size - unique - place"))
+        .where(f"100 * rest >= {percent} * size")
+        .withColumn("reach", F.expr(f"rest * {100 + percent} DIV {percent} - size"))
+        .select("shingle", "doc_id", "size", "reach", "unique", "parity")
     )
 
 
@@ -64,26 +75,33 @@ def leader_pairs(postings: DataFrame) -> DataFrame:
     )
 
 
-def remaining_pairs(postings: DataFrame) -> DataFrame:
+def remaining_pairs(postings: DataFrame, percent: int) -> DataFrame:
     """Every pair that could still link a posting's ``component`` with an ``other_component``.
 
     Only postings outside their leader's component look for partners, and they first choose among
-    the sizes on offer, so neither a united crowd nor its hopeless outliers meet one by one.
+    the sizes on offer, so neither a united crowd nor its hopeless outliers meet one by one. Sets
+    that all just miss each other do meet, but their bitmaps part them before any pair is made.
     """
     per_size = postings.groupBy("shingle", "size").agg(
         F.expr("max((reach, size, doc_id, component)) AS best")
     )
     leading = F.max("best")["component"].alias("leading")
     offers = F.expr("collect_list((size AS other_size, best.reach AS best_reach)) AS offers")
-    others = postings.select("shingle", "doc_id", "size", "reach", "component").toDF(
-        "shingle", "b", "other_size", "other_reach", "other_component"
+    others = postings.selectExpr(
+        "shingle", "size AS other_size", "(doc_id, reach, unique, parity, component) AS other"
     )
+    # Two sets differ in at least their unique shingles and one more for each differing bit.
+    flipped = (f"bit_count(parity[{word}] ^ other.parity[{word}])" for word in range(_PARITY_WORDS))
+    differing = " + ".join(["unique", "other.unique", *flipped])
     return (
         with_summary(postings, "shingle", leading, offers, of=per_size)
         .where("component != leading")
         .select(*postings.columns, F.inline("offers"))
         .where("other_size <= reach AND size <= best_reach")
         .join(others, ["shingle", "other_size"])
-        .where("size <= other_reach AND component != other_component")
-        .selectExpr("doc_id AS a", "b", "component", "other_component")
+        .where("size <= other.reach AND component != other.component")
+        .where(f"({differing}) * {100 + percent} <= (size + other_size) * {100 - percent}")
+        .selectExpr(
+            "doc_id AS a", "other.doc_id AS b", "component", "other.component AS other_component"
+        )
     )
