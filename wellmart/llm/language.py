@@ -54,7 +54,7 @@ def train_languages(documents: DataFrame, dimensions: int = DIMENSIONS) -> Langu
     """Learn from every row that has a ``lang`` and letters in its ``text``, repeated ones too.
 
     Trigrams are counted and bundled in parts all over the cluster, however large one language is.
-    Only the prototypes reach the driver: ``dimensions`` numbers, a multiple of 64, per language.
+    Only the prototypes are collected: ``dimensions`` numbers, a multiple of 64, per language.
     """
     if dimensions < 64 or dimensions % 64:
         raise ValueError("The number of dimensions must be a multiple of 64")

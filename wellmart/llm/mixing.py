@@ -72,8 +72,8 @@ def word_tokens() -> Column:
 def source_quotas(sized: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     """Return ``source, n_documents, source_tokens, exponent, weight, quota`` for each source.
 
-    ``sized`` has ``source`` and a positive ``n_tokens``. Only the distinct sizes of sources reach
-    the driver, and T tokens allow fewer than sqrt(2 T) of them however many sources there are.
+    ``sized`` has ``source`` and a positive ``n_tokens``. Only the distinct sizes of sources are
+    collected, and T tokens allow fewer than sqrt(2 T) of them however many sources there are.
     """
     totals = materialize(
         sized.groupBy("source").agg(

@@ -59,7 +59,7 @@ class QualitySettings:
             its orders of magnitude in bytes and lines; a column such as ``source`` can be added.
         feature_bits: Features are hashed into two to this power of slots.
         rank: The number of factors of a feature.
-        sample_rows: At most so many labelled documents, chosen by hash, reach the driver.
+        sample_rows: At most so many labelled documents, chosen by hash, are collected.
         steps: Gradient steps, each on a small batch of the sample.
     """
 
