@@ -19,7 +19,7 @@ from wellmart.llm import jobs, simple8b, tokenizing
 from wellmart.llm.token_files import read_tokens, write_tokens
 
 TRICKY = [" ", "  ", "\n", "\r\n", "\t", "\u00a0", "\u2028", "'s", "'", ".", "!", "×", "é", "Ж"]
-TRICKY += ["word", "I", "7", "中", "😀", "ÿ", "\u0301", "<|endoftext|>"]
+TRICKY += ["word", "I", "7", "中", "😀", "ÿ", "\u0301", "<|endoftext|>", "#", "-", "_", "'ll"]
 
 
 def vocabulary(name=jobs.TOKENIZER_FILE):

@@ -16,6 +16,7 @@ files on any storage and a retried task leaves nothing behind. A frame is one ro
 from __future__ import annotations
 
 import itertools
+import os
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -71,7 +72,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """Return ``doc_id, start, n_tokens, ids`` for each document in a folder of token files.
 
     ``start`` counts the ids of all documents before it, and ``ids`` holds its own as little-endian
-    unsigned 32-bit integers. A damaged frame raises. One number per file reaches the driver.
+    unsigned 32-bit integers. A damaged frame raises. One number per file is collected.
     """
     frames = spark.read.schema(_FRAME_SCHEMA).parquet(path)
     n_ids = F.aggregate("lengths", F.lit(0).cast("long"), lambda total, n: total + n)
@@ -86,6 +87,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 def _frame_batches(
     batches: Iterable[pa.RecordBatch], tokenizer: Broadcast, encoder: Encoder, end_id: int
 ) -> Iterator[pa.RecordBatch]:
+    # A task has one core, on which the tokenizer's own threads would only wait for each other.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     written = 0
     for chunk in chunks(batches, FRAME_TEXT_BYTES, FRAME_DOCUMENTS):
         ids, offsets = encoder(tokenizer.value, chunk["text"])

@@ -19,6 +19,8 @@ Encoder = Callable[[Tokenizer, pa.Array], tuple[np.ndarray, np.ndarray]]
 # The Latin, Greek and Cyrillic letters, on which all versions of Unicode in use agree.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
 _ONE_WORD = f"^ ?[{_LETTERS}]+$"
+# Any punctuation ends a word. Left out is that with which special tokens are spelt.
+_ENDING_WORDS = "".join(sign for sign in string.punctuation if sign not in "<|>[_]")
 
 # A byte-level vocabulary spells visible Latin-1 bytes as themselves and the others from U+0100 on.
 _INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
@@ -27,7 +29,7 @@ _SYMBOL_OF_BYTE[_INVISIBLE] = 0x100 + np.arange(len(_INVISIBLE))
 
 # UTF-8 never holds this byte, so it can part the words that the model merges in one call.
 _SEPARATOR = "\xff"
-_WORDS_PER_SEQUENCE = 32
+_WORDS_PER_SEQUENCE = 128
 _SEQUENCES_PER_CALL = 256
 
 
@@ -135,7 +137,7 @@ def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     letter = _ENDS_LETTER[pairs]
     visible = letter | among(string.digits + string.punctuation)
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = visible[:-1] & among(" \n")[1:] | letter[:-1] & among(".,;:!?")[1:]
+    cut[1:-1] = visible[:-1] & among(" \n")[1:] | letter[:-1] & among(_ENDING_WORDS)[1:]
     cut[2:-1] |= visible[:-2] & (data[1:-1] == ord("\n")) & visible[2:]
     cut[offsets] = True
     return np.flatnonzero(cut)
