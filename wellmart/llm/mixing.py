@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wellmart.functions.text import quoted
 from wellmart.llm.arrays import text_or_empty
 from wellmart.operators.joins import join_null_safe
 from wellmart.sources.scratch import materialize
@@ -149,4 +150,4 @@ def mix_documents(
     """A row of the document, with all its columns, for each draw of ``plan_draws`` with an id."""
     draws = plan_draws(documents, mixture, tokens).select("doc_id")
     once_each = documents.repartition("doc_id").dropDuplicates(["doc_id"])
-    return once_each.join(draws, "doc_id")
+    return once_each.join(draws, "doc_id").select(*map(quoted, documents.columns))

@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wellmart.functions.text import quoted
 from wellmart.llm import set_join
 from wellmart.llm.arrays import chunks, list_array, mix, random_words, text_or_empty
 from wellmart.llm.grouping import sharing, with_summary
@@ -96,7 +97,8 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, with all its columns, for each document that ``find_near_duplicates`` keeps."""
     kept = find_near_duplicates(documents, similarity).where("kept").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    once_each = documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return once_each.select(*map(quoted, documents.columns))
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
