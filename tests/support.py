@@ -88,11 +88,11 @@ def read_csv_file(uri: str) -> list[list[str]]:
         return list(csv.reader(file))
 
 
-def run_job(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
+def run_job(spark: SparkSession, name: str, data_dir: str, *arguments: Any) -> DataFrame:
     """Run a ready-made job, as of ``AS_OF`` if it takes a date."""
     job = all_jobs()[name]
     dated = {"as_of": AS_OF} if "as_of" in inspect.signature(job).parameters else {}
-    return job(spark, data_dir, **dated)
+    return job(spark, data_dir, *arguments, **dated)
 
 
 def run_sql(data_dir: str, query: str) -> pa.Table:

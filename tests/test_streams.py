@@ -9,11 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import (
+    AS_OF,
     arrow_table,
     assert_same_rows,
     filing,
     local_path,
     report,
+    run_job,
     run_sql,
     stopping,
     tuples,
@@ -26,19 +28,19 @@ from wellmart.sources.warehouse import Warehouse
 from wellmart.streaming import filings, reports
 from wellmart.streaming.runner import read_feed
 
-STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
+STREAMS = [name for name in all_jobs() if name.startswith("stream_")]
 
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_stopped_after_writing_a_batch_resumes(spark, warehouse, awkward_dir, name):
     # A partition is declared once its files are written, so this batch is stored but not committed.
     with stopping(Warehouse, "_declare_partitioned", after_calls=2):
-        STREAMS[name](spark, awkward_dir, warehouse)
+        run_job(spark, name, awkward_dir, warehouse)
     committed = list(local_path(warehouse.root).glob("streams/*/commits/[0-9]*"))
     assert 0 < len(committed) < 3
 
     restarted = Warehouse(spark, warehouse.root, f"later_{warehouse.prefix}")
-    result = STREAMS[name](spark, awkward_dir, restarted)
+    result = run_job(spark, name, awkward_dir, restarted)
     assert_same_rows(result, run_sql(awkward_dir, sql.statement(name)))
 
 
@@ -50,7 +52,7 @@ def test_a_feed_recognises_repeats_from_earlier_runs(spark, warehouse, tmp_path)
         rows = [report(number, "late", "2025-03-01", filing("w", 2024)) for number in ids]
         pq.write_table(arrow_table(schema, rows), folder / f"{name}.parquet")
         feed = read_feed(spark, str(folder), schema, files_per_batch=10)
-        reports.daily_quality(warehouse, feed, inputs.AS_OF).start().awaitTermination()
+        reports.daily_quality(warehouse, feed, AS_OF).start().awaitTermination()
         return tuples(warehouse.read(relations.DAILY_QUALITY), "reports")
 
     assert deliver("first", *[1] * 25_000, 2) == [(2,)]
@@ -61,14 +63,14 @@ def test_a_feed_recognises_repeats_from_earlier_runs(spark, warehouse, tmp_path)
 def test_a_table_of_many_files_is_replayed_where_it_lies(spark, warehouse, awkward_dir, tmp_path):
     raw = inputs.read_table(spark, awkward_dir, inputs.RAW)
     raw.repartition(7).write.parquet(inputs.table_path(str(tmp_path), inputs.RAW))
-    merged = STREAMS["stream_merge_well_years"](spark, str(tmp_path), warehouse)
+    merged = run_job(spark, "stream_merge_well_years", str(tmp_path), warehouse)
     assert_same_rows(merged, run_sql(awkward_dir, sql.statement("stream_merge_well_years")))
     assert not (local_path(warehouse.root) / "streams" / "landing").exists()
 
 
 def test_streams_of_one_feed_can_share_a_warehouse(spark, warehouse, awkward_dir):
     for name in ("stream_daily_quality", "stream_drop_resent_reports"):
-        result = STREAMS[name](spark, awkward_dir, warehouse)
+        result = run_job(spark, name, awkward_dir, warehouse)
         assert_same_rows(result, run_sql(awkward_dir, sql.statement(name)))
 
 
