@@ -12,7 +12,12 @@ from numpy.lib.stride_tricks import sliding_window_view
 from tests.llm.corpus import ODD_TEXTS, documents, prose, reworded
 from tests.support import frame, tuples
 from wellmart.llm import jobs
-from wellmart.llm.decontamination import Overlap, drop_contaminated, mark_contaminated
+from wellmart.llm.decontamination import (
+    Overlap,
+    drop_contaminated,
+    find_overlaps,
+    mark_contaminated,
+)
 
 
 def items(spark, texts):
@@ -36,28 +41,55 @@ def every_window(text, benchmark):
     return bool(matched), len(covered), min(matched, default=None)
 
 
-def test_marks_equal_a_comparison_of_all_windows(spark):
+@pytest.fixture(params=[Overlap(), Overlap(seed_contexts=0)], ids=["default", "all seeds crowded"])
+def overlap(request):
+    return request.param
+
+
+def test_marks_equal_a_comparison_of_all_windows(spark, overlap):
     rng = random.Random(8)
     benchmark = [prose(rng, count) for count in (7, 8, 12, 13, 14, 25, 60)]
     quotes = [reworded(rng, t, rng.randint(0, len(t.split()) // 3)) for t in benchmark * 30]
     texts = [f"{prose(rng, n % 3 * 9)} {q} {prose(rng, n % 2)}" for n, q in enumerate(quotes)]
     texts += [*ODD_TEXTS, benchmark[5].upper().replace(" ", "”,\n"), " ".join(benchmark)]
     benchmark += [*ODD_TEXTS, benchmark[5]]
-    found = mark_contaminated(documents(spark, enumerate(texts)), items(spark, benchmark))
+    found = mark_contaminated(documents(spark, enumerate(texts)), items(spark, benchmark), overlap)
     expected = [(n, *every_window(text, benchmark)) for n, text in enumerate(texts)]
     assert 50 < sum(row[1] for row in expected) < 170
     assert tuples(found) == expected
 
 
-def test_any_two_substitutions_are_caught_and_no_three(spark):
+def test_any_two_substitutions_are_caught_and_no_three(spark, overlap):
     item = prose(random.Random(9), 13)
     changes = [*itertools.combinations(range(13), 2), *itertools.combinations(range(13), 3)]
     texts = [" ".join("x" if n in c else w for n, w in enumerate(item.split())) for c in changes]
-    found = mark_contaminated(documents(spark, enumerate(texts)), items(spark, [item]))
+    found = mark_contaminated(documents(spark, enumerate(texts)), items(spark, [item]), overlap)
     expected = [(n, len(changed) < 3) for n, changed in enumerate(changes)]
     assert tuples(found, "doc_id", "contaminated") == expected
 
 
+def test_items_with_a_shared_prompt_are_told_apart(spark):
+    rng = random.Random(12)
+    prompt = prose(rng, 9)
+    benchmark = [f"{prompt} {prose(rng, 1 + n % 12)}" for n in range(60)]
+    quotes = [reworded(rng, item, n % 4) for n, item in enumerate([*benchmark, prompt, prompt])]
+    texts = [f"{prose(rng, n % 2 * 5)} {q} {prose(rng, n % 3)}" for n, q in enumerate(quotes)]
+    found = mark_contaminated(documents(spark, enumerate(texts)), items(spark, benchmark))
+    expected = [(n, *every_window(text, benchmark)) for n, text in enumerate(texts)]
+    assert 20 < sum(row[1] for row in expected) < 55
+    assert tuples(found) == expected
+
+
+def test_a_quoted_prompt_is_not_paired_with_every_item_that_has_it(spark):
+    prompt = prose(random.Random(13), 12)
+    quoting = documents(spark, [(1, f"{prompt} and so on")])
+    few, many = (
+        find_overlaps(quoting, items(spark, [f"{prompt} {n} {n} {n}" for n in range(count)]))
+        for count in (50, 500)
+    )
+    assert 0 < few.count() == many.count()
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="No mask survives"):
         Overlap(masks=("1111111",))

@@ -7,11 +7,16 @@ joined, and the words around each hit are compared.
 
 Training seeds first pass a bitmap of the benchmark's seeds, so that hardly any but real hits are
 shuffled. The bitmap has at most 32 MB; a larger benchmark only makes it let more through.
+
+A seed is crowded if many items go on differently after it, as at the end of a shared prompt. Its
+hits are not compared with each of them. Both sides hash the windows around it once more, with every
+choice of substituted words blanked, so that a hit costs the same however many items there are.
 """
 
 from __future__ import annotations
 
 import itertools
+import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -32,7 +37,7 @@ MAX_BITMAP_WORD_BITS = 22
 
 # Where a seed holds the numbers of its three bits within a word of the bitmap.
 _BIT_FIELDS = (16, 22, 28)
-_SEED_SCHEMA = "id long, seed long, first int, n_words int, context array<int>"
+_SEED_SCHEMA = "id long, seed long, mask short, first int, n_words int, context array<int>"
 
 
 @dataclass(frozen=True)
@@ -40,12 +45,14 @@ class Overlap:
     """What counts as a benchmark passage: ``window`` words with at most so many ``substitutions``.
 
     Words are compared without case or punctuation. An item shorter than the window must occur whole
-    and unchanged; one shorter than the shortest mask is too common a phrase to count.
+    and unchanged; one shorter than the shortest mask is too common a phrase to count. A seed with
+    more than ``seed_contexts`` surroundings in the benchmark is crowded, which changes no result.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("11110111", "1110110011", "11010010111")
+    seed_contexts: int = 16
 
     def __post_init__(self):
         placements = [
@@ -73,15 +80,20 @@ def find_overlaps(
     """
     test_seeds = materialize(
         _seeds(benchmark, "item_id", overlap)
-        .groupBy("seed", "context", F.least("n_words", F.lit(overlap.window)).alias("length"))
+        .withColumn("length", F.least("n_words", F.lit(overlap.window)))
+        .groupBy("seed", "mask", "context", "length")
         .agg(F.min("id").alias("item_id"))
-        .withColumnRenamed("context", "item_context")
     )
     bitmap = documents.sparkSession.sparkContext.broadcast(_bitmap(test_seeds))
-    hits = _seeds(documents, "doc_id", overlap, bitmap).join(test_seeds, "seed")
-    return hits.select(
-        F.col("id").alias("doc_id"), "item_id", F.inline(_verified_ranges(overlap))
-    )
+    hits = _seeds(documents, "doc_id", overlap, bitmap).withColumnRenamed("id", "doc_id")
+    crowded = test_seeds.groupBy("seed").count().where(F.col("count") > overlap.seed_contexts)
+    if crowded.isEmpty():
+        return _compared(hits, test_seeds, overlap)
+
+    hits, crowded = materialize(hits), materialize(crowded)
+    in_crowds = (side.join(crowded, "seed", "left_semi") for side in (hits, test_seeds))
+    apart = test_seeds.join(crowded, "seed", "left_anti")
+    return _compared(hits, apart, overlap).union(_looked_up(*in_crowds, overlap))
 
 
 def mark_contaminated(
@@ -117,6 +129,56 @@ def drop_contaminated(
     return documents.join(contaminated, same_id, "left_anti")
 
 
+def _compared(hits: DataFrame, test_seeds: DataFrame, overlap: Overlap) -> DataFrame:
+    """The overlaps that comparing each hit with every context of its seed finds."""
+    items = test_seeds.selectExpr("seed", "context AS item_context", "length", "item_id")
+    return hits.join(items, "seed").select("doc_id", "item_id", F.inline(_verified_ranges(overlap)))
+
+
+def _looked_up(hits: DataFrame, test_seeds: DataFrame, overlap: Overlap) -> DataFrame:
+    """The same overlaps by a join in which a blanked window has one partner at most."""
+    lengths = [length for (length,) in test_seeds.select("length").distinct().collect()]
+    shapes = _window_shapes(overlap, lengths)
+    known = materialize(
+        _blanked_windows(test_seeds, shapes)
+        .where("width = length")
+        .groupBy("blanked")
+        .agg(F.min("item_id").alias("item_id"))
+    )
+    return (
+        _blanked_windows(hits, shapes)
+        .join(known, "blanked")
+        .selectExpr("doc_id", "item_id", "first + start AS begin", "first + start + width AS end")
+    )
+
+
+def _window_shapes(overlap: Overlap, lengths: Iterable[int]) -> Column:
+    """The windows of these lengths that hold a row's seed, with each choice of ``blanks``."""
+
+    def around(mask: str) -> Iterator[dict]:
+        for width in lengths:
+            allowed = overlap.substitutions if width == overlap.window else 0
+            for shift in range(width - len(mask) + 1):
+                placed = ("0" * shift + mask).ljust(width, "0")
+                free = [at for at, bit in enumerate(placed) if bit == "0"]
+                for blanks in itertools.combinations(free, min(allowed, len(free))):
+                    yield {"start": overlap.margin - shift, "width": width, "blanks": blanks}
+
+    per_mask = json.dumps([list(around(mask)) for mask in overlap.masks])
+    schema = "array<array<struct<start: int, width: int, blanks: array<int>>>>"
+    return F.from_json(F.lit(per_mask), schema)[F.col("mask")]
+
+
+def _blanked_windows(seeds: DataFrame, shapes: Column) -> DataFrame:
+    """A row for each shape that lies within the text, with the hash of its ``blanked`` words."""
+    words = F.slice("context", F.col("start") + 1, F.col("width"))
+    kept = F.transform(
+        words, lambda word, at: F.when(F.array_contains("blanks", at), 0).otherwise(word)
+    )
+    inside = seeds.select("*", F.inline(shapes)).where(~F.array_contains(words, 0))
+    return inside.withColumn("blanked", F.xxhash64(kept))
+
+
 def _verified_ranges(overlap: Overlap) -> Column:
     """The range that the acceptable windows around a hit cover, as an array of one or none."""
     length, first = F.col("length"), F.col("first")
@@ -192,6 +254,7 @@ def _seed_batches(
                 {
                     "id": chunk["id"].take(row),
                     "seed": seeds[at].view(np.int64),
+                    "mask": np.full(len(at), number, np.int16),
                     "first": (at - offsets[row] - overlap.margin).astype(np.int32),
                     "n_words": np.diff(offsets)[row].astype(np.int32),
                     "context": list_array(context.ravel(), np.arange(len(at) + 1) * len(around)),
