@@ -65,6 +65,21 @@ def test_copies_and_odd_rows_are_spread_and_numbered(spark, tmp_path):
     assert len(loads) == 4 and spread_of(loads) <= 0.01
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_a_row_that_fills_a_third_of_the_table_is_dealt_out(spark, tmp_path, hot_id):
+    others = [(n, "text") for n in range(10, 6010)]
+    rows = documents(spark, [*others, *[(hot_id, "text")] * 3000])
+    sharded = assign_shards(rows, str(tmp_path / "all"), 24).toArrow()
+    assert tuples(sharded, "doc_id", "size") == tuples(rows, "doc_id", "size")
+    assert spread_of(np.bincount(sharded["shard"])) <= 0.01
+    assert np.bincount(sharded["virtual_slot"]).max() < 20
+    assert_gapless(tuples(sharded, "shard", "position"))
+
+    alone = assign_shards(documents(spark, others), str(tmp_path / "others"), 24)
+    slots_alone, slots = (set(tuples(t, "doc_id", "virtual_slot")) for t in (alone, sharded))
+    assert slots_alone < slots
+
+
 def test_versions_are_stored_and_reused(spark, tmp_path):
     rows, folder = documents(spark, [(n, "text") for n in range(2000)]), str(tmp_path / "maps")
     before, again, after = (

@@ -3,6 +3,9 @@
 A record's slot depends on its id alone and never changes. A small, versioned map assigns the slots
 to shards so that these hold nearly equal bytes. When the data or the number of shards changes, the
 map is edited and not made anew, so that few records move.
+
+The exception is an id with so many rows that they would overfill its slot. These are dealt out over
+all slots, since one task would otherwise sort them and one shard hold them.
 """
 
 from __future__ import annotations
@@ -14,12 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wellmart.sources.scratch import materialize
 from wellmart.sources.storage import StoragePath
 
 SLOTS = 8192
 # Shards count as balanced when they differ by no more than this share of their mean.
 TOLERANCE = 0.01
 RECORD_HEADER_BYTES = 8
+# An id is hot if it has more rows than this, and more than twice as many as the average slot.
+HOT_ID_ROWS = 100
 
 _UNASSIGNED = -1
 _MAP_SCHEMA = "version long, n_shards long, shard_of array<long>"
@@ -95,25 +101,21 @@ def assign_shards(
     The latest map in ``map_folder`` is rebalanced for these rows, and stored if that changes it.
     ``slots`` counts only for a folder's first map; take a few hundred for each future shard.
     ``size`` defaults to ``record_size``. Equal texts and sources are spread like any others, and
-    so are rows without an id, by their size. Rows that repeat an id lie next to each other. A very
-    long text makes its slot heavy, and its shard then gets fewer other slots.
+    so are rows without an id, by their size. Rows that repeat an id lie next to each other, unless
+    it is hot: then their place in the input decides. A very long text makes its slot heavy, and its
+    shard then gets fewer other slots.
     """
     spark = documents.sparkSession
     size = record_size() if size is None else F.coalesce(size, F.lit(0))
     stored = SlotMap.load(spark, map_folder) or SlotMap.blank(slots)
-    slots = len(stored.shard_of)
-    slot = F.pmod(F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), size)), F.lit(slots))
-    totals = documents.groupBy(slot).agg(F.count("*"), F.sum(size)).toArrow()
-    filled, *sums = (column.to_numpy() for column in totals.columns)
-    slot_rows, slot_bytes = np.zeros((2, slots), np.int64)
-    slot_rows[filled], slot_bytes[filled] = sums
+    slotted, slot_rows, slot_bytes = _fill_slots(documents, size, len(stored.shard_of))
     current = stored.rebalanced(slot_bytes, n_shards)
     if current is not stored:
         current.save(spark, map_folder)
 
     layout = spark.createDataFrame(_layout(np.array(current.shard_of), slot_rows))
     place = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("doc_id")) - 1
-    slotted = documents.withColumn("virtual_slot", slot).drop("shard", "position")
+    slotted = slotted.drop("shard", "position")
     return (
         slotted.join(F.broadcast(layout), slotted["virtual_slot"] == layout["virtual_slot"])
         .drop(layout["virtual_slot"])
@@ -127,6 +129,34 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     in_order.sortWithinPartitions("shard", "position").write.partitionBy("shard").parquet(path)
 
 
+def _fill_slots(
+    documents: DataFrame, size: Column, slots: int
+) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """The documents with their ``virtual_slot``, and the rows and the bytes of each slot."""
+
+    def measured(slotted: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+        totals = slotted.groupBy("virtual_slot").agg(F.count("*"), F.sum(size)).toArrow()
+        filled, *sums = (column.to_numpy() for column in totals.columns)
+        slot_rows, slot_bytes = np.zeros((2, slots), np.int64)
+        slot_rows[filled], slot_bytes[filled] = sums
+        return slotted, slot_rows, slot_bytes
+
+    key = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64(size)))
+    slotted, slot_rows, slot_bytes = measured(
+        documents.withColumn("virtual_slot", F.pmod(key, F.lit(slots)))
+    )
+    limit = max(HOT_ID_ROWS, float(2 * slot_rows.mean()))
+    if not (overfull := np.flatnonzero(slot_rows > limit).tolist()):
+        return slotted, slot_rows, slot_bytes
+
+    # By the limit, there are fewer hot ids than half the slots.
+    counts = slotted.where(F.col("virtual_slot").isin(overfull)).groupBy(key).count()
+    hot = [hashed for hashed, _ in counts.where(F.col("count") > limit).collect()]
+    dealt = F.when(key.isin(hot), F.xxhash64(F.monotonically_increasing_id())).otherwise(key)
+    # Storing the slots keeps them the same for counting, for numbering and for a retried task.
+    return measured(materialize(documents.withColumn("virtual_slot", F.pmod(dealt, F.lit(slots)))))
+
+
 def _best_move(
     shard_of: np.ndarray, slot_bytes: np.ndarray, loads: np.ndarray, tolerance: float
 ) -> int | None:
