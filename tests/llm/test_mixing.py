@@ -86,6 +86,20 @@ def test_odd_rows_all_count(spark):
     assert plan_draws(sourced(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_a_row_that_fills_a_third_of_the_table_falls_into_many_blocks(spark, hot_id):
+    rows = sourced(spark, [(n, "web", "w") for n in [*range(10, 10_010), *[hot_id] * 5000]])
+    draws = plan_draws(rows).toArrow()
+    assert tuples(draws, "doc_id") == tuples(rows, "doc_id")
+    assert sorted(draws["token_offset"].to_pylist()) == list(range(0, 30_000, 2))
+    assert np.bincount(draws["block"]).max() < 200
+
+
+def test_the_shortest_row_stands_for_a_repeated_id(spark):
+    rows = sourced(spark, [(1, "web", "a b c"), (1, "web", "a"), (None, "web", "b")])
+    assert tuples(mix_documents(rows), "doc_id", "text") == [(1, "a"), (1, "a")]
+
+
 def test_the_job_draws_as_many_tokens_as_there_are(spark, sample_dir):
     texts = tuples(jobs.read_table(spark, sample_dir, "documents"), "text")
     drawn = jobs.source_mixture(spark, sample_dir).agg(F.sum("n_tokens")).first()[0]

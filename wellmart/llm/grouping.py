@@ -1,10 +1,13 @@
-"""Joining rows with a summary of their key, however many rows a key has."""
+"""Summarising, choosing among and numbering the rows of a key, however many it has."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The copies of a row are made again in runs of this many, which different tasks can take.
+COPIES_AT_ONCE = 4096
+
 
 def with_summary(
     rows: DataFrame, key: str, *aggregates: Column, of: DataFrame | None = None
@@ -23,3 +26,28 @@ def sharing(rows: DataFrame, key: str, weight: Column | None = None) -> DataFram
     """The rows whose key has several ``occurrences``, if each row counts ``weight`` times."""
     occurrences = F.count("*") if weight is None else F.sum(weight)
     return with_summary(rows, key, occurrences.alias("occurrences")).where("occurrences > 1")
+
+
+def once_each(rows: DataFrame, key: str, order: Column) -> DataFrame:
+    """For each non-null key, its row of least ``order``, which must not be null.
+
+    Repeats combine before their shuffle. If the keys alone show that there are none, no row moves.
+    """
+    keyed = rows.where(F.col(key).isNotNull())
+    if keyed.groupBy(key).count().where("count > 1").isEmpty():
+        return keyed
+    return keyed.groupBy(key).agg(F.min_by(F.struct("*"), order).alias("row")).select("row.*")
+
+
+def with_copy_numbers(rows: DataFrame) -> DataFrame:
+    """Number equal rows from 0 as ``copy``. They are counted and made again, and never sorted."""
+    last = F.col("copies") - 1
+    runs = F.sequence(F.lit(0), last, F.lit(COPIES_AT_ONCE))
+    run = F.sequence("run", F.least(F.col("run") + COPIES_AT_ONCE - 1, last))
+    return (
+        rows.groupBy(rows.columns)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("run", F.explode(runs))
+        .repartition(*rows.columns, "run")
+        .select(*rows.columns, F.explode(run).alias("copy"))
+    )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wellmart.functions.text import quoted
 from wellmart.llm.arrays import text_or_empty
+from wellmart.llm.grouping import once_each, with_copy_numbers
 from wellmart.operators.joins import join_null_safe
 from wellmart.sources.scratch import materialize
 
@@ -103,10 +104,10 @@ def plan_draws(
 
     ``tokens`` defaults to ``word_tokens``. Every row counts, repeated or without an id, and has at
     least one token, even if its text is null or empty. A null source is a source like any other.
-    The draws depend on the seed and the rows, not on their order or partitioning.
+    The copies of a row fall into different blocks. The draws depend on the seed and the rows, not
+    on their order or partitioning.
     """
-    n_tokens = F.greatest(word_tokens() if tokens is None else tokens, F.lit(1)).cast("long")
-    sized = materialize(documents.select("doc_id", "source", n_tokens.alias("n_tokens")))
+    sized = materialize(with_copy_numbers(documents.select("doc_id", "source", _n_tokens(tokens))))
     quotas = source_quotas(sized, mixture)
 
     def shuffled(*columns: str) -> Column:
@@ -117,7 +118,7 @@ def plan_draws(
         so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
         return F.sum(weight).over(so_far) - F.col(weight)
 
-    block = F.pmod(shuffled("doc_id", "n_tokens"), F.ceil(F.sqrt("n_documents")))
+    block = F.pmod(shuffled("doc_id", "n_tokens", "copy"), F.ceil(F.sqrt("n_documents")))
     blocked = materialize(join_null_safe(sized, quotas, ["source"]).withColumn("block", block))
     within_epoch = before(
         "block_tokens", ["source", "epoch"], shuffled("source", "epoch", "block"), "block"
@@ -147,7 +148,15 @@ def plan_draws(
 def mix_documents(
     documents: DataFrame, mixture: Mixture = Mixture(), tokens: Column | None = None
 ) -> DataFrame:
-    """A row of the document, with all its columns, for each draw of ``plan_draws`` with an id."""
-    draws = plan_draws(documents, mixture, tokens).select("doc_id")
-    once_each = documents.repartition("doc_id").dropDuplicates(["doc_id"])
-    return once_each.join(draws, "doc_id").select(*map(quoted, documents.columns))
+    """A row of the document, with all its columns, for each draw of ``plan_draws`` with an id.
+
+    Where rows share an id, one with the fewest tokens stands for them all.
+    """
+    draws = materialize(plan_draws(documents, mixture, tokens).select("doc_id"))
+    drawn = once_each(documents, "doc_id", _n_tokens(tokens)).join(draws, "doc_id")
+    return drawn.select(*map(quoted, documents.columns))
+
+
+def _n_tokens(tokens: Column | None) -> Column:
+    counted = word_tokens() if tokens is None else tokens
+    return F.greatest(counted, F.lit(1)).cast("long").alias("n_tokens")
