@@ -8,7 +8,7 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, documents, prose, reworded, run_sql
 from tests.support import assert_same_rows, tuples
 from wellmart.llm import jobs, set_join, sql
-from wellmart.llm.near_duplicates import Similarity, find_near_duplicates
+from wellmart.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 
 
 def shingles(text, width):
@@ -92,3 +92,12 @@ def test_a_crowd_just_below_the_threshold_is_not_paired_off(spark):
 def test_the_job_equals_its_sql(spark, sample_dir):
     expected = run_sql(sample_dir, "documents", sql.NEAR_DUPLICATES)
     assert_same_rows(jobs.near_duplicates(spark, sample_dir), expected)
+
+
+def test_a_repeated_id_keeps_the_text_that_was_compared(spark):
+    rng = random.Random(21)
+    texts = [prose(rng, 30) for _ in range(40)]
+    # The first text of each id from 20 on is a copy of an earlier document, and its second is new.
+    rows = [*((n, texts[n % 20]) for n in range(40)), *((n, texts[n]) for n in range(20, 40))]
+    kept = tuples(drop_near_duplicates(documents(spark, rows).coalesce(1)), "text")
+    assert 20 < len(kept) == len(set(kept))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from wellmart.functions.text import quoted
 from wellmart.llm import set_join
 from wellmart.llm.arrays import chunks, list_array, mix, random_words, text_or_empty
-from wellmart.llm.grouping import sharing, with_summary
+from wellmart.llm.grouping import once_each, sharing, with_summary
 from wellmart.llm.words import shingle_sets, spaced_words
 from wellmart.operators.components import with_components
 from wellmart.sources.scratch import materialize
@@ -95,10 +95,13 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row, with all its columns, for each document that ``find_near_duplicates`` keeps."""
+    """One row, with all its columns, for each document that ``find_near_duplicates`` keeps.
+
+    Where rows share an id, it is one with the text that was compared.
+    """
     kept = find_near_duplicates(documents, similarity).where("kept").select("doc_id")
-    once_each = documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once_each.select(*map(quoted, documents.columns))
+    compared = once_each(documents, "doc_id", F.xxhash64(text_or_empty()))
+    return compared.join(kept, "doc_id", "left_semi").select(*map(quoted, documents.columns))
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
