@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import by_key, frame, tuples
-from wellmart.operators import joins
+from tests.support import by_key, frame, plan_text, tuples
+from wellmart.operators import joins, ranking
 from wellmart.operators.duplicates import duplicate_rows
 from wellmart.operators.learning import area_under_roc
 from wellmart.operators.quantiles import exact_quantiles
@@ -33,9 +33,13 @@ def samples(spark):
     return frame(spark, "sample string, value double", rows).repartition(5)
 
 
-def test_exact_quantiles_equal_numpy(samples):
+@pytest.mark.parametrize("sorted_rows", [ranking.MAX_SORTED_ROWS, 100], ids=["whole", "split"])
+def test_exact_quantiles_equal_numpy(samples, monkeypatch, sorted_rows):
+    monkeypatch.setattr(ranking, "MAX_SORTED_ROWS", sorted_rows)
     shares = {"least": 0, "p10": 0.1, "p50": 0.5, "p99": 0.99, "most": 1}
-    found = by_key(exact_quantiles(samples, ["sample"], "value", shares), "sample")
+    quantiles = exact_quantiles(samples, ["sample"], "value", shares)
+    assert ("_range" in plan_text(quantiles)) == (sorted_rows < len(SAMPLES["narrow"]))
+    found = by_key(quantiles, "sample")
     for name, values in SAMPLES.items():
         expected = np.quantile(values, list(shares.values()))
         assert [found[name][share] for share in shares] == pytest.approx(expected, rel=1e-13)
@@ -83,3 +87,16 @@ def test_the_rows_of_a_hot_key_are_not_gathered_in_one_task(spark):
     sizes = [size for _, size in per_task.collect()]
     assert sum(sizes) == 2 * joins.HOT_KEY_ROWS
     assert max(sizes) < sum(sizes) / 4
+
+
+def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    per_key = session.range(20_000).selectExpr("id AS key", "-id AS partner")
+    joined = joins.join_salted(rows, per_key, "key", "id")
+    keys = [n * (n % 3 > 0) for n in range(30_000)]
+    assert tuples(joined, "id", "partner") == [(n, -k) for n, k in enumerate(keys) if k < 20_000]
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 0))
+    assert max(hot_rows for _, hot_rows in per_task.collect()) < 10_000 / 4

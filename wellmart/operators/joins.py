@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 # broadcast; every other key is small or holds less than 1 / MAX_HOT_KEYS of the rows.
 HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 10_000
+# The most parts into which a salted join cuts the rows of one key.
+SALTS = 1024
 
 
 def join_null_safe(
@@ -35,6 +37,17 @@ def join_skewed(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], size:
     return join_null_safe(other_rows, per_key, keys).unionByName(join_null_safe(rows, hot, keys))
 
 
+def join_salted(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Inner join of many rows per key with a large table of one row per key, which is read once.
+
+    The rows of a key are cut into parts by the column ``spread_by``, and their partner is copied
+    only for the parts that occur. So no join sees a hot key, whatever the session's settings.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    partners = per_key.join(salted.select(key, "_salt").distinct(), key)
+    return salted.join(partners, [key, "_salt"]).drop("_salt")
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], size: str, *aggregates: Column
 ) -> DataFrame:

@@ -16,8 +16,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellmart.functions.numbers import magnitude_bucket
-from wellmart.operators.ranking import with_positions
+from wellmart.operators.ranking import with_ranged_positions
 
 # Just enough shrinkage to keep constant features and separable classes solvable.
 _RIDGE = 1e-4
@@ -55,7 +54,7 @@ def fit_logistic_regression(training: DataFrame, features: Sequence[str], label:
 def area_under_roc(rows: DataFrame, score: str, outcome: str) -> DataFrame:
     """One row with the exact ``area_under_roc``; null unless both outcomes occur."""
     levels = rows.groupBy(score).agg(F.count(outcome).alias("n"), F.count_if(outcome).alias("hits"))
-    ranked = with_positions(levels, [], [score], magnitude_bucket(F.col(score)))
+    ranked = with_ranged_positions(levels, [], [score])
     return ranked.selectExpr(
         """try_divide(sum(hits * (before + (n + 1) / 2)) - sum(hits) / 2 * (sum(hits) + 1),
                       double(sum(hits)) * sum(n - hits)) AS area_under_roc"""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellmart.functions.numbers import magnitude_bucket
-from wellmart.operators.ranking import with_positions
+from wellmart.operators.ranking import at_positions
 
 
 def exact_quantiles(
@@ -19,7 +19,7 @@ def exact_quantiles(
     The quantile lies at position ``share * (count - 1)`` of the sorted non-null values and is
     interpolated between neighbours. Spark's ``percentile`` holds all distinct values of a group in
     one task's memory. Here, counts per range of values tell which ranges hold the wanted
-    positions, and only those are sorted.
+    positions, and only those are sorted. One with too many values for a task is split again.
     """
 
     def position(share: float) -> Column:
@@ -35,7 +35,7 @@ def exact_quantiles(
 
     counted = rows.dropna(subset=value).groupBy(*groups, value).agg(F.count("*").alias("n"))
     places = [near(position(share)) for share in shares.values() for near in (F.floor, F.ceil)]
-    neighbours = with_positions(
+    neighbours = at_positions(
         counted, groups, [value], magnitude_bucket(F.col(value)), F.greatest(*map(covers, places))
     )
     return neighbours.groupBy(*groups).agg(

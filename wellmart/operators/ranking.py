@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from wellmart.operators.joins import join_skewed
 from wellmart.sources.scratch import materialize
 
+# A wanted bucket with more rows than this is split again before it is sorted.
+MAX_SORTED_ROWS = 2_000_000
+
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int, place: str) -> DataFrame:
     """The first ``count`` rows in an order, numbered from 1 in a leading column ``place``.
@@ -58,38 +61,66 @@ def with_positions(
         counted: Rows with a weight ``n``, unique within a group by ``order``.
         groups: The columns that identify a group; may be empty.
         order: The columns to sort by, ascending.
-        bucket: Takes a bounded number of values and never falls along ``order``.
+        bucket: Takes a bounded number of values, about evenly, and never falls along ``order``.
         wanted: A condition on ``before``, ``n`` and ``group_n`` that tells whether this span of
             positions is of interest. Buckets that fail it are neither shuffled nor sorted.
     """
+    wanted = F.lit(True) if wanted is None else wanted
+    return _sort_spans(_in_spans(counted, groups, bucket, wanted), order).where(wanted)
 
-    def weight_before(window: Window) -> Column:
-        return F.sum("n").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")
 
-    wanted = F.lit(True) if wanted is None else wanted
-    # As struct fields, nulls are equal in a join, and join and window share one shuffle.
-    bucketed = counted.withColumn("_span", F.struct(*groups, bucket.alias("_bucket")))
-    group = Window.partitionBy(*(f"_span.{name}" for name in groups))
-    spans = (
-        bucketed.groupBy("_span")
-        .agg(F.sum("n").alias("n"))
-        .withColumn("before", weight_before(group.orderBy("_span._bucket")))
-        .withColumn("group_n", F.sum("n").over(group))
-        .where(wanted)
-        .drop("n")
+def with_ranged_positions(
+    counted: DataFrame, groups: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """``with_positions`` in sampled ranges, which are even however close the values lie."""
+    in_ranges = counted.repartitionByRange(*groups, *order)
+    in_ranges = materialize(in_ranges.withColumn("_range", F.spark_partition_id()))
+    return with_positions(in_ranges, groups, order, F.col("_range")).drop("_range")
+
+
+def at_positions(
+    counted: DataFrame, groups: Sequence[str], order: Sequence[str], bucket: Column, wanted: Column
+) -> DataFrame:
+    """``with_positions`` for a few wanted rows, where one bucket may hold most of a group."""
+    near = materialize(_in_spans(counted, groups, bucket, wanted))
+    if near.where(F.col("_span_rows") > MAX_SORTED_ROWS).isEmpty():
+        return _sort_spans(near, order).where(wanted)
+    coarse = near.select(*counted.columns, F.struct("_span", "before", "group_n").alias("_coarse"))
+    positioned = with_ranged_positions(coarse, ["_coarse"], order).select(
+        *counted.columns, F.expr("_coarse.before + before AS before"), "_coarse.group_n"
     )
-    within_span = weight_before(Window.partitionBy("_span").orderBy(*order))
-    positioned = bucketed.join(spans, "_span").withColumn("before", F.col("before") + within_span)
-    return positioned.where(wanted).drop("_span")
+    return positioned.where(wanted)
 
 
 def rank_descending(rows: DataFrame, groups: Sequence[str], value: str, output: str) -> DataFrame:
     """Add 1 plus the number of the group's rows with a greater non-null value; ties share it."""
     levels = rows.groupBy(*groups, value).agg(F.count("*").alias("n"))
     levels = levels.withColumn("_negated", -F.col(value))
-    # Sampled ranges hold equally many values, however closely these lie together.
-    in_ranges = levels.repartitionByRange(*groups, "_negated")
-    in_ranges = materialize(in_ranges.withColumn("_range", F.spark_partition_id()))
-    ranks = with_positions(in_ranges, groups, ["_negated"], F.col("_range"))
+    ranks = with_ranged_positions(levels, groups, ["_negated"])
     ranks = ranks.select(*groups, value, "n", (F.col("before") + 1).alias(output))
     return join_skewed(rows, ranks, [*groups, value], "n").drop("n")
+
+
+def _in_spans(
+    counted: DataFrame, groups: Sequence[str], bucket: Column, wanted: Column
+) -> DataFrame:
+    """The rows of the wanted buckets, with the weight ``before`` their bucket."""
+    # As struct fields, nulls are equal in a join, and join and window share one shuffle.
+    bucketed = counted.withColumn("_span", F.struct(*groups, bucket.alias("_bucket")))
+    group = Window.partitionBy(*(f"_span.{name}" for name in groups))
+    spans = (
+        bucketed.groupBy("_span")
+        .agg(F.sum("n").alias("n"), F.count("*").alias("_span_rows"))
+        .withColumn("before", _weight_before(group.orderBy("_span._bucket")))
+        .withColumn("group_n", F.sum("n").over(group))
+    )
+    return bucketed.join(spans.where(wanted).drop("n"), "_span")
+
+
+def _sort_spans(spanned: DataFrame, order: Sequence[str]) -> DataFrame:
+    within_span = _weight_before(Window.partitionBy("_span").orderBy(*order))
+    return spanned.withColumn("before", F.col("before") + within_span).drop("_span", "_span_rows")
+
+
+def _weight_before(window: Window) -> Column:
+    return F.sum("n").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")

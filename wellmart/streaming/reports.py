@@ -26,6 +26,7 @@ from wellmart.filings import (
 )
 from wellmart.functions.dates import SECONDS_PER_DAY, utc_date
 from wellmart.functions.numbers import relative_change
+from wellmart.operators.joins import join_salted
 from wellmart.plans import relations
 from wellmart.plans.lookups import STATUS_LIST
 from wellmart.plans.staging import stage
@@ -100,12 +101,12 @@ def oil_histories(well_years: DataFrame) -> DataFrame:
 def oil_jumps(reports: DataFrame, histories: DataFrame) -> DataFrame:
     """The reports whose oil is over twice or under half that of the well's nearest earlier year.
 
-    Both sides should be stored. Spark then broadcasts whichever is small enough, and otherwise
-    splits the reports of a hot well among tasks.
+    The reports of a hot well are spread over tasks by their ids. Both sides should be stored, so
+    that Spark knows whether one is small enough to broadcast.
     """
     previous = F.array_max(F.filter("history", lambda entry: entry["prev_year"] < F.col(YEAR)))
     return (
-        histories.join(reports, WELL)
+        join_salted(reports, histories, WELL, "report_id")
         .withColumn("previous", previous)
         .select(*reports.columns, "previous.*")
         .where("prev_oil > 0")
