@@ -27,9 +27,9 @@ FORMS = (
 RANDOM_KEY = "q7Xv2LpZ9mKd4RtYw8NbC3hJ5sGf"
 
 
-def known_spans(text):
+def known_spans(text, whole_matches=False):
     return [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in FORMS
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -117,9 +117,19 @@ def test_the_job_digests_known_forms_without_python_or_a_shuffle(spark, sample_d
     assert not re.search("Python|Arrow|Exchange", plan_text(result))
     found = by_key(result, "doc_id")
     for row in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist():
-        spans = sorted(known_spans(row["text"]), key=lambda span: span[1])
+        spans = sorted(known_spans(row["text"], whole_matches=True), key=lambda span: span[1])
         listed = ",".join(":".join(map(str, span)) for span in spans)
         own, kinds = found.pop(row["doc_id"]), Counter(span[0] for span in spans)
         assert own["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
         assert all(own[f"n_{kind}"] == kinds[kind] for kind, *_ in FORMS)
     assert not found
+
+
+def test_the_job_marks_an_assignment_from_its_keyword_on(spark, tmp_path):
+    texts = ["😀 Passwd = 'hunter22'", "token=" + "a" * 24, "password = short", None]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    listed = ["assign:2:20", "assign:0:30,hex:6:30", "", ""]
+    assert [(row.spans, row.base_sha256) for row in found] == [
+        (spans, hashlib.sha256(spans.encode()).hexdigest()) for spans in listed
+    ]
