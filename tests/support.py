@@ -7,6 +7,7 @@ import inspect
 import io
 import itertools
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
@@ -141,6 +142,12 @@ def plan_text(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_rows(rows: DataFrame) -> float:
+    """Run a query and add up the rows of its shuffles, each to three digits."""
+    rows.collect()
+    return sum(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan_text(rows))))
+
+
 class Stopped(Exception):
     """Stands in for the application being killed."""
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wellmart.operators.key_filter import KeyFilter
 from wellmart.operators.reshape import stack_columns
 from wellmart.sources.scratch import materialize
 
@@ -76,6 +77,37 @@ def merge_best_row(rows: DataFrame, rule: MergeRule) -> DataFrame:
     return merge_ranked(rows, rule).selectExpr(*rule.outputs)
 
 
+def merge_rare_repeats(rows: DataFrame, rule: MergeRule, alone: Mapping[str, str]) -> DataFrame:
+    """``merge_best_row`` for stored rows of which most are the only one of their key.
+
+    A shuffle of hashes finds the keys that repeat, and only their rows move. ``alone`` says what
+    each measure comes to for a single row. The rows are read three times.
+    """
+    hashed = rows.withColumn("key_hash", F.xxhash64(*rule.keys))
+    repeated = KeyFilter(hashed.groupBy("key_hash").count().where("count > 1").drop("count"))
+    single = repeated.others(hashed).selectExpr(
+        *rule.keys,
+        *(f"{alone[name]} AS {name}" for name in rule.measures),
+        *(f"if({rule.has_key}, {name}, NULL) AS {name}" for name in rule.attributes),
+    )
+    return single.union(merge_best_row(repeated.candidates(hashed), rule))
+
+
+def merge_measures_first(rows: DataFrame, rule: MergeRule) -> DataFrame:
+    """``merge_best_row`` for stored rows that lie too far apart to combine before the shuffle.
+
+    The measures and each key's leading preference are merged without the attributes. A second scan
+    then takes those from just the rows that may have that preference.
+    """
+    keys = list(rule.keys)
+    ranked = rows.withColumn("preference", F.expr(f"struct({', '.join(rule.preference)})"))
+    leading = F.min("preference").alias("preference")
+    measures = materialize(ranked.groupBy(keys).agg(*map(F.expr, rule.measure_columns), leading))
+    leaders = KeyFilter(measures.select(*keys, "preference")).candidates(ranked)
+    best = merge_ranked(leaders, replace(rule, measures={}))
+    return measures.join(best, keys, "left").selectExpr(*rule.outputs)
+
+
 def merge_best_row_query(source: str, rule: MergeRule) -> str:
     """``merge_best_row`` as SQL text."""
     keys = ", ".join(rule.keys)

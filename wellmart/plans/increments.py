@@ -21,6 +21,7 @@ from wellmart.filings import (
     YEAR,
 )
 from wellmart.operators.joins import join_null_safe
+from wellmart.operators.key_filter import KeyFilter
 from wellmart.plans import kpis, relations, star
 from wellmart.plans.staging import stage
 from wellmart.plans.well_years import merge_filings, publish_stored_well_years, stored_well_years
@@ -76,11 +77,12 @@ class CurrentStar:
         """Build everything from the staged filings, with no report applied."""
         warehouse = self.warehouse
         warehouse.empty(relations.REPORT_LOG)
-        merged = self.well_years.create(merge_filings(warehouse.read(relations.STAGING)))
+        merged = merge_filings(warehouse.read(relations.STAGING), stored=True)
+        merged = self.well_years.create(merged, rebalance=False)
         run_together(
             warehouse.spark,
-            partial(star.publish_fact, warehouse, merged),
-            partial(star.publish_dim_well, warehouse, merged),
+            partial(star.publish_fact, warehouse, merged, by_year=True),
+            partial(star.publish_dim_well, warehouse, merged, by_year=True),
             partial(star.publish_dim_year, warehouse, self.as_of, merged),
         )
         self._publish_views()
@@ -90,11 +92,13 @@ class CurrentStar:
         warehouse, reports = self.warehouse, reports.where(_TAKES_EFFECT)
         warehouse.append(relations.REPORT_LOG, reports)
         keys = materialize(stage(reports).select(*KEY).distinct())
+        concerned = KeyFilter(keys)
         filed, logged = (
-            join_null_safe(warehouse.read(relation), keys, KEY, "left_semi")
+            concerned.candidates(warehouse.read(relation))
             for relation in (relations.STAGING, relations.REPORT_LOG)
         )
-        merged = materialize(merge_filings(filings_after(filed, logged)))
+        merged = merge_filings(filings_after(filed, logged))
+        merged = materialize(join_null_safe(merged, keys, KEY, "left_semi"))
         fact = star.fact_production(merged)
         run_together(
             warehouse.spark,
@@ -113,17 +117,17 @@ class CurrentStar:
         read = self.warehouse.read
         of_well = ["first_year", "last_year", "lifetime_oil_bbl", COMPANY]
         of_well += ["well_status_desc", "well_type_desc"]
-        peers = join_null_safe(
-            read(relations.WELL_YEARS), read(relations.WELLS_BY_STATUS), [YEAR, STATUS]
-        )
+        leaders = F.broadcast(read(relations.TOP_WELLS).select(*KEY, "oil_rank"))
+        counts = materialize(read(relations.WELLS_BY_STATUS))
+        peers = join_null_safe(read(relations.WELL_YEARS), counts, [YEAR, STATUS])
         idle = read(relations.NON_PRODUCTIVE_WELLS).selectExpr(*KEY, "true AS non_productive")
         return (
             read(relations.FACT)
-            .join(read(relations.DIM_WELL).select("well_sk", *of_well), "well_sk")
+            .join(read(relations.DIM_WELL).select(WELL, *of_well), WELL)
+            .transform(_join_within_wells, peers.selectExpr(*KEY, "wells AS status_wells"), "inner")
+            .transform(_join_within_wells, idle, "left")
             .join(read(relations.DIM_YEAR).select("year_sk", "decade_label"), "year_sk")
-            .join(read(relations.TOP_WELLS).select(*KEY, "oil_rank"), list(KEY), "left")
-            .join(peers.selectExpr(*KEY, "wells AS status_wells"), list(KEY))
-            .join(idle, list(KEY), "left")
+            .join(leaders, list(KEY), "left")
             .fillna(False)
             .select(
                 *star.FACT_COLUMNS,
@@ -139,5 +143,16 @@ class CurrentStar:
     def _revise_wells(self, keys: DataFrame, well_years: DataFrame) -> None:
         wells = materialize(keys.select(WELL).dropna().distinct())
         lookups = map(self.warehouse.read, (relations.STATUS_CODES, relations.TYPE_CODES))
-        rows = star.dim_well(well_years.join(wells, WELL, "left_semi"), *lookups)
-        star.well_table(self.warehouse).revise(wells, lambda _: rows)
+        rows = star.dim_well(KeyFilter(wells).candidates(well_years), *lookups, by_year=True)
+        star.well_table(self.warehouse).revise(wells, lambda _: rows.join(wells, WELL, "left_semi"))
+
+
+def _join_within_wells(rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
+    """Join on well and year, but shuffle by the well alone, which has only a few years.
+
+    Rows that were joined by well then stay where they are. An equality would make the year a part
+    of the shuffle's key, so it is matched as a range.
+    """
+    other = other.withColumnsRenamed({WELL: "_well", YEAR: "_year"})
+    same_key = F.expr(f"{WELL} = _well AND {YEAR} BETWEEN _year AND _year")
+    return rows.join(other, same_key, how).drop("_well", "_year")

@@ -62,19 +62,24 @@ def well_profiles(
     well_years: DataFrame,
     attributes: Sequence[str] = ATTRIBUTES,
     measures: Mapping[str, str] = _WELL_RULE.measures,
+    by_year: bool = False,
 ) -> DataFrame:
     """One row per well: hash key, span of years, lifetime totals and its best year's attributes.
 
-    Other SQL aggregates over the well's years can be given as ``measures``.
+    Other SQL aggregates over the well's years can be given as ``measures``. If the well-years are
+    stored ``by_year``, they are read twice, and only the best years' attributes are shuffled.
     """
     rule = replace(_WELL_RULE, attributes=tuple(attributes), measures=measures)
-    wells = merging.merge_best_row(well_years.where(rule.has_key), rule)
+    merge = merging.merge_measures_first if by_year else merging.merge_best_row
+    wells = merge(well_years.where(rule.has_key), rule)
     return wells.select(surrogate_key(F.col(WELL)).alias("well_sk"), "*")
 
 
-def dim_well(well_years: DataFrame, status_codes: DataFrame, type_codes: DataFrame) -> DataFrame:
+def dim_well(
+    well_years: DataFrame, status_codes: DataFrame, type_codes: DataFrame, by_year: bool = False
+) -> DataFrame:
     """The well profiles with their codes explained. The status is the best year's, not the last."""
-    wells = STATUS_LIST.describe(well_profiles(well_years), status_codes)
+    wells = STATUS_LIST.describe(well_profiles(well_years, by_year=by_year), status_codes)
     return TYPE_LIST.describe(wells, type_codes).selectExpr(
         "well_sk",
         WELL,
@@ -121,7 +126,9 @@ def well_table(warehouse: Warehouse) -> RevisableTable:
     return RevisableTable(warehouse, relations.DIM_WELL, (WELL,))
 
 
-def publish_dim_well(warehouse: Warehouse, well_years: DataFrame | None = None) -> DataFrame:
+def publish_dim_well(
+    warehouse: Warehouse, well_years: DataFrame | None = None, by_year: bool = False
+) -> DataFrame:
     """Replace the well dimension, from the published well-years unless others are at hand.
 
     No history is kept, and reports that were applied to the earlier dimension are forgotten.
@@ -130,7 +137,8 @@ def publish_dim_well(warehouse: Warehouse, well_years: DataFrame | None = None)
         well_years = warehouse.read(relations.WELL_YEARS)
     lookups = map(warehouse.read, (relations.STATUS_CODES, relations.TYPE_CODES))
     warehouse.empty(relations.REPORTED_WELLS)
-    return well_table(warehouse).create(dim_well(well_years, *lookups), descriptions.DIM_WELL)
+    wells = dim_well(well_years, *lookups, by_year=by_year)
+    return well_table(warehouse).create(wells, descriptions.DIM_WELL)
 
 
 def publish_dim_year(
@@ -141,12 +149,17 @@ def publish_dim_year(
     return warehouse.write(relations.DIM_YEAR, dim_year(rows, as_of), about=descriptions.DIM_YEAR)
 
 
-def publish_fact(warehouse: Warehouse, well_years: DataFrame | None = None) -> DataFrame:
-    """Replace the fact, by default from staging. Reports that were applied to it are forgotten."""
+def publish_fact(
+    warehouse: Warehouse, well_years: DataFrame | None = None, by_year: bool = False
+) -> DataFrame:
+    """Replace the fact, by default from staging. Reports that were applied to it are forgotten.
+
+    Well-years that are stored ``by_year`` are laid out like the fact, and need no shuffle.
+    """
     if well_years is None:
         well_years = merge_filings(warehouse.read(relations.STAGING), needing=[COUNTY])
     warehouse.empty(relations.APPLIED_REPORTS)
-    return fact_table(warehouse).create(fact_production(well_years))
+    return fact_table(warehouse).create(fact_production(well_years), rebalance=not by_year)
 
 
 def production_cube(well_years: DataFrame, type_codes: DataFrame) -> DataFrame:

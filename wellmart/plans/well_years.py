@@ -58,6 +58,13 @@ FILING_RULE = merging.MergeRule(
     attributes=ATTRIBUTES,
 )
 
+# What the measures of that rule come to for a well-year with one filing.
+_SINGLE_FILING = {
+    MONTHS: f"least(coalesce({MONTHS}, 0), 12)",
+    **{name: f"coalesce(0D + {name}, 0D)" for name in VOLUMES},
+    RECORDS: "1L",
+}
+
 # The two merges that pick attributes one by one also lift negative months to 0.
 _BOUNDED_RULE = replace(
     FILING_RULE,
@@ -65,12 +72,18 @@ _BOUNDED_RULE = replace(
 )
 
 
-def merge_filings(staged: DataFrame, needing: Sequence[str] = ATTRIBUTES) -> DataFrame:
+def merge_filings(
+    staged: DataFrame, needing: Sequence[str] = ATTRIBUTES, stored: bool = False
+) -> DataFrame:
     """One row per well and year, with the attributes of the best filing.
 
-    Naming only the attributes that the caller is ``needing`` makes the shuffle narrower.
+    Naming only the attributes that the caller is ``needing`` makes the shuffle narrower. Filings
+    that are ``stored`` are cheap to read again, so only those of repeated well-years are shuffled.
     """
-    return in_model_order(merging.merge_best_row(staged, FILING_RULE.needing(needing)))
+    rule = FILING_RULE.needing(needing)
+    if stored:
+        return in_model_order(merging.merge_rare_repeats(staged, rule, _SINGLE_FILING))
+    return in_model_order(merging.merge_best_row(staged, rule))
 
 
 def merge_filling_gaps(staged: DataFrame) -> DataFrame:

@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellmart.operators.joins import join_null_safe
+from wellmart.operators.key_filter import KeyFilter
 from wellmart.sources.warehouse import KEY_BUCKET, UNDESCRIBED, Description, Warehouse
 
-# Up to this many changed keys are broadcast, so that the stored rows need no shuffle.
+# Up to this many changed keys are broadcast, so that the stored rows need no shuffle. Of more keys
+# a filter is broadcast, and only the rows that pass it are shuffled.
 MAX_BROADCAST_KEYS = 500_000
 # The partitions of a table that has no column to be partitioned by.
 BUCKETS = 16
@@ -31,9 +33,12 @@ class RevisableTable:
     keys: tuple[str, ...]
     partition_by: str | None = None
 
-    def create(self, rows: DataFrame, about: Description = UNDESCRIBED) -> DataFrame:
-        """Replace the whole table, with all its revisions."""
-        return self.warehouse.write(self.relation, self._placed(rows), self._column, about)
+    def create(
+        self, rows: DataFrame, about: Description = UNDESCRIBED, rebalance: bool = True
+    ) -> DataFrame:
+        """Replace the whole table, with all its revisions; see ``Warehouse.write``."""
+        placed = self._placed(rows)
+        return self.warehouse.write(self.relation, placed, self._column, about, rebalance)
 
     def read(self) -> DataFrame:
         """The stored rows, after finishing a revision that an earlier run left pending."""
@@ -60,14 +65,18 @@ class RevisableTable:
         is_small = sum(touched.values()) <= MAX_BROADCAST_KEYS
         keys = changes.select(*self.keys)
         if is_small:
-            keys = F.broadcast(keys)
-        kept = self._placed(join_null_safe(stored, keys, self.keys, "left_anti"))
-        new = replace(join_null_safe(stored, keys, self.keys, "left_semi"))
+            near, keys = stored, F.broadcast(keys)
+        else:
+            changed = KeyFilter(keys)
+            near = changed.candidates(stored)
+        kept = self._placed(join_null_safe(near, keys, self.keys, "left_anti"))
+        new = replace(join_null_safe(near, keys, self.keys, "left_semi"))
         new = self._placed(new.select(stored.columns))
         if is_small:
             revised = kept.union(new.hint("rebalance", self._column))
         else:
-            revised = kept.union(new).hint("rebalance", self._column)
+            moved = kept.union(new).hint("rebalance", self._column)
+            revised = self._placed(changed.others(stored)).union(moved)
         self.warehouse.revise_partitions(self.relation, revised, self._column, list(touched))
 
     @property

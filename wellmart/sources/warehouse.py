@@ -29,6 +29,8 @@ _APPLIED = "_applied"
 
 # A partition column of this name only arranges the files. Readers of the warehouse do not see it.
 KEY_BUCKET = "key_bucket"
+# Partitions are written again with every revision, and Snappy hardly shrinks their keys and hashes.
+_PARTITION_CODEC = "zstd"
 
 
 class Description(NamedTuple):
@@ -96,8 +98,12 @@ class Warehouse:
         rows: DataFrame,
         partition_by: str | None = None,
         about: Description = UNDESCRIBED,
+        rebalance: bool = True,
     ) -> DataFrame:
-        """Create or replace a table and return its rows, read back in their given column order."""
+        """Create or replace a table and return its rows, read back in their given column order.
+
+        Without ``rebalance`` no row is shuffled, and each task writes a file per partition it has.
+        """
         self._prepare_layer(relation)
         self._refuse_managed_table(relation)
         if about.columns:
@@ -105,7 +111,8 @@ class Warehouse:
             rows = rows.select(*(F.col(f.name).alias(f.name, metadata=f.metadata) for f in fields))
         if partition_by:
             # Rebalancing merges small partitions and splits large ones into well-sized files.
-            writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+            placed = rows.hint("rebalance", partition_by) if rebalance else rows
+            writer = placed.write.partitionBy(partition_by).option("compression", _PARTITION_CODEC)
         else:
             writer = rows.write
         writer.options(path=self.location(relation), partitionOverwriteMode="static").saveAsTable(
@@ -154,7 +161,7 @@ class Warehouse:
         that they supersede stay until the table is next replaced.
         """
         folder = f"{self.location(relation)}/{_REVISION}{len(self._revisions(relation)):08}"
-        rows.write.parquet(folder, partitionBy=partition_by)
+        rows.write.parquet(folder, partitionBy=partition_by, compression=_PARTITION_CODEC)
         StoragePath(self.spark, f"{folder}/{_REPLACED}").write_text(json.dumps(values))
         self.finish_revision(relation, partition_by)
 
