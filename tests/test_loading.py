@@ -9,7 +9,16 @@ from dataclasses import replace
 
 import pytest
 
-from tests.support import by_key, data_files, frame, local_path, read_csv_file, stopping, tuples
+from tests.support import (
+    by_key,
+    data_files,
+    frame,
+    local_path,
+    plan_text,
+    read_csv_file,
+    stopping,
+    tuples,
+)
 from wellmart.contract import ColumnContract, SourceFormat
 from wellmart.filings import FILING_CONTRACT, NUMERIC_COLUMNS, SOURCE_HEADERS
 from wellmart.jobs import ingestion, inputs, profiling
@@ -247,3 +256,11 @@ def test_a_contract_can_be_read_from_yaml(tmp_path):
 def test_an_inconsistent_contract_is_rejected(change, complaint):
     with pytest.raises(ValueError, match=complaint):
         replace(FILING_CONTRACT, **change)
+
+
+def test_routing_splits_a_record_once_however_many_rules_look_at_it(spark, tmp_path):
+    (tmp_path / "readings.csv").write_text(f'{HEADER}\n"a,1",2020,x,5\nb,2020,x,-5\n')
+    records = read_delivery(spark, READINGS, str(tmp_path)).records
+    parts = loading.RecordRouter(READINGS).split(records)
+    assert [plan_text(part).count("split(record#") for part in parts] == [1, 1]
+    assert [tuples(part, "meter") for part in parts] == [[("a,1",)], [("b",)]]

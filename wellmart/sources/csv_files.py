@@ -55,10 +55,13 @@ def record_blocks(files: DataFrame, delimiter: str | None = None) -> DataFrame:
 
 def split_records(blocks: DataFrame) -> DataFrame:
     """A row for each record of the blocks, adding ``record_no``, ``fields`` and ``field_count``."""
+    # As a generator, the split runs once. As a plain column, Spark would copy it into a later
+    # filter for every mention of a field.
+    fields = F.explode(F.array(csv_text.split_fields(F.col("record"), F.col("delimiter"))))
     return (
         blocks.select("*", F.posexplode_outer("records").alias("place", "record"))
         .where("record IS NOT NULL")
-        .withColumn("fields", csv_text.split_fields(F.col("record"), F.col("delimiter")))
+        .withColumn("fields", fields)
         .selectExpr(
             "*", "records_before + place + 1 AS record_no", "bigint(size(fields)) AS field_count"
         )
