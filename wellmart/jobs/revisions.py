@@ -99,8 +99,8 @@ def snapshot_change_report(
     warehouse = inputs.with_well_years(spark, data_dir, warehouse)
     exploration.load_well_years(warehouse)
     reports = inputs.read_table(spark, data_dir, REPORTS)
-    standing = increments.filings_after(inputs.staged(spark, data_dir), reports)
-    stored_well_years(warehouse).create(merge_filings(standing))
+    standing = increments.filings_after(inputs.staged(spark, data_dir), reports, stored=True)
+    stored_well_years(warehouse).create(merge_filings(standing, stored=True), rebalance=False)
     mart = publish_stored_well_years(warehouse)
     return exploration.changes_since(exploration.read_snapshot(warehouse), mart)
 

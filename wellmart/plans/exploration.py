@@ -16,6 +16,7 @@ from wellmart.functions.dates import first_day
 from wellmart.functions.numbers import total
 from wellmart.operators import series, summaries
 from wellmart.operators.cleaning import lowercase_columns
+from wellmart.operators.key_filter import KeyFilter
 from wellmart.operators.ranking import top_rows
 from wellmart.operators.reshape import union_all
 from wellmart.plans import relations
@@ -110,11 +111,19 @@ def changes_since(snapshot: DataFrame, mart: DataFrame) -> DataFrame:
     """The well-years that were ``added``, ``removed`` or ``changed``, and in which columns.
 
     CSV cannot tell empty text from null, so they are equal here, and an empty well is no well.
+    Both states are read twice: as hashes, which cancel out where nothing changed, and then for the
+    remaining well-years, which alone are shuffled and compared column by column.
     """
+    snapshot, mart = (
+        rows.where(f"{HAS_KEY} AND {WELL} != ''").withColumn("key_hash", F.xxhash64(*KEY))
+        for rows in (snapshot, mart)
+    )
+    hashes = _row_hashes(snapshot, -1).union(_row_hashes(mart, 1))
+    balances = hashes.groupBy("key_hash", "row_hash").agg(total("sign"))
+    unequal = KeyFilter(balances.where("sign != 0").select("key_hash"))
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        keyed = rows.where(f"{HAS_KEY} AND {WELL} != ''")
-        return keyed.select(*KEY, F.struct(*COLUMNS[len(KEY) :]).alias(name))
+        return unequal.candidates(rows).select(*KEY, F.struct(*COLUMNS[len(KEY) :]).alias(name))
 
     def differs(name: str) -> str:
         old, new = f"old.{name}", f"new.{name}"
@@ -139,6 +148,14 @@ def changes_since(snapshot: DataFrame, mart: DataFrame) -> DataFrame:
     )
 
 
+def _row_hashes(well_years: DataFrame, sign: int) -> DataFrame:
+    """A hash skips nulls, so null numbers are marked and null texts are filled."""
+    numbers = (f"{name} IS NULL, {name}" for name in (*MEASURES, RECORDS))
+    texts = (f"coalesce({name}, '')" for name in ATTRIBUTES)
+    row_hash = f"xxhash64({', '.join([*KEY, *numbers, *texts])})"
+    return well_years.selectExpr("key_hash", f"{row_hash} AS row_hash", f"{sign} AS sign")
+
+
 @dataclass(frozen=True)
 class Summary:
     """A small result: how it is computed, how its file is ordered, and the column to total."""

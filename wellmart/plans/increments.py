@@ -32,11 +32,12 @@ from wellmart.sources.warehouse import Warehouse
 _TAKES_EFFECT = f"report_kind = 'late' OR ({RESTATES})"
 
 
-def filings_after(staged: DataFrame, reports: DataFrame) -> DataFrame:
+def filings_after(staged: DataFrame, reports: DataFrame, stored: bool = False) -> DataFrame:
     """The filings that stand once every report has been applied, in the order of filing.
 
     A correction or withdrawal voids all that was filed for its well-year before it. So only the
     last of them matters, and no report has to be replayed. A repeated report counts once.
+    Of ``stored`` filings only those that may be void are shuffled, and the result is stored too.
     """
     effective = stage(reports.where(_TAKES_EFFECT), REPORT_COLUMNS)
     resets = effective.where(RESTATES).groupBy(*KEY).agg(F.expr(f"max({FILING_ORDER}) AS reset"))
@@ -46,8 +47,16 @@ def filings_after(staged: DataFrame, reports: DataFrame) -> DataFrame:
         .dropDuplicates(["report_id"])
         .join(resets, list(KEY), "left")
         .where(f"reset IS NULL OR {FILING_ORDER} >= reset")
+        .select(staged.columns)
     )
-    return staged.join(resets, list(KEY), "left_anti").unionByName(standing.select(staged.columns))
+
+    def revised(filings: DataFrame) -> DataFrame:
+        return filings.join(resets, list(KEY), "left_anti").unionByName(standing)
+
+    if not stored:
+        return revised(staged)
+    restated = KeyFilter(resets.select(*KEY))
+    return materialize(revised(restated.candidates(staged))).unionByName(restated.others(staged))
 
 
 class CurrentStar:
